@@ -1,0 +1,77 @@
+"""Joins from a large, skewed table to a measured one.
+
+A table within the broadcast limit is broadcast. A larger one is joined by shuffle, with the rows of each hot
+key spread over several salts and only that key's partners copied to each salt.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from venuecast.operators.staging import Sized, materialize
+from venuecast.session import HOT_KEY_ROWS, shuffle_partitions, size_limit
+
+# Bounds the broadcast list of hot keys. A key beyond it holds at most 1/10,000 of the rows.
+_MAX_HOT_KEYS = 10_000
+
+
+class Lookup(NamedTuple):
+    """One join: `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Null keys match nothing."""
+
+    table: Sized
+    keys: Sequence[str]
+    how: str = "left"
+
+
+def lookup(
+    rows: DataFrame, table: Sized, keys: Sequence[str], how: str = "left", row_id: str | None = None
+) -> DataFrame:
+    """Join `rows` to `table` on equally named keys; see `lookup_all`."""
+    return lookup_all(rows, [Lookup(table, keys, how)], row_id)
+
+
+def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], row_id: str | None = None) -> DataFrame:
+    """Join `rows` to several tables whose keys are all columns of `rows`.
+
+    Shuffle joins go first, while the rows are narrowest. Salts come from `row_id`, or from the whole row
+    without one, so a repeated task sends every row to the same place again.
+    """
+    joined = rows
+    for table, keys, how in sorted(lookups, key=lambda step: step.table.is_small):
+        if table.is_small:
+            joined = joined.join(F.broadcast(table.rows), list(keys), how)
+        else:
+            spread_by = [row_id] if row_id else rows.columns
+            joined = _salted_join(joined, table.rows, keys, how, _hot_keys(rows, keys), spread_by)
+    return joined
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hashes of the keys with too many rows for one task, the null key included, and their salt counts."""
+    spark = rows.sparkSession
+    rows_per_salt = size_limit(spark, HOT_KEY_ROWS)
+    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * shuffle_partitions(spark)))
+    return materialize(
+        rows.groupBy(F.xxhash64(*keys).alias("_key"))
+        .count()
+        .where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"), "_key")
+        .limit(_MAX_HOT_KEYS)
+        .select("_key", n_salts.alias("_n_salts"))
+    )
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame, spread_by: Sequence[str]
+) -> DataFrame:
+    def with_salt_count(side: DataFrame) -> DataFrame:
+        key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+        return side.withColumn("_key", key).join(F.broadcast(hot), "_key", "left")
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    spread = with_salt_count(rows).select(*rows.columns, F.pmod(F.xxhash64(*spread_by), n_salts).alias("_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1))
+    copied = with_salt_count(table).select(*table.columns, every_salt.alias("_salt"))
+    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

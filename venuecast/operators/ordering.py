@@ -1,0 +1,112 @@
+"""Positions and running totals in tables, or groups, that are too large for one task."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from venuecast.operators.staging import materialize_observing
+
+_HISTOGRAM_BITS = 12
+
+
+def running_totals(
+    rows: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (), **amounts: Column
+) -> DataFrame:
+    """Add for each amount NAME its sum up to and including the row, and NAME_total, its sum over the group.
+
+    The rows are cut into sorted ranges of even size, however large a group is. Each range is summed alone and
+    then shifted by the totals of the ranges before it. Spark draws the range bounds from a sample, so the
+    ranges are materialized before they are used twice.
+    """
+    ranged, seen = materialize_observing(
+        rows.repartitionByRange(*group, *order).withColumns(
+            {"_range": F.spark_partition_id(), "_group": F.struct(*group) if group else F.lit(0)}
+        ),
+        last_range=F.max("_range"),
+    )
+    piece = Window.partitionBy("_group", "_range")
+    so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if seen["last_range"]:
+        ranged = ranged.join(_range_offsets(ranged, amounts), ["_group", "_range"])
+        sums = {name: F.col(f"_before_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    else:
+        sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+        sums |= {f"{name}_total": F.sum(amount).over(piece) for name, amount in amounts.items()}
+    return ranged.withColumns(sums).select(*rows.columns, *amounts, *(f"{name}_total" for name in amounts))
+
+
+def _range_offsets(ranged: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+    """Per group and range, the sums of the group's earlier ranges and of all its ranges."""
+    whole = Window.partitionBy("_group")
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_group", "_range").agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
+    return sums.select(
+        "_group",
+        "_range",
+        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in amounts),
+        *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
+    )
+
+
+def numbered(
+    rows: DataFrame, name: str, order: Sequence[Column | str], group: Sequence[str] = (), start: int = 1
+) -> DataFrame:
+    """Number the rows of each group in the given order, without gaps."""
+    counted = running_totals(rows, order, group, _position=F.lit(1))
+    return counted.select(*rows.columns, (F.col("_position") + (start - 1)).alias(name))
+
+
+def top_per_group(rows: DataFrame, k: int, order: Sequence[Column | str], group: Sequence[str]) -> DataFrame:
+    """The first `k` rows of each group, with their `rank`. Spark applies the limit before the shuffle too."""
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+class Cut(NamedTuple):
+    """The value at some position of the sorted values, and how far into its ties that position lies.
+
+    `n_ties_taken` is None if the position is the last one with that value.
+    """
+
+    value: int
+    n_ties_taken: int | None
+
+
+class OrderStatistics:
+    """Exact k-th smallest values of a 64-bit integer column, found without sorting or shuffling the rows.
+
+    Each pass counts the remaining range in about 4,096 buckets and keeps the one that holds the position, so
+    a trillion hashed rows take four passes over that one column.
+    """
+
+    def __init__(self, rows: DataFrame, value: Column, shift: int = 64 - _HISTOGRAM_BITS):
+        """The first pass uses buckets 2^`shift` wide; lower it for values known to lie in a narrow range."""
+        self._values = rows.select(value.alias("value"))
+        self._buckets = self._histogram(self._values, shift)
+        self.n_rows = sum(bucket.n for bucket in self._buckets)
+
+    def at(self, position: int) -> Cut:
+        """The value at `position`, counted from 1."""
+        if not 1 <= position <= self.n_rows:
+            raise IndexError(f"No position {position} among {self.n_rows} rows")
+        buckets = self._buckets
+        while True:
+            for bucket in buckets:
+                if position <= bucket.n:
+                    break
+                position -= bucket.n
+            if position == bucket.n:
+                return Cut(bucket.high, None)
+            if bucket.low == bucket.high:
+                return Cut(bucket.high, position)
+            inside = self._values.where(F.col("value").between(bucket.low, bucket.high))
+            buckets = self._histogram(inside, max((bucket.high - bucket.low).bit_length() - _HISTOGRAM_BITS, 0))
+
+    @staticmethod
+    def _histogram(values: DataFrame, shift: int) -> list[Row]:
+        buckets = values.groupBy(F.shiftright("value", shift)).agg(
+            F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")
+        )
+        return sorted(buckets.collect())

@@ -1,0 +1,88 @@
+"""Intermediate tables: computed once, kept in shared storage, and measured on the way."""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructType
+
+from venuecast.session import BROADCAST_BYTES, checkpoint_root, size_limit
+
+
+@dataclass(frozen=True)
+class Sized:
+    """A stored table with its measured size, which decides whether it may be broadcast."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within the session's broadcast limit."""
+        return self.n_bytes <= size_limit(self.rows.sparkSession, BROADCAST_BYTES)
+
+    def select(self, *columns: str) -> "Sized":
+        """Some of the columns. The size stays as an upper bound."""
+        return replace(self, rows=self.rows.select(*columns))
+
+    def renamed(self, **new_names: str) -> "Sized":
+        """Only the named columns, under their new names."""
+        return replace(self, rows=self.rows.selectExpr(*(f"`{old}` AS `{new}`" for old, new in new_names.items())))
+
+    def where(self, condition: Column) -> "Sized":
+        """Some of the rows. A part of a large table is measured anew, as it may be small."""
+        part = self.rows.where(condition)
+        return replace(self, rows=part) if self.is_small else measure(part)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared checkpoint folder, where they survive lost executors."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, with some aggregates of the rows taken in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *named(aggregates)))
+    return stored, observation.get
+
+
+def stage(rows: DataFrame) -> Sized:
+    """Materialize a table and measure it in the same pass."""
+    stored, size = materialize_observing(rows, **_size_aggregates(rows.schema))
+    return Sized(stored, **size)
+
+
+def measure(rows: DataFrame) -> Sized:
+    """Measure a table that is stored already."""
+    return Sized(rows, **rows.agg(*named(_size_aggregates(rows.schema))).first().asDict())
+
+
+def small_table(spark: SparkSession, records: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
+    """A table of a few given records. Unlike one made from a list, it needs no Python workers to be read."""
+    schema = StructType.fromDDL(ddl)
+    rows = [dict(zip(schema.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def named(columns: dict[str, Column]) -> list[Column]:
+    """The expressions of a mapping, each aliased to its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def _size_aggregates(schema: StructType) -> dict[str, Column]:
+    widths = [f"{8 * (len(schema) + 1)}L"]
+    for field in schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            widths.append(f"coalesce(octet_length(`{field.name}`) + 7, 0)")
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            widths.append(f"coalesce(array_size(`{field.name}`) * 8 + 16, 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            raise TypeError(f"Cannot measure column {field.name} of type {field.dataType.simpleString()}")
+    return {"n_rows": F.count("*"), "n_bytes": F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")}
