@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from pyspark.sql.types import StringType
 from venuecast import schemas
 from venuecast.operators.cleaning import Cleaning
 from venuecast.operators.extracts import rejected_transactions, type_transactions
-from venuecast.operators.frequencies import melt
 from venuecast.operators.names import parse_aliases
 from venuecast.session import concurrently
 from venuecast.sources import files
@@ -70,18 +69,21 @@ def ingest(
 
 def column_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and characters per table and column, to reconcile an archive with its source."""
-    inventory = None
+    inventories = []
     for table_name, rows in tables.items():
         texts = schemas.columns_of(rows, StringType)
-        sizes = [
-            f"struct(count(*) AS n_rows, count(*) - count(`{name}`) AS n_nulls,"
-            f" {f'coalesce(sum(length(`{name}`)), 0)' if name in texts else 'bigint(NULL)'} AS n_chars) AS `{name}`"
+        entries = [
+            F.struct(
+                F.lit(table_name).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.count("*").alias("n_rows"),
+                F.count_if(F.isnull(name)).alias("n_nulls"),
+                (F.coalesce(F.sum(F.length(name)), F.lit(0)) if name in texts else F.lit(None)).alias("n_chars"),
+            )
             for name in rows.columns
         ]
-        listed = melt(rows.selectExpr(*sizes), rows.columns)
-        listed = listed.select(F.lit(table_name).alias("table_name"), "column_name", "value.*")
-        inventory = listed if inventory is None else inventory.union(listed)
-    return inventory
+        inventories.append(rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries")))
+    return reduce(DataFrame.union, inventories)
 
 
 def merge_load(raw: DataFrame, table_root: str) -> DatedTable:
