@@ -16,7 +16,7 @@ from venuecast.operators.extracts import (
 )
 from venuecast.operators.filtering import MIN_GROUP_ROWS, OutlierFilter, count_cells
 from venuecast.operators.names import normalize_text, with_canonical
-from venuecast.operators.staging import materialize, small_table, stage
+from venuecast.operators.staging import materialize, small_table, spread, stage
 from venuecast.session import concurrently
 
 _FILTER_STEPS = {"city": "ciudad", "chain": "cadena", "name": "establecimiento"}
@@ -32,7 +32,7 @@ class Cleaning:
 
     def __init__(self, raw: DataFrame, raw_members: DataFrame, raw_establishments: DataFrame, aliases: DataFrame):
         self._spark = raw.sparkSession
-        self._transactions = type_transactions(raw)
+        self._transactions = type_transactions(spread(raw))
         self._dimensions = Dimensions(
             *concurrently(
                 self._spark,

@@ -10,7 +10,7 @@ from venuecast.functions.numbers import finite, parse_number, parse_whole
 from venuecast.functions.times import at_clock_time, parse_day
 from venuecast.operators.frequencies import modes, null_non_finite
 from venuecast.operators.lookup import Lookup, lookup_all
-from venuecast.operators.staging import Sized, stage
+from venuecast.operators.staging import Sized, fence, stage
 from venuecast.session import concurrently
 
 HOME_COLUMNS = ("ciudad", "zona", "region")
@@ -91,7 +91,7 @@ class Dimensions:
             Lookup(self.members, ["id_persona"], "inner"),
             Lookup(self.establishments, ["id_establecimiento"], "inner"),
         ]
-        return lookup_all(transactions, lookups, row_id="txn_id")
+        return lookup_all(fence(transactions), lookups, row_id="txn_id")
 
     def extend(self, transactions: DataFrame) -> DataFrame:
         """The extended table: the joined rows that have a chain, a name, a specialty and a location."""

@@ -16,7 +16,7 @@ from venuecast.operators import habits, vocabulary
 from venuecast.operators.extracts import TENURE
 from venuecast.operators.frequencies import null_non_finite
 from venuecast.operators.lookup import Lookup, lookup_all
-from venuecast.operators.staging import Sized, stage
+from venuecast.operators.staging import Sized, fence, stage
 from venuecast.session import concurrently
 from venuecast.sources import files
 
@@ -123,7 +123,7 @@ class FittedFeatures:
         if spending:
             rows = habits.relative_spending(rows)
         if features.categories:
-            rows = vocabulary.with_entries(rows, self.tables["vocabularies"], features.categories, row_id)
+            rows = vocabulary.with_entries(fence(rows), self.tables["vocabularies"], features.categories, row_id)
             rows = rows.withColumnsRenamed({f"{source}_rows": name for name, source in popularities.items()})
         rows = rows.fillna(0, [*frequencies, *popularities, *vocabulary.code_columns(list(features.categories))])
         rows = rows.withColumn("antiguedad_normalizada", per_visit.scaled_tenure(self.max_tenure))

@@ -15,6 +15,7 @@ from venuecast.session import HOT_KEY_ROWS, shuffle_partitions, size_limit
 
 # Bounds the broadcast list of hot keys. A key beyond it holds at most 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
+_COUNTED_ROWS_PER_SALT = 200
 
 
 class Lookup(NamedTuple):
@@ -49,14 +50,19 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], row_id: str | None =
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys with too many rows for one task, the null key included, and their salt counts."""
+    """Hashes of the keys with too many rows for one task, the null key included, and their salt counts.
+
+    The counts are estimated. They only place the rows: every row is joined, whatever its key's estimate.
+    """
     spark = rows.sparkSession
     rows_per_salt = size_limit(spark, HOT_KEY_ROWS)
-    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * shuffle_partitions(spark)))
+    counted_per_salt = min(rows_per_salt, _COUNTED_ROWS_PER_SALT)
+    n_salts = F.least(F.ceil(F.col("count") / counted_per_salt), F.lit(4 * shuffle_partitions(spark)))
     return materialize(
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
+        rows.sample(counted_per_salt / rows_per_salt, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("_key"))
         .count()
-        .where(F.col("count") > rows_per_salt)
+        .where(F.col("count") > counted_per_salt)
         .orderBy(F.desc("count"), "_key")
         .limit(_MAX_HOT_KEYS)
         .select("_key", n_salts.alias("_n_salts"))

@@ -25,7 +25,9 @@ def distinct_names(rows: DataFrame, column: str = "establecimiento") -> DataFram
 def char_tfidf(names: DataFrame) -> DataFrame:
     """One row per `name` and `gram`, a run of 2 or 3 characters, with its `weight` in the name's unit vector."""
     listed = _with_ids(names)
-    named = lookup(_gram_weights(listed), listed.select("id", "name"), ["id"], "inner")
+    weight = F.col("weight")
+    scaled = _gram_weights(listed).withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("id"))))
+    named = lookup(scaled, listed.select("id", "name"), ["id"], "inner")
     return named.select("name", F.col("feature").alias("gram"), "weight")
 
 
@@ -68,16 +70,16 @@ def proposed_alias_lines(clusters: DataFrame) -> DataFrame:
 
 def match_new_names(names: DataFrame, known: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """For each of the names that is not known, the most similar known one, if any exceeds the threshold."""
-    new = names.join(known, "name", "left_anti").withColumn("is_new", F.lit(1))
-    both = new.unionByName(known.withColumn("is_new", F.lit(0)))
-    listed = stage(both.withColumn("id", F.monotonically_increasing_id() * 2 + F.col("is_new")))
+    # New names get negative ids, so in every pair the new name is `a` and the known one `b`.
+    new = names.join(known, "name", "left_anti").withColumn("id", -1 - F.monotonically_increasing_id())
+    listed = stage(new.unionByName(known.withColumn("id", F.monotonically_increasing_id())))
 
-    pairs = VectorIndex(_gram_weights(listed), threshold).pairs_across(F.col("id") % 2 == 1)
+    pairs = VectorIndex(_gram_weights(listed), threshold).all_pairs(side=F.col("id") < 0)
     greatest = stage(pairs.groupBy("a").agg(F.max("similarity").alias("greatest")))
     rivals = lookup_all(pairs, [Lookup(greatest, ["a"]), Lookup(listed.renamed(id="b", name="known_name"), ["b"])])
     best = rivals.where(F.col("similarity") >= F.col("greatest") - _TIE_TOLERANCE).groupBy(F.col("a").alias("id"))
     best = best.agg(F.min(F.struct("known_name", "similarity")).alias("match"))
-    return listed.rows.where(F.col("is_new") == 1).join(best, "id", "left").select("name", "n_rows", "match.*")
+    return listed.rows.where(F.col("id") < 0).join(best, "id", "left").select("name", "n_rows", "match.*")
 
 
 def _with_ids(names: DataFrame) -> Sized:
@@ -91,14 +93,14 @@ def _grams(name: Column) -> Column:
 
 
 def _gram_weights(listed: Sized) -> DataFrame:
-    """Occurrences times ln((1 + N) / (1 + frequency)) + 1, scaled so that each name's squares sum to 1."""
+    """Per `id` and gram, as `feature`: its occurrences times ln((1 + N) / (1 + names with the gram)) + 1."""
     names = listed.rows.select("id", "name").repartition(shuffle_partitions(listed.rows.sparkSession), "id")
-    grams = _grams(F.col("name"))
-    frequencies = names.select(F.explode(F.array_distinct(grams)).alias("feature")).groupBy("feature")
-    frequencies = stage(frequencies.agg(F.count("*").alias("frequency")))
-    occurrences = names.select("id", F.explode(grams).alias("feature")).groupBy("id", "feature").count()
-
-    raw = F.col("count") * (F.log((1 + listed.n_rows) / (1 + F.col("frequency"))) + 1)
-    weight = raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy("id")))
-    weighed = lookup(occurrences, frequencies, ["feature"], "inner", "id")
-    return weighed.select("id", "feature", "frequency", weight.alias("weight"))
+    occurrences = names.select("id", F.explode(_grams(F.col("name"))).alias("feature")).groupBy("id", "feature").count()
+    n_names = F.count("*")
+    grams = occurrences.groupBy("feature").agg(
+        (F.log((1 + listed.n_rows) / (1 + n_names)) + 1).alias("rarity"),
+        # A gram that a few long names repeat carries most of their mass, which makes it a good signature.
+        (n_names / F.avg("count") ** 2).alias("priority"),
+    )
+    weighed = lookup(occurrences, stage(grams), ["feature"], "inner", "id")
+    return weighed.select("id", "feature", "priority", (F.col("count") * F.col("rarity")).alias("weight"))

@@ -1,12 +1,13 @@
 """Positions and running totals in tables, or groups, that are too large for one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from venuecast.operators.staging import materialize_observing
+from venuecast.operators.staging import materialize, materialize_observing
 
 _HISTOGRAM_BITS = 12
 
@@ -54,10 +55,22 @@ def numbered(
     rows: DataFrame, name: str, order: Sequence[Column | str], group: Sequence[str] = (), start: int = 1
 ) -> DataFrame:
     """Number the rows of each group in the given order, without gaps."""
+    if not group:
+        return _numbered_throughout(rows, name, order, start)
     counted = running_totals(rows, order, group, _position=F.lit(1))
     return counted.select(*rows.columns, (F.col("_position") + (start - 1)).alias(name))
 
 
+def _numbered_throughout(rows: DataFrame, name: str, order: Sequence[Column | str], start: int) -> DataFrame:
+    """Without groups one shuffle is enough, and the offsets are a list with one entry per partition."""
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % (1 << 33)}
+    ranged = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
+    first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})[_range]")
+    return ranged.select(*rows.columns, (first + F.col("_place")).alias(name))
+
+
 def top_per_group(rows: DataFrame, k: int, order: Sequence[Column | str], group: Sequence[str]) -> DataFrame:
     """The first `k` rows of each group, with their `rank`. Spark applies the limit before the shuffle too."""
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

@@ -7,13 +7,13 @@ split is a plain filter, and the rows themselves are never shuffled.
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuecast.functions.times import wall_clock, wall_micros
 from venuecast.operators.lookup import lookup
-from venuecast.operators.ordering import OrderStatistics, numbered
-from venuecast.operators.staging import stage
+from venuecast.operators.ordering import OrderStatistics, numbered, running_totals
+from venuecast.operators.staging import materialize, stage
 
 DEFAULT_SEED = 42
 BASELINE_SHARE = 0.7
@@ -86,9 +86,7 @@ def split_stratified(
 ) -> DataFrame:
     """Add `split` so that every label has its share of training rows; the others are divided at random."""
     lot = draw(key, seed, "stratum")
-    quotas = stage(_training_quotas(rows, label, _exact(shares.train)))
-    places = numbered(rows.select(label, lot.alias("_last_lot")), "_place", ["_last_lot"], [label])
-    last_lots = lookup(places, quotas, [label, "_place"], "left_semi").drop("_place")
+    last_lots = _last_training_lots(rows.select(label, lot.alias("_last_lot")), label, _exact(shares.train))
     marked = lookup(rows, stage(last_lots), [label], row_id=key)
     is_train = F.coalesce(lot <= F.col("_last_lot"), F.lit(False))
 
@@ -155,11 +153,21 @@ def _lowest(rows: DataFrame, lot: Column, lots: OrderStatistics, count: int) ->
     return rows.where(lot < cut.value).union(ties.where(F.col("_place") <= cut.n_ties_taken).drop("_place"))
 
 
-def _training_quotas(rows: DataFrame, label: str, share: Fraction) -> DataFrame:
-    """Each label's number of training rows, as `_place`, by the largest-remainder method."""
-    scaled = F.count("*") * share.numerator
-    counts = rows.groupBy(label).agg(scaled.alias("scaled"), (scaled % share.denominator).alias("remainder"))
-    claims = numbered(counts, "claim", [F.desc("remainder"), label])
-    leftover = (claims.agg(F.sum("remainder")).first()[0] or 0) // share.denominator
-    quota = F.expr(f"scaled DIV {share.denominator}") + (F.col("claim") <= leftover).cast("long")
-    return claims.select(label, quota.alias("_place"))
+def _last_training_lots(lots: DataFrame, label: str, share: Fraction) -> DataFrame:
+    """Per label, the greatest lot within its quota. Only the rows of one in 256 buckets have to be sorted."""
+    bucketed = lots.withColumn("bucket", F.shiftright("_last_lot", 56))
+    buckets = materialize(bucketed.groupBy(label, "bucket").count())
+    n_before = F.sum("count").over(Window.partitionBy(label).orderBy("bucket")) - F.col("count")
+    places = buckets.join(_training_quotas(buckets, label, share), label).withColumn("place", F.col("quota") - n_before)
+    borders = stage(places.where(F.col("place").between(1, F.col("count"))).select(label, "bucket", "place"))
+    on_border = numbered(lookup(bucketed, borders, [label, "bucket"], "inner"), "number", ["_last_lot"], [label])
+    return on_border.where(F.col("number") == F.col("place")).select(label, "_last_lot")
+
+
+def _training_quotas(buckets: DataFrame, label: str, share: Fraction) -> DataFrame:
+    """Each label's `quota` of training rows. Leftover places go to the largest remainders, ties by label."""
+    counts = buckets.groupBy(label).agg((F.sum("count") * share.numerator).alias("scaled"))
+    remainder = F.col("scaled") % share.denominator
+    claims = running_totals(counts, [remainder.desc(), label], claim=F.lit(share.denominator), remainder=remainder)
+    gets_leftover = (F.col("claim") <= F.col("remainder_total")).cast("long")
+    return claims.select(label, (F.expr(f"scaled DIV {share.denominator}") + gets_leftover).alias("quota"))

@@ -1,178 +1,172 @@
-"""Cosine similarity joins over sparse unit vectors, without comparing all pairs.
+"""Cosine similarity joins over sparse vectors, without comparing all pairs.
 
-Vectors meet only if they share a signature. Exact signatures are each vector's rarest features (prefix
-filtering: Bayardo, Ma and Srikant, 2007); approximate ones are weighted MinHash bands (Moulton and Jiang, 2018).
-Two bounds discard most meetings inside the join, and the pairs that remain get their exact cosine.
+Vectors meet only if they share a signature. Exact signatures rest on prefix filtering (Bayardo, Ma and Srikant,
+2007): with all features in one order, two similar vectors have their first shared feature early in both. A
+crowded signature is lengthened to the first two shared features, and so on; one that stays crowded is cut into
+blocks. Two bounds discard most meetings inside the join, and the pairs that remain get their exact cosine.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuecast.operators.lookup import Lookup, lookup, lookup_all
-from venuecast.operators.staging import materialize, stage
+from venuecast.operators.lookup import lookup
+from venuecast.operators.staging import Sized, materialize, stage
+from venuecast.operators.vectors import BITMAP_WORDS, BITMAPS, band_signatures, dot_products, summarise
 from venuecast.session import PAIR_BLOCK_ROWS, shuffle_partitions, size_limit
 
-# Each vector marks its features, and separately its heavier ones, in a bitmap of this many 64-bit words.
-_BITMAP_WORDS = 4
-_BITMAPS = [f"{kind}_{word}" for kind in ("all", "heavy") for word in range(_BITMAP_WORDS)]
-_SUMMARY = ["id", "heavy_mass", *_BITMAPS]
-# A pair at cosine 0.78 agrees in about 6 of 10 hashes, and so in some band with a probability above 99%.
-_BANDS, _HASHES_PER_BAND = 64, 5
+_SUMMARY = ("id", "heavy_mass", *BITMAPS)
+_SUMMARY_TYPES = f"heavy_mass double, {', '.join(f'{name} long' for name in BITMAPS)}"
+# A signature that could go on in more ways than this is not lengthened; it meets all the others as it is.
+_MAX_CONTINUATIONS = 64
+_PAIRS_PER_TASK = 100_000
 
 
 class VectorIndex:
     """Stored vectors, ready to be joined at a threshold.
 
-    `weights` has one row per `id` and `feature`, with its `weight` in a unit vector and its `frequency`, the
-    number of vectors that have the feature.
+    `entries` has one row per `id` and `feature`, with a `weight` and the feature's `priority`. Any priorities
+    give the same pairs; the join is fastest if rare, heavy features have the lowest.
     """
 
-    def __init__(self, weights: DataFrame, threshold: float):
+    def __init__(self, entries: DataFrame, threshold: float):
+        self._spark = entries.sparkSession
         self._threshold = threshold
         self._least_mass = threshold**2 - 1e-9
-        self._vectors = stage(_summarise(weights, self._least_mass))
+        self._block_rows = size_limit(self._spark, PAIR_BLOCK_ROWS)
+        in_order = F.sort_array(F.collect_list(F.struct("priority", F.xxhash64("feature").alias("feature"), "weight")))
+        lists = entries.groupBy("id").agg(in_order.alias("entries"))
+        lists = lists.selectExpr("id", "entries.feature AS features", "entries.weight AS weights")
+        schema = f"id long, features array<long>, weights array<double>, rests array<double>, {_SUMMARY_TYPES}"
+        self._vectors = stage(lists.mapInArrow(lambda batches: map(summarise, batches), schema))
 
-    def all_pairs(self) -> DataFrame:
-        """Every pair above the threshold, once, as `a`, `b` and `similarity`."""
-        postings = self._prefix_postings(self._vectors.rows)
-        return self._verify(self._candidates(postings))
+    def all_pairs(self, side: Column | None = None) -> DataFrame:
+        """Every pair above the threshold, as `a` < `b` and `similarity`.
+
+        Given `side`, a condition on `id`, only pairs of one vector that meets it and one that does not.
+        """
+        start = {"signature": F.lit(0).cast("long"), "n_passed": F.lit(0), "held": F.lit(0.0)}
+        postings = self._lengthen(self._vectors.rows.withColumns(start))
+        crowds = self._crowds(postings)
+        if crowds.n_rows:
+            postings = self._thin_out(postings, crowds)
+            crowds = self._crowds(postings)
+        return self._verify(self._meet(postings, crowds, side))
 
     def most_pairs(self) -> DataFrame:
-        """Nearly all of `all_pairs`. Its cost does not depend on how common the features are."""
-        vectors = self._vectors.rows.select(*_SUMMARY, "features", "weights")
-        banded = materialize(vectors.mapInArrow(_minhash_bands, vectors.select(*_SUMMARY, "features").schema))
-        postings = banded.select(*_SUMMARY, F.explode("features").alias("signature"), F.lit(1.0).alias("rest"))
-        return self._verify(self._candidates(postings))
-
-    def pairs_across(self, is_first: Column) -> DataFrame:
-        """Every pair above the threshold whose `a` meets a condition on `id` and whose `b` does not."""
-        postings = self._prefix_postings(self._vectors.rows)
-        return self._verify(self._candidates(postings, is_first))
-
-    @staticmethod
-    def _prefix_postings(vectors: DataFrame) -> DataFrame:
-        entries = F.inline(F.arrays_zip("prefix", "prefix_rest")).alias("signature", "rest")
-        return vectors.select(*_SUMMARY, entries)
-
-    def _candidates(self, postings: DataFrame, is_first: Column | None = None) -> DataFrame:
-        """Join postings on their signature. A crowded signature is cut into blocks, one task per two blocks."""
-        spark = postings.sparkSession
-        block_rows = size_limit(spark, PAIR_BLOCK_ROWS)
-        sizes = postings.groupBy("signature").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("n_blocks"))
-        blocked = lookup(postings, stage(sizes.where(F.col("n_blocks") > 1)), ["signature"], row_id="id")
-        n_blocks = F.coalesce("n_blocks", F.lit(1))
-        own, last = F.pmod(F.hash("id"), n_blocks), n_blocks - 1
-
-        if is_first is None:
-            left = blocked.withColumns({"row": own}).withColumn("column", F.explode(F.sequence(own, last)))
-            right = blocked.withColumns({"column": own}).withColumn("row", F.explode(F.sequence(F.lit(0), own)))
-            once = (F.col("x.row") < F.col("x.column")) | (F.col("x.id") < F.col("y.id"))
-        else:
-            every_block = F.explode(F.sequence(F.lit(0), last))
-            left = blocked.where(is_first).withColumn("row", own).withColumn("column", every_block)
-            right = blocked.where(~is_first).withColumn("column", own).withColumn("row", every_block)
-            once = F.lit(True)
+        """Nearly all of `all_pairs`, from MinHash signatures, whose crowds do not depend on how common features are."""
+
+        def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.select(_SUMMARY).append_column("bands", band_signatures(batch)) for batch in batches)
+
+        signed = materialize(self._vectors.rows.drop("rests").mapInArrow(sign, f"id long, {_SUMMARY_TYPES}, bands array<long>"))
+        postings = signed.selectExpr(*_SUMMARY, "explode(bands) AS signature", "1D AS reach", "true AS is_probe")
+        return self._verify(self._meet(postings, self._crowds(postings)))
+
+    def _lengthen(self, postings: DataFrame) -> DataFrame:
+        """Add to each signature, in turn, every later feature that could be the next one a similar vector shares.
+
+        `held` is the mass of a signature's features, and `reach` the most that a vector can share with another
+        if their first shared features are exactly those.
+        """
+        held, rests, at = F.col("held"), F.col("rests"), F.col("at")
+        n_reachable = F.size(F.filter(rests, lambda rest: held + rest > self._least_mass))
+        is_open = F.col("n_passed") < F.col("n_reachable")
+        places = F.explode(F.when(is_open, F.sequence("n_passed", F.col("n_reachable") - 1)))
+        now_held = held + F.col("weights")[at] * F.col("weights")[at]
+        far_rest = F.coalesce(F.get(rests, at + 1 + _MAX_CONTINUATIONS), F.lit(0.0))
+        return (
+            postings.withColumn("n_reachable", n_reachable)
+            .withColumn("at", places)
+            .select(
+                *_SUMMARY,
+                F.col("signature").alias("parent"),
+                F.xxhash64("signature", F.col("features")[at]).alias("signature"),
+                (at + 1).alias("n_passed"),
+                now_held.alias("held"),
+                (held + rests[at]).alias("reach"),
+                (now_held + far_rest > self._least_mass).alias("must_stay"),
+                F.lit(True).alias("is_probe"),
+            )
+        )
+
+    def _crowds(self, postings: DataFrame) -> Sized:
+        """The signatures with more postings than one task should compare."""
+        sizes = postings.groupBy("signature").agg(F.count("*").alias("n_all"), F.count_if("is_probe").alias("n_probes"))
+        return stage(sizes.where(F.col("n_all") > self._block_rows))
+
+    def _thin_out(self, postings: DataFrame, crowds: Sized) -> DataFrame:
+        """Lengthen the crowded signatures for which that halves the work; near-copies would only meet more often.
+
+        A posting that must stay still has to meet the others, which remain for it but no longer probe themselves.
+        """
+        entries = self._vectors.select("id", "features", "weights", "rests")
+        crowded = lookup(postings, crowds, ["signature"], "inner", "id")
+        longer = materialize(self._lengthen(lookup(crowded.where("NOT must_stay"), entries, ["id"], "inner", "signature")))
+
+        n = F.col("count")
+        work = longer.groupBy("parent", "signature").count().groupBy(F.col("parent").alias("signature"))
+        work = work.agg(F.sum(n * (n + self._block_rows / 20)).alias("work"))
+        before = crowded.groupBy("signature").agg(F.count("*").alias("count"), F.bool_or("must_stay").alias("any_stay"))
+        split = stage(before.join(work, "signature").where(F.col("work") < n * (n / 2)).select("signature", "any_stay"))
+        if not split.n_rows:
+            return postings
+
+        marked = lookup(postings, split, ["signature"], row_id="id")
+        kept = marked.withColumn("is_probe", F.isnull("any_stay") | F.col("must_stay")).where("is_probe OR any_stay")
+        longer = lookup(longer, split.renamed(signature="parent"), ["parent"], "left_semi", "id")
+        still_crowded = self._crowds(longer)
+        return kept.drop("any_stay").unionByName(self._thin_out(longer, still_crowded) if still_crowded.n_rows else longer)
+
+    def _meet(self, postings: DataFrame, crowds: Sized, side: Column | None = None) -> DataFrame:
+        """Join probes to the postings of their signature. In a crowd, each task takes one block of either."""
+
+        def blocks(size: str) -> tuple[Column, Column]:
+            n_blocks = F.coalesce(F.ceil(F.col(size) / self._block_rows).cast("int"), F.lit(1))
+            return F.pmod(F.hash("id"), n_blocks), F.explode(F.sequence(F.lit(0), n_blocks - 1))
+
+        (own_row, every_row), (own_column, every_column) = blocks("n_probes"), blocks("n_all")
+        own_side, other_side = (F.lit(True), F.lit(True)) if side is None else (side, ~side)
+        sized = lookup(postings, crowds, ["signature"], row_id="id")
+        probes = sized.where("is_probe").withColumn("column", every_column)
+        probes = probes.withColumn("tile", F.xxhash64("signature", own_row, "column", other_side))
+        others = sized.withColumn("row", every_row)
+        others = others.withColumn("tile", F.xxhash64("signature", "row", own_column, own_side))
 
         # The join does far more work than its input size suggests, so its partitions must not be merged.
-        tile = ["signature", "row", "column"]
-        x, y = (side.repartition(shuffle_partitions(spark), *tile) for side in (left, right))
-        same_tile = [F.col(f"x.{name}") == F.col(f"y.{name}") for name in tile]
-        met = x.alias("x").join(y.alias("y").hint("merge"), [*same_tile, once, self._may_be_similar()])
-        if is_first is None:
-            return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-        return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+        x, y = (rows.repartition(shuffle_partitions(self._spark), "tile") for rows in (probes, others))
+        once = F.expr("x.tile = y.tile AND (x.id < y.id OR NOT y.is_probe)")
+        met = x.alias("x").join(y.alias("y").hint("merge"), once & self._may_be_similar())
+        return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
     def _may_be_similar(self) -> Column:
-        """The squared cosine is at most the product of the squared weights that each side may share.
+        """The squared cosine is at most the product of the masses that the two sides can share.
 
-        A side shares nothing rarer than the pair's rarest common feature, nor a feature whose bit the other lacks.
+        A side shares no more than its `reach`, and no heavy feature whose bit the other side lacks.
         """
 
-        def shared_at_most(one: str, other: str) -> Column:
-            lacking = " + ".join(f"bit_count({one}.heavy_{word} & ~{other}.all_{word})" for word in range(_BITMAP_WORDS))
-            return F.expr(f"1 - {one}.heavy_mass * ({lacking})")
+        def not_lacking(one: str, other: str) -> Column:
+            counts = (f"bit_count({one}.heavy_{word} & ~{other}.all_{word})" for word in range(BITMAP_WORDS))
+            return F.expr(f"1 - {one}.heavy_mass * ({' + '.join(counts)})")
 
-        by_rarity = F.col("x.rest") * F.col("y.rest") > self._least_mass
-        return by_rarity & (shared_at_most("x", "y") * shared_at_most("y", "x") > self._least_mass)
+        within_reach = F.col("x.reach") * F.col("y.reach") > self._least_mass
+        return within_reach & (not_lacking("x", "y") * not_lacking("y", "x") > self._least_mass)
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
-        ends = [
-            Lookup(self._vectors.renamed(id=end, features=f"features_{end}", weights=f"weights_{end}"), [end], "inner")
-            for end in ("a", "b")
-        ]
-        first, second = (F.map_from_arrays(f"features_{end}", f"weights_{end}") for end in ("a", "b"))
-        products = F.map_values(F.map_zip_with(first, second, lambda _, x, y: F.coalesce(x * y, F.lit(0.0))))
-        cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-        spread = materialize(candidates.repartition(shuffle_partitions(candidates.sparkSession), "a", "b"))
-        # Stored before the filter, which Spark would otherwise push into the join, computing the cosine twice.
-        scored = materialize(lookup_all(spread, ends).select("a", "b", F.least(cosine, F.lit(1.0)).alias("similarity")))
-        return scored.where(F.col("similarity") > self._threshold)
-
-
-def _summarise(weights: DataFrame, least_mass: float) -> DataFrame:
-    """One row per vector: its entries, its prefix, and its bitmaps with the least squared weight of a heavy bit.
-
-    `rest` is the squared weight of a feature and all commoner ones. The rarest feature that two similar
-    vectors share has a `rest` above the squared threshold in both, and such features form the prefix.
-    """
-    mass = F.col("weight") * F.col("weight")
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "feature")
-    entries = weights.withColumn("feature", F.xxhash64("feature")).withColumns(
-        {
-            "rest": F.sum(mass).over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "usual": F.avg(mass).over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    in_prefix, is_heavy = F.col("rest") > least_mass, mass >= 0.8 * F.col("usual")
-    word, bit = F.pmod(F.shiftright("feature", 6), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(feature & 63))")
-    bitmaps = [
-        F.bit_or(F.when(belongs & (word == index), bit).otherwise(0)).alias(f"{kind}_{index}")
-        for kind, belongs in (("all", F.lit(True)), ("heavy", is_heavy))
-        for index in range(_BITMAP_WORDS)
-    ]
-    vectors = entries.groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("feature", "weight"))).alias("entries"),
-        F.collect_list(F.when(in_prefix, F.struct("feature", "rest"))).alias("rare"),
-        F.min(F.when(is_heavy, mass)).alias("heavy_mass"),
-        *bitmaps,
-    )
-    return vectors.selectExpr(
-        *_SUMMARY,
-        *("entries.feature AS features", "entries.weight AS weights", "rare.feature AS prefix", "rare.rest AS prefix_rest"),
-    )
-
-
-def _minhash_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each vector's features by its band signatures.
-
-    Each hash draws one feature in proportion to its squared weight, by a race of exponential waiting times that
-    depend only on the feature, so similar vectors tend to draw the same one.
-    """
-    for batch in batches:
-        lengths = batch["features"].value_lengths().to_numpy()
-        starts = lengths.cumsum() - lengths
-        distinct, which = np.unique(batch["features"].flatten().to_numpy().view(np.uint64), return_inverse=True)
-        slowness = (batch["weights"].flatten().to_numpy() ** -2).astype(np.float32)
-        low_bits = (distinct & np.uint64(0xFFFFFFFF))[which]
-        signatures = np.tile(np.arange(_BANDS, dtype=np.uint64), (batch.num_rows, 1))
-        for draw in range(_BANDS * _HASHES_PER_BAND):
-            uniform = ((_mix(distinct + np.uint64(draw)) >> np.uint64(11)) + 0.5) / 2.0**53
-            waits = (-np.log(uniform)).astype(np.float32)[which] * slowness
-            # Positive floats sort like their bits, so the least key holds the winner in its lower half.
-            keys = waits.view(np.uint32).astype(np.uint64) << np.uint64(32) | low_bits
-            winners = np.minimum.reduceat(keys, starts) & np.uint64(0xFFFFFFFF)
-            signatures[:, draw % _BANDS] = _mix(signatures[:, draw % _BANDS]) ^ winners
-        offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * _BANDS
-        bands = pa.ListArray.from_arrays(offsets, signatures.view(np.int64).ravel())
-        yield batch.select(_SUMMARY).append_column("features", bands)
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser."""
-    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> np.uint64(31)
+        """Deal the pairs out evenly, and send a task each vector that it needs once, not once per pair."""
+        threshold = self._threshold
+
+        def keep_similar(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
+            [batch] = vectors.combine_chunks().to_batches()
+            cosines = dot_products(batch, pairs["a"].to_numpy(), pairs["b"].to_numpy()).clip(max=1)
+            return pairs.select(["a", "b"]).append_column("similarity", [cosines]).filter(cosines > threshold)
+
+        found = stage(candidates)
+        lot = F.pmod(F.xxhash64("a", "b"), F.lit(math.ceil(found.n_rows / _PAIRS_PER_TASK) or 1)).alias("lot")
+        wanted = found.rows.select(lot, F.explode(F.array("a", "b")).alias("id")).distinct()
+        vectors = lookup(wanted, self._vectors.select("id", "features", "weights"), ["id"], "inner")
+        pairs = found.rows.withColumn("lot", lot).groupBy("lot")
+        return materialize(pairs.cogroup(vectors.groupBy("lot")).applyInArrow(keep_similar, "a long, b long, similarity double"))

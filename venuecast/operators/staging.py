@@ -1,5 +1,6 @@
 """Intermediate tables: computed once, kept in shared storage, and measured on the way."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -64,6 +65,21 @@ def measure(rows: DataFrame) -> Sized:
     return Sized(rows, **rows.agg(*named(_size_aggregates(rows.schema))).first().asDict())
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Share a scan of a few large files among all cores, ahead of costly work per row. Many files stay as they are."""
+    n_cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(n_cores) if 2 * scanned.rdd.getNumPartitions() <= n_cores else scanned
+
+
+def fence(rows: DataFrame) -> DataFrame:
+    """Keep the costly columns of `rows` apart from what follows, without storing anything.
+
+    Spark otherwise copies their expressions into later filters and join conditions, and fuses them with later
+    joins into a method too large for the JVM to compile. It does neither across an observation.
+    """
+    return rows.observe(f"fence_{uuid.uuid4().hex}", F.count("*"))
+
+
 def small_table(spark: SparkSession, records: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A table of a few given records. Unlike one made from a list, it needs no Python workers to be read."""
     schema = StructType.fromDDL(ddl)

@@ -8,6 +8,7 @@ from venuecast.functions.features import calendar_parts
 from venuecast.functions.times import month_label
 from venuecast.jobs import preparation, reports
 from venuecast.operators import exploration, profiling, sketches
+from venuecast.operators.correlation import correlations
 from venuecast.operators.extracts import TENURE
 from venuecast.operators.filtering import MIN_GROUP_ROWS
 from venuecast.operators.frequencies import value_counts
@@ -54,7 +55,7 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations of the numeric columns, the hour, the weekday and the month with each other."""
     parts = calendar_parts()
-    return profiling.correlations(_visits(spark, data_dir).withColumns(parts), [*NUMERIC_COLUMNS, *parts])
+    return correlations(_visits(spark, data_dir).withColumns(parts), [*NUMERIC_COLUMNS, *parts])
 
 
 def quantile_summary(spark: SparkSession, data_dir: str) -> DataFrame:

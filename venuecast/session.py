@@ -16,8 +16,8 @@ PAIR_BLOCK_ROWS = "spark.venuecast.pairBlockRows"
 
 # None of these limits changes a result; they only decide how the work is divided.
 _DEFAULT_LIMITS = {
-    BROADCAST_BYTES: 32 * 1024 * 1024,
-    HOT_KEY_ROWS: 100_000,
+    BROADCAST_BYTES: 64 * 1024 * 1024,
+    HOT_KEY_ROWS: 20_000,
     PAIR_BLOCK_ROWS: 2_000,
 }
 

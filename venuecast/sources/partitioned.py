@@ -22,7 +22,7 @@ def cluster_by_day(rows: DataFrame, day: Column) -> DataFrame:
 
 
 class DatedTable:
-    """Folders `root/COLUMN=yyyy-MM-dd/write=ID`, and an index that names the current write of each day.
+    """Folders `root/COLUMN=yyyy-MM-dd/write=ID`, and an index that names the current writes of each day.
 
     Spark's dynamic overwrite removes a day before it moves the new files in, cannot empty a day and cannot
     replace what it is reading. Here a write only adds files and ends by adding a new index, so a stop at any
@@ -51,33 +51,44 @@ class DatedTable:
 
     def replace(self, rows: DataFrame, days: Iterable[date | None] = ()) -> None:
         """Make `rows` the whole content of the days they fall on. Any of `days` without rows becomes empty."""
-        self._commit(self._index(), rows, {_day_name(day) for day in days})
+        index, added = self._index(), self._write(rows)
+        self._commit(index, rows.schema, added, replaced={*added, *map(_day_name, days)})
 
     def upsert(self, rows: DataFrame, key: str) -> None:
-        """Merge rows into their days by a key that never changes its day. Other days are left as they are."""
-        arrived, seen = materialize_observing(rows.dropDuplicates([key]), days=self._day_names())
-        index = self._index()
-        if index["schema"]:
-            kept = self._read(index, seen["days"]).join(arrived.select(key), key, "left_anti")
-            arrived = arrived.unionByName(kept)
-        self._commit(index, arrived, set())
-
-    def _commit(self, index: dict, rows: DataFrame, emptied: set[str]) -> None:
-        write_id = f"w{uuid.uuid4().hex}"
-        written = Observation()
+        """Merge in rows with distinct keys; a key never changes its day.
+
+        New keys are added beside what their day holds. Only days that already hold one of the keys are rewritten.
+        """
+        arrived, seen = materialize_observing(rows, days=self._day_names())
+        index, clashing = self._index(), []
+        if index["writes"].keys() & set(seen["days"]):
+            keys = arrived.select(key)
+            clashing = self._read(index, seen["days"]).join(keys, key, "left_semi").agg(self._day_names()).first()[0]
+            arrived = arrived.unionByName(self._read(index, clashing).join(keys, key, "left_anti")) if clashing else arrived
+        self._commit(index, rows.schema, self._write(arrived), replaced=set(clashing))
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write files that no reader sees yet, and return the id of the write for each day that got any."""
+        write_id, written = f"w{uuid.uuid4().hex}", Observation()
         arranged = cluster_by_day(rows, F.col(self.column)).observe(written, self._day_names().alias("days"))
         writer = arranged.withColumn("write", F.lit(write_id)).write.partitionBy(self.column, "write")
         writer.parquet(self.root, mode="append", compression="snappy")
+        return dict.fromkeys(written.get["days"], write_id)
 
-        writes = {day: write for day, write in index["writes"].items() if day not in emptied}
-        writes |= dict.fromkeys(written.get["days"], write_id)
+    def _commit(self, index: dict, schema: StructType, added: dict[str, str], replaced: set[str]) -> None:
+        writes = {day: ids for day, ids in index["writes"].items() if day not in replaced}
+        writes |= {day: [*writes.get(day, ()), write_id] for day, write_id in added.items()}
         version = index["version"] + 1
-        document = {"version": version, "schema": rows.schema.jsonValue(), "writes": writes}
+        document = {"version": version, "schema": schema.jsonValue(), "writes": writes}
         files.write_json(self.spark, f"{self.root}/_index/{version:010d}.json", document)
 
     def _read(self, index: dict, days: Iterable[str]) -> DataFrame:
-        schema, writes = StructType.fromJson(index["schema"]), index["writes"]
-        folders = [f"{self.root}/{self.column}={day}/write={writes[day]}" for day in writes.keys() & set(days)]
+        schema = StructType.fromJson(index["schema"])
+        folders = [
+            f"{self.root}/{self.column}={day}/write={write_id}"
+            for day in set(days)
+            for write_id in index["writes"].get(day, ())
+        ]
         return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders).select(*schema.names)
 
     def _index(self) -> dict:
