@@ -14,15 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuecast.operators.lookup import lookup
-from venuecast.operators.staging import Sized, materialize, stage
+from venuecast.operators.staging import Sized, materialize, materialize_observing, stage
 from venuecast.operators.vectors import BITMAP_WORDS, BITMAPS, band_signatures, dot_products, summarise
 from venuecast.session import PAIR_BLOCK_ROWS, shuffle_partitions, size_limit
 
-_SUMMARY = ("id", "heavy_mass", *BITMAPS)
-_SUMMARY_TYPES = f"heavy_mass double, {', '.join(f'{name} long' for name in BITMAPS)}"
+_SUMMARY = ("id", "size", "heavy_mass", *BITMAPS)
+_SUMMARY_TYPES = f"size long, heavy_mass double, {', '.join(f'{name} long' for name in BITMAPS)}"
 # A signature that could go on in more ways than this is not lengthened; it meets all the others as it is.
 _MAX_CONTINUATIONS = 64
-_PAIRS_PER_TASK = 100_000
+_ENTRIES_PER_TASK = 2_000_000
 
 
 class VectorIndex:
@@ -140,7 +140,7 @@ class VectorIndex:
         x, y = (rows.repartition(shuffle_partitions(self._spark), "tile") for rows in (probes, others))
         once = F.expr("x.tile = y.tile AND (x.id < y.id OR NOT y.is_probe)")
         met = x.alias("x").join(y.alias("y").hint("merge"), once & self._may_be_similar())
-        return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+        return met.selectExpr("least(x.id, y.id) AS a", "greatest(x.id, y.id) AS b", "x.size + y.size AS size").distinct()
 
     def _may_be_similar(self) -> Column:
         """The squared cosine is at most the product of the masses that the two sides can share.
@@ -164,9 +164,10 @@ class VectorIndex:
             cosines = dot_products(batch, pairs["a"].to_numpy(), pairs["b"].to_numpy()).clip(max=1)
             return pairs.select(["a", "b"]).append_column("similarity", [cosines]).filter(cosines > threshold)
 
-        found = stage(candidates)
-        lot = F.pmod(F.xxhash64("a", "b"), F.lit(math.ceil(found.n_rows / _PAIRS_PER_TASK) or 1)).alias("lot")
-        wanted = found.rows.select(lot, F.explode(F.array("a", "b")).alias("id")).distinct()
+        pairs, seen = materialize_observing(candidates, n_entries=F.sum("size"))
+        n_lots = math.ceil((seen["n_entries"] or 1) / _ENTRIES_PER_TASK)
+        lot = F.pmod(F.xxhash64("a", "b"), F.lit(n_lots)).alias("lot")
+        wanted = pairs.select(lot, F.explode(F.array("a", "b")).alias("id")).distinct()
         vectors = lookup(wanted, self._vectors.select("id", "features", "weights"), ["id"], "inner")
-        pairs = found.rows.withColumn("lot", lot).groupBy("lot")
-        return materialize(pairs.cogroup(vectors.groupBy("lot")).applyInArrow(keep_similar, "a long, b long, similarity double"))
+        lots = pairs.select(lot, "a", "b").groupBy("lot").cogroup(vectors.groupBy("lot"))
+        return materialize(lots.applyInArrow(keep_similar, "a long, b long, similarity double"))

@@ -48,8 +48,8 @@ def summarise(vectors: pa.RecordBatch) -> pa.RecordBatch:
         for word in range(BITMAP_WORDS)
     ]
     lists_out = [vectors["features"], lists.nested(weights), lists.nested(1 - (before - before[starts][owners]))]
-    names = ["id", "features", "weights", "rests", "heavy_mass", *BITMAPS]
-    return pa.RecordBatch.from_arrays([vectors["id"], *lists_out, heavy_mass, *bitmaps], names)
+    names = ["id", "features", "weights", "rests", "size", "heavy_mass", *BITMAPS]
+    return pa.RecordBatch.from_arrays([vectors["id"], *lists_out, lists.lengths, heavy_mass, *bitmaps], names)
 
 
 def band_signatures(vectors: pa.RecordBatch) -> pa.Array:

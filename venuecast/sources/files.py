@@ -5,6 +5,7 @@ reader sees all of it or none.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -25,6 +26,11 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def literal(path: str) -> str:
+    """The path as Spark's readers must get it, since they take brackets and the like for a glob pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def list_folders(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     """Sorted names of the folders directly in `path` that match the glob pattern."""
     return sorted(entry.getPath().getName() for entry in _entries(spark, path, pattern) if entry.isDirectory())

@@ -24,7 +24,7 @@ INPUT_TABLES = {
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet table, or the newest version in a snapshot store, and conform it to the schema."""
-    rows = spark.read.parquet(resolve(spark, path))
+    rows = spark.read.parquet(files.literal(resolve(spark, path)))
     return schemas.conform(rows, schema) if schema else rows
 
 
@@ -44,7 +44,7 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType, max_files:
     Columns align by name, and a column that a file lacks is null for its rows. No files give no rows.
     """
     names = files.list_files(spark, files.require(spark, folder), "*.parquet")[:max_files]
-    return spark.read.schema(schema).parquet(*(f"{folder}/{name}" for name in names))
+    return spark.read.schema(schema).parquet(*(files.literal(f"{folder}/{name}") for name in names))
 
 
 def read_alias_lines(spark: SparkSession, path: str) -> DataFrame:
