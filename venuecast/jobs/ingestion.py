@@ -95,7 +95,10 @@ def merge_load(raw: DataFrame, table_root: str) -> DatedTable:
 
 
 def clean(spark: SparkSession, raw: str, aliases: str, output: str, archive: str | None = None) -> DataFrame:
-    """Clean the raw extracts into a new snapshot, with the row count after each step in `_row_counts.json`."""
+    """Clean the raw extracts into a new snapshot, with the row count after each step in `_row_counts.json`.
+
+    The extracts are archived too, by default under `output/raw`, unless they were read from that archive.
+    """
     extracts = RawExtracts.read(spark, raw)
     dictionary = parse_aliases(read_alias_lines(spark, aliases))
 
@@ -109,7 +112,7 @@ def clean(spark: SparkSession, raw: str, aliases: str, output: str, archive: str
         log.info("Rows after each cleaning step: %s", row_counts)
         return stored
 
-    archiving = [partial(extracts.archive, archive)] if archive else []
+    archiving = [] if archive == raw else [partial(extracts.archive, archive or f"{output}/raw")]
     return concurrently(spark, write_clean_table, *archiving)[0]
 
 

@@ -25,11 +25,16 @@ _BIAS = "bias"
 
 @dataclass(frozen=True)
 class Model:
-    """A classifier, the fitted features that feed it and, if it was trained here, each name's home city."""
+    """A classifier and the fitted features that feed it."""
 
     classifier: Classifier
     features: FittedFeatures
-    homes: DataFrame | None = None
+
+    @property
+    def homes(self) -> DataFrame | None:
+        """Each name's home city at training time; None for a model that was not trained here."""
+        table = self.features.tables.get("home_cities")
+        return table.rows if table else None
 
     def prepare(self, visits: DataFrame, row_id: str = "txn_id") -> DataFrame:
         """Add the classifier's input columns to visits, or to request rows."""
@@ -38,8 +43,6 @@ class Model:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as Parquet tables, JSON and one NumPy array. Nothing is pickled."""
         self.features.save(spark, f"{folder}/features")
-        if self.homes is not None:
-            files.write_table_once(self.homes, f"{folder}/home_cities")
         network = self.classifier.network
         content = io.BytesIO()
         np.save(content, network.flat())
@@ -57,12 +60,7 @@ class Model:
         check_size(described["sizes"])
         network = Network.view(described["sizes"], np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/parameters.npy"))))
         classifier = Classifier(InputLayout(**described["inputs"]), network, described["classes"])
-        homes = f"{folder}/home_cities"
-        return cls(
-            classifier,
-            FittedFeatures.load(spark, f"{folder}/features"),
-            spark.read.parquet(homes) if files.exists(spark, homes) else None,
-        )
+        return cls(classifier, FittedFeatures.load(spark, f"{folder}/features"))
 
     @classmethod
     def from_connections(cls, weights: DataFrame) -> "Model":

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuecast.operators.frequencies import melt, null_non_finite
+from venuecast.operators.staging import materialize, small_table
 
 # A rank error of 1/10,000, and a standard error of 0.8% in distinct counts.
 _QUANTILE_ACCURACY = 10_000
@@ -44,9 +45,11 @@ def approx_distinct(rows: DataFrame, columns: Sequence[str], period: Column) ->
         return F.struct(F.count(name).alias("n_values"), sketch.alias("sketch")).alias(name)
 
     summaries = null_non_finite(rows).groupBy(period.alias("period")).agg(*map(summary, columns))
-    periods = F.explode(F.array_compact(F.array("period", F.lit("all"))))
-    merged = melt(summaries, columns, ["period"]).withColumn("period", periods).groupBy("period", "column_name")
+    per_period = materialize(melt(summaries, columns, ["period"]))
+    overall = small_table(rows.sparkSession, [("all", name) for name in columns], "period string, column_name string")
+    overall = overall.join(per_period.drop("period"), "column_name", "left")
+    merged = per_period.where(F.isnotnull("period")).unionByName(overall).groupBy("period", "column_name")
     return merged.agg(
-        F.sum("value.n_values").alias("n_values"),
+        F.coalesce(F.sum("value.n_values"), F.lit(0)).alias("n_values"),
         F.hll_sketch_estimate(F.hll_union_agg("value.sketch")).alias("approx_unique"),
     )

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,8 +23,16 @@ def write_landing(rows: DataFrame, root: str, entity: str, day: Column | date) -
 def read_landing(
     spark: SparkSession, root: str, entity: str, schema: StructType, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Every file of an entity for the given days, or for all days. Other days' folders are not even listed."""
+    """Every file of an entity for the given days, or for all days. Other days' folders are not even listed.
+
+    A missing folder or column is an error; folders without files give no rows.
+    """
     base = f"{root}/type={entity}"
     folders = [f"{base}/year={day.year}/month={day.month}/day={day.day}" for day in sorted(set(days or ()))]
     found = [files.require(spark, folder) for folder in folders or [base]]
-    return conform(spark.read.parquet(*found, mergeSchema=True, pathGlobFilter="*.parquet"), schema)
+    try:
+        return conform(spark.read.parquet(*found, mergeSchema=True, pathGlobFilter="*.parquet"), schema)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)

@@ -4,6 +4,10 @@ A request counts once however late it is delivered again, so its id stays in Spa
 watermark. A watermark would also drop late first deliveries. `build_session` keeps that state in RocksDB.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,4 +63,11 @@ def start_counting_traffic(arrivals: Arrivals, visits: DataFrame) -> StreamingQu
 
 
 def _new_requests(spark: SparkSession, arrivals: Arrivals) -> DataFrame:
-    return check_requests(arrivals.read(spark, schemas.REQUESTS).dropDuplicates(["request_id"]))
+    thinned = arrivals.read(spark, schemas.REQUESTS).mapInArrow(_drop_nearby_copies, schemas.REQUESTS)
+    return check_requests(thinned.dropDuplicates(["request_id"]))
+
+
+def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming `dropDuplicates` combines nothing before its shuffle, so a retry storm would all reach one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
