@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import write_awkward_tables
 from tests.support import AS_IF_LARGE, configured, data_dir
 from venuecast.session import build_session
 
@@ -16,6 +17,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -40,3 +42,9 @@ def tiny() -> str:
 def small() -> str:
     """The folder of the tables with 10,000 visits."""
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of tables in which nearly every value is an edge case."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

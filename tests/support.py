@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from venuecast import schemas
 from venuecast.operators.staging import small_table
-from venuecast.session import BROADCAST_BYTES, HOT_KEY_ROWS, PAIR_BLOCK_ROWS
+from venuecast.session import BROADCAST_BYTES, HOT_KEY_ROWS, PAIR_BLOCK_ROWS, SINGLE_TASK_ROWS
 from venuecast.sources.tables import INPUT_TABLES
 
 # Settings under which small tables take the paths meant for large ones.
@@ -26,6 +26,7 @@ AS_IF_LARGE = {
     BROADCAST_BYTES: "0",
     HOT_KEY_ROWS: "20",
     PAIR_BLOCK_ROWS: "3",
+    SINGLE_TASK_ROWS: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

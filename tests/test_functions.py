@@ -81,6 +81,18 @@ def test_match_key_keeps_accents_and_squeezes_white_space(spark):
     check(spark, text.match_key, {"\tCAFÉ   Niño #1\n": "café niño #1", " ": ""})
 
 
+def test_case_rules_ignore_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        check(spark, text.match_key, {"ÍNDIO": "índio"})
+        check(spark, text.plain_title, {"Ñ ISLA isla": "Isla Isla"})
+        check(spark, text.title_case, {"ÍNDIO iris": "Índio Iris"})
+    finally:
+        locales.setDefault(usual)
+
+
 def test_the_two_ways_to_cut_the_day(spark):
     hours = [0, 6, 7, 12, 18, 19, 22, None]
     assert evaluate(spark, features.time_band, hours, "int") == [

@@ -6,14 +6,16 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import configured, run_sql, tuples
 from venuecast.operators import matching
 from venuecast.operators.components import connected_components
+from venuecast.operators.names import canonical_spellings, parse_aliases
 from venuecast.operators.staging import small_table
 from venuecast.plans import matching as plans
 from venuecast.plans.matching_sql import SIMILAR_EXTRACT_NAMES
-from venuecast.session import PAIR_BLOCK_ROWS
+from venuecast.session import PAIR_BLOCK_ROWS, SINGLE_TASK_ROWS
 
 
 def invented_names() -> list[str]:
@@ -91,8 +93,22 @@ def test_new_names_match_only_known_ones_and_ties_go_to_the_smallest(spark):
     ]
 
 
-def test_components_follow_long_paths_and_large_stars(spark):
+def test_plain_alias_lines_work_in_cleaning_and_merge_no_clusters(spark):
+    records = [
+        *(("café sol", "café sol", 2), ("cafe sol 2", "café sol", 2), ("alone!", "alone!", 1)),
+        *(("bar 1", "bar 1", 1), ("bar 2", "bar 22", 2), ("bar 22", "bar 22", 2), ("77", "777", 2), ("777", "777", 2)),
+    ]
+    lines = matching.plain_alias_lines(small_table(spark, records, "name string, canonical string, cluster_names long"))
+    aliases = parse_aliases(lines.withColumn("line_no", F.lit(1)))
+    spellings = small_table(spark, [(name.upper(),) for name, _, _ in records], "establecimiento string")
+    renamed = canonical_spellings(spellings, aliases).where("aliased")
+    assert tuples(renamed, "establecimiento", "canonical") == [("CAFE SOL 2", "café sol"), ("CAFÉ SOL", "café sol")]
+
+
+@pytest.mark.parametrize("single_task_rows", ["0", "100", "1000"])
+def test_components_follow_long_paths_and_large_stars(spark, single_task_rows):
     path = random.Random(4).sample(range(200), 200)
     edges = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 800)), (900, 900), (901, 902), (902, 901)]
     expected = dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(501, 800), 999], 500) | {902: 901}
-    assert tuples(connected_components(small_table(spark, edges, "a long, b long"))) == sorted(expected.items())
+    with configured(spark, {SINGLE_TASK_ROWS: single_task_rows}):
+        assert tuples(connected_components(small_table(spark, edges, "a long, b long"))) == sorted(expected.items())

@@ -46,6 +46,7 @@ STATEMENTS = {
     features.member_only_features: features_sql.MEMBER_ONLY_FEATURES,
     features.item_ticket_stats: features_sql.ITEM_TICKET_STATS,
     features.fit_features: features_sql.FIT_FEATURES,
+    features.featurize_raw_extracts: features_sql.FEATURIZE_RAW_EXTRACTS,
     features.fit_label_vocabularies: features_sql.FIT_LABEL_VOCABULARIES,
     features.fitted_state_tables: features_sql.FITTED_STATE_TABLES,
     features.transform_features: features_sql.TRANSFORM_FEATURES,
@@ -61,6 +62,7 @@ STATEMENTS = {
     profiling.correlation_matrix: profiling_sql.CORRELATION_MATRIX,
     profiling.quantile_summary: profiling_sql.QUANTILE_SUMMARY,
     profiling.value_shares: profiling_sql.VALUE_SHARES,
+    profiling.busiest_and_quietest: profiling_sql.BUSIEST_AND_QUIETEST,
     profiling.group_size_distribution: profiling_sql.GROUP_SIZE_DISTRIBUTION,
     profiling.group_box_stats: profiling_sql.GROUP_BOX_STATS,
     profiling.histograms: profiling_sql.HISTOGRAMS,
@@ -115,6 +117,11 @@ def test_query_matches_its_statement(spark, tiny, query):
     assert_same_rows(result, run_sql(STATEMENTS[query], tiny))
 
 
+@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
+def test_query_matches_its_statement_on_awkward_tables(spark, awkward, query):
+    assert_same_rows(query(spark, awkward), run_sql(STATEMENTS[query], awkward))
+
+
 @pytest.mark.parametrize("query", WITH_LARGE_LOOKUPS, ids=name_of)
 def test_query_matches_its_statement_without_broadcasts(spark, tiny, query):
     with configured(spark, AS_IF_LARGE):

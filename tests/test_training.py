@@ -14,7 +14,7 @@ from venuecast import schemas
 from venuecast.jobs import modelling
 from venuecast.model import shards, training
 from venuecast.model.examples import Examples, in_split
-from venuecast.model.network import Network, Scores, count_parameters
+from venuecast.model.network import Network, Scores, count_parameters, cross_entropy
 from venuecast.model.scoring import PREDICTION, score
 from venuecast.settings import Settings, TrainingSettings
 from venuecast.sources.tables import read_table
@@ -73,7 +73,9 @@ def test_backpropagation_equals_finite_differences():
 
     network = Network.view(sizes, parameters)
     values = network.forward(inputs, masks)
-    slopes = dict(network.backward(values, labels, masks))
+    losses, logit_slopes = cross_entropy(values[-1], labels)
+    assert losses.sum() == pytest.approx(loss(parameters))
+    slopes = dict(network.backward(values, logit_slopes, masks))
     exact = Network(tuple((values[depth].T @ slopes[depth], slopes[depth].sum(axis=0)) for depth in range(3))).flat()
     estimated = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(parameters))]
     assert exact == pytest.approx(estimated, abs=1e-6)

@@ -14,9 +14,14 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)^\s++|(?<!\s)\s++\z", "")
 
 
+def lower_case(text: Column) -> Column:
+    """Lower case by Unicode's own rules. Plain `lower` follows the JVM's locale, so 'I' could lose its dot."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def plain_letters(text: Column) -> Column:
     """Lower-case words of a-z: each run of other characters, accented ones too, becomes one space."""
-    return F.trim(F.regexp_replace(F.lower(text), "[^a-z]+", " "))
+    return F.trim(F.regexp_replace(lower_case(text), "[^a-z]+", " "))
 
 
 def plain_title(text: Column) -> Column:
@@ -36,4 +41,4 @@ def title_case(text: Column) -> Column:
 
 def match_key(text: Column) -> Column:
     """The form in which names are compared: lower case, trimmed, single spaces, accents kept."""
-    return F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(lower_case(text), r"(?U)\s+", " "))

@@ -4,16 +4,15 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from venuecast import schemas
 from venuecast.operators.cleaning import Cleaning
 from venuecast.operators.extracts import rejected_transactions, type_transactions
 from venuecast.operators.names import parse_aliases
+from venuecast.operators.staging import spread
 from venuecast.session import concurrently
 from venuecast.sources import files
 from venuecast.sources.landing import read_landing
@@ -67,29 +66,10 @@ def ingest(
     return extracts.archive(archive)
 
 
-def column_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls and characters per table and column, to reconcile an archive with its source."""
-    inventories = []
-    for table_name, rows in tables.items():
-        texts = schemas.columns_of(rows, StringType)
-        entries = [
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("n_rows"),
-                F.count_if(F.isnull(name)).alias("n_nulls"),
-                (F.coalesce(F.sum(F.length(name)), F.lit(0)) if name in texts else F.lit(None)).alias("n_chars"),
-            )
-            for name in rows.columns
-        ]
-        inventories.append(rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries")))
-    return reduce(DataFrame.union, inventories)
-
-
 def merge_load(raw: DataFrame, table_root: str) -> DatedTable:
     """Type a load and merge it by `txn_id` into a table kept by payment day. Repeating a load adds nothing."""
     table = DatedTable(raw.sparkSession, table_root, "visit_day")
-    typed = type_transactions(raw, with_load_date=True)
+    typed = type_transactions(spread(raw), with_load_date=True)
     table.upsert(typed.withColumn("visit_day", F.col("diaid").cast("date")), "txn_id")
     return table
 

@@ -60,19 +60,27 @@ class InputLayout:
         """The columns that are read."""
         return list(dict.fromkeys([*self.numbers, *self.indicators]))
 
-    def encode(self, block: pa.RecordBatch, dtype: type = np.float64) -> np.ndarray:
+    def encode(self, block: pa.RecordBatch) -> np.ndarray:
         """The input matrix of a block of rows."""
-        inputs = np.zeros((block.num_rows, len(self.units)), dtype)
+        return self.expand(*self.condense(block))
+
+    def condense(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's numbers, and the unit that each of its indicator columns switches on, or -1."""
         numbers = np.array([block[name].to_numpy(zero_copy_only=False) for name in self.numbers], np.float64).T
         numbers[~np.isfinite(numbers)] = 0
-        start = len(self.numbers)
-        inputs[:, :start] = numbers if self.centers is None else (np.arcsinh(numbers) - self.centers) / self.scales
-        for name, values in self.indicators.items():
+        switched_on, first_unit = np.empty((block.num_rows, len(self.indicators)), np.int32), len(self.numbers)
+        for at, (name, values) in enumerate(self.indicators.items()):
             found = positions(block[name], values)
-            rows = np.flatnonzero(found >= 0)
-            inputs[rows, start + found[rows]] = 1
-            start += len(values)
-        return inputs
+            switched_on[:, at] = np.where(found >= 0, first_unit + found, -1)
+            first_unit += len(values)
+        return numbers if self.centers is None else (np.arcsinh(numbers) - self.centers) / self.scales, switched_on
+
+    def expand(self, numbers: np.ndarray, switched_on: np.ndarray) -> np.ndarray:
+        """The input matrix of condensed rows. A spare last column takes the -1s."""
+        inputs = np.zeros((len(numbers), len(self.units) + 1), numbers.dtype)
+        inputs[:, : len(self.numbers)] = numbers
+        np.put_along_axis(inputs, switched_on, 1, axis=1)
+        return inputs[:, :-1]
 
 
 @dataclass(frozen=True, eq=False)

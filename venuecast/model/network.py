@@ -54,11 +54,9 @@ class Network:
         return values
 
     def backward(
-        self, values: list[np.ndarray], labels: np.ndarray, masks: Sequence[np.ndarray] = ()
+        self, values: list[np.ndarray], slopes: np.ndarray, masks: Sequence[np.ndarray] = ()
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """From the last layer to the first, the slope of each row's cross-entropy by that layer's sums."""
-        slopes = softmax(values[-1])
-        slopes[np.arange(len(labels)), labels] -= 1
+        """From a loss's slopes by the logits, its slopes by each layer's sums, from the last layer to the first."""
         for depth in reversed(range(len(self.layers))):
             yield depth, slopes
             if depth:
@@ -89,11 +87,24 @@ def count_parameters(sizes: Sequence[int]) -> int:
 
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Each row's probabilities, however large its logits."""
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    odds = logits - logits.max(axis=1, keepdims=True)
+    np.exp(odds, out=odds)
     odds /= odds.sum(axis=1, keepdims=True)
     return odds
 
 
+def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's loss, and the loss's slopes by the logits, which are overwritten to hold them."""
+    at_label = np.arange(len(labels)), labels
+    logits -= logits.max(axis=1, keepdims=True)
+    shortfall = -logits[at_label]
+    slopes = np.exp(logits, out=logits)
+    total = slopes.sum(axis=1)
+    slopes *= 1 / total[:, None]
+    slopes[at_label] -= 1
+    return shortfall + np.log(total), slopes
+
+
 class Scores:
     """What follows from a block's logits and labels, each computed when first asked for. Ties go left."""
 
@@ -113,7 +124,8 @@ class Scores:
     @cached_property
     def probability(self) -> np.ndarray:
         """The best class's probability."""
-        return 1 / np.exp(self.logits - self.logit[:, None]).sum(axis=1)
+        odds = self.logits - self.logit[:, None]
+        return 1 / np.exp(odds, out=odds).sum(axis=1)
 
     @cached_property
     def label_probability(self) -> np.ndarray:

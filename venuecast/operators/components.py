@@ -1,28 +1,51 @@
 """Connected components by hooking and contraction, in a number of steps logarithmic in the longest path."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuecast.operators.lookup import Lookup, lookup, lookup_all
 from venuecast.operators.staging import Sized, materialize, stage
+from venuecast.session import SINGLE_TASK_ROWS, size_limit
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between `a` and `b`: each `node` that is not the smallest of its component, and that `root`.
 
     Every node hooks onto its smallest neighbour, each resulting tree shrinks to its root, and the edges
-    between different trees go through the same again. No component is ever gathered in one place.
+    between different trees go through the same again. Once few enough edges are left, one task finishes them.
     """
     links = _distinct_links(edges)
     resolved = links.rows.toDF("node", "root").limit(0)
-    while links.n_rows:
+    while links.n_rows > size_limit(edges.sparkSession, SINGLE_TASK_ROWS):
         hooks = links.rows.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
         roots = _follow_to_roots(stage(hooks))
-        resolved = materialize(_hop(resolved, roots).drop("moved").union(roots.rows))
+        resolved = materialize(_merged(resolved, roots))
         ends = [Lookup(roots.renamed(node=end, root=f"root_{end}"), [end]) for end in ("a", "b")]
         contracted = {end: F.coalesce(f"root_{end}", end) for end in ("a", "b")}
         links = _distinct_links(lookup_all(links.rows, ends).withColumns(contracted))
-    return resolved
+    if not links.n_rows:
+        return resolved
+    return _merged(resolved, stage(links.rows.coalesce(1).mapInArrow(_last_roots, "node long, root long")))
+
+
+def _merged(resolved: DataFrame, roots: Sized) -> DataFrame:
+    return _hop(resolved, roots).drop("moved").union(roots.rows)
+
+
+def _last_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = pa.Table.from_batches(batches)
+    nodes, ends = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    yield pa.RecordBatch.from_pydict({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
 
 
 def _distinct_links(edges: DataFrame) -> Sized:

@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType
 
 from venuecast.operators.frequencies import cumulative, quantile, value_counts
 from venuecast.operators.lookup import lookup
-from venuecast.operators.ordering import numbered, running_totals
+from venuecast.operators.ordering import numbered, running_totals, top_per_group
 from venuecast.operators.profiling import fences, quartiles
 from venuecast.operators.staging import materialize, small_table, stage
 
@@ -23,6 +23,15 @@ def value_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select("column_name", "value", "n_rows", percentage.alias("percentage"), "rank")
 
 
+def extreme_values(rows: DataFrame, columns: Sequence[str], n: int) -> DataFrame:
+    """Each column's `n` commonest and `n` rarest values, marked `end` = 'most' or 'least', ties by value."""
+    counts = value_counts(rows, columns).where(F.isnotnull("value"))
+    at_both_ends = counts.withColumn("end", F.explode(F.lit(["most", "least"])))
+    distance = F.when(F.col("end") == "most", -F.col("n_rows")).otherwise(F.col("n_rows"))
+    ranked = top_per_group(at_both_ends, n, [distance, "value"], ["column_name", "end"])
+    return ranked.select("column_name", "end", "rank", "value", "n_rows")
+
+
 def group_sizes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Value counts of group sizes: per column, `n_rows` groups have `value` rows each."""
     counts = value_counts(rows, columns).where(F.isnotnull("value"))

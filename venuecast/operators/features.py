@@ -5,7 +5,7 @@ Every statistic is frozen at fitting time, so a row gets the same features alone
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,25 +111,32 @@ class FittedFeatures:
 
     def transform(self, visits: DataFrame, row_id: str = "txn_id") -> DataFrame:
         """Add the features to the visits' own columns. Unseen keys get counts, statistics and codes of 0."""
-        features = self.features
-        frequencies, popularities = features.chosen(MEMBER_FREQUENCIES), features.chosen(POPULARITIES)
-        lookups = [Lookup(self.tables[name], ["id_persona", source]) for name, source in frequencies.items()]
-        spending = self.tables.get("member_spending")
-        if spending:
-            lookups.append(Lookup(spending.select("id_persona", *habits.SPENDING_STATS), ["id_persona"]))
-
-        # The member tables are the ones that may need a shuffle, so they are joined before the rows widen.
-        rows = features.derive(lookup_all(visits, lookups, row_id))
-        if spending:
-            rows = habits.relative_spending(rows)
-        if features.categories:
-            rows = vocabulary.with_entries(fence(rows), self.tables["vocabularies"], features.categories, row_id)
-            rows = rows.withColumnsRenamed({f"{source}_rows": name for name, source in popularities.items()})
-        rows = rows.fillna(0, [*frequencies, *popularities, *vocabulary.code_columns(list(features.categories))])
-        rows = rows.withColumn("antiguedad_normalizada", per_visit.scaled_tenure(self.max_tenure))
+        # The joins may need a shuffle, so they come before the rows widen.
+        lookups, member_features = self._member_lookups
+        joined = self.encoder.join(visits, row_id, lookups) if self.encoder else lookup_all(visits, lookups, row_id)
+        rows = fence(joined.withColumns(member_features)) if self.tables else visits
+        rows = self.features.derive(rows).withColumns(self._shared_features())
+        return rows.select(*dict.fromkeys([*visits.columns, *self.features.columns]))
+
+    @cached_property
+    def encoder(self) -> vocabulary.Encoder | None:
+        """The fitted vocabularies, if the feature set has categories."""
+        categories = self.features.categories
+        return vocabulary.Encoder(self.tables["vocabularies"], categories) if categories else None
+
+    @cached_property
+    def _member_lookups(self) -> tuple[list[Lookup], dict[str, Column]]:
+        counts = [self.tables[name] for name in self.features.chosen(MEMBER_FREQUENCIES)]
+        return habits.member_lookups(counts, self.tables.get("member_spending"))
+
+    def _shared_features(self) -> dict[str, Column]:
+        """The fitted features that do not depend on the member."""
+        features, encoder = self.features, self.encoder
+        shared = {f"{name}_encoded": F.greatest(encoder.code(name), F.lit(0)) for name in features.categories}
+        shared |= {name: encoder.n_rows(source) for name, source in features.chosen(POPULARITIES).items()}
         if "hora_ciudad_interaction" in features.columns:
-            rows = rows.withColumn("hora_ciudad_interaction", F.col("hora") * F.col("ciudad_encoded"))
-        return rows.select(*dict.fromkeys([*visits.columns, *features.columns]))
+            shared["hora_ciudad_interaction"] = F.col("hora") * shared["ciudad_encoded"]
+        return shared | {"antiguedad_normalizada": per_visit.scaled_tenure(self.max_tenure)}
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write one Parquet table per statistic, then `features.json` with the ordered feature list."""

@@ -4,16 +4,18 @@ These are aggregated and joined back. A window over the member would put all of
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuecast.functions.numbers import finite
-from venuecast.operators.lookup import lookup
-from venuecast.operators.staging import named, stage
+from venuecast.operators.lookup import Lookup, lookup
+from venuecast.operators.staging import Sized, named, stage
 
 SPENDING_STATS = ("user_avg_spending", "user_std_spending", "user_min_spending", "user_max_spending")
 SPENDING_FEATURES = (*SPENDING_STATS, "spending_deviation", "spending_ratio")
+_MAX_PACKED_VALUES = 128
 
 
 def member_counts(visits: DataFrame, column: str, name: str) -> DataFrame:
@@ -33,14 +35,45 @@ def member_spending(visits: DataFrame) -> DataFrame:
     return _by_member(visits, [], spending_aggregates())
 
 
-def relative_spending(rows: DataFrame) -> DataFrame:
-    """Compare each amount with the `SPENDING_STATS` joined to its row. Whatever is undefined becomes 0."""
-    amount, usual = finite(F.col("monto")), F.col("user_avg_spending")
-    compared = {
-        "spending_deviation": F.try_divide(amount - usual, F.col("user_std_spending") + 1),
-        "spending_ratio": F.try_divide(amount, usual + 1),
+def spending_features() -> dict[str, Column]:
+    """The `SPENDING_STATS` joined to a row, and its amount compared with them. Whatever is undefined is 0."""
+    stats = {name: F.coalesce(name, F.lit(0.0)) for name in SPENDING_STATS}
+    amount, usual = finite(F.col("monto")), stats["user_avg_spending"]
+    return {
+        **stats,
+        "spending_deviation": F.coalesce(F.try_divide(amount - usual, stats["user_std_spending"] + 1), F.lit(0.0)),
+        "spending_ratio": F.coalesce(F.try_divide(amount, usual + 1), F.lit(0.0)),
     }
-    return rows.fillna(0.0, list(SPENDING_STATS)).withColumns(compared).fillna(0.0, list(compared))
+
+
+def member_lookups(counts: Sequence[Sized], spending: Sized | None) -> tuple[list[Lookup], dict[str, Column]]:
+    """The joins that bring `member_counts` tables and `member_spending` to visits, and the features they yield.
+
+    Each table that is too large to broadcast would shuffle all visits once more. Several such tables are
+    therefore packed into one profile row per member, which takes a single shuffle.
+    """
+    shares_a_shuffle = sum(not table.is_small for table in [*counts, spending] if table) > 1
+    lookups, profile_parts, features = [], [], {}
+    for table in counts:
+        _, column, name = table.rows.columns
+        found = [F.col(name)]
+        if shares_a_shuffle and not table.is_small:
+            maps, table = _pack_counts(table, column, name)
+            profile_parts.append(maps)
+            found.append(F.try_element_at(f"_{name}", column))
+        lookups.append(Lookup(table, ["id_persona", column]))
+        features[name] = F.coalesce(*found, F.lit(0))
+    if spending:
+        features |= spending_features()
+        stats = spending.select("id_persona", *SPENDING_STATS)
+        if shares_a_shuffle:
+            profile_parts.append(stats.rows)
+        else:
+            lookups.append(Lookup(stats, ["id_persona"]))
+    if profile_parts:
+        profiles = reduce(lambda left, right: left.join(right, "id_persona", "full"), profile_parts)
+        lookups.append(Lookup(stage(profiles), ["id_persona"]))
+    return lookups, features
 
 
 def with_ticket_stats(visits: DataFrame, row_id: str = "txn_id") -> DataFrame:
@@ -54,3 +87,12 @@ def with_ticket_stats(visits: DataFrame, row_id: str = "txn_id") -> DataFrame:
 
 def _by_member(visits: DataFrame, columns: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
     return visits.where(F.isnotnull("id_persona")).groupBy("id_persona", *columns).agg(*named(aggregates))
+
+
+def _pack_counts(counts: Sized, column: str, name: str) -> tuple[DataFrame, Sized]:
+    """A map from value to count per member, and the untouched rows of members with too many values for a map."""
+    n_values = counts.rows.groupBy("id_persona").count()
+    varied = stage(n_values.where(F.col("count") > _MAX_PACKED_VALUES).select("id_persona"))
+    usual = lookup(counts.rows.where(F.isnotnull(column)), varied, ["id_persona"], "left_anti")
+    as_map = F.map_from_entries(F.collect_list(F.struct(column, name))).alias(f"_{name}")
+    return usual.groupBy("id_persona").agg(as_map), stage(lookup(counts.rows, varied, ["id_persona"], "left_semi"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuecast.functions.text import match_key
+from venuecast.functions.text import match_key, plain_letters
 from venuecast.operators.components import connected_components
 from venuecast.operators.filtering import count_cells
 from venuecast.operators.lookup import Lookup, lookup, lookup_all
@@ -68,6 +68,18 @@ def proposed_alias_lines(clusters: DataFrame) -> DataFrame:
     return variants.select(F.concat_ws(":", "name", "canonical").alias("line"))
 
 
+def plain_alias_lines(clusters: DataFrame) -> DataFrame:
+    """Alias lines in the form that cleaning looks up, with variants in plain letters.
+
+    A plain spelling that belongs to more than one cluster is left out, as it would merge different places.
+    """
+    spellings = clusters.groupBy(plain_letters(F.col("name")).alias("name")).agg(
+        F.min("canonical").alias("canonical"),
+        ((F.min("canonical") == F.max("canonical")) & (F.max("cluster_names") > 1)).alias("is_variant"),
+    )
+    return proposed_alias_lines(spellings.where(F.col("is_variant") & (F.col("name") != "")))
+
+
 def match_new_names(names: DataFrame, known: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """For each of the names that is not known, the most similar known one, if any exceeds the threshold."""
     # New names get negative ids, so in every pair the new name is `a` and the known one `b`.

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from venuecast.operators.staging import materialize, materialize_observing
+from venuecast.session import SINGLE_TASK_ROWS, size_limit
 
 _HISTOGRAM_BITS = 12
 
@@ -17,25 +18,28 @@ def running_totals(
 ) -> DataFrame:
     """Add for each amount NAME its sum up to and including the row, and NAME_total, its sum over the group.
 
-    The rows are cut into sorted ranges of even size, however large a group is. Each range is summed alone and
-    then shifted by the totals of the ranges before it. Spark draws the range bounds from a sample, so the
-    ranges are materialized before they are used twice.
+    A table too long for one task is cut into sorted ranges of even size, however large a group is. Each range
+    is summed alone and then shifted by the totals of the ranges before it. Spark draws the range bounds from a
+    sample, so the ranges are materialized before they are used twice.
     """
-    ranged, seen = materialize_observing(
-        rows.repartitionByRange(*group, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_group": F.struct(*group) if group else F.lit(0)}
-        ),
-        last_range=F.max("_range"),
-    )
-    piece = Window.partitionBy("_group", "_range")
-    so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if seen["last_range"]:
-        ranged = ranged.join(_range_offsets(ranged, amounts), ["_group", "_range"])
-        sums = {name: F.col(f"_before_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    grouped = rows.withColumn("_group", F.struct(*group) if group else F.lit(0))
+    stored, seen = materialize_observing(grouped, n_rows=F.count("*"))
+    if seen["n_rows"] <= size_limit(rows.sparkSession, SINGLE_TASK_ROWS):
+        summed = stored.coalesce(1).withColumns(
+            {name: F.sum(amount).over(_so_far(order, "_group")) for name, amount in amounts.items()}
+            | {f"{name}_total": F.sum(amount).over(Window.partitionBy("_group")) for name, amount in amounts.items()}
+        )
     else:
-        sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-        sums |= {f"{name}_total": F.sum(amount).over(piece) for name, amount in amounts.items()}
-    return ranged.withColumns(sums).select(*rows.columns, *amounts, *(f"{name}_total" for name in amounts))
+        ranged = materialize(stored.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+        in_range = _so_far(order, "_group", "_range")
+        summed = ranged.join(_range_offsets(ranged, amounts), ["_group", "_range"]).withColumns(
+            {name: F.col(f"_before_{name}") + F.sum(amount).over(in_range) for name, amount in amounts.items()}
+        )
+    return summed.select(*rows.columns, *amounts, *(f"{name}_total" for name in amounts))
+
+
+def _so_far(order: Sequence[Column | str], *piece: str) -> WindowSpec:
+    return Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _range_offsets(ranged: DataFrame, amounts: dict[str, Column]) -> DataFrame:

@@ -99,6 +99,9 @@ def _size_aggregates(schema: StructType) -> dict[str, Column]:
             widths.append(f"coalesce(octet_length(`{field.name}`) + 7, 0)")
         elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
             widths.append(f"coalesce(array_size(`{field.name}`) * 8 + 16, 0)")
+        elif field.dataType.simpleString() == "map<string,bigint>":
+            entries = f"aggregate(map_keys(`{field.name}`), 32L, (n, key) -> n + octet_length(key) + 24)"
+            widths.append(f"coalesce({entries}, 0)")
         elif not isinstance(field.dataType, AtomicType):
             raise TypeError(f"Cannot measure column {field.name} of type {field.dataType.simpleString()}")
     return {"n_rows": F.count("*"), "n_bytes": F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")}

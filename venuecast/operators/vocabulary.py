@@ -2,16 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuecast.operators.filtering import count_cells
 from venuecast.operators.frequencies import value_counts
 from venuecast.operators.lookup import Lookup, lookup, lookup_all
 from venuecast.operators.ordering import numbered, running_totals
-from venuecast.operators.staging import Sized
+from venuecast.operators.staging import Sized, named
 
 MIN_CLASS_ROWS = 10
+_MAX_INLINED = 64
 
 
 def fit_vocabularies(rows: DataFrame, null_texts: Mapping[str, str]) -> DataFrame:
@@ -24,36 +25,57 @@ def fit_vocabularies(rows: DataFrame, null_texts: Mapping[str, str]) -> DataFram
     return numbered(counts, "code", ["value"], ["feature"], start=0).select("feature", "value", "code", "n_rows")
 
 
-def with_entries(
-    rows: DataFrame, vocabularies: Sized, null_texts: Mapping[str, str], row_id: str = "txn_id"
-) -> DataFrame:
-    """Add for each feature X the code `X_encoded` and the fitted count `X_rows`; both are null if unseen."""
-    keys = {f"_{name}": F.coalesce(name, F.lit(text)) for name, text in null_texts.items()}
-    lookups = [
-        Lookup(_entries(vocabularies, name, value=f"_{name}", code=f"{name}_encoded", n_rows=f"{name}_rows"), [f"_{name}"])
-        for name in null_texts
-    ]
-    return lookup_all(rows.withColumns(keys), lookups, row_id).drop(*keys)
-
-
-def encode(
-    rows: DataFrame,
-    vocabularies: Sized,
-    null_texts: Mapping[str, str],
-    unseen_code: int = 0,
-    row_id: str = "txn_id",
-) -> DataFrame:
-    """Add `X_encoded` for each feature, and `n_unseen`, the number of values that got `unseen_code`."""
-    codes = code_columns(list(null_texts))
-    n_unseen = sum(F.isnull(code).cast("int") for code in codes)
-    encoded = with_entries(rows, vocabularies, null_texts, row_id)
-    return encoded.select(*rows.columns, *codes, n_unseen.alias("n_unseen")).fillna(unseen_code, codes)
-
-
-def decode(rows: DataFrame, vocabularies: Sized, feature: str, row_id: str = "txn_id") -> DataFrame:
-    """Add `X_decoded`, the value whose code is in `X_encoded`."""
-    entries = _entries(vocabularies, feature, code=f"{feature}_encoded", value=f"{feature}_decoded")
-    return lookup(rows, entries, [f"{feature}_encoded"], row_id=row_id).select(*rows.columns, f"{feature}_decoded")
+class Encoder:
+    """Applies fitted vocabularies. A short one becomes an expression; only the long ones are joined."""
+
+    def __init__(self, vocabularies: Sized, null_texts: Mapping[str, str]):
+        self._vocabularies = vocabularies
+        self._texts = {name: F.coalesce(name, F.lit(text)) for name, text in null_texts.items()}
+        first = sorted(vocabularies.rows.where(F.col("code") <= _MAX_INLINED).collect(), key=lambda entry: entry.code)
+        by_feature = {name: [entry for entry in first if entry.feature == name] for name in null_texts}
+        self._inlined = {name: entries for name, entries in by_feature.items() if len(entries) <= _MAX_INLINED}
+        self._joined = {
+            name: self._entries(name, value=f"_{name}", code=f"_{name}_code", n_rows=f"_{name}_rows")
+            for name in null_texts
+            if name not in self._inlined
+        }
+
+    def join(self, rows: DataFrame, row_id: str = "txn_id", others: Sequence[Lookup] = ()) -> DataFrame:
+        """Add the helper columns that `code` and `n_rows` read, along with any `others` to be looked up."""
+        keyed = rows.withColumns({f"_{name}": self._texts[name] for name in self._joined})
+        own = [Lookup(entries, [f"_{name}"]) for name, entries in self._joined.items()]
+        return lookup_all(keyed, [*own, *others], row_id)
+
+    def code(self, feature: str) -> Column:
+        """The code of a joined row's value; -1 if it is unseen."""
+        if feature in self._joined:
+            return F.coalesce(f"_{feature}_code", F.lit(-1))
+        values = F.lit([entry.value for entry in self._inlined[feature]]).cast("array<string>")
+        return F.array_position(values, self._texts[feature]) - 1
+
+    def n_rows(self, feature: str) -> Column:
+        """How many fitted rows had a joined row's value."""
+        if feature in self._joined:
+            return F.coalesce(f"_{feature}_rows", F.lit(0))
+        counts = F.lit([0, *(entry.n_rows for entry in self._inlined[feature])]).cast("array<long>")
+        return F.get(counts, self.code(feature).cast("int") + 1)
+
+    def encode(self, rows: DataFrame, unseen_code: int = 0, row_id: str = "txn_id") -> DataFrame:
+        """Add `X_encoded` for each feature X, and `n_unseen`, the number of values that got `unseen_code`."""
+        codes = {f"{name}_encoded": self.code(name) for name in self._texts}
+        encoded = self.join(rows, row_id).select(*rows.columns, *named(codes))
+        n_unseen = F.expr(" + ".join(f"int(`{name}` < 0)" for name in codes))
+        filled = {name: F.expr(f"if(`{name}` < 0, {unseen_code}, `{name}`)") for name in codes}
+        return encoded.withColumns({"n_unseen": n_unseen, **filled})
+
+    def decode(self, rows: DataFrame, feature: str, row_id: str = "txn_id") -> DataFrame:
+        """Add `X_decoded`, the value whose code is in `X_encoded`."""
+        code, value = f"{feature}_encoded", f"{feature}_decoded"
+        entries = self._entries(feature, code=code, value=value)
+        return lookup(rows, entries, [code], row_id=row_id).select(*rows.columns, value)
+
+    def _entries(self, feature: str, **new_names: str) -> Sized:
+        return self._vocabularies.where(F.col("feature") == feature).renamed(**new_names)
 
 
 def code_columns(features: Sequence[str]) -> list[str]:
@@ -68,7 +90,3 @@ def frequent_classes(rows: DataFrame, label: str = "establecimiento", min_rows:
     return counted.where(is_kept).select(
         label, (F.col("n_all") - 1).alias("old_code"), (F.col("n_kept") - 1).alias("new_code")
     )
-
-
-def _entries(vocabularies: Sized, feature: str, **new_names: str) -> Sized:
-    return vocabularies.where(F.col("feature") == feature).renamed(**new_names)

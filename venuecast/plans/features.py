@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuecast.jobs import preparation
+from venuecast.jobs import ingestion, preparation
 from venuecast.operators import features, habits, vocabulary
 from venuecast.operators.catalogue import home_cities
 from venuecast.operators.features import FEATURE_TABLE, MODEL_INPUTS, FeatureSet, FittedFeatures
@@ -55,6 +55,13 @@ def fit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.fit_features(spark, table_path(data_dir, "visit_history"), f"{root}/table", f"{root}/state")
 
 
+def featurize_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of the raw extracts: the feature job run on the snapshot that the cleaning job stores."""
+    root = scratch_folder(spark, "featurize")
+    ingestion.clean(spark, data_dir, table_path(data_dir, "alias_lines"), f"{root}/clean")
+    return preparation.fit_features(spark, f"{root}/clean", f"{root}/table", f"{root}/state")
+
+
 def fit_label_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code of every value of the categorical features and of the target."""
     visits = FEATURE_TABLE.derive(load(spark, data_dir, "visit_history"))
@@ -88,9 +95,9 @@ def label_encode_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """New visits encoded with reloaded vocabularies, with their class codes decoded back to names."""
     earlier, new = split_at(load(spark, data_dir, "visit_history"), FIRST_NEW_DAY)
     codes = FEATURE_TABLE.only(*features.CODE_COLUMNS)
-    vocabularies = _reloaded(spark, codes.fit(earlier)).tables["vocabularies"]
-    encoded = vocabulary.encode(codes.derive(new), vocabularies, codes.categories)
-    return vocabulary.decode(encoded.select("txn_id", *codes.columns, "n_unseen"), vocabularies, "establecimiento")
+    encoder = _reloaded(spark, codes.fit(earlier)).encoder
+    encoded = encoder.encode(codes.derive(new)).select("txn_id", *codes.columns, "n_unseen")
+    return encoder.decode(encoded, "establecimiento")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

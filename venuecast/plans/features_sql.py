@@ -9,6 +9,7 @@ from venuecast.operators.features import (
     USER_COLUMNS,
 )
 from venuecast.operators.habits import SPENDING_FEATURES
+from venuecast.plans.cleaning_sql import CLEAN_TRANSACTIONS
 from venuecast.plans.common_sql import FINITE_VISITS, IS_EARLIER, VISITS_WITH_PARTS, each, finite
 from venuecast.schemas import VISITS
 
@@ -100,6 +101,7 @@ FIT_FEATURES = _features(
     f"""SELECT * FROM (SELECT {", ".join([*VISITS.names, *FEATURE_TABLE.columns])} FROM featured)
     WHERE COLUMNS(*) IS NOT NULL"""
 )
+FEATURIZE_RAW_EXTRACTS = f"WITH visit_history AS MATERIALIZED ({CLEAN_TRANSACTIONS}) SELECT * FROM ({FIT_FEATURES})"
 ASSEMBLE_FEATURES = _features(
     f"""SELECT txn_id, [{each("coalesce(@, 0)::FLOAT", MODEL_INPUTS.columns)}] AS features,
         establecimiento_encoded AS label

@@ -17,6 +17,7 @@ from venuecast.sources.tables import load, table_path
 
 MEASURES = ("monto", "neteo_mensual", "neteo_diario", "edad", TENURE)
 NUMERIC_COLUMNS = ("id_persona", "id_establecimiento", *MEASURES)
+RANKED_COLUMNS = ("ciudad", "segmento_comercial", "cadena", "establecimiento")
 VISIT_COLUMNS = tuple(name for name in schemas.VISITS.names if name != "txn_id")
 
 
@@ -65,7 +66,12 @@ def quantile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cities, segments, chains and names, ranked by their visits."""
-    return exploration.value_shares(_visits(spark, data_dir), ["ciudad", "segmento_comercial", "cadena", "establecimiento"])
+    return exploration.value_shares(_visits(spark, data_dir), RANKED_COLUMNS)
+
+
+def busiest_and_quietest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five cities, segments, chains and names with the most visits, and the five with the fewest."""
+    return exploration.extreme_values(_visits(spark, data_dir), RANKED_COLUMNS, 5)
 
 
 def group_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,12 @@ VALUE_SHARES = f"""
         row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, value) AS rank
     FROM {_GROUP_SIZES}"""
 
+BUSIEST_AND_QUIETEST = f"""
+    SELECT column_name, "end", value, n_rows,
+        row_number() OVER (PARTITION BY column_name, "end" ORDER BY sign * n_rows, value)::INT AS rank
+    FROM {_GROUP_SIZES}, (VALUES ('most', -1), ('least', 1)) ends ("end", sign)
+    QUALIFY rank <= 5"""
+
 GROUP_SIZE_DISTRIBUTION = f"""
     SELECT column_name, min_rows, count(n_rows) AS n_groups, avg(n_rows) AS mean, stddev_samp(n_rows) AS std,
         min(n_rows) AS min_size, max(n_rows) AS max_size,

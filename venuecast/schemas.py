@@ -88,16 +88,21 @@ class MissingColumnError(ValueError):
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Keep the schema's columns, in its order and types. Names may come in any case."""
-    given = {name.lower(): name for name in rows.columns}
-    missing = [name for name in schema.names if name not in given]
+    """Keep the schema's columns, in its order and types. `DiaID`, `dia_id` and `Dia ID` all stand for `diaid`."""
+    given = {_bare(name): name for name in rows.columns} | {name.lower(): name for name in rows.columns}
+    sources = {name: given.get(name.lower(), given.get(_bare(name))) for name in schema.names}
+    missing = [name for name, source in sources.items() if source is None]
     if missing:
         raise MissingColumnError(f"Missing required columns: {', '.join(missing)}")
     return rows.selectExpr(
-        *(f"CAST(`{given[field.name]}` AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+        *(f"CAST(`{sources[field.name]}` AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
     )
 
 
 def columns_of(rows: DataFrame, *types: type[DataType]) -> list[str]:
     """Names of the columns that have one of the given types, in table order."""
     return [field.name for field in rows.schema if isinstance(field.dataType, types)]
+
+
+def _bare(name: str) -> str:
+    return "".join(filter(str.isalnum, name.lower()))

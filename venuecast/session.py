@@ -13,17 +13,20 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.venuecast.broadcastBytes"
 HOT_KEY_ROWS = "spark.venuecast.hotKeyRows"
 PAIR_BLOCK_ROWS = "spark.venuecast.pairBlockRows"
+SINGLE_TASK_ROWS = "spark.venuecast.singleTaskRows"
 
 # None of these limits changes a result; they only decide how the work is divided.
 _DEFAULT_LIMITS = {
     BROADCAST_BYTES: 64 * 1024 * 1024,
     HOT_KEY_ROWS: 20_000,
     PAIR_BLOCK_ROWS: 2_000,
+    SINGLE_TASK_ROWS: 100_000,
 }
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

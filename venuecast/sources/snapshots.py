@@ -44,10 +44,6 @@ class SnapshotStore:
         """The folder of the newest complete version."""
         return self.path(self.newest_stamp())
 
-    def unfinished_stamp(self) -> str | None:
-        """The stamp of the latest write, if that was stopped."""
-        return next((stamp for stamp in self.started()[-1:] if not self._is_complete(stamp)), None)
-
     def free_stamp(self) -> str:
         """The present time as a stamp, moved on by seconds until no other write has it."""
         moment = datetime.now(UTC)
