@@ -62,8 +62,8 @@ def ingest(
     Members and establishments arrive less often than transactions; `master_days` names their days if they differ.
     """
     wanted = dict(zip(RAW_TABLES, (days, master_days or days, master_days or days), strict=True))
-    extracts = RawExtracts(*(read_landing(spark, landing, name, INPUT_TABLES[name], wanted[name]) for name in RAW_TABLES))
-    return extracts.archive(archive)
+    extracts = {name: read_landing(spark, landing, name, INPUT_TABLES[name], wanted[name]) for name in RAW_TABLES}
+    return RawExtracts(**extracts).archive(archive)
 
 
 def merge_load(raw: DataFrame, table_root: str) -> DatedTable:

@@ -43,12 +43,11 @@ class Model:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as Parquet tables, JSON and one NumPy array. Nothing is pickled."""
         self.features.save(spark, f"{folder}/features")
-        network = self.classifier.network
-        content = io.BytesIO()
-        np.save(content, network.flat())
+        classifier, content = self.classifier, io.BytesIO()
+        np.save(content, classifier.network.flat())
         files.write_bytes(spark, f"{folder}/parameters.npy", content.getvalue())
-        described = {"sizes": network.sizes, "classes": self.classifier.classes, "inputs": asdict(self.classifier.inputs)}
-        files.write_json(spark, f"{folder}/classifier.json", described)
+        layout = {"sizes": classifier.network.sizes, "classes": classifier.classes, "inputs": asdict(classifier.inputs)}
+        files.write_json(spark, f"{folder}/classifier.json", layout)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Model":
@@ -56,10 +55,11 @@ class Model:
         folder = resolve(spark, path)
         if not files.exists(spark, f"{folder}/classifier.json"):
             return cls.from_connections(read_table(spark, folder, schemas.MODEL_WEIGHTS))
-        described = files.read_json(spark, f"{folder}/classifier.json")
-        check_size(described["sizes"])
-        network = Network.view(described["sizes"], np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/parameters.npy"))))
-        classifier = Classifier(InputLayout(**described["inputs"]), network, described["classes"])
+        layout = files.read_json(spark, f"{folder}/classifier.json")
+        check_size(layout["sizes"])
+        parameters = np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/parameters.npy")))
+        network = Network.view(layout["sizes"], parameters)
+        classifier = Classifier(InputLayout(**layout["inputs"]), network, layout["classes"])
         return cls(classifier, FittedFeatures.load(spark, f"{folder}/features"))
 
     @classmethod

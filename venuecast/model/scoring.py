@@ -18,7 +18,11 @@ PREDICTION = ("predicted", "logit", "probability", "label_probability")
 LABEL_RANK = ("n_higher", "n_tied", "label_rank")
 RANK_AND_PROBABILITY = (*LABEL_RANK, "label_probability")
 
-_TYPES = dict.fromkeys(PREDICTION, DoubleType()) | dict.fromkeys(LABEL_RANK, IntegerType()) | {"predicted": StringType()}
+_TYPES = {
+    **dict.fromkeys(PREDICTION, DoubleType()),
+    **dict.fromkeys(LABEL_RANK, IntegerType()),
+    "predicted": StringType(),
+}
 
 
 def score(prepared: DataFrame, classifier: Classifier, outputs: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -34,8 +38,8 @@ def score(prepared: DataFrame, classifier: Classifier, outputs: Sequence[str], k
             computed = {name: _as_arrow(scores, name, class_names) for name in outputs}
             yield pa.RecordBatch.from_pydict({name: block[name] for name in keep} | computed)
 
-    schema = StructType([*(prepared.schema[name] for name in keep), *(StructField(name, _TYPES[name]) for name in outputs)])
-    return model_columns(prepared, classifier, LABEL, *keep).mapInArrow(score_partition, schema)
+    fields = [prepared.schema[name] for name in keep] + [StructField(name, _TYPES[name]) for name in outputs]
+    return model_columns(prepared, classifier, LABEL, *keep).mapInArrow(score_partition, StructType(fields))
 
 
 def model_columns(prepared: DataFrame, classifier: Classifier, *others: str) -> DataFrame:

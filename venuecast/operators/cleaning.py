@@ -81,13 +81,15 @@ class Cleaning:
         return {step: count or 0 for row in counted for step, count in row.asDict().items()}
 
     def _count_cells(self) -> DataFrame:
-        joined = self._dimensions.join(self._transactions)
+        members = self._dimensions.members.select("id_persona", TENURE, "ciudad")
+        joined = Dimensions(members, self._dimensions.establishments).join(self._transactions)
         flagged = joined.withColumn("is_complete", has_name_and_chain() & has_specialty_and_location())
         return count_cells(flagged, ["is_complete", TENURE, *MIN_GROUP_ROWS])
 
 
 def _clean_members(raw: DataFrame) -> DataFrame:
-    return normalize_text(prepare_members(raw), null_text="none").withColumn(TENURE, F.col(TENURE).try_cast("long"))
+    members = normalize_text(spread(prepare_members(raw)), null_text="none")
+    return members.withColumn(TENURE, F.col(TENURE).try_cast("long"))
 
 
 def _clean_establishments(raw: DataFrame, aliases: DataFrame) -> DataFrame:

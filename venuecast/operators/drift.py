@@ -133,7 +133,8 @@ def _side_by_side(counts: DataFrame) -> DataFrame:
 
 
 def _kolmogorov_smirnov(paired: DataFrame) -> DataFrame:
-    totals = running_totals(paired, ["value"], ["column_name"], baseline=F.col("n_baseline"), current=F.col("n_current"))
+    amounts = {"baseline": F.col("n_baseline"), "current": F.col("n_current")}
+    totals = running_totals(paired, ["value"], ["column_name"], **amounts)
     gap = F.abs(F.try_divide("baseline", "baseline_total") - F.try_divide("current", "current_total"))
     return totals.groupBy("column_name").agg(
         F.sum("n_baseline").alias("n_baseline"), F.sum("n_current").alias("n_current"), F.max(gap).alias("distance")

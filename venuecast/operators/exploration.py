@@ -73,7 +73,8 @@ def box_stats(rows: DataFrame, columns: Sequence[str], measure: str) -> DataFram
         F.min(F.when(value >= F.col("lower_bound"), value)).alias("whisker_low"),
         F.max(F.when(value <= F.col("upper_bound"), value)).alias("whisker_high"),
     )
-    return numbered(whiskered.withColumnRenamed("category", "value"), "rank", [F.desc("median"), "value"], ["column_name"])
+    by_median = numbered(whiskered, "rank", [F.desc("median"), "category"], ["column_name"])
+    return by_median.withColumnRenamed("category", "value")
 
 
 def histogram(counts: DataFrame, n_bins: Mapping[str, int], weights: Sequence[str] = ("n_rows",)) -> DataFrame:

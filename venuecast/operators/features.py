@@ -140,14 +140,16 @@ class FittedFeatures:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write one Parquet table per statistic, then `features.json` with the ordered feature list."""
-        writes = [partial(files.write_table_once, table.rows, f"{folder}/{name}") for name, table in self.tables.items()]
-        concurrently(spark, *writes)
-        described = {
-            name: {"n_rows": table.n_rows, "n_bytes": table.n_bytes, "schema": table.rows.schema.jsonValue()}
-            for name, table in self.tables.items()
-        }
+
+        def write(name: str) -> dict:
+            table = self.tables[name]
+            files.write_table_once(table.rows, f"{folder}/{name}")
+            return {"n_rows": table.n_rows, "column_bytes": table.column_bytes, "schema": table.rows.schema.jsonValue()}
+
+        described = concurrently(spark, *(partial(write, name) for name in self.tables))
+        tables = dict(zip(self.tables, described, strict=True))
         summary = {"style": self.features.style, "columns": self.features.columns, "max_tenure": self.max_tenure}
-        files.write_json(spark, f"{folder}/features.json", {**summary, "tables": described})
+        files.write_json(spark, f"{folder}/features.json", {**summary, "tables": tables})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FittedFeatures":
@@ -157,7 +159,7 @@ class FittedFeatures:
         for name, table in summary["tables"].items():
             reader = spark.read.schema(StructType.fromJson(table["schema"]))
             rows = reader.parquet(files.require(spark, f"{folder}/{name}"))
-            tables[name] = Sized(rows, table["n_rows"], table["n_bytes"])
+            tables[name] = Sized(rows, table["n_rows"], table["column_bytes"])
         return cls(FeatureSet(summary["style"], tuple(summary["columns"])), tables, summary["max_tenure"])
 
 

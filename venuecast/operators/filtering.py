@@ -47,8 +47,8 @@ class OutlierFilter:
         """Run each filter once, in order, on materialized cells of tenure and the `min_rows` columns."""
         tenures = cells.groupBy(F.col(TENURE).alias("value")).agg(F.sum("n_rows").alias("n_rows"))
         tenure_cut = cumulative(tenures, group=()).agg(quantile(percentile)).first()[0]
-        left = cells.where(F.col(TENURE) < F.lit(tenure_cut))
-        kept = {}
+        usual = cells.where(F.col(TENURE) < F.lit(tenure_cut))
+        left, kept = materialize(usual.groupBy(*min_rows).agg(F.sum("n_rows").alias("n_rows"))), {}
         for column, least in min_rows.items():
             sizes = left.groupBy(column).agg(F.sum("n_rows").alias("n_rows"))
             kept[column] = stage(sizes.where(F.col("n_rows") >= least))

@@ -26,7 +26,8 @@ def char_tfidf(names: DataFrame) -> DataFrame:
     """One row per `name` and `gram`, a run of 2 or 3 characters, with its `weight` in the name's unit vector."""
     listed = _with_ids(names)
     weight = F.col("weight")
-    scaled = _gram_weights(listed).withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("id"))))
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("id")))
+    scaled = _gram_weights(listed).withColumn("weight", weight / length)
     named = lookup(scaled, listed.select("id", "name"), ["id"], "inner")
     return named.select("name", F.col("feature").alias("gram"), "weight")
 
@@ -82,9 +83,10 @@ def plain_alias_lines(clusters: DataFrame) -> DataFrame:
 
 def match_new_names(names: DataFrame, known: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """For each of the names that is not known, the most similar known one, if any exceeds the threshold."""
+    both = names.join(known.select("name", F.lit(True).alias("is_known")), "name", "full")
     # New names get negative ids, so in every pair the new name is `a` and the known one `b`.
-    new = names.join(known, "name", "left_anti").withColumn("id", -1 - F.monotonically_increasing_id())
-    listed = stage(new.unionByName(known.withColumn("id", F.monotonically_increasing_id())))
+    signed_id = (F.monotonically_increasing_id() + 1) * F.when(F.col("is_known"), 1).otherwise(-1)
+    listed = stage(both.select("name", "n_rows", signed_id.alias("id")))
 
     pairs = VectorIndex(_gram_weights(listed), threshold).all_pairs(side=F.col("id") < 0)
     greatest = stage(pairs.groupBy("a").agg(F.max("similarity").alias("greatest")))

@@ -62,7 +62,8 @@ class VectorIndex:
         def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (batch.select(_SUMMARY).append_column("bands", band_signatures(batch)) for batch in batches)
 
-        signed = materialize(self._vectors.rows.drop("rests").mapInArrow(sign, f"id long, {_SUMMARY_TYPES}, bands array<long>"))
+        schema = f"id long, {_SUMMARY_TYPES}, bands array<long>"
+        signed = materialize(self._vectors.rows.drop("rests").mapInArrow(sign, schema))
         postings = signed.selectExpr(*_SUMMARY, "explode(bands) AS signature", "1D AS reach", "true AS is_probe")
         return self._verify(self._meet(postings, self._crowds(postings)))
 
@@ -105,7 +106,8 @@ class VectorIndex:
         """
         entries = self._vectors.select("id", "features", "weights", "rests")
         crowded = lookup(postings, crowds, ["signature"], "inner", "id")
-        longer = materialize(self._lengthen(lookup(crowded.where("NOT must_stay"), entries, ["id"], "inner", "signature")))
+        movable = lookup(crowded.where("NOT must_stay"), entries, ["id"], "inner", "signature")
+        longer = materialize(self._lengthen(movable))
 
         n = F.col("count")
         work = longer.groupBy("parent", "signature").count().groupBy(F.col("parent").alias("signature"))
@@ -119,7 +121,9 @@ class VectorIndex:
         kept = marked.withColumn("is_probe", F.isnull("any_stay") | F.col("must_stay")).where("is_probe OR any_stay")
         longer = lookup(longer, split.renamed(signature="parent"), ["parent"], "left_semi", "id")
         still_crowded = self._crowds(longer)
-        return kept.drop("any_stay").unionByName(self._thin_out(longer, still_crowded) if still_crowded.n_rows else longer)
+        if still_crowded.n_rows:
+            longer = self._thin_out(longer, still_crowded)
+        return kept.drop("any_stay").unionByName(longer)
 
     def _meet(self, postings: DataFrame, crowds: Sized, side: Column | None = None) -> DataFrame:
         """Join probes to the postings of their signature. In a crowd, each task takes one block of either."""
@@ -140,7 +144,8 @@ class VectorIndex:
         x, y = (rows.repartition(shuffle_partitions(self._spark), "tile") for rows in (probes, others))
         once = F.expr("x.tile = y.tile AND (x.id < y.id OR NOT y.is_probe)")
         met = x.alias("x").join(y.alias("y").hint("merge"), once & self._may_be_similar())
-        return met.selectExpr("least(x.id, y.id) AS a", "greatest(x.id, y.id) AS b", "x.size + y.size AS size").distinct()
+        pairs = met.selectExpr("least(x.id, y.id) AS a", "greatest(x.id, y.id) AS b", "x.size + y.size AS size")
+        return pairs.distinct()
 
     def _may_be_similar(self) -> Column:
         """The squared cosine is at most the product of the masses that the two sides can share.

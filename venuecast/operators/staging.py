@@ -1,7 +1,7 @@
 """Intermediate tables: computed once, kept in shared storage, and measured on the way."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField, StructType
 
 from venuecast.session import BROADCAST_BYTES, checkpoint_root, size_limit
 
+_WORD = 8
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -20,7 +22,12 @@ class Sized:
 
     rows: DataFrame
     n_rows: int
-    n_bytes: int
+    column_bytes: Mapping[str, int]
+
+    @property
+    def n_bytes(self) -> int:
+        """The size of the rows in Spark's memory."""
+        return _WORD * self.n_rows + sum(self.column_bytes.values())
 
     @property
     def is_small(self) -> bool:
@@ -28,12 +35,13 @@ class Sized:
         return self.n_bytes <= size_limit(self.rows.sparkSession, BROADCAST_BYTES)
 
     def select(self, *columns: str) -> "Sized":
-        """Some of the columns. The size stays as an upper bound."""
-        return replace(self, rows=self.rows.select(*columns))
+        """Some of the columns, which may be small even if the whole table is not."""
+        return self.renamed(**{name: name for name in columns})
 
     def renamed(self, **new_names: str) -> "Sized":
         """Only the named columns, under their new names."""
-        return replace(self, rows=self.rows.selectExpr(*(f"`{old}` AS `{new}`" for old, new in new_names.items())))
+        rows = self.rows.selectExpr(*(f"`{old}` AS `{new}`" for old, new in new_names.items()))
+        return Sized(rows, self.n_rows, {new: self.column_bytes[old] for old, new in new_names.items()})
 
     def where(self, condition: Column) -> "Sized":
         """Some of the rows. A part of a large table is measured anew, as it may be small."""
@@ -56,19 +64,23 @@ def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFr
 
 def stage(rows: DataFrame) -> Sized:
     """Materialize a table and measure it in the same pass."""
-    stored, size = materialize_observing(rows, **_size_aggregates(rows.schema))
-    return Sized(stored, **size)
+    stored, seen = materialize_observing(rows, sizes=_sizes(rows.schema))
+    return _sized(stored, seen["sizes"])
 
 
 def measure(rows: DataFrame) -> Sized:
     """Measure a table that is stored already."""
-    return Sized(rows, **rows.agg(*named(_size_aggregates(rows.schema))).first().asDict())
+    return _sized(rows, rows.agg(_sizes(rows.schema)).first()[0])
 
 
-def spread(scanned: DataFrame) -> DataFrame:
-    """Share a scan of a few large files among all cores, ahead of costly work per row. Many files stay as they are."""
-    n_cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(n_cores) if 2 * scanned.rdd.getNumPartitions() <= n_cores else scanned
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Share rows among all cores, ahead of costly work per row, if their scan has too few partitions for that.
+
+    `rows` must be a plain scan, or come from the given one. A scan of many files is never shuffled.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_partitions = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(n_cores) if 2 * n_partitions <= n_cores else rows
 
 
 def fence(rows: DataFrame) -> DataFrame:
@@ -84,7 +96,7 @@ def small_table(spark: SparkSession, records: Iterable[Sequence[Any]], ddl: str)
     """A table of a few given records. Unlike one made from a list, it needs no Python workers to be read."""
     schema = StructType.fromDDL(ddl)
     rows = [dict(zip(schema.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema).coalesce(1)
 
 
 def named(columns: dict[str, Column]) -> list[Column]:
@@ -92,16 +104,26 @@ def named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def _size_aggregates(schema: StructType) -> dict[str, Column]:
-    widths = [f"{8 * (len(schema) + 1)}L"]
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            widths.append(f"coalesce(octet_length(`{field.name}`) + 7, 0)")
-        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
-            widths.append(f"coalesce(array_size(`{field.name}`) * 8 + 16, 0)")
-        elif field.dataType.simpleString() == "map<string,bigint>":
-            entries = f"aggregate(map_keys(`{field.name}`), 32L, (n, key) -> n + octet_length(key) + 24)"
-            widths.append(f"coalesce({entries}, 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"Cannot measure column {field.name} of type {field.dataType.simpleString()}")
-    return {"n_rows": F.count("*"), "n_bytes": F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")}
+def _sizes(schema: StructType) -> Column:
+    """Aggregate: the number of rows, then the bytes of each column."""
+    totals = (f"{_WORD} * count(*) + coalesce(sum({_extra_bytes(field)}), 0)" for field in schema)
+    return F.expr(f"array(count(*), {', '.join(totals)})")
+
+
+def _sized(rows: DataFrame, sizes: Sequence[int]) -> Sized:
+    n_rows, *n_bytes = sizes
+    return Sized(rows, n_rows, dict(zip(rows.columns, n_bytes, strict=True)))
+
+
+def _extra_bytes(field: StructField) -> str:
+    """What a value takes beyond the one word that every column has in a row."""
+    name, data_type = f"`{field.name}`", field.dataType
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"octet_length({name}) + {_WORD - 1}"
+    if isinstance(data_type, AtomicType):
+        return "0"
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return f"(array_size({name}) + 2) * {_WORD}"
+    if data_type.simpleString() == "map<string,bigint>":
+        return f"octet_length(array_join(map_keys({name}), '')) + (3 * size({name}) + 4) * {_WORD}"
+    raise TypeError(f"Cannot measure column {field.name} of type {data_type.simpleString()}")

@@ -60,7 +60,8 @@ def parse_alias_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonicalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling in the establishment extract with the name that the model will know it by."""
-    return names.canonical_spellings(load(spark, data_dir, "raw_establishments"), parse_alias_dictionary(spark, data_dir))
+    establishments = load(spark, data_dir, "raw_establishments")
+    return names.canonical_spellings(establishments, parse_alias_dictionary(spark, data_dir))
 
 
 def filter_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +71,5 @@ def filter_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest part of the history in which no city, chain or name is thin."""
-    return filtering.filter_until_stable(load(spark, data_dir, "visit_history").select("txn_id", *filtering.MIN_GROUP_ROWS))
+    visits = load(spark, data_dir, "visit_history")
+    return filtering.filter_until_stable(visits.select("txn_id", *filtering.MIN_GROUP_ROWS))

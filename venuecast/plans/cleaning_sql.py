@@ -99,6 +99,7 @@ CANONICALIZE_NAMES = f"""
         FROM raw_establishments WHERE establecimiento IS NOT NULL GROUP BY establecimiento
     ) LEFT JOIN ({PARSE_ALIAS_DICTIONARY}) ON plain_name = variant"""
 
+_CANONICAL = "coalesce((SELECT canonical FROM aliases WHERE variant = establecimiento), establecimiento)"
 _CLEANED = f"""
     {_PREPARED},
     aliases AS ({PARSE_ALIAS_DICTIONARY}),
@@ -109,7 +110,7 @@ _CLEANED = f"""
             {each(_titled(_plain("@")) + " AS @", _TITLED_COLUMNS)})
         FROM required
     ),
-    {_filter_steps("plain", "coalesce((SELECT canonical FROM aliases WHERE variant = establecimiento), establecimiento)")}"""
+    {_filter_steps("plain", _CANONICAL)}"""
 
 CLEAN_TRANSACTIONS = f"WITH {_CLEANED} SELECT * FROM name"
 

@@ -30,7 +30,8 @@ def name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_new_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name that is new in the establishment extract, with the closest name known from the history."""
-    return matching.match_new_names(_names(spark, data_dir, "raw_establishments"), _names(spark, data_dir, "visit_history"))
+    known = _names(spark, data_dir, "visit_history")
+    return matching.match_new_names(_names(spark, data_dir, "raw_establishments"), known)
 
 
 def _names(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

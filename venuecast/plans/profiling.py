@@ -76,7 +76,8 @@ def busiest_and_quietest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large cities, chains and names are, and what the minimum sizes, and a stricter one, would remove."""
-    return exploration.group_size_distribution(_visits(spark, data_dir), [*MIN_GROUP_ROWS.items(), ("establecimiento", 14)])
+    thresholds = [*MIN_GROUP_ROWS.items(), ("establecimiento", 14)]
+    return exploration.group_size_distribution(_visits(spark, data_dir), thresholds)
 
 
 def group_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

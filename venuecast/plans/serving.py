@@ -38,9 +38,9 @@ def latest_row_per_member(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two default members who can stand in for people without history."""
     profiles = members.cold_start_profiles(load(spark, data_dir, "visit_history"))
-    columns = [f"{name} {'double' if name in members.TEMPLATE_NUMBERS else 'string'}" for name in members.TEMPLATE_COLUMNS]
+    columns = ", ".join(f"{name} {data_type}" for name, data_type in members.TEMPLATE_TYPES.items())
     records = [(name, *values.values()) for name, values in profiles.items()]
-    return small_table(spark, records, f"profile string, {', '.join(columns)}")
+    return small_table(spark, records, f"profile string, {columns}")
 
 
 def build_request_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,11 +60,11 @@ class DatedTable:
         New keys are added beside what their day holds. Only days that already hold one of the keys are rewritten.
         """
         arrived, seen = materialize_observing(rows, days=self._day_names())
-        index, clashing = self._index(), []
+        index, keys, clashing = self._index(), arrived.select(key), []
         if index["writes"].keys() & set(seen["days"]):
-            keys = arrived.select(key)
             clashing = self._read(index, seen["days"]).join(keys, key, "left_semi").agg(self._day_names()).first()[0]
-            arrived = arrived.unionByName(self._read(index, clashing).join(keys, key, "left_anti")) if clashing else arrived
+        if clashing:
+            arrived = arrived.unionByName(self._read(index, clashing).join(keys, key, "left_anti"))
         self._commit(index, rows.schema, self._write(arrived), replaced=set(clashing))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
