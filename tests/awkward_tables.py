@@ -8,15 +8,24 @@ from tests.support import write_parquet
 from venuecast.sources.tables import INPUT_TABLES
 
 NAN, INF = float("nan"), float("inf")
-NAMES = ["", " ", "x", "None", "Casa Sol", "casa sol", " CASA  SOL\t", "Casa Sola", "Zeta", "álamo", "🍦 Polo", "￮", "a=b"]
+NAMES = [
+    "", " ", "x", "None", "Casa Sol", "casa sol", " CASA  SOL\t", "Casa Sola", "Zeta", "álamo", "🍦 Polo", "￮", "a=b"
+]
 CITIES = ["Alba", "Alba", "alba", "", "Ñu 2", "a=b"]
 CATEGORIES = [None, "None", "nan", "", " ", "B", "a", "é"]
 MEMBERS = [None, 0, -1, 1, 1, 1, 2, 3, 4, 2**40]
 TIMES = [
     *(None, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2024, 2, 29, 6), datetime(2024, 3, 10, 2, 30)),
-    *(datetime(2024, 9, 30, 23, 59, 59, 999_999), datetime(2024, 10, 1), datetime(2024, 11, 3, 1, 30), datetime(2025, 1, 1, 22)),
+    *(
+        datetime(2024, 9, 30, 23, 59, 59, 999_999),
+        datetime(2024, 10, 1),
+        datetime(2024, 11, 3, 1, 30),
+        datetime(2025, 1, 1, 22),
+    ),
+]
+WRITTEN_IDS = [
+    "1", "1.0", " 0001 ", "1e0", "2", "3", "4", "+5.", "9007199254740993", "9007199254740992.0", "7.5", "", None
 ]
-WRITTEN_IDS = ["1", "1.0", " 0001 ", "1e0", "2", "3", "4", "+5.", "9007199254740993", "9007199254740992.0", "7.5", "", None]
 
 POOLS = {
     "visit_history": {
@@ -49,7 +58,9 @@ POOLS = {
         "ciudad": [None, *CITIES],
         "region": [None],
     },
-    "raw_establishments": {"id_establecimiento": WRITTEN_IDS, "cadena": CATEGORIES, "establecimiento": [None, "Zetas", *NAMES]},
+    "raw_establishments": {
+        "id_establecimiento": WRITTEN_IDS, "cadena": CATEGORIES, "establecimiento": [None, "Zetas", *NAMES]
+    },
     "alias_lines": {"line": ["", ":", "casa sol:Casa Sol ", "casa sola:casa sol", "zeta:", "x:a:b", "ZETA:no", "junk"]},
     "rec_requests": {
         "received_at": TIMES[1:],
@@ -68,20 +79,34 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     generator = random.Random(seed)
     tables = {
         name: [
-            {INPUT_TABLES[name].names[0]: number - 5, **{column: generator.choice(pool) for column, pool in pools.items()}}
+            {
+                INPUT_TABLES[name].names[0]: number - 5,
+                **{column: generator.choice(pool) for column, pool in pools.items()},
+            }
             for number in range(N_ROWS.get(name, 20))
         ]
         for name, pools in POOLS.items()
     }
     tables["rec_requests"] += tables["rec_requests"][::4]
     tables["opening_hours"] = [
-        {"establecimiento": name, "open_hour": generator.choice([0, 2, 23]), "close_hour": generator.choice([2, 12, 24])}
+        {
+            "establecimiento": name,
+            "open_hour": generator.choice([0, 2, 23]),
+            "close_hour": generator.choice([2, 12, 24]),
+        }
         for name in NAMES[::2]
     ]
-    inputs = ["bias", "hora", "dia_semana", "log_monto", "edad", "ciudad=", "ciudad=a=b", "segmento_comercial=None", "ghost"]
+    inputs = [
+        "bias", "hora", "dia_semana", "log_monto", "edad", "ciudad=", "ciudad=a=b", "segmento_comercial=None", "ghost"
+    ]
     layers = {1: (inputs, ["h1", "h2", "h3"]), 2: (["bias", "h1", "h2", "ghost"], NAMES[1:]), 3: (["h1"], ["no class"])}
     tables["model_weights"] = [
-        {"layer": layer, "from_unit": source, "to_unit": target, "weight": generator.choice([NAN, *[generator.gauss(0, 9)] * 5])}
+        {
+            "layer": layer,
+            "from_unit": source,
+            "to_unit": target,
+            "weight": generator.choice([NAN, *[generator.gauss(0, 9)] * 5]),
+        }
         for layer, (sources, targets) in layers.items()
         for source in sources
         for target in targets
@@ -93,7 +118,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         for name, ending in (("df_sampled", ".parquet"), ("df_features", "_metrics.json"))
         for stamp in generator.sample(stamps, 3)
     ]
-    tables["store_listing"] = [{"object_key": key, "modified_at": generator.choice(TIMES[1:]), "size_bytes": len(key)} for key in keys]
+    tables["store_listing"] = [
+        {"object_key": key, "modified_at": generator.choice(TIMES[1:]), "size_bytes": len(key)} for key in keys
+    ]
     for name, records in tables.items():
         write_parquet(folder / f"{name}.parquet", records, INPUT_TABLES[name])
     return str(folder)

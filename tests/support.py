@@ -139,11 +139,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert sorted(actual.column_names) == sorted(expected.column_names)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type) or pa.types.is_nested(field.type))
+    exact_first = sorted(
+        actual.schema, key=lambda field: pa.types.is_floating(field.type) or pa.types.is_nested(field.type)
+    )
     names = [field.name for field in exact_first]
     found, wanted = (sorted(rows.select(names).to_pylist(), key=_sort_key) for rows in (actual, expected))
     for row, expected_row in zip(found, wanted, strict=True):
-        differences = {name: (row[name], expected_row[name]) for name in names if not _same(row[name], expected_row[name])}
+        differences = {
+            name: (row[name], expected_row[name]) for name in names if not _same(row[name], expected_row[name])
+        }
         assert not differences, f"{differences} in {row}"
 
 
@@ -153,7 +157,9 @@ def _sort_key(row: dict[str, Any]) -> list[str]:
 
 def _same(actual: Any, expected: Any) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (
+            math.isnan(actual) and math.isnan(expected)
+        )
     if isinstance(actual, list) and isinstance(expected, list):
         return len(actual) == len(expected) and all(map(_same, actual, expected))
     if isinstance(actual, dict) and isinstance(expected, dict):

@@ -77,7 +77,9 @@ def test_every_transaction_is_either_extended_or_rejected(spark, either_path):
     }
     raw = payments(spark, [*reasons.values(), {"monto": "junk", "diaid": None}])
     members = table(spark, [{"id_persona": text} for text in ("1", "001.0", None, "77.5")], schemas.RAW_MEMBERS)
-    branches = establishments(spark, ("1", "c", "n"), ("1", None, "n"), ("2", "c", None), ("2", None, "n"), (None, "c", "n"))
+    branches = establishments(
+        spark, ("1", "c", "n"), ("1", None, "n"), ("2", "c", None), ("2", None, "n"), (None, "c", "n")
+    )
 
     rejects = extracts.rejected_transactions(raw, members, branches)
     assert tuples(rejects, "txn_id", "reason") == list(enumerate(reasons, start=1))
@@ -105,7 +107,9 @@ def test_aliases_can_come_from_a_text_file(spark, tmp_path):
         read_alias_lines(spark, str(tmp_path / "absent.txt"))
 
 
-@pytest.mark.parametrize(("tenures", "cut", "n_left"), [([1, 2, 3, 4, 100], 96.16, 4), ([5, 5, 5], 5, 0), ([], None, 0)])
+@pytest.mark.parametrize(
+    ("tenures", "cut", "n_left"), [([1, 2, 3, 4, 100], 96.16, 4), ([5, 5, 5], 5, 0), ([], None, 0)]
+)
 def test_tenure_must_lie_strictly_below_its_percentile(spark, tenures, cut, n_left):
     rows = visits(spark, [{"antiguedad_socio_unico": tenure} for tenure in tenures])
     fitted = filtering.OutlierFilter.fit(materialize(filtering.count_cells(rows, [extracts.TENURE])), min_rows={})
@@ -116,10 +120,16 @@ def test_tenure_must_lie_strictly_below_its_percentile(spark, tenures, cut, n_le
 def test_cleaning_counts_names_after_their_aliases(spark, either_path):
     homes = [("1", 1.9, "ALBA"), ("2", 1.0, "Hamlet"), ("3", 50.0, "alba")]
     records = [dict(zip(("id_persona", extracts.TENURE, "ciudad"), home, strict=True)) for home in homes]
-    branches = establishments(spark, ("1", "BIG", "Main"), ("2", "big", "Mian!"), ("3", "Big", "Rare"), ("4", "Tiny", "Main"))
+    branches = establishments(
+        spark, ("1", "BIG", "Main"), ("2", "big", "Mian!"), ("3", "Big", "Rare"), ("4", "Tiny", "Main")
+    )
     counts = {("1", "1"): 20, ("1", "2"): 2, ("1", "3"): 6, ("1", "4"): 6, ("2", "1"): 25, ("3", "1"): 1, ("9", "1"): 1}
     raw = payments(
-        spark, [{"id_persona": member, "id_establecimiento": branch} for (member, branch), n in counts.items() for _ in range(n)]
+        spark, [
+            {"id_persona": member, "id_establecimiento": branch}
+            for (member, branch), n in counts.items()
+            for _ in range(n)
+        ]
     )
     cleaning = Cleaning(raw, table(spark, records, schemas.RAW_MEMBERS), branches, aliases(spark, "mian:main"))
 

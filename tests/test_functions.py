@@ -33,7 +33,9 @@ def test_ids_are_read_exactly(spark):
         "9.223372036854775807e18": 2**63 - 1,
         "-9223372036854775808": -(2**63),
     }
-    bad = ["77.5", "9223372036854775808", "1e19", "1e-999999999", "41." + "0" * 30 + "1", "0." + "9" * 25, "12x", "", None]
+    bad = [
+        "77.5", "9223372036854775808", "1e19", "1e-999999999", "41." + "0" * 30 + "1", "0." + "9" * 25, "12x", "", None
+    ]
     check(spark, numbers.parse_whole, good | dict.fromkeys(bad))
 
 
@@ -73,7 +75,9 @@ def test_plain_text_keeps_only_a_to_z(spark):
 
 
 def test_title_case_agrees_with_python(spark):
-    values = ["d'olmer-VASK 2b", "\t ÑANDÚ  élite ", "ßIG ﬁn", "ΟΔΟΣ ΜΑΣ", "麺a🍦B", " Fine As Is", "A b", "AB", "X ", "", " "]
+    values = [
+        "d'olmer-VASK 2b", "\t ÑANDÚ  élite ", "ßIG ﬁn", "ΟΔΟΣ ΜΑΣ", "麺a🍦B", " Fine As Is", "A b", "AB", "X ", "", " "
+    ]
     check(spark, text.title_case, {value: value.strip().title() for value in values} | {None: None})
 
 

@@ -68,10 +68,33 @@ def test_crowded_signatures_lose_no_pair(spark, either_path):
         assert pairs.count() == len(found_pairs(pairs))
 
 
+def test_a_large_group_of_near_copies_is_clustered_without_its_pairs(spark, monkeypatch):
+    stem = " ".join(f"branch {number:x}" for number in range(100, 130))
+    copies = [f"{stem} {number}" for number in range(400)]
+    names = sorted([*invented_names(), *copies])
+    canonical = {name: name for name in names}
+    for a, b in brute_force(names, 0.78):
+        kept, merged = sorted((canonical[a], canonical[b]))
+        canonical |= {name: kept for name in names if canonical[name] == merged} if kept != merged else {}
+
+    n_links = []
+    monkeypatch.setattr(
+        matching, "connected_components", lambda links: n_links.append(links.count()) or connected_components(links)
+    )
+    with configured(spark, {PAIR_BLOCK_ROWS: "10"}):
+        assert dict(tuples(matching.name_clusters(name_table(spark, names)), "name", "canonical")) == canonical
+    assert len({canonical[name] for name in copies}) == 1
+    assert n_links[0] < math.comb(len(copies), 2) / 4
+
+
 def test_approximate_pairs_miss_few_and_add_none(spark, small):
-    true_pairs = {(row["name_1"], row["name_2"]): row["similarity"] for row in run_sql(SIMILAR_EXTRACT_NAMES, small).to_pylist()}
+    true_pairs = {
+        (row["name_1"], row["name_2"]): row["similarity"] for row in run_sql(SIMILAR_EXTRACT_NAMES, small).to_pylist()
+    }
     cases = [(plans.approx_similar_names(spark, small), true_pairs)]
-    cases.append((matching.similar_pairs(name_table(spark, invented_names()), exact=False), brute_force(invented_names(), 0.78)))
+    cases.append(
+        (matching.similar_pairs(name_table(spark, invented_names()), exact=False), brute_force(invented_names(), 0.78))
+    )
     for pairs, expected in cases:
         found = found_pairs(pairs)
         assert found == pytest.approx({pair: expected[pair] for pair in found})

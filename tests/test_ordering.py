@@ -33,7 +33,9 @@ def test_running_totals_cross_ranges_but_not_groups(grouped, either_path):
 
 def test_numbering_has_no_gaps(grouped, either_path):
     throughout = tuples(numbered(grouped, "place", [F.desc("value"), "name"], start=0), "place", "value")
-    assert throughout == list(enumerate(sorted((value for values in GROUPS.values() for value in values), reverse=True)))
+    assert throughout == list(
+        enumerate(sorted((value for values in GROUPS.values() for value in values), reverse=True))
+    )
     per_group = numbered(grouped, "place", ["value"], ["name"]).where("name = 'large'")
     assert tuples(per_group, "value", "place") == [(value, value + 1) for value in range(300)]
     assert numbered(grouped.limit(0), "place", ["value"]).count() == 0

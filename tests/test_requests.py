@@ -15,7 +15,10 @@ GOOD = '{"id_persona": 41.9, "ciudad": "Al\\u00e1 ", "hora": 14.0}'
 ODD_BODIES = [
     *(None, "", "null", "7", f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'"), f" \n{GOOD}\t"),
     *(GOOD + tail for tail in (" x", "}", "]", ",1", ",1]", GOOD)),
-    *(GOOD.replace("41.9", value) for value in ("null", "true", "[1]", '"41"', '"x"', "-0.5", "4e1", "1e19", "041", "NaN")),
+    *(
+        GOOD.replace("41.9", value)
+        for value in ("null", "true", "[1]", '"41"', '"x"', "-0.5", "4e1", "1e19", "041", "NaN")
+    ),
     *(GOOD.replace("41.9", value) for value in ("9223372036854775807", "9223372036854775808", "9007199254740993.5")),
     *(GOOD.replace('"Al\\u00e1 "', value) for value in ('""', "17", "null", '{"a": 1}', '"\\x"', '"a\tb"', '"null"')),
     *(GOOD.replace("14.0", value) for value in ("24", "-1", "13.5", '"7"', "1e1", "false", "14,", "99999999999")),
@@ -41,7 +44,9 @@ def parse_in_python(body):
         fields = None
     if not isinstance(fields, dict):
         return None, None, None, None, "malformed"
-    member, hour, k = (number(fields.get(name, default)) for name, default in (("id_persona", None), ("hora", None), ("k", "5")))
+    member, hour, k = (
+        number(fields.get(name, default)) for name, default in (("id_persona", None), ("hora", None), ("k", "5"))
+    )
     rules = {
         "id_persona": member is not None and -(2**63) <= int(member) < 2**63,
         "ciudad": isinstance(fields.get("ciudad"), str),
@@ -78,14 +83,20 @@ def test_a_request_gets_the_first_reason_that_applies(spark):
 
 
 def test_the_latest_visit_counts_null_times_as_earliest(spark):
-    rows = visits(spark, [{}, {}, {"hora_inicio": None}, *[{"id_persona": 2, "hora_inicio": None}] * 2, {"id_persona": None}])
+    rows = visits(
+        spark, [{}, {}, {"hora_inicio": None}, *[{"id_persona": 2, "hora_inicio": None}] * 2, {"id_persona": None}]
+    )
     assert tuples(members.latest_visits(rows), "id_persona", "txn_id") == [(1, 2), (2, 5)]
 
 
 def test_a_members_nulls_are_not_filled_from_the_default_member(spark):
-    history = visits(spark, [{"id_persona": 2, "edad": 20.0}, {"id_persona": 2, "edad": 23.0}, {"edad": None, "genero": None}])
+    history = visits(
+        spark, [{"id_persona": 2, "edad": 20.0}, {"id_persona": 2, "edad": 23.0}, {"edad": None, "genero": None}]
+    )
     asked = {"received_at": datetime(2025, 3, 9, 23, 5), "ciudad": "Zeta", "hora": 2, "k": 5}
-    asking = table(spark, [{"request_id": member, "id_persona": member, **asked} for member in (1, 9)], schemas.REQUESTS)
+    asking = table(
+        spark, [{"request_id": member, "id_persona": member, **asked} for member in (1, 9)], schemas.REQUESTS
+    )
     rows = requests.RequestTemplates.fit(history).input_rows(asking)
     assert tuples(rows, "request_id", "used_real_user_data", "hora_inicio", "ciudad", "edad", "genero", "cadena") == [
         (1, True, datetime(2025, 3, 9, 2), "Zeta", None, None, "Chain"),

@@ -28,7 +28,9 @@ def constant_model(spark, **logits):
 
 def ask(spark, *wishes):
     shared = {"received_at": datetime(2025, 1, 1), "id_persona": 1}
-    records = [{"request_id": at, "ciudad": city, "hora": hour, "k": k, **shared} for at, (city, hour, k) in enumerate(wishes)]
+    records = [
+        {"request_id": at, "ciudad": city, "hora": hour, "k": k, **shared} for at, (city, hour, k) in enumerate(wishes)
+    ]
     return table(spark, records, schemas.REQUESTS)
 
 
@@ -54,12 +56,21 @@ def test_ties_go_to_the_smallest_name_and_huge_logits_are_safe(spark):
 
 def test_missing_and_unknown_values_and_weights_count_as_zero(spark):
     connections = [
-        *((1, "edad", "h", 1.0), (1, "log_monto", "h", float("nan")), (1, "ciudad=Alba", "h", 2.0), (1, "bias", "h", -1.0)),
+        *(
+            (1, "edad", "h", 1.0),
+            (1, "log_monto", "h", float("nan")),
+            (1, "ciudad=Alba", "h", 2.0),
+            (1, "bias", "h", -1.0),
+        ),
         *((1, "zona=North", "h", 50.0), (2, "h", "a", 2.0), (2, "ghost", "a", 50.0), (3, "h", "no class", 50.0)),
     ]
     model = Model.from_connections(small_table(spark, connections, CONNECTIONS))
-    rows = visits(spark, [{}, {"edad": float("nan"), "monto": -5.0, "hora_inicio": None}, {"edad": None, "ciudad": "alba"}])
-    assert tuples(score(model.prepare(rows), model.classifier, ["logit"], ["txn_id"])) == [(1, 62.0), (2, 2.0), (3, 0.0)]
+    rows = visits(
+        spark, [{}, {"edad": float("nan"), "monto": -5.0, "hora_inicio": None}, {"edad": None, "ciudad": "alba"}]
+    )
+    assert tuples(score(model.prepare(rows), model.classifier, ["logit"], ["txn_id"])) == [
+        (1, 62.0), (2, 2.0), (3, 0.0)
+    ]
 
 
 def test_empty_and_oversized_models_are_refused(spark):
@@ -98,7 +109,9 @@ def test_answers_keep_to_the_city_and_hour_and_are_never_padded(spark, town):
 
 
 def test_overnight_hours_match_only_on_request(spark, town):
-    answers = Recommender.load(*town, overnight=True).answers(ask(spark, ("Alba", 23, 1), ("Alba", 1, 1), ("Alba", 2, 1)))
+    answers = Recommender.load(*town, overnight=True).answers(
+        ask(spark, ("Alba", 23, 1), ("Alba", 1, 1), ("Alba", 2, 1))
+    )
     assert tuples(answers, "request_id", "establecimiento") == [(0, "night"), (1, "night"), (2, "always")]
 
 

@@ -117,7 +117,9 @@ def test_an_upsert_rewrites_only_days_that_hold_its_keys(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path))
     table.upsert(dated(spark, (1, FIRST, "a"), (2, SECOND, "a"), (3, SECOND, "a"), (4, None, "a")), "id")
     first_files = set(table.read([FIRST]).inputFiles())
-    table.upsert(dated(spark, (5, FIRST, "late"), (2, SECOND, "fixed"), (4, None, "fixed"), (6, date(1, 1, 1), "odd")), "id")
+    table.upsert(
+        dated(spark, (5, FIRST, "late"), (2, SECOND, "fixed"), (4, None, "fixed"), (6, date(1, 1, 1), "odd")), "id"
+    )
     assert column(table.read().orderBy("id").select("note")) == ["a", "fixed", "a", "fixed", "late", "odd"]
     assert first_files < set(table.read([FIRST]).inputFiles())
 

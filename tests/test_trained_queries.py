@@ -46,7 +46,9 @@ def test_the_search_runs_thirty_different_trials(spark, tiny):
     sizes = used_names(tiny)
     assert sorted(trials["trial"]) == list(range(1, 31)) and trials["settings"].is_unique
     assert (trials["val_accuracy"] <= trials["val_recall_at_3"]).all()
-    assert trials.loc[trials["is_best"], "val_recall_at_3"].item() > sum(n for _, n in sizes.most_common(3)) / sizes.total()
+    assert trials.loc[
+        trials["is_best"], "val_recall_at_3"
+    ].item() > sum(n for _, n in sizes.most_common(3)) / sizes.total()
 
 
 def test_a_trained_model_fills_every_request_from_its_candidates(spark, tiny):

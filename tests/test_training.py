@@ -77,7 +77,9 @@ def test_backpropagation_equals_finite_differences():
     assert losses.sum() == pytest.approx(loss(parameters))
     slopes = dict(network.backward(values, logit_slopes, masks))
     exact = Network(tuple((values[depth].T @ slopes[depth], slopes[depth].sum(axis=0)) for depth in range(3))).flat()
-    estimated = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(parameters))]
+    estimated = [
+        (loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(parameters))
+    ]
     assert exact == pytest.approx(estimated, abs=1e-6)
 
 

@@ -52,7 +52,7 @@ def similar_pairs(names: DataFrame, threshold: float = SIMILARITY_THRESHOLD, exa
 def name_clusters(names: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Group names through any number of similar pairs. A cluster's `canonical` is its name with most rows."""
     listed = _with_ids(names)
-    roots = connected_components(VectorIndex(_gram_weights(listed), threshold).all_pairs())
+    roots = connected_components(VectorIndex(_gram_weights(listed), threshold).linking_pairs())
     members = listed.rows.join(roots, F.col("id") == F.col("node"), "left")
     members = members.select("name", "n_rows", F.coalesce("root", "id").alias("root"))
     clusters = members.groupBy("root").agg(

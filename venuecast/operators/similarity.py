@@ -4,6 +4,9 @@ Vectors meet only if they share a signature. Exact signatures rest on prefix fil
 2007): with all features in one order, two similar vectors have their first shared feature early in both. A
 crowded signature is lengthened to the first two shared features, and so on; one that stays crowded is cut into
 blocks. Two bounds discard most meetings inside the join, and the pairs that remain get their exact cosine.
+
+A *posting* is one vector under one of its signatures. It is a *probe* if it has to meet the signature's other
+postings; two postings that are no probes never meet. A feature's *mass* is its squared weight in a unit vector.
 """
 
 import math
@@ -13,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuecast.operators.lookup import lookup
+from venuecast.operators.components import connected_components
+from venuecast.operators.lookup import Lookup, lookup, lookup_all
 from venuecast.operators.staging import Sized, materialize, materialize_observing, stage
 from venuecast.operators.vectors import BITMAP_WORDS, BITMAPS, band_signatures, dot_products, summarise
 from venuecast.session import PAIR_BLOCK_ROWS, shuffle_partitions, size_limit
@@ -22,6 +26,7 @@ _SUMMARY = ("id", "size", "heavy_mass", *BITMAPS)
 _SUMMARY_TYPES = f"size long, heavy_mass double, {', '.join(f'{name} long' for name in BITMAPS)}"
 # A signature that could go on in more ways than this is not lengthened; it meets all the others as it is.
 _MAX_CONTINUATIONS = 64
+_COMMON_POSTINGS = 16
 _ENTRIES_PER_TASK = 2_000_000
 
 
@@ -48,13 +53,25 @@ class VectorIndex:
 
         Given `side`, a condition on `id`, only pairs of one vector that meets it and one that does not.
         """
-        start = {"signature": F.lit(0).cast("long"), "n_passed": F.lit(0), "held": F.lit(0.0)}
-        postings = self._lengthen(self._vectors.rows.withColumns(start))
-        crowds = self._crowds(postings)
-        if crowds.n_rows:
-            postings = self._thin_out(postings, crowds)
-            crowds = self._crowds(postings)
-        return self._verify(self._meet(postings, crowds, side))
+        return self._verify(self._meet(*self._exact_postings(), side))
+
+    def linking_pairs(self) -> DataFrame:
+        """Enough of `all_pairs` to connect whatever they connect. A large group of near-copies costs no square.
+
+        If there is much to compare, each common signature's postings first meet just one of them, its pivot.
+        Vectors that this links need not meet again.
+        """
+        postings, crowds = self._exact_postings()
+        common = self._crowds(postings, min(_COMMON_POSTINGS, self._block_rows))
+        n_meetings = common.rows.agg(F.sum(F.col("n_all").cast("double") * F.col("n_probes"))).first()[0] or 0
+        if n_meetings <= self._block_rows**2:
+            return self._verify(self._meet(postings, crowds))
+
+        shared = materialize(lookup(postings, common, ["signature"], "inner", "id"))
+        around_pivots = shared.withColumn("is_probe", F.col("id") == F.col("pivot")).select(*postings.columns)
+        stars = self._verify(self._meet(around_pivots, self._crowds(around_pivots)))
+        postings = _silence_linked(postings, shared, stage(connected_components(stars)))
+        return stars.union(self._verify(self._meet(postings, self._crowds(postings))))
 
     def most_pairs(self) -> DataFrame:
         """Nearly all of `all_pairs`, from MinHash signatures, whose crowds do not depend on how common features are."""
@@ -67,6 +84,16 @@ class VectorIndex:
         postings = signed.selectExpr(*_SUMMARY, "explode(bands) AS signature", "1D AS reach", "true AS is_probe")
         return self._verify(self._meet(postings, self._crowds(postings)))
 
+    def _exact_postings(self) -> tuple[DataFrame, Sized]:
+        """Postings under which every similar pair meets, and the crowds among them."""
+        start = {"signature": F.lit(0).cast("long"), "n_passed": F.lit(0), "held": F.lit(0.0)}
+        postings = self._lengthen(self._vectors.rows.withColumns(start))
+        crowds = self._crowds(postings)
+        if not crowds.n_rows:
+            return postings, crowds
+        postings = self._thin_out(postings, crowds)
+        return postings, self._crowds(postings)
+
     def _lengthen(self, postings: DataFrame) -> DataFrame:
         """Add to each signature, in turn, every later feature that could be the next one a similar vector shares.
 
@@ -94,10 +121,14 @@ class VectorIndex:
             )
         )
 
-    def _crowds(self, postings: DataFrame) -> Sized:
-        """The signatures with more postings than one task should compare."""
-        sizes = postings.groupBy("signature").agg(F.count("*").alias("n_all"), F.count_if("is_probe").alias("n_probes"))
-        return stage(sizes.where(F.col("n_all") > self._block_rows))
+    def _crowds(self, postings: DataFrame, more_than: int | None = None) -> Sized:
+        """The signatures with many postings, by default more than one task should compare, each with a `pivot`."""
+        sizes = postings.groupBy("signature").agg(
+            F.count("*").alias("n_all"),
+            F.count_if("is_probe").alias("n_probes"),
+            F.min_by("id", F.xxhash64("signature", "id")).alias("pivot"),
+        )
+        return stage(sizes.where(F.col("n_all") > (more_than or self._block_rows)))
 
     def _thin_out(self, postings: DataFrame, crowds: Sized) -> DataFrame:
         """Lengthen the crowded signatures for which that halves the work; near-copies would only meet more often.
@@ -129,7 +160,7 @@ class VectorIndex:
         """Join probes to the postings of their signature. In a crowd, each task takes one block of either."""
 
         def blocks(size: str) -> tuple[Column, Column]:
-            n_blocks = F.coalesce(F.ceil(F.col(size) / self._block_rows).cast("int"), F.lit(1))
+            n_blocks = F.greatest(F.ceil(F.col(size) / self._block_rows).cast("int"), F.lit(1))
             return F.pmod(F.hash("id"), n_blocks), F.explode(F.sequence(F.lit(0), n_blocks - 1))
 
         (own_row, every_row), (own_column, every_column) = blocks("n_probes"), blocks("n_all")
@@ -176,3 +207,14 @@ class VectorIndex:
         vectors = lookup(wanted, self._vectors.select("id", "features", "weights"), ["id"], "inner")
         lots = pairs.select(lot, "a", "b").groupBy("lot").cogroup(vectors.groupBy("lot"))
         return materialize(lots.applyInArrow(keep_similar, "a long, b long, similarity double"))
+
+
+def _silence_linked(postings: DataFrame, shared: DataFrame, components: Sized) -> DataFrame:
+    """Let only the postings outside a signature's largest component probe, wherever that leaves fewer probes."""
+    roots = components.renamed(node="id", root="root")
+    root = F.coalesce("root", "id")
+    sizes = lookup(shared, roots, ["id"]).groupBy("signature", "n_all", "n_probes", root.alias("root")).count()
+    worthwhile = sizes.where(F.col("n_all") - F.col("count") < F.col("n_probes"))
+    largest = stage(worthwhile.groupBy("signature").agg(F.max_by("root", "count").alias("largest")))
+    marked = lookup_all(postings, [Lookup(roots, ["id"]), Lookup(largest, ["signature"])], "id")
+    return marked.withColumn("is_probe", F.coalesce(root != F.col("largest"), "is_probe")).select(*postings.columns)

@@ -78,7 +78,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Snappy Parquet table, creating its folders, and return it as stored."""
     rows.write.parquet(path, compression="snappy")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def write_table_once(rows: DataFrame, path: str) -> None:

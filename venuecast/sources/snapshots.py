@@ -71,7 +71,7 @@ class SnapshotStore:
         """The table of one version, by default the newest."""
         if stamp and not self._is_complete(stamp):
             raise FileNotFoundError(f"No complete snapshot at {self.path(stamp)}")
-        return self.spark.read.parquet(self.path(stamp) if stamp else self.newest())
+        return self.spark.read.parquet(files.literal(self.path(stamp) if stamp else self.newest()))
 
     def _is_complete(self, stamp: str) -> bool:
         return files.exists(self.spark, f"{self.path(stamp)}/{_COMPLETE}")
