@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from venuecast import schemas
 from venuecast.operators.extracts import Dimensions, type_transactions
+from venuecast.operators.staging import spread
 from venuecast.streaming.arrivals import Arrivals
 
 EXTENDED = "extended"
@@ -14,7 +15,7 @@ def start_extending(arrivals: Arrivals, raw_members: DataFrame, raw_establishmen
     """Append the extended rows of arriving transactions to the table `extended`. Members are filled once."""
     dimensions = Dimensions.from_raw(raw_members, raw_establishments)
 
-    def extend(transactions: DataFrame, batch_id: int) -> None:
-        arrivals.append(EXTENDED, dimensions.extend(transactions), batch_id)
+    def extend(raw: DataFrame, batch_id: int) -> None:
+        arrivals.append(EXTENDED, dimensions.extend(type_transactions(spread(raw))), batch_id)
 
-    return arrivals.start(type_transactions(arrivals.read(raw_members.sparkSession, schemas.RAW_TRANSACTIONS)), extend)
+    return arrivals.start(arrivals.read(raw_members.sparkSession, schemas.RAW_TRANSACTIONS), extend)
