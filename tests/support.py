@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from venuecast import schemas
-from venuecast.operators.staging import small_table
+from venuecast.core.staging import small_table
 from venuecast.session import BROADCAST_BYTES, HOT_KEY_ROWS, PAIR_BLOCK_ROWS, SINGLE_TASK_ROWS
 from venuecast.sources.tables import INPUT_TABLES
 

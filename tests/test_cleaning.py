@@ -6,9 +6,9 @@ import pytest
 
 from tests.support import column, table, tuples, visits
 from venuecast import schemas
+from venuecast.core.staging import materialize, small_table
 from venuecast.operators import extracts, filtering, names
 from venuecast.operators.cleaning import Cleaning
-from venuecast.operators.staging import materialize, small_table
 from venuecast.sources.tables import read_alias_lines
 
 PAYMENT = {

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_same_rows, configured, physical_plan
-from venuecast.operators.lookup import lookup
-from venuecast.operators.staging import fence, materialize, measure, small_table, spread, stage
+from venuecast.core.lookup import lookup
+from venuecast.core.staging import fence, materialize, measure, small_table, spread, stage
 from venuecast.session import BROADCAST_BYTES, checkpoint_root, concurrently, scratch_folder
 
 

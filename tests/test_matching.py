@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import configured, run_sql, tuples
+from venuecast.core.staging import small_table
 from venuecast.operators import matching
 from venuecast.operators.components import connected_components
 from venuecast.operators.names import canonical_spellings, parse_aliases
-from venuecast.operators.staging import small_table
 from venuecast.plans import matching as plans
 from venuecast.plans.matching_sql import SIMILAR_EXTRACT_NAMES
 from venuecast.session import PAIR_BLOCK_ROWS, SINGLE_TASK_ROWS

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from venuecast.core.ordering import OrderStatistics, numbered, running_totals, top_per_group
+from venuecast.core.staging import small_table
 from venuecast.operators.frequencies import cumulative, modes, quantile, value_counts
-from venuecast.operators.ordering import OrderStatistics, numbered, running_totals, top_per_group
-from venuecast.operators.staging import small_table
 
 GROUPS = {"large": range(300), "single": [7], None: range(40)}
 

@@ -6,8 +6,8 @@ from decimal import Decimal, InvalidOperation
 
 from tests.support import table, tuples, visits
 from venuecast import schemas
+from venuecast.core.staging import small_table
 from venuecast.operators import members, requests
-from venuecast.operators.staging import small_table
 from venuecast.plans import serving as plans
 from venuecast.sources.tables import load
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, physical_plan, tuples, visits
+from venuecast.core.staging import small_table
 from venuecast.operators import sampling
-from venuecast.operators.staging import small_table
 from venuecast.plans import sampling as plans
 from venuecast.sources.tables import load
 

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import table, tuples, visits
 from venuecast import schemas
+from venuecast.core.staging import small_table
 from venuecast.model import importance
 from venuecast.model.bundle import Model
 from venuecast.model.classifier import check_size
@@ -15,7 +16,6 @@ from venuecast.model.network import Scores
 from venuecast.model.recommender import Recommender
 from venuecast.model.scoring import LABEL_RANK, PREDICTION, score
 from venuecast.operators import metrics
-from venuecast.operators.staging import small_table
 from venuecast.sources.tables import load, table_path
 
 CONNECTIONS = "layer int, from_unit string, to_unit string, weight double"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import column, evaluate, tuples, write_parquet
-from venuecast.operators.staging import small_table
+from venuecast.core.staging import small_table
 from venuecast.schemas import MissingColumnError
 from venuecast.sources import files, listing
 from venuecast.sources.keyed import KeyedTable

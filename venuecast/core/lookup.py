@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuecast.operators.staging import Sized, materialize
+from venuecast.core.staging import Sized, materialize
 from venuecast.session import HOT_KEY_ROWS, shuffle_partitions, size_limit
 
 # Bounds the broadcast list of hot keys. A key beyond it holds at most 1/10,000 of the rows.

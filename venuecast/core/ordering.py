@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from venuecast.operators.staging import materialize, materialize_observing
+from venuecast.core.staging import materialize, materialize_observing
 from venuecast.session import SINGLE_TASK_ROWS, size_limit
 
 _HISTOGRAM_BITS = 12

@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuecast.core.staging import spread
 from venuecast.operators.cleaning import Cleaning
 from venuecast.operators.extracts import rejected_transactions, type_transactions
 from venuecast.operators.names import parse_aliases
-from venuecast.operators.staging import spread
 from venuecast.session import concurrently
 from venuecast.sources import files
 from venuecast.sources.landing import read_landing

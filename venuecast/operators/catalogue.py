@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuecast.operators.filtering import count_cells
-from venuecast.operators.lookup import lookup
+from venuecast.core.lookup import lookup
+from venuecast.core.ordering import top_per_group
+from venuecast.core.staging import stage
+from venuecast.operators.frequencies import count_cells
 from venuecast.operators.members import latest_visits
-from venuecast.operators.ordering import top_per_group
-from venuecast.operators.staging import stage
 
 
 def home_cities(visits: DataFrame) -> DataFrame:

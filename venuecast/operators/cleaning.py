@@ -5,8 +5,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuecast.core.staging import materialize, small_table, spread, stage
 from venuecast.operators.extracts import (
-    TENURE,
     Dimensions,
     has_name_and_chain,
     has_specialty_and_location,
@@ -14,9 +14,10 @@ from venuecast.operators.extracts import (
     prepare_members,
     type_transactions,
 )
-from venuecast.operators.filtering import MIN_GROUP_ROWS, OutlierFilter, count_cells
+from venuecast.operators.filtering import MIN_GROUP_ROWS, OutlierFilter
+from venuecast.operators.frequencies import count_cells
 from venuecast.operators.names import normalize_text, with_canonical
-from venuecast.operators.staging import materialize, small_table, spread, stage
+from venuecast.schemas import TENURE
 from venuecast.session import concurrently
 
 _FILTER_STEPS = {"city": "ciudad", "chain": "cadena", "name": "establecimiento"}

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuecast.operators.lookup import Lookup, lookup, lookup_all
-from venuecast.operators.staging import Sized, materialize, stage
+from venuecast.core.lookup import Lookup, lookup, lookup_all
+from venuecast.core.staging import Sized, materialize, stage
 from venuecast.session import SINGLE_TASK_ROWS, size_limit
 
 

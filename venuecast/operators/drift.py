@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuecast.core.lookup import lookup
+from venuecast.core.ordering import running_totals
+from venuecast.core.staging import materialize, stage
 from venuecast.functions.features import calendar_parts, log_amount
 from venuecast.functions.times import month_label
 from venuecast.operators.exploration import histogram
 from venuecast.operators.frequencies import cumulative, value_counts
-from venuecast.operators.lookup import lookup
-from venuecast.operators.ordering import running_totals
 from venuecast.operators.profiling import describe, tally
 from venuecast.operators.sketches import quantile_points
-from venuecast.operators.staging import materialize, stage
 from venuecast.session import concurrently
 
 # The monitored features, and the distance beyond which one counts as drifted.

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from venuecast.core.lookup import lookup
+from venuecast.core.ordering import numbered, running_totals, top_per_group
+from venuecast.core.staging import materialize, small_table, stage
 from venuecast.operators.frequencies import cumulative, quantile, value_counts
-from venuecast.operators.lookup import lookup
-from venuecast.operators.ordering import numbered, running_totals, top_per_group
 from venuecast.operators.profiling import fences, quartiles
-from venuecast.operators.staging import materialize, small_table, stage
 
 SIZE_PERCENTS = (10, 20, 25, 30, 40, 50, 75)
 

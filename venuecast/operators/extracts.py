@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuecast import schemas
+from venuecast.core.lookup import Lookup, lookup_all
+from venuecast.core.staging import Sized, fence, stage
 from venuecast.functions.numbers import finite, parse_number, parse_whole
 from venuecast.functions.times import at_clock_time, parse_day
 from venuecast.operators.frequencies import modes, null_non_finite
-from venuecast.operators.lookup import Lookup, lookup_all
-from venuecast.operators.staging import Sized, fence, stage
+from venuecast.schemas import TENURE
 from venuecast.session import concurrently
 
 HOME_COLUMNS = ("ciudad", "zona", "region")
-TENURE = "antiguedad_socio_unico"
 
 
 def type_transactions(raw: DataFrame, with_load_date: bool = False) -> DataFrame:

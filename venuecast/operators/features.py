@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from venuecast.core.lookup import Lookup, lookup_all
+from venuecast.core.staging import Sized, fence, stage
 from venuecast.functions import features as per_visit
 from venuecast.operators import habits, vocabulary
-from venuecast.operators.extracts import TENURE
 from venuecast.operators.frequencies import null_non_finite
-from venuecast.operators.lookup import Lookup, lookup_all
-from venuecast.operators.staging import Sized, fence, stage
+from venuecast.schemas import TENURE
 from venuecast.session import concurrently
 from venuecast.sources import files
 

@@ -11,22 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuecast.operators.extracts import TENURE
-from venuecast.operators.frequencies import cumulative, melt, null_non_finite, quantile
-from venuecast.operators.lookup import Lookup, lookup, lookup_all
+from venuecast.core.lookup import Lookup, lookup, lookup_all
+from venuecast.core.staging import Sized, materialize, stage
+from venuecast.operators.frequencies import count_cells, cumulative, melt, null_non_finite, quantile
 from venuecast.operators.names import tidy_text
-from venuecast.operators.staging import Sized, materialize, stage
+from venuecast.schemas import TENURE
 
 TENURE_PERCENTILE = 99
 # The fewest rows that a city, a chain and a name must have, in the order in which they are checked.
 MIN_GROUP_ROWS: Mapping[str, int] = {"ciudad": 26, "cadena": 7, "establecimiento": 7}
 
 
-def count_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`n_rows` for each combination of the columns' values."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("n_rows"))
-
-
 def keep_frequent(rows: DataFrame, column: str, min_rows: int, row_id: str = "txn_id") -> DataFrame:
     """The rows whose value of `column` occurs at least `min_rows` times."""
     frequent = stage(count_cells(rows, [column]).where(F.col("n_rows") >= min_rows))

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from venuecast.core.ordering import running_totals
 from venuecast.functions.numbers import finite
-from venuecast.operators.ordering import running_totals
 from venuecast.schemas import columns_of
 
 
@@ -26,6 +26,11 @@ def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> D
     return rows.unpivot(list(keep), list(columns), "column_name", "value")
 
 
+def count_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`n_rows` for each combination of the columns' values."""
+    return rows.groupBy(*columns).agg(F.count("*").alias("n_rows"))
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """`n_rows` per `by`, `column_name` and `value` from one scan. Missing values count under null."""
     values = melt(null_non_finite(rows.select(*by, *columns)), columns, by)

@@ -9,9 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuecast.core.lookup import Lookup, lookup
+from venuecast.core.staging import Sized, named, stage
 from venuecast.functions.numbers import finite
-from venuecast.operators.lookup import Lookup, lookup
-from venuecast.operators.staging import Sized, named, stage
 
 SPENDING_STATS = ("user_avg_spending", "user_std_spending", "user_min_spending", "user_max_spending")
 SPENDING_FEATURES = (*SPENDING_STATS, "spending_deviation", "spending_ratio")

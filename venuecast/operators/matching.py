@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuecast.core.lookup import Lookup, lookup, lookup_all
+from venuecast.core.staging import Sized, stage
 from venuecast.functions.text import match_key, plain_letters
 from venuecast.operators.components import connected_components
-from venuecast.operators.filtering import count_cells
-from venuecast.operators.lookup import Lookup, lookup, lookup_all
+from venuecast.operators.frequencies import count_cells
 from venuecast.operators.similarity import VectorIndex
-from venuecast.operators.staging import Sized, stage
 from venuecast.session import shuffle_partitions
 
 SIMILARITY_THRESHOLD = 0.78

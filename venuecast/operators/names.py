@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from venuecast.core.lookup import lookup
+from venuecast.core.staging import stage
 from venuecast.functions.text import plain_letters, plain_title, strip, title_case
-from venuecast.operators.lookup import lookup
-from venuecast.operators.staging import stage
 from venuecast.schemas import columns_of
 
 

@@ -10,10 +10,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuecast.core.lookup import lookup
+from venuecast.core.ordering import OrderStatistics, numbered, running_totals
+from venuecast.core.staging import materialize, stage
 from venuecast.functions.times import wall_clock, wall_micros
-from venuecast.operators.lookup import lookup
-from venuecast.operators.ordering import OrderStatistics, numbered, running_totals
-from venuecast.operators.staging import materialize, stage
 
 DEFAULT_SEED = 42
 BASELINE_SHARE = 0.7

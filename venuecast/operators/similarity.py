@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuecast.core.lookup import Lookup, lookup, lookup_all
+from venuecast.core.staging import Sized, materialize, materialize_observing, stage
 from venuecast.operators.components import connected_components
-from venuecast.operators.lookup import Lookup, lookup, lookup_all
-from venuecast.operators.staging import Sized, materialize, materialize_observing, stage
 from venuecast.operators.vectors import BITMAP_WORDS, BITMAPS, band_signatures, dot_products, summarise
 from venuecast.session import PAIR_BLOCK_ROWS, shuffle_partitions, size_limit
 

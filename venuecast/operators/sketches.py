@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuecast.core.staging import materialize, small_table
 from venuecast.operators.frequencies import melt, null_non_finite
-from venuecast.operators.staging import materialize, small_table
 
 # A rank error of 1/10,000, and a standard error of 0.8% in distinct counts.
 _QUANTILE_ACCURACY = 10_000

@@ -5,11 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuecast.operators.filtering import count_cells
-from venuecast.operators.frequencies import value_counts
-from venuecast.operators.lookup import Lookup, lookup, lookup_all
-from venuecast.operators.ordering import numbered, running_totals
-from venuecast.operators.staging import Sized, named
+from venuecast.core.lookup import Lookup, lookup, lookup_all
+from venuecast.core.ordering import numbered, running_totals
+from venuecast.core.staging import Sized, named
+from venuecast.operators.frequencies import count_cells, value_counts
 
 MIN_CLASS_ROWS = 10
 _MAX_INLINED = 64

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuecast.core.lookup import lookup
+from venuecast.core.staging import measure
 from venuecast.jobs import ingestion, preparation
 from venuecast.operators import features, habits, vocabulary
 from venuecast.operators.catalogue import home_cities
 from venuecast.operators.features import FEATURE_TABLE, MODEL_INPUTS, FeatureSet, FittedFeatures
-from venuecast.operators.lookup import lookup
 from venuecast.operators.sampling import split_at
-from venuecast.operators.staging import measure
 from venuecast.session import scratch_folder
 from venuecast.sources import files
 from venuecast.sources.tables import load, table_path

@@ -9,9 +9,9 @@ from venuecast.functions.times import month_label
 from venuecast.jobs import preparation, reports
 from venuecast.operators import exploration, profiling, sketches
 from venuecast.operators.correlation import correlations
-from venuecast.operators.extracts import TENURE
 from venuecast.operators.filtering import MIN_GROUP_ROWS
 from venuecast.operators.frequencies import value_counts
+from venuecast.schemas import TENURE
 from venuecast.session import scratch_folder
 from venuecast.sources.tables import load, table_path
 

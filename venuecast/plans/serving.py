@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuecast.core.staging import small_table
 from venuecast.jobs import serving
 from venuecast.model.bundle import Model
 from venuecast.model.recommender import Recommender
 from venuecast.operators import catalogue, members, requests
-from venuecast.operators.staging import small_table
 from venuecast.session import scratch_folder
 from venuecast.sources.tables import load, table_path
 

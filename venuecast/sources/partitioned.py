@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from venuecast.operators.staging import materialize_observing
+from venuecast.core.staging import materialize_observing
 from venuecast.session import shuffle_partitions
 from venuecast.sources import files
 

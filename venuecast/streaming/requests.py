@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from venuecast import schemas
+from venuecast.core.lookup import lookup
+from venuecast.core.staging import materialize, stage
 from venuecast.functions.times import minute_start
 from venuecast.model.recommender import Recommender
-from venuecast.operators.lookup import lookup
 from venuecast.operators.requests import accepted, check_requests, rejected
-from venuecast.operators.staging import materialize, stage
 from venuecast.session import concurrently
 from venuecast.sources.keyed import KeyedTable
 from venuecast.streaming.arrivals import Arrivals

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from venuecast import schemas
+from venuecast.core.staging import spread
 from venuecast.operators.extracts import Dimensions, type_transactions
-from venuecast.operators.staging import spread
 from venuecast.streaming.arrivals import Arrivals
 
 EXTENDED = "extended"

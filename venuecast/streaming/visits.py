@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from venuecast import schemas
+from venuecast.core.lookup import Lookup, lookup, lookup_all
+from venuecast.core.staging import materialize, named, stage
 from venuecast.functions.times import wall_clock, week_start
 from venuecast.operators.drift import CATEGORICAL_FEATURES, DRIFT_THRESHOLD, jensen_shannon
 from venuecast.operators.frequencies import value_counts
 from venuecast.operators.habits import spending_aggregates
-from venuecast.operators.lookup import Lookup, lookup, lookup_all
-from venuecast.operators.staging import materialize, named, stage
 from venuecast.sources.keyed import KeyedTable
 from venuecast.streaming.arrivals import Arrivals
 
