@@ -136,10 +136,3 @@ def test_cleaning_counts_names_after_their_aliases(spark, either_path):
     assert list(cleaning.row_counts().values()) == [61, 60, 60, 60, 59, 34, 28, 22]
     kept = tuples(cleaning.clean_rows(), "establecimiento", "cadena", "especialidad", "genero", "rol", extracts.TENURE)
     assert kept == [("main", "Big", "Grill", "None", "none", 1)] * 22
-
-
-def test_filtering_until_stable_follows_a_chain_of_removals(spark, either_path):
-    chain = [{"ciudad": f"c{(step + 1) // 2}", "establecimiento": f"n{step // 2}"} for step in range(7)]
-    rows = visits(spark, [*chain, {}, {}])
-    stable = filtering.filter_until_stable(rows, {"ciudad": 2, "establecimiento": 2})
-    assert tuples(stable, "txn_id") == [(8,), (9,)]

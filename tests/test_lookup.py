@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_same_rows, configured, physical_plan
-from venuecast.core.lookup import lookup
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, physical_plan, shuffled_rows
+from venuecast.core.lookup import Lookup, lookup, lookup_all
 from venuecast.core.staging import fence, materialize, measure, small_table, spread, stage
-from venuecast.session import BROADCAST_BYTES, checkpoint_root, concurrently, scratch_folder
+from venuecast.session import BROADCAST_BYTES, HOT_KEY_ROWS, checkpoint_root, concurrently, scratch_folder
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,34 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, facts, dimension):
         assert dimension.where(F.col("key") == 0).is_small
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_only_the_long_tail_is_shuffled_if_the_tables_tell_which_keys_are_common(spark, how):
+    rows = spark.range(20_000).selectExpr(
+        "id", "if(id % 20 = 0, id, id % 7) AS name", "if(id % 19 = 0, nullif(id, 19), id % 3) AS city"
+    )
+    counts = {key: stage(rows.where("id > 99").groupBy(key).count().toDF(key, f"n_{key}")) for key in ("name", "city")}
+    expected = rows.join(counts["name"].rows, "name", how).join(counts["city"].rows, "city", how)
+    with configured(spark, {**AS_IF_LARGE, BROADCAST_BYTES: "1000"}):
+        joined = lookup_all(rows, [Lookup(table, [key], how, f"n_{key}") for key, table in counts.items()], "id")
+        assert 0 < shuffled_rows(joined) < 7_000
+        assert_same_rows(joined, expected)
+
+
+def test_a_table_without_common_keys_is_joined_in_one_piece(spark, facts):
+    even = stage(spark.range(2_000).selectExpr("id AS key", "1 AS n"))
+    with configured(spark, {BROADCAST_BYTES: "1000"}):
+        assert "Union" not in physical_plan(lookup_all(facts, [Lookup(even, ["key"], frequency="n")]))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_few_rows_meet_a_large_table_without_a_shuffle(spark, facts, dimension, how):
+    batch = facts.where("id < 15 OR id > 3990")
+    with configured(spark, {BROADCAST_BYTES: "2000", HOT_KEY_ROWS: "20"}):
+        joined = lookup(batch, dimension, ["key"], how, "id")
+        assert not dimension.is_small and shuffled_rows(joined) == 0
+        assert_same_rows(joined, batch.join(dimension.rows, "key", how))
+
+
 def test_size_counts_text_and_arrays(spark):
     sized = measure(small_table(spark, [("é" * 500, [1.0] * 100), (None, None)], "name string, weights array<double>"))
     assert sized.n_rows == 2

@@ -1,29 +1,42 @@
 """Joins from a large, skewed table to a measured one.
 
-A table within the broadcast limit is broadcast. A larger one is joined by shuffle, with the rows of each hot
-key spread over several salts and only that key's partners copied to each salt.
+A table within the broadcast limit is broadcast. A larger one costs as little shuffling as it can:
+
+- If it tells how common its keys are, the rows with common keys meet their partners by broadcast. Only the rows
+  of the long tail are shuffled.
+- A few rows, such as one batch of a stream, first pick their partners out of it, so that it is only scanned.
+- In a shuffle, the rows of each hot key are spread over several salts, and only that key's partners are copied
+  to each salt.
+
+All of these give the rows of a plain join.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuecast.core.staging import Sized, materialize
-from venuecast.session import HOT_KEY_ROWS, shuffle_partitions, size_limit
+from venuecast.core.staging import Sized, materialize_observing, stage
+from venuecast.session import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_partitions, size_limit
 
 # Bounds the broadcast list of hot keys. A key beyond it holds at most 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
 _COUNTED_ROWS_PER_SALT = 200
+# Rows count as few if the table is at least this many times longer.
+_FEW_ROWS_RATIO = 4
 
 
 class Lookup(NamedTuple):
-    """One join: `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Null keys match nothing."""
+    """One join: `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Null keys match nothing.
+
+    A table with one row per key may name as `frequency` a column that counts how often each key was seen.
+    """
 
     table: Sized
     keys: Sequence[str]
     how: str = "left"
+    frequency: str | None = None
 
 
 def lookup(
@@ -36,48 +49,115 @@ def lookup(
 def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], row_id: str | None = None) -> DataFrame:
     """Join `rows` to several tables whose keys are all columns of `rows`.
 
-    Shuffle joins go first, while the rows are narrowest. Salts come from `row_id`, or from the whole row
-    without one, so a repeated task sends every row to the same place again.
+    Salts come from `row_id`, or from the whole row without one, so a repeated task sends every row to the same
+    place again.
     """
+    heads = [_commonest_keys(step) for step in lookups]
+    if not any(heads):
+        return _join_each(rows, lookups, row_id)
+    common, rare = _split_by_keys(rows, [head for head in heads if head])
+    shortened = [head or step for head, step in zip(heads, lookups, strict=True)]
+    return _join_each(common, shortened, row_id).unionByName(_join_each(rare, lookups, row_id))
+
+
+def _commonest_keys(step: Lookup) -> Lookup | None:
+    """The part of a large table with the commonest keys, if that can be broadcast and serves most rows."""
+    table = step.table
+    if not step.frequency or table.is_small:
+        return None
+    room = table.n_rows * size_limit(table.rows.sparkSession, BROADCAST_BYTES) // (2 * table.n_bytes)
+    magnitude = F.floor(F.log2(step.frequency))
+    tiers = table.rows.groupBy(magnitude).agg(F.count("*"), F.sum(step.frequency)).collect()
+
+    least_magnitude, n_served = None, 0
+    for tier, n_keys, n_seen in sorted(tiers, reverse=True):
+        room -= n_keys
+        if room >= 0:
+            least_magnitude, n_served = tier, n_served + n_seen
+    if 2 * n_served <= sum(n_seen for _, _, n_seen in tiers):
+        return None
+    head = stage(table.rows.where(magnitude >= least_magnitude))
+    return step._replace(table=head) if head.is_small else None
+
+
+def _split_by_keys(rows: DataFrame, heads: Sequence[Lookup]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys are in all of some small tables, and the others."""
+    marked = rows.withColumn("_is_common", F.lit(True))
+    for head in heads:
+        listed = head.table.rows.select(*head.keys, F.lit(True).alias("_is_listed"))
+        marked = marked.join(F.broadcast(listed), list(head.keys), "left")
+        marked = marked.select(*rows.columns, (F.col("_is_common") & F.isnotnull("_is_listed")).alias("_is_common"))
+    return marked.where("_is_common").drop("_is_common"), marked.where("NOT _is_common").drop("_is_common")
+
+
+def _join_each(rows: DataFrame, lookups: Sequence[Lookup], row_id: str | None) -> DataFrame:
+    """Shuffle joins go first, while the rows are narrowest."""
+    by_broadcast = [step for step in lookups if step.table.is_small]
+    large = [step for step in lookups if not step.table.is_small]
     joined = rows
-    for table, keys, how in sorted(lookups, key=lambda step: step.table.is_small):
-        if table.is_small:
-            joined = joined.join(F.broadcast(table.rows), list(keys), how)
-        else:
-            spread_by = [row_id] if row_id else rows.columns
-            joined = _salted_join(joined, table.rows, keys, how, _hot_keys(rows, keys), spread_by)
+    if large:
+        salts = _Salts(rows, [step.keys for step in large], row_id)
+        for step in large:
+            if _FEW_ROWS_RATIO * salts.estimated_rows <= step.table.n_rows:
+                step = _partners_only(rows, step)
+            if step.table.is_small:
+                by_broadcast.append(step)
+            else:
+                joined = salts.join(joined, step)
+    for step in by_broadcast:
+        joined = joined.join(F.broadcast(step.table.rows), list(step.keys), step.how)
     return joined
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys with too many rows for one task, the null key included, and their salt counts.
+def _partners_only(rows: DataFrame, step: Lookup) -> Lookup:
+    """The lookup with just the table rows that `rows` can match, if their keys can be broadcast."""
+    wanted = stage(rows.select(*step.keys).distinct())
+    if not wanted.is_small:
+        return step
+    return step._replace(table=stage(lookup(step.table.rows, wanted, step.keys, "left_semi")))
+
+
+class _Salts:
+    """The hot keys of some rows, the null key included, for several joins from one scan.
 
     The counts are estimated. They only place the rows: every row is joined, whatever its key's estimate.
     """
-    spark = rows.sparkSession
-    rows_per_salt = size_limit(spark, HOT_KEY_ROWS)
-    counted_per_salt = min(rows_per_salt, _COUNTED_ROWS_PER_SALT)
-    n_salts = F.least(F.ceil(F.col("count") / counted_per_salt), F.lit(4 * shuffle_partitions(spark)))
-    return materialize(
-        rows.sample(counted_per_salt / rows_per_salt, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("_key"))
-        .count()
-        .where(F.col("count") > counted_per_salt)
-        .orderBy(F.desc("count"), "_key")
-        .limit(_MAX_HOT_KEYS)
-        .select("_key", n_salts.alias("_n_salts"))
-    )
-
-
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame, spread_by: Sequence[str]
-) -> DataFrame:
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
-        return side.withColumn("_key", key).join(F.broadcast(hot), "_key", "left")
-
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    spread = with_salt_count(rows).select(*rows.columns, F.pmod(F.xxhash64(*spread_by), n_salts).alias("_salt"))
-    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1))
-    copied = with_salt_count(table).select(*table.columns, every_salt.alias("_salt"))
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, key_sets: Sequence[Sequence[str]], row_id: str | None):
+        self._schema = rows.schema
+        self._spread_by = [row_id] if row_id else rows.columns
+        rows_per_salt = size_limit(rows.sparkSession, HOT_KEY_ROWS)
+        counted_per_salt = min(rows_per_salt, _COUNTED_ROWS_PER_SALT)
+        counted_share = counted_per_salt / rows_per_salt
+
+        # All rows share the key of no columns, so its count, the greatest, estimates their number.
+        key_sets = list(dict.fromkeys(map(tuple, [(), *key_sets])))
+        hot, seen = materialize_observing(
+            rows.sample(counted_share, seed=0)
+            .select(F.explode(F.array(*map(self._hash, key_sets))).alias("_key"))
+            .groupBy("_key")
+            .count()
+            .where(F.col("count") > counted_per_salt)
+            .orderBy(F.desc("count"), "_key")
+            .limit(_MAX_HOT_KEYS * len(key_sets)),
+            n_counted=F.max("count"),
+        )
+        n_salts = F.least(F.ceil(F.col("count") / counted_per_salt), F.lit(4 * shuffle_partitions(rows.sparkSession)))
+        self._hot = hot.select("_key", n_salts.alias("_n_salts"))
+        self.estimated_rows = (seen["n_counted"] or counted_per_salt) / counted_share
+
+    def join(self, rows: DataFrame, step: Lookup) -> DataFrame:
+        """A shuffle join on the keys and a salt."""
+
+        def with_salt_count(side: DataFrame) -> DataFrame:
+            return side.withColumn("_key", self._hash(step.keys)).join(F.broadcast(self._hot), "_key", "left")
+
+        table, n_salts = step.table.rows, F.coalesce("_n_salts", F.lit(1))
+        own_salt = F.pmod(F.xxhash64(*self._spread_by), n_salts)
+        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1))
+        spread = with_salt_count(rows).select(*rows.columns, own_salt.alias("_salt"))
+        copied = with_salt_count(table).select(*table.columns, every_salt.alias("_salt"))
+        return spread.join(copied.hint("merge"), [*step.keys, "_salt"], step.how).drop("_salt")
+
+    def _hash(self, keys: Sequence[str]) -> Column:
+        return F.xxhash64(F.lit(",".join(keys)), *(F.col(name).cast(self._schema[name].dataType) for name in keys))

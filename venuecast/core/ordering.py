@@ -1,10 +1,11 @@
 """Positions and running totals in tables, or groups, that are too large for one task."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from venuecast.core.staging import materialize, materialize_observing
@@ -91,6 +92,12 @@ class Cut(NamedTuple):
     n_ties_taken: int | None
 
 
+class _Bucket(NamedTuple):
+    low: int
+    high: int
+    n: int
+
+
 class OrderStatistics:
     """Exact k-th smallest values of a 64-bit integer column, found without sorting or shuffling the rows.
 
@@ -101,29 +108,40 @@ class OrderStatistics:
     def __init__(self, rows: DataFrame, value: Column, shift: int = 64 - _HISTOGRAM_BITS):
         """The first pass uses buckets 2^`shift` wide; lower it for values known to lie in a narrow range."""
         self._values = rows.select(value.alias("value"))
-        self._buckets = self._histogram(self._values, shift)
+        self._buckets = self._histogram(self._values, F.shiftright("value", shift))
         self.n_rows = sum(bucket.n for bucket in self._buckets)
 
     def at(self, position: int) -> Cut:
         """The value at `position`, counted from 1."""
-        if not 1 <= position <= self.n_rows:
-            raise IndexError(f"No position {position} among {self.n_rows} rows")
-        buckets = self._buckets
+        return self.cuts([position])[0]
+
+    def cuts(self, positions: Sequence[int]) -> list[Cut]:
+        """The values at several positions, which share their passes."""
+        if not all(1 <= position <= self.n_rows for position in positions):
+            raise IndexError(f"Not all of the positions {list(positions)} lie among {self.n_rows} rows")
         while True:
-            for bucket in buckets:
-                if position <= bucket.n:
-                    break
-                position -= bucket.n
-            if position == bucket.n:
-                return Cut(bucket.high, None)
-            if bucket.low == bucket.high:
-                return Cut(bucket.high, position)
-            inside = self._values.where(F.col("value").between(bucket.low, bucket.high))
-            buckets = self._histogram(inside, max((bucket.high - bucket.low).bit_length() - _HISTOGRAM_BITS, 0))
+            found = [self._locate(position) for position in positions]
+            too_wide = {bucket for bucket, place in found if place < bucket.n and bucket.low < bucket.high}
+            if not too_wide:
+                return [Cut(bucket.high, place if place < bucket.n else None) for bucket, place in found]
+            self._refine(sorted(too_wide))
+
+    def _locate(self, position: int) -> tuple[_Bucket, int]:
+        """The bucket that holds a position, and the position within it."""
+        ends = list(accumulate(bucket.n for bucket in self._buckets))
+        at = bisect_left(ends, position)
+        return self._buckets[at], position - (ends[at] - self._buckets[at].n)
+
+    def _refine(self, buckets: Sequence[_Bucket]) -> None:
+        def finer(bucket: _Bucket) -> Column:
+            shift = max((bucket.high - bucket.low).bit_length() - _HISTOGRAM_BITS, 0)
+            start = F.greatest(F.shiftleft(F.shiftright("value", shift), shift), F.lit(bucket.low))
+            return F.when(F.col("value").between(bucket.low, bucket.high), start)
+
+        inside = self._values.withColumn("start", F.coalesce(*map(finer, buckets))).where(F.isnotnull("start"))
+        self._buckets = sorted({*self._buckets} - {*buckets} | {*self._histogram(inside, F.col("start"))})
 
     @staticmethod
-    def _histogram(values: DataFrame, shift: int) -> list[Row]:
-        buckets = values.groupBy(F.shiftright("value", shift)).agg(
-            F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")
-        )
-        return sorted(buckets.collect())
+    def _histogram(values: DataFrame, bucket: Column) -> list[_Bucket]:
+        counted = values.groupBy(bucket).agg(F.array(F.min("value"), F.max("value"), F.count("*")).alias("bucket"))
+        return sorted(_Bucket(*row.bucket) for row in counted.collect())

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType
 from venuecast.core.lookup import lookup
 from venuecast.core.ordering import numbered, running_totals, top_per_group
 from venuecast.core.staging import materialize, small_table, stage
-from venuecast.operators.frequencies import cumulative, quantile, value_counts
+from venuecast.operators.frequencies import cumulative, per_column, quantile, value_counts
 from venuecast.operators.profiling import fences, quartiles
 
 SIZE_PERCENTS = (10, 20, 25, 30, 40, 50, 75)
@@ -84,9 +84,8 @@ def histogram(counts: DataFrame, n_bins: Mapping[str, int], weights: Sequence[st
     upper edge. Integers are binned in exact arithmetic.
     """
     values = materialize(counts.where(F.isnotnull("value")))
-    bin_count = F.create_map(*(F.lit(item) for entry in n_bins.items() for item in entry))[F.col("column_name")]
     ranges = values.groupBy("column_name").agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    ranges = stage(ranges.withColumn("n_bins", bin_count))
+    ranges = stage(ranges.withColumn("n_bins", per_column(n_bins)))
 
     binned = lookup(values, ranges, ["column_name"]).withColumn("bin", _bin_of_value(values))
     filled = binned.groupBy("column_name", "bin").agg(*(F.sum(name).alias(name) for name in weights))

@@ -5,7 +5,7 @@ twice. They run instead on *cells*, the row counts of each combination of the fi
 values to keep, which are then applied to the visits in a single pass.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from venuecast.core.lookup import Lookup, lookup, lookup_all
 from venuecast.core.staging import Sized, materialize, stage
-from venuecast.operators.frequencies import count_cells, cumulative, melt, null_non_finite, quantile
+from venuecast.operators.frequencies import count_cells, cumulative, null_non_finite, quantile
 from venuecast.operators.names import tidy_text
 from venuecast.schemas import TENURE
 
@@ -25,7 +25,7 @@ MIN_GROUP_ROWS: Mapping[str, int] = {"ciudad": 26, "cadena": 7, "establecimiento
 def keep_frequent(rows: DataFrame, column: str, min_rows: int, row_id: str = "txn_id") -> DataFrame:
     """The rows whose value of `column` occurs at least `min_rows` times."""
     frequent = stage(count_cells(rows, [column]).where(F.col("n_rows") >= min_rows))
-    return lookup(rows, frequent, [column], "left_semi", row_id).select(*rows.columns)
+    return lookup_all(rows, [Lookup(frequent, [column], "left_semi", "n_rows")], row_id).select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ class OutlierFilter:
         if TENURE in rows.columns:
             rows = rows.where(self.has_usual_tenure())
         filters = [
-            Lookup(groups.select(column), [column], "left_semi")
+            Lookup(groups, [column], "left_semi", "n_rows")
             for column, groups in self.kept.items()
             if column in rows.columns
         ]
@@ -72,31 +72,3 @@ def filter_history(
     """The analysts' cleaning: tidy the text, keeping accents, then run each filter once."""
     cells = materialize(tidy_text(count_cells(visits, [TENURE, *min_rows])))
     return OutlierFilter.fit(cells, percentile, min_rows).apply(tidy_text(null_non_finite(visits)), "txn_id")
-
-
-def filter_until_stable(
-    rows: DataFrame, min_rows: Mapping[str, int] = MIN_GROUP_ROWS, row_id: str = "txn_id"
-) -> DataFrame:
-    """The largest subset of the rows in which all minimum sizes hold at once.
-
-    Removing a thin name can leave its city too thin, so thin groups are peeled off until none is left.
-    """
-    columns = list(min_rows)
-    least = F.create_map(*(F.lit(item) for entry in min_rows.items() for item in entry))[F.col("column_name")]
-    cells = materialize(count_cells(rows, columns).dropna())
-    while True:
-        sizes = melt(cells, columns, ["n_rows"]).groupBy("column_name", "value").agg(F.sum("n_rows").alias("size"))
-        thin = stage(sizes.where(F.col("size") < least))
-        if thin.n_rows == 0:
-            return _match_groups(rows, stage(sizes), columns, "left_semi", row_id)
-        cells = materialize(_match_groups(cells, thin, columns, "left_anti"))
-
-
-def _match_groups(
-    rows: DataFrame, groups: Sized, columns: Sequence[str], how: str, row_id: str | None = None
-) -> DataFrame:
-    filters = [
-        Lookup(groups.where(F.col("column_name") == column).renamed(value=column), [column], how)
-        for column in columns
-    ]
-    return lookup_all(rows, filters, row_id).select(*rows.columns)

@@ -4,7 +4,7 @@ Counting equal values first combines hot values before any shuffle. Quantiles th
 where Spark's own exact `percentile` would gather all distinct values of a column in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,11 @@ def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> D
     return rows.unpivot(list(keep), list(columns), "column_name", "value")
 
 
+def per_column(numbers: Mapping[str, int]) -> Column:
+    """The number that belongs to a melted row's `column_name`."""
+    return F.create_map(*(F.lit(item) for entry in numbers.items() for item in entry))[F.col("column_name")]
+
+
 def count_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`n_rows` for each combination of the columns' values."""
     return rows.groupBy(*columns).agg(F.count("*").alias("n_rows"))

@@ -74,7 +74,7 @@ def split_random(
     lot = draw(key, seed, "split")
     lots = OrderStatistics(rows, lot)
     n_train, n_val = shares.sizes(lots.n_rows)
-    return _with_split(rows, _among_lowest(lot, lots, n_train), _among_lowest(lot, lots, n_train + n_val))
+    return _with_split(rows, *_among_lowest(lot, lots, n_train, n_train + n_val))
 
 
 def split_stratified(
@@ -93,7 +93,7 @@ def split_stratified(
     second_lot = draw(key, seed, "holdout")
     held_out = OrderStatistics(marked.where(~is_train), second_lot)
     n_val = int(held_out.n_rows * _exact(shares.val) / (1 - _exact(shares.train)))
-    is_val = _among_lowest(second_lot, held_out, n_val)
+    [is_val] = _among_lowest(second_lot, held_out, n_val)
     return _with_split(marked, is_train, is_val).select(*rows.columns, "split")
 
 
@@ -136,8 +136,11 @@ def _with_split(rows: DataFrame, is_train: Column, is_val: Column) -> DataFrame:
     return rows.withColumn("split", F.when(is_train, "train").when(is_val, "val").otherwise("test"))
 
 
-def _among_lowest(lot: Column, lots: OrderStatistics, count: int) -> Column:
-    return lot <= lots.at(count).value if count else F.lit(False)
+def _among_lowest(lot: Column, lots: OrderStatistics, *counts: int) -> list[Column]:
+    """For each count, whether a row's lot is among that many lowest."""
+    positions = [count for count in counts if count]
+    cuts = dict(zip(positions, lots.cuts(positions), strict=True))
+    return [lot <= cuts[count].value if count else F.lit(False) for count in counts]
 
 
 def _lowest(rows: DataFrame, lot: Column, lots: OrderStatistics, count: int) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuecast.core.lookup import Lookup, lookup, lookup_all
+from venuecast.core.lookup import Lookup, lookup_all
 from venuecast.core.ordering import numbered, running_totals
 from venuecast.core.staging import Sized, named
 from venuecast.operators.frequencies import count_cells, value_counts
@@ -42,7 +42,7 @@ class Encoder:
     def join(self, rows: DataFrame, row_id: str = "txn_id", others: Sequence[Lookup] = ()) -> DataFrame:
         """Add the helper columns that `code` and `n_rows` read, along with any `others` to be looked up."""
         keyed = rows.withColumns({f"_{name}": self._texts[name] for name in self._joined})
-        own = [Lookup(entries, [f"_{name}"]) for name, entries in self._joined.items()]
+        own = [Lookup(entries, [f"_{name}"], frequency=f"_{name}_rows") for name, entries in self._joined.items()]
         return lookup_all(keyed, [*own, *others], row_id)
 
     def code(self, feature: str) -> Column:
@@ -70,8 +70,8 @@ class Encoder:
     def decode(self, rows: DataFrame, feature: str, row_id: str = "txn_id") -> DataFrame:
         """Add `X_decoded`, the value whose code is in `X_encoded`."""
         code, value = f"{feature}_encoded", f"{feature}_decoded"
-        entries = self._entries(feature, code=code, value=value)
-        return lookup(rows, entries, [code], row_id=row_id).select(*rows.columns, value)
+        entries = self._entries(feature, code=code, value=value, n_rows="_n_fitted")
+        return lookup_all(rows, [Lookup(entries, [code], frequency="_n_fitted")], row_id).select(*rows.columns, value)
 
     def _entries(self, feature: str, **new_names: str) -> Sized:
         return self._vocabularies.where(F.col("feature") == feature).renamed(**new_names)

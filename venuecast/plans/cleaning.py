@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from venuecast.jobs import ingestion
-from venuecast.operators import extracts, filtering, names
+from venuecast.operators import extracts, filtering, names, peeling
 from venuecast.operators.cleaning import Cleaning
 from venuecast.schemas import columns_of
 from venuecast.session import scratch_folder
@@ -72,4 +72,4 @@ def filter_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest part of the history in which no city, chain or name is thin."""
     visits = load(spark, data_dir, "visit_history")
-    return filtering.filter_until_stable(visits.select("txn_id", *filtering.MIN_GROUP_ROWS))
+    return peeling.filter_until_stable(visits.select("txn_id", *filtering.MIN_GROUP_ROWS), filtering.MIN_GROUP_ROWS)

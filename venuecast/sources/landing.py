@@ -16,8 +16,9 @@ from venuecast.sources.partitioned import cluster_by_day
 def write_landing(rows: DataFrame, root: str, entity: str, day: Column | date) -> None:
     """Add the rows, unchanged, to the folder of one day or of each row's own."""
     day = F.lit(day)
-    dated = cluster_by_day(rows, day).withColumns({"year": F.year(day), "month": F.month(day), "day": F.day(day)})
-    dated.write.partitionBy("year", "month", "day").parquet(f"{root}/type={entity}", mode="append")
+    parts = {"year": F.year(day), "month": F.month(day), "day": F.day(day)}
+    dated = cluster_by_day(rows.withColumns(parts), *parts)
+    dated.write.partitionBy(*parts).parquet(f"{root}/type={entity}", mode="append")
 
 
 def read_landing(

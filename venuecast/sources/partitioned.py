@@ -3,22 +3,24 @@
 import uuid
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from venuecast.core.staging import materialize_observing
-from venuecast.session import shuffle_partitions
 from venuecast.sources import files
 
 # The folder name that Spark gives a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# For each day that has rows, the ids of the writes that hold them.
+Writes = dict[str, list[str]]
 
-def cluster_by_day(rows: DataFrame, day: Column) -> DataFrame:
-    """Arrange rows for a write by day: a quiet day goes to one task and file, a busy day to many."""
-    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), day, F.xxhash64(rows.columns[0]))
+
+def cluster_by_day(rows: DataFrame, *day_columns: str) -> DataFrame:
+    """Arrange rows for a write by day. Adaptive execution gives a quiet day one task and file, a busy day many."""
+    return rows.hint("rebalance", *day_columns)
 
 
 class DatedTable:
@@ -43,7 +45,8 @@ class DatedTable:
         index = self._index()
         if not index["schema"]:
             raise FileNotFoundError(f"Nothing has been written to {self.root}")
-        return self._read(index, index["writes"] if days is None else map(_day_name, days))
+        schema, writes = StructType.fromJson(index["schema"]), index["writes"]
+        return self._read(schema, writes, writes if days is None else map(_day_name, days))
 
     def read_latest(self) -> DataFrame:
         """The rows of the greatest day that holds any."""
@@ -52,42 +55,42 @@ class DatedTable:
     def replace(self, rows: DataFrame, days: Iterable[date | None] = ()) -> None:
         """Make `rows` the whole content of the days they fall on. Any of `days` without rows becomes empty."""
         index, added = self._index(), self._write(rows)
-        self._commit(index, rows.schema, added, replaced={*added, *map(_day_name, days)})
+        self._commit(index, rows.schema, [added], replaced={*added, *map(_day_name, days)})
 
     def upsert(self, rows: DataFrame, key: str) -> None:
         """Merge in rows with distinct keys; a key never changes its day.
 
-        New keys are added beside what their day holds. Only days that already hold one of the keys are rewritten.
+        The rows are written beside what their days hold, and only their keys are read again. Where a day held one
+        of those keys already, its other rows are rewritten.
         """
-        arrived, seen = materialize_observing(rows, days=self._day_names())
-        index, keys, clashing = self._index(), arrived.select(key), []
-        if index["writes"].keys() & set(seen["days"]):
-            clashing = self._read(index, seen["days"]).join(keys, key, "left_semi").agg(self._day_names()).first()[0]
-        if clashing:
-            arrived = arrived.unionByName(self._read(index, clashing).join(keys, key, "left_anti"))
-        self._commit(index, rows.schema, self._write(arrived), replaced=set(clashing))
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write files that no reader sees yet, and return the id of the write for each day that got any."""
+        index, arrived = self._index(), self._write(rows)
+        shared_days, clashing = index["writes"].keys() & arrived.keys(), []
+        stored = partial(self._read, rows.schema, index["writes"])
+        keys = self._read(rows.schema, arrived, shared_days).select(key)
+        if shared_days:
+            clashing = stored(shared_days).join(keys, key, "left_semi").agg(self._day_names()).first()[0]
+        others = self._write(stored(clashing).join(keys, key, "left_anti")) if clashing else {}
+        self._commit(index, rows.schema, [others, arrived], replaced=set(clashing))
+
+    def _write(self, rows: DataFrame) -> Writes:
+        """Write files that no reader sees yet."""
         write_id, written = f"w{uuid.uuid4().hex}", Observation()
-        arranged = cluster_by_day(rows, F.col(self.column)).observe(written, self._day_names().alias("days"))
+        arranged = cluster_by_day(rows, self.column).observe(written, self._day_names().alias("days"))
         writer = arranged.withColumn("write", F.lit(write_id)).write.partitionBy(self.column, "write")
         writer.parquet(self.root, mode="append", compression="snappy")
-        return dict.fromkeys(written.get["days"], write_id)
+        return {day: [write_id] for day in written.get["days"]}
 
-    def _commit(self, index: dict, schema: StructType, added: dict[str, str], replaced: set[str]) -> None:
+    def _commit(self, index: dict, schema: StructType, added: Iterable[Writes], replaced: set[str]) -> None:
         writes = {day: ids for day, ids in index["writes"].items() if day not in replaced}
-        writes |= {day: [*writes.get(day, ()), write_id] for day, write_id in added.items()}
+        for addition in added:
+            writes |= {day: [*writes.get(day, ()), *ids] for day, ids in addition.items()}
         version = index["version"] + 1
         document = {"version": version, "schema": schema.jsonValue(), "writes": writes}
         files.write_json(self.spark, f"{self.root}/_index/{version:010d}.json", document)
 
-    def _read(self, index: dict, days: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(index["schema"])
+    def _read(self, schema: StructType, writes: Writes, days: Iterable[str]) -> DataFrame:
         folders = [
-            f"{self.root}/{self.column}={day}/write={write_id}"
-            for day in set(days)
-            for write_id in index["writes"].get(day, ())
+            f"{self.root}/{self.column}={day}/write={write_id}" for day in set(days) for write_id in writes.get(day, ())
         ]
         return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders).select(*schema.names)
 
