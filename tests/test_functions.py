@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import evaluate
-from venuecast.functions import features, numbers, text, times
+from venuecast.functions import constants, features, numbers, text, times
 
 NAN, INF = float("nan"), float("inf")
 
@@ -97,6 +97,19 @@ def test_case_rules_ignore_the_locale(spark):
         locales.setDefault(usual)
 
 
+@pytest.mark.parametrize("texts", [[], ["", "it's", "a\\'); --", "${spark.master}", "麺🍦\n\0"]])
+def test_constant_lists_arrive_unchanged(spark, texts):
+    longs = [len(value) - 2**63 for value in texts]
+    arrays = spark.range(1).select(constants.text_array(texts), constants.long_array(longs))
+    assert tuple(arrays.first()) == (texts, longs)
+
+
+def test_very_long_text_is_cleaned_whole(spark):
+    clean = " ".join(["Word"] * 50_000)
+    for function in (text.plain_title, text.title_case):
+        assert evaluate(spark, function, [clean, f"{clean} last "]) == [clean, f"{clean} Last"]
+
+
 def test_the_two_ways_to_cut_the_day(spark):
     hours = [0, 6, 7, 12, 18, 19, 22, None]
     assert evaluate(spark, features.time_band, hours, "int") == [

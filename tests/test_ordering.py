@@ -56,6 +56,13 @@ def test_order_statistics_handle_extremes_and_ties(spark):
         statistics.at(10)
 
 
+def test_several_order_statistics_share_their_passes(spark):
+    generator = random.Random(6)
+    values = sorted(generator.randrange(-(2**63), 2**63) >> generator.randrange(64) for _ in range(500))
+    statistics = OrderStatistics(small_table(spark, [(value,) for value in values], "x long"), F.col("x"))
+    assert [cut.value for cut in statistics.cuts(range(1, 501, 25))] == values[::25]
+
+
 def test_quantiles_equal_numpy(spark, either_path):
     generator = random.Random(2)
     values = [0.0] * 200 + [generator.lognormvariate(0, 3) for _ in range(401)]

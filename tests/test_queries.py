@@ -91,6 +91,7 @@ STATEMENTS = {
     serving.recommend_responses: serving_sql.RECOMMEND_RESPONSES,
     serving.recommend_unconstrained: serving_sql.RECOMMEND_UNCONSTRAINED,
     serving.recommend_popular: serving_sql.RECOMMEND_POPULAR,
+    serving.serving_backtest: serving_sql.SERVING_BACKTEST,
 }
 
 WITH_LARGE_LOOKUPS = [

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from venuecast.core.staging import materialize, materialize_observing
+from venuecast.functions.constants import long_array
 from venuecast.session import SINGLE_TASK_ROWS, size_limit
 
 _HISTOGRAM_BITS = 12
@@ -72,8 +73,7 @@ def _numbered_throughout(rows: DataFrame, name: str, order: Sequence[Column | st
     ranged = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
     sizes = dict(ranged.groupBy("_range").count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})[_range]")
-    return ranged.select(*rows.columns, (first + F.col("_place")).alias(name))
+    return ranged.select(*rows.columns, (F.get(long_array(firsts), "_range") + F.col("_place")).alias(name))
 
 
 def top_per_group(rows: DataFrame, k: int, order: Sequence[Column | str], group: Sequence[str]) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _WORD_OR_GAP = rf"[{_CASED}]++|[^{_CASED}]++"
+# Most values are clean already, which is cheaper to see than to make them so: capitalised words of a-z, and
 # Latin-1 text in which only the first letter of each word is a capital.
+_PLAIN_WORDS = r"^[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
 _PLAINLY_TITLED = r"^(?:[ -@]*+[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]*+(?![A-ZÀ-ÖØ-Þ]))*+(?:[ -@]*[!-@])?\z"
 
 
@@ -26,7 +28,7 @@ def plain_letters(text: Column) -> Column:
 
 def plain_title(text: Column) -> Column:
     """`plain_letters` with each word capitalised: " D'OLMER-vask #12" gives 'D Olmer Vask'."""
-    return F.initcap(plain_letters(text))
+    return F.when(text.rlike(_PLAIN_WORDS), text).otherwise(F.initcap(plain_letters(text)))
 
 
 def title_case(text: Column) -> Column:

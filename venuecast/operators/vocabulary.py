@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from venuecast.core.lookup import Lookup, lookup_all
 from venuecast.core.ordering import numbered, running_totals
 from venuecast.core.staging import Sized, named
+from venuecast.functions.constants import long_array, text_array
 from venuecast.operators.frequencies import count_cells, value_counts
 
 MIN_CLASS_ROWS = 10
@@ -49,14 +50,14 @@ class Encoder:
         """The code of a joined row's value; -1 if it is unseen."""
         if feature in self._joined:
             return F.coalesce(f"_{feature}_code", F.lit(-1))
-        values = F.lit([entry.value for entry in self._inlined[feature]]).cast("array<string>")
+        values = text_array(entry.value for entry in self._inlined[feature])
         return F.array_position(values, self._texts[feature]) - 1
 
     def n_rows(self, feature: str) -> Column:
         """How many fitted rows had a joined row's value."""
         if feature in self._joined:
             return F.coalesce(f"_{feature}_rows", F.lit(0))
-        counts = F.lit([0, *(entry.n_rows for entry in self._inlined[feature])]).cast("array<long>")
+        counts = long_array([0, *(entry.n_rows for entry in self._inlined[feature])])
         return F.get(counts, self.code(feature).cast("int") + 1)
 
     def encode(self, rows: DataFrame, unseen_code: int = 0, row_id: str = "txn_id") -> DataFrame:

@@ -2,4 +2,5 @@
 
 A query that stores something does so in a new folder under `spark.checkpoint.dir`. The `*_sql` module beside
 each query module states the same results in DuckDB SQL; the tests hold the two against each other.
+`registry.QUERIES` lists all queries by name.
 """

@@ -5,16 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuecast.functions.times import month_label
 from venuecast.jobs import modelling
-from venuecast.model import importance, scoring
-from venuecast.model.bundle import Model
+from venuecast.model import backtest, importance, scoring
 from venuecast.model.classifier import Classifier
-from venuecast.model.recommender import replay_visits
 from venuecast.operators import metrics
-from venuecast.operators.sampling import split_at
-from venuecast.plans.features import FIRST_NEW_DAY
-from venuecast.plans.serving import read_catalogue
+from venuecast.plans.inputs import earlier_and_new_visits, read_catalogue, stored_model
 from venuecast.session import scratch_folder
 from venuecast.sources.tables import load, table_path
 
@@ -43,20 +38,18 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which cities, segments and months the model ranks well or badly."""
     rows, classifier = _prepared(spark, data_dir)
-    dimensions = ["ciudad", "segmento_comercial", "month"]
-    dated = rows.withColumn("month", month_label(F.col("hora_inicio")))
-    return metrics.metrics_by_slice(scoring.score(dated, classifier, ["label_rank"], dimensions), dimensions)
+    return metrics.metrics_by_slice(scoring.score(metrics.with_month(rows), classifier, ["label_rank"], metrics.SLICES))
 
 
 def constrained_replay_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, how often the true establishment is in the top five with and without the city and hour filter."""
-    model = Model.load(spark, table_path(data_dir, "model_weights"))
-    return replay_visits(model, load(spark, data_dir, "visit_history"), read_catalogue(spark, data_dir))
+    visits = load(spark, data_dir, "visit_history")
+    return backtest.replay_visits(stored_model(spark, data_dir), visits, read_catalogue(spark, data_dir))
 
 
 def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar that a model must clear: how well counting earlier visits foretells later ones."""
-    earlier, others = split_at(load(spark, data_dir, "visit_history"), FIRST_NEW_DAY)
+    earlier, others = earlier_and_new_visits(spark, data_dir)
     return metrics.popularity_backtest(earlier, others.where(F.isnotnull("hora_inicio")))
 
 
@@ -71,7 +64,7 @@ def gradient_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Classifier]:
-    model = Model.load(spark, table_path(data_dir, "model_weights"))
+    model = stored_model(spark, data_dir)
     return model.prepare(load(spark, data_dir, "visit_history")), model.classifier
 
 

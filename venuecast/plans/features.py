@@ -9,14 +9,11 @@ from venuecast.jobs import ingestion, preparation
 from venuecast.operators import features, habits, vocabulary
 from venuecast.operators.catalogue import home_cities
 from venuecast.operators.features import FEATURE_TABLE, MODEL_INPUTS, FeatureSet, FittedFeatures
-from venuecast.operators.sampling import split_at
+from venuecast.plans.inputs import earlier_and_new_visits
 from venuecast.session import scratch_folder
 from venuecast.sources import files
 from venuecast.sources.tables import load, table_path
 
-# Queries that tell fitted visits from new ones fit on the first three quarters of the history.
-FIRST_NEW_DAY = "2024-10-01"
-
 
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour, weekday, month, time band and their cyclical forms for each visit."""
@@ -80,20 +77,20 @@ def fitted_state_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full feature set of new visits, from state fitted on earlier ones, saved and reloaded."""
-    earlier, new = split_at(load(spark, data_dir, "visit_history"), FIRST_NEW_DAY)
+    earlier, new = earlier_and_new_visits(spark, data_dir)
     return _reloaded(spark, FEATURE_TABLE.fit(earlier)).transform(new).select("txn_id", *FEATURE_TABLE.columns)
 
 
 def lookup_fitted_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member counts and spending statistics of earlier visits, attached to new ones."""
-    earlier, new = split_at(load(spark, data_dir, "visit_history"), FIRST_NEW_DAY)
+    earlier, new = earlier_and_new_visits(spark, data_dir)
     wanted = MODEL_INPUTS.only("user_specialty_freq", "user_city_freq", *habits.SPENDING_FEATURES)
     return wanted.fit(earlier).transform(new).select("txn_id", *wanted.columns)
 
 
 def label_encode_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """New visits encoded with reloaded vocabularies, with their class codes decoded back to names."""
-    earlier, new = split_at(load(spark, data_dir, "visit_history"), FIRST_NEW_DAY)
+    earlier, new = earlier_and_new_visits(spark, data_dir)
     codes = FEATURE_TABLE.only(*features.CODE_COLUMNS)
     encoder = _reloaded(spark, codes.fit(earlier)).encoder
     encoded = encoder.encode(codes.derive(new)).select("txn_id", *codes.columns, "n_unseen")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from venuecast.core.staging import small_table
 from venuecast.jobs import serving
-from venuecast.model.bundle import Model
+from venuecast.model.backtest import backtest_serving
 from venuecast.model.recommender import Recommender
 from venuecast.operators import catalogue, members, requests
+from venuecast.plans.inputs import earlier_and_new_visits, read_catalogue, stored_model, stored_recommender
 from venuecast.session import scratch_folder
 from venuecast.sources.tables import load, table_path
 
@@ -74,8 +75,7 @@ def recommend_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_unconstrained(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three likeliest establishments for each request, with no city or time filter."""
-    model = Model.load(spark, table_path(data_dir, "model_weights"))
-    recommender = Recommender.unconstrained(model, load(spark, data_dir, "visit_history"))
+    recommender = Recommender.unconstrained(stored_model(spark, data_dir), load(spark, data_dir, "visit_history"))
     answers = recommender.answers(_valid_requests(spark, data_dir).withColumn("k", F.lit(3)))
     confidence = (100 * F.col("probability")).alias("confidence_pct")
     return answers.select("request_id", "rank", "establecimiento", "probability", confidence)
@@ -86,16 +86,11 @@ def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.recommend_popular(load(spark, data_dir, "visit_history"))
 
 
-def stored_recommender(spark: SparkSession, data_dir: str, model: str | None = None) -> Recommender:
-    """A recommender over the folder's history and opening hours, with the given model or the folder's own."""
-    history, hours = table_path(data_dir, "visit_history"), table_path(data_dir, "opening_hours")
-    return serving.load_recommender(spark, model or table_path(data_dir, "model_weights"), history, hours)
-
-
-def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue of the folder's history and opening hours."""
-    homes = catalogue.home_cities(load(spark, data_dir, "visit_history"))
-    return catalogue.with_hours(homes, load(spark, data_dir, "opening_hours"))
+def serving_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, for known members and for strangers, how often an answer names the place that was then visited."""
+    earlier, new = earlier_and_new_visits(spark, data_dir)
+    recommender = Recommender.load(stored_model(spark, data_dir), earlier, load(spark, data_dir, "opening_hours"))
+    return backtest_serving(recommender, new)
 
 
 def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:

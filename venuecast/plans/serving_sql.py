@@ -1,7 +1,7 @@
 """The serving queries in DuckDB SQL."""
 
 from venuecast.operators.members import FALLBACK_CATEGORIES, TEMPLATE_COLUMNS
-from venuecast.plans.common_sql import FINITE_VISITS, each
+from venuecast.plans.common_sql import FINITE_VISITS, IS_EARLIER, each
 from venuecast.plans.evaluation_sql import CATALOGUE, IS_OPEN, scored
 
 ITEM_CATALOGUE = CATALOGUE
@@ -82,6 +82,24 @@ RECOMMEND_RESPONSES = f"""
         FROM ({RECOMMEND}) GROUP BY request_id
     ) USING (request_id)"""
 
+SERVING_BACKTEST = f"""
+    WITH rec_requests AS (
+        SELECT txn_id AS request_id, hora_inicio AS received_at, id_persona, ciudad, hour(hora_inicio) AS hora,
+            5 AS k, establecimiento AS visited
+        FROM main.visit_history WHERE NOT {IS_EARLIER}
+    ),
+    visit_history AS (SELECT * FROM main.visit_history WHERE {IS_EARLIER}),
+    outcomes AS (
+        SELECT r.ciudad, id_persona, count(rank) AS n_picks, min(rank) FILTER (establecimiento = visited) AS place
+        FROM {_VALID_REQUESTS} r LEFT JOIN ({RECOMMEND}) USING (request_id)
+        GROUP BY request_id, r.ciudad, id_persona
+    )
+    SELECT ciudad, EXISTS (FROM visit_history WHERE id_persona = outcomes.id_persona) AS used_real_user_data,
+        count(*) AS n_requests, count(*) FILTER (n_picks = 0) AS n_unanswered,
+        count(*) FILTER (place = 1) / count(*) AS accuracy, count(place) / count(*) AS hit_rate,
+        avg(coalesce(1 / place, 0)) AS mrr
+    FROM outcomes GROUP BY ciudad, used_real_user_data"""
+
 RECOMMEND_UNCONSTRAINED = f"""
     {_scored_requests("mean")}
     SELECT id AS request_id, place AS rank, class AS establecimiento, probability, 100 * probability AS confidence_pct

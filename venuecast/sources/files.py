@@ -7,11 +7,14 @@ reader sees all of it or none.
 import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuecast.session import concurrently
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -81,6 +84,18 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
+def write_tables(
+    spark: SparkSession, folder: str, builders: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Build several tables side by side, write each to `folder/NAME`, and return them as stored."""
+
+    def build_and_write(name: str) -> DataFrame:
+        return write_table(builders[name](), f"{folder}/{name}")
+
+    stored = concurrently(spark, *(partial(build_and_write, name) for name in builders))
+    return dict(zip(builders, stored, strict=True))
+
+
 def write_table_once(rows: DataFrame, path: str) -> None:
     """Write a Parquet table unless an earlier attempt finished it. Repeating this after a stop is safe."""
     if not exists(rows.sparkSession, path):
