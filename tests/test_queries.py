@@ -1,5 +1,7 @@
 """The ready-made queries against their DuckDB statements, and the shape of their plans."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import AS_IF_LARGE, assert_same_rows, configured, physical_plan, run_sql
@@ -23,6 +25,8 @@ from venuecast.plans import (
     serving,
     serving_sql,
 )
+from venuecast.plans.registry import QUERIES
+from venuecast.session import BROADCAST_BYTES
 
 STATEMENTS = {
     cleaning.type_transactions: cleaning_sql.TYPE_TRANSACTIONS,
@@ -129,6 +133,14 @@ def test_query_matches_its_statement_without_broadcasts(spark, tiny, query):
         assert_same_rows(query(spark, tiny), run_sql(STATEMENTS[query], tiny))
 
 
+@pytest.mark.parametrize("query", [features.label_encode_apply, features.item_ticket_stats], ids=name_of)
+def test_query_matches_its_statement_if_only_common_names_are_broadcast(spark, small, query):
+    with configured(spark, {BROADCAST_BYTES: "15000"}):
+        result = query(spark, small)
+        assert "Union" in physical_plan(result)
+        assert_same_rows(result, run_sql(STATEMENTS[query], small))
+
+
 @pytest.mark.parametrize("query", [cleaning.type_transactions, features.temporal_features], ids=name_of)
 def test_per_row_queries_do_not_shuffle(spark, tiny, query):
     assert "Exchange" not in physical_plan(query(spark, tiny))
@@ -137,3 +149,8 @@ def test_per_row_queries_do_not_shuffle(spark, tiny, query):
 def test_scans_read_only_the_columns_that_are_needed(spark, tiny):
     plan = physical_plan(features.spending_features(spark, tiny))
     assert "ReadSchema: struct<txn_id:bigint,id_persona:bigint,monto:double>" in plan
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []

@@ -152,3 +152,13 @@ def test_a_stamp_beats_a_later_modification(spark, tmp_path):
     assert listing.newest_file(spark, str(tmp_path), "t_") == f"{tmp_path}/t_2025-01-02 a.parquet"
     with pytest.raises(FileNotFoundError):
         listing.newest_file(spark, str(tmp_path), "v_")
+
+
+def test_brackets_in_a_folder_name_are_no_pattern(spark, tmp_path):
+    root, rows = f"{tmp_path}/team [a]", small_table(spark, [(1, date(2025, 1, 1))], "txn_id long, run_date date")
+    dated, keyed = DatedTable(spark, f"{root}/dated"), KeyedTable(spark, f"{root}/keyed", ["txn_id"])
+    dated.upsert(rows, "txn_id")
+    keyed.upsert(rows, batch_id=0)
+    write_landing(rows, root, "payments", date(2025, 1, 1))
+    for stored in (dated.read(), keyed.read(), read_landing(spark, root, "payments", rows.schema)):
+        assert tuples(stored) == tuples(rows)

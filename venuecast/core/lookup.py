@@ -66,7 +66,7 @@ def _commonest_keys(step: Lookup) -> Lookup | None:
     if not step.frequency or table.is_small:
         return None
     room = table.n_rows * size_limit(table.rows.sparkSession, BROADCAST_BYTES) // (2 * table.n_bytes)
-    magnitude = F.floor(F.log2(step.frequency))
+    magnitude = F.floor(F.log2(F.col(step.frequency) + 1))
     tiers = table.rows.groupBy(magnitude).agg(F.count("*"), F.sum(step.frequency)).collect()
 
     least_magnitude, n_served = None, 0

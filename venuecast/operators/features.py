@@ -158,7 +158,7 @@ class FittedFeatures:
         tables = {}
         for name, table in summary["tables"].items():
             reader = spark.read.schema(StructType.fromJson(table["schema"]))
-            rows = reader.parquet(files.require(spark, f"{folder}/{name}"))
+            rows = reader.parquet(files.literal(files.require(spark, f"{folder}/{name}")))
             tables[name] = Sized(rows, table["n_rows"], table["column_bytes"])
         return cls(FeatureSet(summary["style"], tuple(summary["columns"])), tables, summary["max_tenure"])
 

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuecast.core.lookup import Lookup, lookup
+from venuecast.core.lookup import Lookup, lookup, lookup_all
 from venuecast.core.staging import Sized, named, stage
 from venuecast.functions.numbers import finite
 
@@ -82,7 +82,8 @@ def with_ticket_stats(visits: DataFrame, row_id: str = "txn_id") -> DataFrame:
     tickets = visits.groupBy("establecimiento").agg(
         F.avg(amount).alias("establishment_avg_ticket"), F.count(amount).alias("establishment_popularity")
     )
-    return lookup(visits, stage(tickets), ["establecimiento"], row_id=row_id)
+    by_name = Lookup(stage(tickets), ["establecimiento"], frequency="establishment_popularity")
+    return lookup_all(visits, [by_name], row_id)
 
 
 def _by_member(visits: DataFrame, columns: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:

@@ -84,9 +84,9 @@ def code_columns(features: Sequence[str]) -> list[str]:
 
 
 def frequent_classes(rows: DataFrame, label: str = "establecimiento", min_rows: int = MIN_CLASS_ROWS) -> DataFrame:
-    """The labels with enough rows to learn from: `old_code` numbers all labels, `new_code` only these."""
+    """The labels with enough `n_rows` to learn from: `old_code` numbers all labels, `new_code` only these."""
     is_kept = F.col("n_rows") >= min_rows
     counted = running_totals(count_cells(rows, [label]), [label], n_all=F.lit(1), n_kept=is_kept.cast("long"))
     return counted.where(is_kept).select(
-        label, (F.col("n_all") - 1).alias("old_code"), (F.col("n_kept") - 1).alias("new_code")
+        label, "n_rows", (F.col("n_all") - 1).alias("old_code"), (F.col("n_kept") - 1).alias("new_code")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuecast.core.lookup import lookup
+from venuecast.core.lookup import Lookup, lookup_all
 from venuecast.core.staging import measure
 from venuecast.jobs import ingestion, preparation
 from venuecast.operators import features, habits, vocabulary
@@ -112,8 +112,8 @@ def reindex_frequent_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of establishments with enough rows to learn from, with their old and new class codes."""
     visits = load(spark, data_dir, "visit_history")
     mapping = files.write_table(vocabulary.frequent_classes(visits), scratch_folder(spark, "classes"))
-    kept = lookup(visits, measure(mapping), ["establecimiento"], "inner", "txn_id")
-    return kept.select("txn_id", *mapping.columns)
+    kept = lookup_all(visits, [Lookup(measure(mapping), ["establecimiento"], "inner", "n_rows")], "txn_id")
+    return kept.select("txn_id", "establecimiento", "old_code", "new_code")
 
 
 def _fit_and_apply(spark: SparkSession, data_dir: str, wanted: FeatureSet) -> DataFrame:

@@ -44,7 +44,7 @@ class KeyedTable:
         return self._latest(folders).drop("_batch")
 
     def _latest(self, folders: list[str]) -> DataFrame:
-        versions = self.spark.read.parquet(*folders)
+        versions = self.spark.read.parquet(*map(files.literal, folders))
         values = [name for name in versions.columns if name not in self.keys]
         latest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("row"))
         return latest.select(*self.keys, "row.*")

@@ -30,7 +30,7 @@ def read_landing(
     """
     base = f"{root}/type={entity}"
     folders = [f"{base}/year={day.year}/month={day.month}/day={day.day}" for day in sorted(set(days or ()))]
-    found = [files.require(spark, folder) for folder in folders or [base]]
+    found = [files.literal(files.require(spark, folder)) for folder in folders or [base]]
     try:
         return conform(spark.read.parquet(*found, mergeSchema=True, pathGlobFilter="*.parquet"), schema)
     except AnalysisException as error:

@@ -50,7 +50,7 @@ def latest_run_outputs(listing: DataFrame, file_names: Sequence[str] = RUN_OUTPU
 
 def newest_file(spark: SparkSession, folder: str, prefix: str) -> str:
     """The path of the newest file directly in a folder whose name begins with `prefix`."""
-    found = spark.read.load(files.require(spark, folder), "binaryFile", pathGlobFilter=f"{prefix}*")
+    found = spark.read.load(files.literal(files.require(spark, folder)), "binaryFile", pathGlobFilter=f"{prefix}*")
     listing = found.select(
         F.substring_index("path", "/", -1).alias("object_key"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),

@@ -92,7 +92,8 @@ class DatedTable:
         folders = [
             f"{self.root}/{self.column}={day}/write={write_id}" for day in set(days) for write_id in writes.get(day, ())
         ]
-        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        return reader.parquet(*map(files.literal, folders)).select(*schema.names)
 
     def _index(self) -> dict:
         names = files.list_files(self.spark, f"{self.root}/_index", "*.json")
@@ -102,7 +103,8 @@ class DatedTable:
 
     def _day_names(self) -> Column:
         """Aggregate: the distinct days of some rows. The calendar bounds their number."""
-        return F.collect_set(F.coalesce(F.col(self.column).cast("string"), F.lit(_NO_DAY)))
+        no_day = F.when(F.bool_or(F.isnull(self.column)), _NO_DAY)
+        return F.array_compact(F.array_append(F.collect_set(self.column).cast("array<string>"), no_day))
 
 
 def _day_name(day: date | None) -> str:

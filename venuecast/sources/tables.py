@@ -53,5 +53,6 @@ def read_alias_lines(spark: SparkSession, path: str) -> DataFrame:
         return read_table(spark, path, schemas.ALIAS_LINES)
     # A block has fewer lines than bytes, so its offset plus a running number keeps the order of the file.
     line_no = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << 33)
-    without_mark = F.regexp_replace("value", "^﻿", "")
-    return spark.read.text(files.require(spark, path)).select(line_no.alias("line_no"), without_mark.alias("line"))
+    without_mark = F.regexp_replace("value", "^\N{BYTE ORDER MARK}", "")
+    lines = spark.read.text(files.literal(files.require(spark, path)))
+    return lines.select(line_no.alias("line_no"), without_mark.alias("line"))

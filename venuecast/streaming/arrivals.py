@@ -45,4 +45,4 @@ class Arrivals:
 
     def appended(self, spark: SparkSession, name: str) -> DataFrame:
         """All rows that `append` has added to a table."""
-        return spark.read.parquet(self.table(name)).drop("batch")
+        return spark.read.parquet(files.literal(self.table(name))).drop("batch")

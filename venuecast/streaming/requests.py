@@ -1,7 +1,9 @@
 """Streams of recommendation requests.
 
-A request counts once however late it is delivered again, so its id stays in Spark's state store, with no
-watermark. A watermark would also drop late first deliveries. `build_session` keeps that state in RocksDB.
+A request counts once however late it is delivered again, so its id stays in Spark's state store, which
+`build_session` keeps in RocksDB. If copies are known to come within some time, such as '7 days', `remember_for`
+bounds that state. The time runs from a request's first delivery, not from its `received_at`, so a request that
+comes late is never dropped.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,7 +27,9 @@ from venuecast.streaming.arrivals import Arrivals
 ANSWERS, REJECTED = "answers", "rejected"
 
 
-def start_answering(spark: SparkSession, arrivals: Arrivals, recommender: Recommender) -> StreamingQuery:
+def start_answering(
+    spark: SparkSession, arrivals: Arrivals, recommender: Recommender, remember_for: str | None = None
+) -> StreamingQuery:
     """Append each new request's recommendations to the table `answers`, or the request to `rejected`."""
 
     def answer(batch: DataFrame, batch_id: int) -> None:
@@ -36,7 +40,7 @@ def start_answering(spark: SparkSession, arrivals: Arrivals, recommender: Recomm
             lambda: arrivals.append(ANSWERS, recommender.answers(accepted(requests)), batch_id),
         )
 
-    return arrivals.start(_new_requests(spark, arrivals), answer)
+    return arrivals.start(_new_requests(spark, arrivals, remember_for), answer)
 
 
 def traffic_table(spark: SparkSession, arrivals: Arrivals) -> KeyedTable:
@@ -44,7 +48,7 @@ def traffic_table(spark: SparkSession, arrivals: Arrivals) -> KeyedTable:
     return KeyedTable(spark, arrivals.table("traffic"), ["minute_start"])
 
 
-def start_counting_traffic(arrivals: Arrivals, visits: DataFrame) -> StreamingQuery:
+def start_counting_traffic(arrivals: Arrivals, visits: DataFrame, remember_for: str | None = None) -> StreamingQuery:
     """Count requests, invalid ones and cold starts in the minute in which each was first received."""
     spark = visits.sparkSession
     known = stage(visits.select("id_persona", F.lit(True).alias("has_history")).distinct())
@@ -59,12 +63,15 @@ def start_counting_traffic(arrivals: Arrivals, visits: DataFrame) -> StreamingQu
         )
         traffic.add(per_minute, batch_id)
 
-    return arrivals.start(_new_requests(spark, arrivals), count)
+    return arrivals.start(_new_requests(spark, arrivals, remember_for), count)
 
 
-def _new_requests(spark: SparkSession, arrivals: Arrivals) -> DataFrame:
+def _new_requests(spark: SparkSession, arrivals: Arrivals, remember_for: str | None) -> DataFrame:
     thinned = arrivals.read(spark, schemas.REQUESTS).mapInArrow(_drop_nearby_copies, schemas.REQUESTS)
-    return check_requests(thinned.dropDuplicates(["request_id"]))
+    if remember_for is None:
+        return check_requests(thinned.dropDuplicates(["request_id"]))
+    stamped = thinned.withColumn("delivered_at", F.current_timestamp()).withWatermark("delivered_at", remember_for)
+    return check_requests(stamped.dropDuplicatesWithinWatermark(["request_id"]).drop("delivered_at"))
 
 
 def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
