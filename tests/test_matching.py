@@ -116,6 +116,24 @@ def test_new_names_match_only_known_ones_and_ties_go_to_the_smallest(spark):
     ]
 
 
+def test_new_names_find_their_best_among_many_near_copies(spark):
+    stem, generator = " ".join(f"branch {number:x}" for number in range(100, 130)), random.Random(9)
+    endings = ("".join(generator.choices("αβγδεζηθικλμνξοπρτυφ", k=generator.randint(1, 6))) for _ in range(400))
+    copies = sorted({f"{stem}{ending}" for ending in endings})
+    names = [*invented_names(), *copies]
+    new, known = names[::2], names[1::2]
+    cosines, expected = brute_force(names, 0.78), dict.fromkeys(new)
+    for name in new:
+        rivals = {other: cosines[pair] for other in known if (pair := (min(name, other), max(name, other))) in cosines}
+        if rivals:
+            greatest = max(rivals.values())
+            expected[name] = min(other for other, cosine in rivals.items() if cosine >= greatest - 1e-9)
+
+    with configured(spark, {PAIR_BLOCK_ROWS: "10"}):
+        matched = matching.match_new_names(name_table(spark, new), name_table(spark, known))
+    assert dict(tuples(matched, "name", "known_name")) == expected
+
+
 def test_plain_alias_lines_work_in_cleaning_and_merge_no_clusters(spark):
     records = [
         *(("café sol", "café sol", 2), ("cafe sol 2", "café sol", 2), ("alone!", "alone!", 1)),
