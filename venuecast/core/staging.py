@@ -1,11 +1,13 @@
 """Intermediate tables: computed once, kept in shared storage, and measured on the way."""
 
+import pickle
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,6 +17,8 @@ from venuecast.session import BROADCAST_BYTES, checkpoint_root, size_limit
 
 _WORD = 8
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -92,6 +96,23 @@ def fence(rows: DataFrame) -> DataFrame:
     return rows.observe(f"fence_{uuid.uuid4().hex}", F.count("*"))
 
 
+def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that gives the result of `build`, which each Python worker computes only once.
+
+    `build` and all it refers to are broadcast, so the caller must have checked their size.
+    """
+    shipped = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def built() -> T:
+        slot = shipped.value
+        if "result" not in slot:
+            slot["result"] = pickle.loads(slot["build"])()
+            del slot["build"]
+        return slot["result"]
+
+    return built
+
+
 def small_table(spark: SparkSession, records: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A table of a few given records. Unlike one made from a list, it needs no Python workers to be read."""
     schema = StructType.fromDDL(ddl)

@@ -32,20 +32,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _merged(resolved, stage(links.rows.coalesce(1).mapInArrow(_last_roots, "node long, root long")))
 
 
-def _merged(resolved: DataFrame, roots: Sized) -> DataFrame:
-    return _hop(resolved, roots).drop("moved").union(roots.rows)
-
-
-def _last_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    links = pa.Table.from_batches(batches)
-    nodes, ends = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
+def spanning_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Within a task: the fewest edges that connect what the given ones do, each from a node to its smallest peer."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
     while (ends[0] != ends[1]).any():
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while (roots != roots[roots]).any():
             roots = roots[roots]
         ends = roots[ends]
-    yield pa.RecordBatch.from_pydict({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
+    is_linked = nodes != nodes[roots]
+    return nodes[is_linked], nodes[roots[is_linked]]
+
+
+def _merged(resolved: DataFrame, roots: Sized) -> DataFrame:
+    return _hop(resolved, roots).drop("moved").union(roots.rows)
+
+
+def _last_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = pa.Table.from_batches(batches)
+    yield pa.record_batch([*spanning_edges(links["a"].to_numpy(), links["b"].to_numpy())], ["node", "root"])
 
 
 def _distinct_links(edges: DataFrame) -> Sized:
