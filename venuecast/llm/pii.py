@@ -64,8 +64,8 @@ class PiiModel:
         if not seen["n_training"]:
             return cls([], {})
         booster = GBTClassifier(maxIter=_N_TREES, maxDepth=_TREE_DEPTH, stepSize=_STEP_SIZE, minInstancesPerNode=10, seed=0)
-        trees = _trees(booster.fit(examples.where("NOT held_out").withColumn("features", array_to_vector("features"))))
-        scored = examples.where("held_out").select("kind", "label", _score(trees, F.col("features")).alias("score"))
+        trees = trees_of(booster.fit(examples.where("NOT held_out").withColumn("features", array_to_vector("features"))))
+        scored = examples.where("held_out").select("kind", "label", tree_score(trees, F.col("features")).alias("score"))
         return cls(trees, calibrated_thresholds(scored, min_probability))
 
     def selected(self, text: Column) -> Column:
@@ -73,7 +73,7 @@ class PiiModel:
 
         def is_taken(proposal: Column) -> Column:
             by_kind = (F.when(proposal.kind == kind, least) for kind, least in self.thresholds.items())
-            return _score(self.trees, features(proposal)) >= F.coalesce(*by_kind, F.lit(float("inf")))
+            return tree_score(self.trees, features(proposal)) >= F.coalesce(*by_kind, F.lit(float("inf")))
 
         taken = F.filter(proposals(text), is_taken)
         return F.transform(taken, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
@@ -115,7 +115,7 @@ def _coincide(span: Column, proposal: Column) -> Column:
     return (span.kind == proposal.kind) & (shared >= _MIN_OVERLAP * union)
 
 
-def _trees(model: GBTClassificationModel) -> list[Tree]:
+def trees_of(model: GBTClassificationModel) -> list[Tree]:
     """MLlib shows its trees to Python only as text: a line for each split and leaf, depth first."""
 
     def grow(lines: Iterator[re.Match], weight: float) -> Tree:
@@ -126,7 +126,7 @@ def _trees(model: GBTClassificationModel) -> list[Tree]:
     return [grow(line.finditer(tree.toDebugString), weight) for tree, weight in zip(model.trees, model.treeWeights)]
 
 
-def _score(trees: list[Tree], values: Column) -> Column:
+def tree_score(trees: list[Tree], values: Column) -> Column:
     """The sum of the leaves that an array of feature values reaches. The nodes stand in one constant array."""
     nodes: list[str] = []
 

@@ -47,7 +47,9 @@ _ANNOUNCED_PERSONAL_SHAPES = {"phone": ("##########", "###-####", "### ### ###")
 _ANNOUNCED_HARMLESS_SHAPES = ("################", "#### #### #### ####", "##########", "###-###-####", "#.#.#.##")
 
 
-def planted_examples(docs: DataFrame, n_examples: int = N_EXAMPLES, n_passages: int = N_PASSAGES) -> DataFrame:
+def planted_examples(
+    docs: DataFrame, n_examples: int = N_EXAMPLES, n_passages: int = N_PASSAGES, seed: int = 0
+) -> DataFrame:
     """`n_examples` rows of `text` and its true `spans`, set in words from up to `n_passages` documents.
 
     Only words made of letters are used, so that a passage brings no unlabelled data of its own. Without any
@@ -59,11 +61,12 @@ def planted_examples(docs: DataFrame, n_examples: int = N_EXAMPLES, n_passages:
     def plant(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"text": pa.string(), "kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([_example(random.Random(seed), passages) for seed in batch["id"].to_pylist()], schema)
+            examples = [_example(random.Random(f"{seed}-{number}"), passages) for number in batch["id"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(examples, schema)
 
-    seeds = docs.sparkSession.range(n_examples, numPartitions=_N_PARTITIONS)
+    numbers = docs.sparkSession.range(n_examples, numPartitions=_N_PARTITIONS)
     spans = F.filter(F.array(F.struct("kind", "start", "end")), lambda span: F.isnotnull(span.kind))
-    return seeds.mapInArrow(plant, "text string, kind string, start int, end int").select("text", spans.alias("spans"))
+    return numbers.mapInArrow(plant, "text string, kind string, start int, end int").select("text", spans.alias("spans"))
 
 
 def _example(chance: random.Random, passages: Sequence[list[str]]) -> dict:
