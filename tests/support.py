@@ -1,9 +1,12 @@
 """Helpers that the tests share: small tables, DuckDB, and comparisons that ignore row order."""
 
+import json
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -11,6 +14,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -59,6 +63,8 @@ PLAIN_VISIT = {
 
 def data_dir(scale: str) -> str:
     """The folder of the test tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -140,6 +146,37 @@ def shuffled_rows(rows: DataFrame) -> int:
     return written(rows._jdf.queryExecution().executedPlan())
 
 
+@dataclass
+class Work:
+    """The rows that each stage of some jobs wrote to a shuffle, and the physical plans of their queries."""
+
+    shuffled_rows: list[int] = field(default_factory=list)
+    plans: list[str] = field(default_factory=list)
+
+    def n_scans(self, table_name: str) -> int:
+        """How many of the queries read the named input table."""
+        return sum(bool(re.search(rf"Location: .*/{table_name}\.parquet", plan)) for plan in self.plans)
+
+
+@contextmanager
+def recorded_work(spark: SparkSession) -> Iterator[Work]:
+    """What Spark did within a block, read from the session's event log once the block has ended."""
+    [log], work = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*"), Work()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    start = log.stat().st_size
+    yield work
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    with log.open("rb") as events:
+        events.seek(start)
+        whole_lines = events.read().split(b"\n")[:-1]
+    for event in (json.loads(line) for line in whole_lines if line.startswith(b'{"Event":')):
+        if event["Event"].endswith("SQLExecutionStart"):
+            work.plans.append(event["physicalPlanDescription"])
+        elif event["Event"] == "SparkListenerStageCompleted":
+            totals = {total.get("Name"): total["Value"] for total in event["Stage Info"]["Accumulables"]}
+            work.shuffled_rows.append(int(totals.get("internal.metrics.shuffle.write.recordsWritten", 0)))
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as connection:
