@@ -5,10 +5,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import configured, run_sql, tuples
+from tests.support import configured, recorded_work, run_sql, tuples
 from venuecast.core.staging import small_table
 from venuecast.operators import matching
 from venuecast.operators.components import connected_components
@@ -31,13 +33,18 @@ def invented_names() -> list[str]:
     return sorted({*names, "", "x", "aa", "aaaaaaa", "aaaaaaaa", "🍦🍦 麺", "🍦🍦 麺麺"})
 
 
-def brute_force(names: list[str], threshold: float) -> dict[tuple[str, str], float]:
+def unit_vectors(names: list[str]) -> dict[str, dict[str, float]]:
     grams = {name: Counter(name[at : at + n] for n in (2, 3) for at in range(len(name) - n + 1)) for name in names}
     holders = Counter(gram for counts in grams.values() for gram in counts)
     vectors = {}
     for name, counts in grams.items():
         raw = {gram: n * (math.log((1 + len(names)) / (1 + holders[gram])) + 1) for gram, n in counts.items()}
         vectors[name] = {gram: weight / math.hypot(*raw.values()) for gram, weight in raw.items()}
+    return vectors
+
+
+def brute_force(names: list[str], threshold: float) -> dict[tuple[str, str], float]:
+    vectors = unit_vectors(names)
     cosines = {
         (a, b): sum(weight * vectors[b].get(gram, 0) for gram, weight in vectors[a].items())
         for a, b in combinations(sorted(names), 2)
@@ -134,16 +141,32 @@ def test_new_names_find_their_best_among_many_near_copies(spark):
     assert dict(tuples(matched, "name", "known_name")) == expected
 
 
-def test_plain_alias_lines_work_in_cleaning_and_merge_no_clusters(spark):
+def test_thousands_of_near_copies_are_matched_without_shuffling_their_pairs(spark):
+    names = [f"la gran casa del mar azul y verde {number}" for number in range(4_000)]
+    new, known = sorted(names[::2]), sorted(names[1::2])
+    vectors = pd.DataFrame(unit_vectors(names)).fillna(0)
+    cosines = (vectors[new].T @ vectors[known]).to_numpy()
+    is_best = (cosines >= cosines.max(axis=1, keepdims=True) - 1e-9) & (cosines > 0.15)
+    expected = {name: known[row.argmax()] if row.any() else None for name, row in zip(new, is_best, strict=True)}
+    assert np.count_nonzero(cosines > 0.15) > 3_000_000
+
+    with recorded_work(spark) as work:
+        matched = matching.match_new_names(name_table(spark, new), name_table(spark, known), threshold=0.15)
+        assert dict(tuples(matched, "name", "known_name")) == expected
+    assert max(work.shuffled_rows) < 500_000
+
+
+def test_alias_lines_work_in_cleaning_and_follow_the_busiest_of_alike_names(spark):
     records = [
-        *(("café sol", "café sol", 2), ("cafe sol 2", "café sol", 2), ("alone!", "alone!", 1)),
-        *(("bar 1", "bar 1", 1), ("bar 2", "bar 22", 2), ("bar 22", "bar 22", 2), ("77", "777", 2), ("777", "777", 2)),
+        *(("café sol", 9, "café sol"), ("cafe sol 2", 1, "café sol"), ("alone!", 1, "alone!")),
+        *(("bar 1", 5, "bar 1"), ("bar 2", 2, "bars 2"), ("inn 1", 1, "inns 1"), ("inn 2", 1, "inn 2")),
+        *(("77", 1, "77 a"), ("b 88", 1, "88")),
     ]
-    lines = matching.plain_alias_lines(small_table(spark, records, "name string, canonical string, cluster_names long"))
+    lines = matching.alias_lines(small_table(spark, records, "name string, n_rows long, canonical string"))
+    assert tuples(lines) == [("cafe sol:caf sol",), ("inn:inns",)]
     aliases = parse_aliases(lines.withColumn("line_no", F.lit(1)))
-    spellings = small_table(spark, [(name.upper(),) for name, _, _ in records], "establecimiento string")
-    renamed = canonical_spellings(spellings, aliases).where("aliased")
-    assert tuples(renamed, "establecimiento", "canonical") == [("CAFE SOL 2", "café sol"), ("CAFÉ SOL", "café sol")]
+    spellings = small_table(spark, [("CAFE SOL 2",), ("CAFÉ SOL",)], "establecimiento string")
+    assert tuples(canonical_spellings(spellings, aliases), "canonical") == [("caf sol",)] * 2
 
 
 @pytest.mark.parametrize("single_task_rows", ["0", "100", "1000"])

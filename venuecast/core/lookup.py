@@ -12,6 +12,7 @@ All of these give the rows of a plain join.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -46,15 +47,17 @@ def lookup(
     return lookup_all(rows, [Lookup(table, keys, how)], row_id)
 
 
-def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], row_id: str | None = None) -> DataFrame:
+def lookup_all(
+    rows: DataFrame, lookups: Sequence[Lookup], row_id: str | None = None, salts: "Salts | None" = None
+) -> DataFrame:
     """Join `rows` to several tables whose keys are all columns of `rows`.
 
     Salts come from `row_id`, or from the whole row without one, so a repeated task sends every row to the same
-    place again.
+    place again. Several passes over the same rows can share their `salts`.
     """
     heads = [_commonest_keys(step) for step in lookups]
     if not any(heads):
-        return _join_each(rows, lookups, row_id)
+        return _join_each(rows, lookups, row_id, salts)
     common, rare = _split_by_keys(rows, [head for head in heads if head])
     shortened = [head or step for head, step in zip(heads, lookups, strict=True)]
     return _join_each(common, shortened, row_id).unionByName(_join_each(rare, lookups, row_id))
@@ -90,13 +93,15 @@ def _split_by_keys(rows: DataFrame, heads: Sequence[Lookup]) -> tuple[DataFrame,
     return marked.where("_is_common").drop("_is_common"), marked.where("NOT _is_common").drop("_is_common")
 
 
-def _join_each(rows: DataFrame, lookups: Sequence[Lookup], row_id: str | None) -> DataFrame:
+def _join_each(
+    rows: DataFrame, lookups: Sequence[Lookup], row_id: str | None, salts: "Salts | None" = None
+) -> DataFrame:
     """Shuffle joins go first, while the rows are narrowest."""
     by_broadcast = [step for step in lookups if step.table.is_small]
     large = [step for step in lookups if not step.table.is_small]
     joined = rows
     if large:
-        salts = _Salts(rows, [step.keys for step in large], row_id)
+        salts = salts or Salts(rows, [step.keys for step in large], row_id)
         for step in large:
             if _FEW_ROWS_RATIO * salts.estimated_rows <= step.table.n_rows:
                 step = _partners_only(rows, step)
@@ -117,40 +122,47 @@ def _partners_only(rows: DataFrame, step: Lookup) -> Lookup:
     return step._replace(table=stage(lookup(step.table.rows, wanted, step.keys, "left_semi")))
 
 
-class _Salts:
-    """The hot keys of some rows, the null key included, for several joins from one scan.
+class Salts:
+    """The hot keys of some rows, the null key included, for several joins from one scan, made when first needed.
 
     The counts are estimated. They only place the rows: every row is joined, whatever its key's estimate.
     """
 
     def __init__(self, rows: DataFrame, key_sets: Sequence[Sequence[str]], row_id: str | None):
-        self._schema = rows.schema
+        self._rows, self._schema = rows, rows.schema
         self._spread_by = [row_id] if row_id else rows.columns
-        rows_per_salt = size_limit(rows.sparkSession, HOT_KEY_ROWS)
+        # All rows share the key of no columns, so its count, the greatest, estimates their number.
+        self._key_sets = list(dict.fromkeys(map(tuple, [(), *key_sets])))
+
+    @property
+    def estimated_rows(self) -> float:
+        """About how many rows there are."""
+        return self._estimate[1]
+
+    @cached_property
+    def _estimate(self) -> tuple[DataFrame, float]:
+        spark = self._rows.sparkSession
+        rows_per_salt = size_limit(spark, HOT_KEY_ROWS)
         counted_per_salt = min(rows_per_salt, _COUNTED_ROWS_PER_SALT)
         counted_share = counted_per_salt / rows_per_salt
-
-        # All rows share the key of no columns, so its count, the greatest, estimates their number.
-        key_sets = list(dict.fromkeys(map(tuple, [(), *key_sets])))
         hot, seen = materialize_observing(
-            rows.sample(counted_share, seed=0)
-            .select(F.explode(F.array(*map(self._hash, key_sets))).alias("_key"))
+            self._rows.sample(counted_share, seed=0)
+            .select(F.explode(F.array(*map(self._hash, self._key_sets))).alias("_key"))
             .groupBy("_key")
             .count()
             .where(F.col("count") > counted_per_salt)
             .orderBy(F.desc("count"), "_key")
-            .limit(_MAX_HOT_KEYS * len(key_sets)),
+            .limit(_MAX_HOT_KEYS * len(self._key_sets)),
             n_counted=F.max("count"),
         )
-        n_salts = F.least(F.ceil(F.col("count") / counted_per_salt), F.lit(4 * shuffle_partitions(rows.sparkSession)))
-        self._hot = hot.select("_key", n_salts.alias("_n_salts"))
-        self.estimated_rows = (seen["n_counted"] or counted_per_salt) / counted_share
+        n_salts = F.least(F.ceil(F.col("count") / counted_per_salt), F.lit(4 * shuffle_partitions(spark)))
+        return hot.select("_key", n_salts.alias("_n_salts")), (seen["n_counted"] or counted_per_salt) / counted_share
 
     def join(self, rows: DataFrame, step: Lookup) -> DataFrame:
         """A shuffle join on the keys and a salt."""
 
         def with_salt_count(side: DataFrame) -> DataFrame:
-            return side.withColumn("_key", self._hash(step.keys)).join(F.broadcast(self._hot), "_key", "left")
+            return side.withColumn("_key", self._hash(step.keys)).join(F.broadcast(self._estimate[0]), "_key", "left")
 
         table, n_salts = step.table.rows, F.coalesce("_n_salts", F.lit(1))
         own_salt = F.pmod(F.xxhash64(*self._spread_by), n_salts)

@@ -16,17 +16,24 @@ _HISTOGRAM_BITS = 12
 
 
 def running_totals(
-    rows: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (), **amounts: Column
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    group: Sequence[str] = (),
+    n_stored: int | None = None,
+    **amounts: Column,
 ) -> DataFrame:
     """Add for each amount NAME its sum up to and including the row, and NAME_total, its sum over the group.
 
     A table too long for one task is cut into sorted ranges of even size, however large a group is. Each range
     is summed alone and then shifted by the totals of the ranges before it. Spark draws the range bounds from a
-    sample, so the ranges are materialized before they are used twice.
+    sample, so the ranges are materialized before they are used twice. If the rows are stored already, `n_stored`
+    gives their number or more, and spares them a copy.
     """
-    grouped = rows.withColumn("_group", F.struct(*group) if group else F.lit(0))
-    stored, seen = materialize_observing(grouped, n_rows=F.count("*"))
-    if seen["n_rows"] <= size_limit(rows.sparkSession, SINGLE_TASK_ROWS):
+    stored = rows.withColumn("_group", F.struct(*group) if group else F.lit(0))
+    if n_stored is None:
+        stored, seen = materialize_observing(stored, n_rows=F.count("*"))
+        n_stored = seen["n_rows"]
+    if n_stored <= size_limit(rows.sparkSession, SINGLE_TASK_ROWS):
         summed = stored.coalesce(1).withColumns(
             {name: F.sum(amount).over(_so_far(order, "_group")) for name, amount in amounts.items()}
             | {f"{name}_total": F.sum(amount).over(Window.partitionBy("_group")) for name, amount in amounts.items()}

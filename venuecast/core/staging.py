@@ -72,6 +72,20 @@ def stage(rows: DataFrame) -> Sized:
     return _sized(stored, seen["sizes"])
 
 
+def stage_parts(
+    rows: DataFrame, parts: Mapping[str, Sequence[str]], **aggregates: Column
+) -> tuple[dict[str, Sized], dict[str, Any]]:
+    """`stage` several tables that one pass makes, and take some aggregates of all its rows.
+
+    The column `part` names a row's table, and `parts` lists the columns of each.
+    """
+    conditions = {name: f"part = '{name}'" for name in parts}
+    sizes = {name: _sizes(rows.select(*columns).schema, conditions[name]) for name, columns in parts.items()}
+    stored, seen = materialize_observing(rows, **sizes, **aggregates)
+    tables = {name: _sized(stored.where(conditions[name]).select(*parts[name]), seen[name]) for name in parts}
+    return tables, {name: seen[name] for name in aggregates}
+
+
 def measure(rows: DataFrame) -> Sized:
     """Measure a table that is stored already."""
     return _sized(rows, rows.agg(_sizes(rows.schema)).first()[0])
@@ -115,9 +129,16 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
 
 def small_table(spark: SparkSession, records: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A table of a few given records. Unlike one made from a list, it needs no Python workers to be read."""
+    return sized_table(spark, records, ddl).rows
+
+
+def sized_table(spark: SparkSession, records: Iterable[Sequence[Any]], ddl: str) -> Sized:
+    """A `small_table`, measured without a Spark job."""
     schema = StructType.fromDDL(ddl)
     rows = [dict(zip(schema.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema).coalesce(1)
+    table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+    column_bytes = {name: table[name].nbytes + 2 * _WORD * len(rows) for name in schema.names}
+    return Sized(spark.createDataFrame(table, schema).coalesce(1), len(rows), column_bytes)
 
 
 def named(columns: dict[str, Column]) -> list[Column]:
@@ -125,10 +146,11 @@ def named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def _sizes(schema: StructType) -> Column:
-    """Aggregate: the number of rows, then the bytes of each column."""
-    totals = (f"{_WORD} * count(*) + coalesce(sum({_extra_bytes(field)}), 0)" for field in schema)
-    return F.expr(f"array(count(*), {', '.join(totals)})")
+def _sizes(schema: StructType, condition: str = "true") -> Column:
+    """Aggregate over the rows that meet an SQL condition: their number, then the bytes of each column."""
+    n_rows = f"count_if({condition})"
+    totals = (f"{_WORD} * {n_rows} + coalesce(sum(if({condition}, {_extra_bytes(field)}, 0)), 0)" for field in schema)
+    return F.expr(f"array({n_rows}, {', '.join(totals)})")
 
 
 def _sized(rows: DataFrame, sizes: Sequence[int]) -> Sized:

@@ -5,6 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuecast.core.lookup import Salts, lookup
 from venuecast.core.staging import materialize, small_table, spread, stage
 from venuecast.operators.extracts import (
     Dimensions,
@@ -21,6 +22,8 @@ from venuecast.schemas import TENURE
 from venuecast.session import concurrently
 
 _FILTER_STEPS = {"city": "ciudad", "chain": "cadena", "name": "establecimiento"}
+# How many dimension rows have a joined row's id; null if none has.
+_COPIES = ("id_persona_copies", "id_establecimiento_copies")
 
 
 class Cleaning:
@@ -28,17 +31,18 @@ class Cleaning:
 
     Text is normalised, aliased and filtered on the member and establishment tables, where each value occurs
     once rather than once per payment. The first pass joins only ids, to count the cells from which the filters
-    are decided. The second joins the transactions to the dimension rows that survived.
+    are decided and all row counts follow. The second joins the transactions to the dimension rows that survived.
     """
 
     def __init__(self, raw: DataFrame, raw_members: DataFrame, raw_establishments: DataFrame, aliases: DataFrame):
         self._spark = raw.sparkSession
         self._transactions = type_transactions(spread(raw))
+        self._salts = Salts(self._transactions, [["id_persona"], ["id_establecimiento"]], "txn_id")
         self._dimensions = Dimensions(
             *concurrently(
                 self._spark,
-                lambda: stage(_clean_members(raw_members)),
-                lambda: stage(_clean_establishments(raw_establishments, aliases)),
+                lambda: stage(_with_copies(_clean_members(raw_members), "id_persona")),
+                lambda: stage(_with_copies(_clean_establishments(raw_establishments, aliases), "id_establecimiento")),
             )
         )
         self._cells = materialize(self._count_cells())
@@ -50,7 +54,7 @@ class Cleaning:
             self._filter.apply(self._dimensions.members.rows),
             self._filter.apply(self._dimensions.establishments.rows),
         )
-        visits = survivors.extend(self._transactions)
+        visits = survivors.extend(self._transactions, self._salts)
         return normalize_text(visits, columns=["especialidad", "localizacion_externa"])
 
     def attrition(self) -> DataFrame:
@@ -64,15 +68,16 @@ class Cleaning:
 
     def row_counts(self) -> dict[str, int]:
         """The number of raw rows, then the number left after each step."""
-        payments = count_cells(self._transactions, ["id_persona"])
-        records = self._dimensions.members.rows.groupBy("id_persona").agg(F.count("*").alias("n_records"))
         n_rows, is_complete = F.col("n_rows"), F.col("is_complete")
+        # A transaction is in the cells once for each pair of its member's and its establishment's rows.
+        by_copies = self._cells.groupBy(*_COPIES).agg(F.sum(n_rows)).toDF("members", "branches", "n")
         totals = [
-            payments.join(records, "id_persona", "left").agg(
-                F.sum(n_rows).alias("raw"), F.sum(n_rows * F.col("n_records")).alias("members")
+            by_copies.selectExpr(
+                "sum(n DIV coalesce(members, 1) DIV coalesce(branches, 1)) AS raw",
+                "sum(n DIV coalesce(branches, 1)) FILTER (WHERE members > 0) AS members",
+                "sum(n) FILTER (WHERE members > 0 AND branches > 0) AS establishments",
             ),
             self._cells.agg(
-                F.sum(n_rows).alias("establishments"),
                 F.sum(F.when(is_complete, n_rows)).alias("required"),
                 F.sum(F.when(is_complete & self._filter.has_usual_tenure(), n_rows)).alias("tenure"),
             ),
@@ -82,10 +87,18 @@ class Cleaning:
         return {step: count or 0 for row in counted for step, count in row.asDict().items()}
 
     def _count_cells(self) -> DataFrame:
-        members = self._dimensions.members.select("id_persona", TENURE, "ciudad")
-        joined = Dimensions(members, self._dimensions.establishments).join(self._transactions)
-        flagged = joined.withColumn("is_complete", has_name_and_chain() & has_specialty_and_location())
-        return count_cells(flagged, ["is_complete", TENURE, *MIN_GROUP_ROWS])
+        members = self._dimensions.members.select("id_persona", "id_persona_copies", TENURE, "ciudad")
+        joined = Dimensions(members, self._dimensions.establishments).join(self._transactions, "left", self._salts)
+        is_complete = F.isnotnull("id_persona_copies") & has_name_and_chain() & has_specialty_and_location()
+        flagged = joined.withColumn("is_complete", is_complete)
+        return count_cells(flagged, ["is_complete", *_COPIES, TENURE, *MIN_GROUP_ROWS])
+
+
+def _with_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that have an id, each with the number of rows that share it. Few ids are repeated."""
+    identified, copies = rows.where(F.isnotnull(key)), f"{key}_copies"
+    repeated = stage(identified.groupBy(key).agg(F.count("*").alias(copies)).where(F.col(copies) > 1))
+    return lookup(identified, repeated, [key]).fillna(1, [copies])
 
 
 def _clean_members(raw: DataFrame) -> DataFrame:

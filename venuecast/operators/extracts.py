@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuecast import schemas
-from venuecast.core.lookup import Lookup, lookup_all
+from venuecast.core.lookup import Lookup, Salts, lookup_all
 from venuecast.core.staging import Sized, fence, stage
 from venuecast.functions.numbers import finite, parse_number, parse_whole
 from venuecast.functions.times import at_clock_time, parse_day
@@ -85,17 +85,14 @@ class Dimensions:
         """Prepare and stage the two raw extracts."""
         return cls.of(prepare_members(raw_members), prepare_establishments(raw_establishments))
 
-    def join(self, transactions: DataFrame) -> DataFrame:
+    def join(self, transactions: DataFrame, how: str = "inner", salts: Salts | None = None) -> DataFrame:
         """One row per typed transaction, member row and establishment row with its ids."""
-        lookups = [
-            Lookup(self.members, ["id_persona"], "inner"),
-            Lookup(self.establishments, ["id_establecimiento"], "inner"),
-        ]
-        return lookup_all(fence(transactions), lookups, row_id="txn_id")
+        lookups = [Lookup(self.members, ["id_persona"], how), Lookup(self.establishments, ["id_establecimiento"], how)]
+        return lookup_all(fence(transactions), lookups, "txn_id", salts)
 
-    def extend(self, transactions: DataFrame) -> DataFrame:
+    def extend(self, transactions: DataFrame, salts: Salts | None = None) -> DataFrame:
         """The extended table: the joined rows that have a chain, a name, a specialty and a location."""
-        joined = self.join(transactions.where(has_specialty_and_location()))
+        joined = self.join(transactions.where(has_specialty_and_location()), salts=salts)
         return joined.where(has_name_and_chain()).select(*schemas.VISITS.names)
 
 

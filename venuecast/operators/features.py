@@ -84,21 +84,19 @@ class FeatureSet:
         return null_non_finite(visits).withColumns(_PER_VISIT[self.style]())
 
     def fit(self, visits: DataFrame, **extra_tables: DataFrame) -> "FittedFeatures":
-        """Learn the statistics, each from only the columns that it needs. `extra_tables` are kept with them."""
-        aggregates = {
-            name: habits.member_counts(visits, source, name) for name, source in self.chosen(MEMBER_FREQUENCIES).items()
-        }
-        if set(self.columns) & set(habits.SPENDING_FEATURES):
-            aggregates["member_spending"] = habits.member_spending(visits)
-        learners = {name: partial(stage, table) for name, table in (aggregates | extra_tables).items()}
-        if self.categories:
-            learners["vocabularies"] = lambda: stage(vocabulary.fit_vocabularies(self.derive(visits), self.categories))
+        """Learn the statistics in two scans, for members and for categories. `extra_tables` are kept with them."""
+        counted, with_spending = self.chosen(MEMBER_FREQUENCIES), bool({*self.columns} & {*habits.SPENDING_FEATURES})
 
-        def greatest_tenure() -> float | None:
-            return visits.agg(F.max(TENURE)).first()[0] if "antiguedad_normalizada" in self.columns else None
+        def learn_members() -> tuple[dict[str, Sized], float | None]:
+            if counted or with_spending:
+                return habits.member_statistics(visits, counted, with_spending)
+            return {}, visits.agg(F.max(TENURE)).first()[0] if "antiguedad_normalizada" in self.columns else None
 
-        max_tenure, *tables = concurrently(visits.sparkSession, greatest_tenure, *learners.values())
-        return FittedFeatures(self, dict(zip(learners, tables, strict=True)), max_tenure)
+        learners = {name: partial(stage, table) for name, table in extra_tables.items()}
+        if self.categories:
+            learners["vocabularies"] = lambda: stage(vocabulary.fit_vocabularies(self.derive(visits), self.categories))
+        (of_members, max_tenure), *tables = concurrently(visits.sparkSession, learn_members, *learners.values())
+        return FittedFeatures(self, of_members | dict(zip(learners, tables, strict=True)), max_tenure)
 
 
 @dataclass(frozen=True)

@@ -42,14 +42,16 @@ def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return values.groupBy(*by, "column_name", "value").agg(F.count("*").alias("n_rows"))
 
 
-def cumulative(counts: DataFrame, group: Sequence[str] = ("column_name",)) -> DataFrame:
+def cumulative(counts: DataFrame, group: Sequence[str] = ("column_name",), n_stored: int | None = None) -> DataFrame:
     """Prepare numeric value counts for `quantile`: drop nulls and add each group's running totals.
 
     `position` counts the values up to this one and `position_total` all of them; `mean` is the group's.
+    For `n_stored`, see `running_totals`.
     """
     n_rows = F.col("n_rows")
     present = counts.where(F.col("value").isNotNull())
-    totals = running_totals(present, ["value"], group, position=n_rows, mass=F.col("value").cast("double") * n_rows)
+    mass = F.col("value").cast("double") * n_rows
+    totals = running_totals(present, ["value"], group, n_stored, position=n_rows, mass=mass)
     return totals.withColumn("mean", F.col("mass_total") / F.col("position_total")).drop("mass", "mass_total")
 
 

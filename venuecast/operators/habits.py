@@ -3,26 +3,22 @@
 These are aggregated and joined back. A window over the member would put all of a hot member's rows in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuecast.core.lookup import Lookup, lookup, lookup_all
-from venuecast.core.staging import Sized, named, stage
+from venuecast.core.staging import Sized, named, stage, stage_parts
 from venuecast.functions.numbers import finite
+from venuecast.schemas import TENURE
 
 SPENDING_STATS = ("user_avg_spending", "user_std_spending", "user_min_spending", "user_max_spending")
 SPENDING_FEATURES = (*SPENDING_STATS, "spending_deviation", "spending_ratio")
 _MAX_PACKED_VALUES = 128
 
 
-def member_counts(visits: DataFrame, column: str, name: str) -> DataFrame:
-    """The number of visits, as `name`, per known member and value of `column`."""
-    return _by_member(visits, [column], {name: F.count("*")})
-
-
 def spending_aggregates() -> dict[str, Column]:
     """Aggregates: `n_rows` and the mean, deviation, least and greatest amount, each 0 where undefined."""
     amount = finite(F.col("monto"))
@@ -30,9 +26,25 @@ def spending_aggregates() -> dict[str, Column]:
     return {"n_rows": F.count("*"), **{name: F.coalesce(stat(amount), F.lit(0.0)) for name, stat in stats}}
 
 
-def member_spending(visits: DataFrame) -> DataFrame:
-    """The `spending_aggregates` of each known member."""
-    return _by_member(visits, [], spending_aggregates())
+def member_statistics(
+    visits: DataFrame, counted: Mapping[str, str], with_spending: bool
+) -> tuple[dict[str, Sized], float | None]:
+    """Tables about the known members, and the greatest tenure of all visits, from one scan and one shuffle.
+
+    For each name and column in `counted`, the table of that name has the visits per member and value of the column.
+    `member_spending` has each member's `spending_aggregates`.
+    """
+    keys = {name: ["id_persona", column] for name, column in counted.items()}
+    parts = {name: [*keys[name], name] for name in counted}
+    aggregates = dict.fromkeys(counted, F.count("*")) | {"tenure": F.max(TENURE)}
+    if with_spending:
+        keys["member_spending"], aggregates = ["id_persona"], aggregates | spending_aggregates()
+        parts["member_spending"] = ["id_persona", *spending_aggregates()]
+    own_part = (F.when(F.grouping(column) == 0, name) for name, column in counted.items())
+    aggregates["part"] = F.when(F.isnotnull("id_persona"), F.coalesce(*own_part, F.lit("member_spending")))
+    grouped = visits.groupingSets(list(keys.values()), "id_persona", *counted.values())
+    tables, seen = stage_parts(grouped.agg(*named(aggregates)), parts, tenure=F.max("tenure"))
+    return tables, seen["tenure"]
 
 
 def spending_features() -> dict[str, Column]:
@@ -47,7 +59,7 @@ def spending_features() -> dict[str, Column]:
 
 
 def member_lookups(counts: Sequence[Sized], spending: Sized | None) -> tuple[list[Lookup], dict[str, Column]]:
-    """The joins that bring `member_counts` tables and `member_spending` to visits, and the features they yield.
+    """The joins that bring the tables of `member_statistics` to visits, and the features they yield.
 
     Each table that is too large to broadcast would shuffle all visits once more. Several such tables are
     therefore packed into one profile row per member, which takes a single shuffle.
@@ -86,10 +98,6 @@ def with_ticket_stats(visits: DataFrame, row_id: str = "txn_id") -> DataFrame:
     return lookup_all(visits, [by_name], row_id)
 
 
-def _by_member(visits: DataFrame, columns: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
-    return visits.where(F.isnotnull("id_persona")).groupBy("id_persona", *columns).agg(*named(aggregates))
-
-
 def _pack_counts(counts: Sized, column: str, name: str) -> tuple[DataFrame, Sized]:
     """A map from value to count per member, and the untouched rows of members with too many values for a map."""
     n_values = counts.rows.groupBy("id_persona").count()

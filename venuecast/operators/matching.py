@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuecast.core.lookup import Lookup, lookup, lookup_all
-from venuecast.core.staging import Sized, stage
+from venuecast.core.ordering import numbered
+from venuecast.core.staging import Sized, measure, stage
 from venuecast.functions.text import match_key, plain_letters
 from venuecast.operators.components import connected_components
 from venuecast.operators.frequencies import count_cells
@@ -63,37 +64,29 @@ def name_clusters(names: DataFrame, threshold: float = SIMILARITY_THRESHOLD) ->
     return lookup(members, stage(clusters), ["root"]).drop("root")
 
 
-def proposed_alias_lines(clusters: DataFrame) -> DataFrame:
-    """A `variant:canonical` line for each name that is not its cluster's canonical one."""
-    variants = clusters.where(F.col("name") != F.col("canonical"))
-    return variants.select(F.concat_ws(":", "name", "canonical").alias("line"))
+def alias_lines(clusters: DataFrame) -> DataFrame:
+    """A `variant:canonical` `line` for the cleaning job, with both sides in plain letters, for each name it changes.
 
-
-def plain_alias_lines(clusters: DataFrame) -> DataFrame:
-    """Alias lines in the form that cleaning looks up, with variants in plain letters.
-
-    A plain spelling that belongs to more than one cluster is left out, as it would merge different places.
+    Of names that are alike in plain letters, the one with the most rows decides, ties to the smallest. A line with
+    an empty side is left out.
     """
-    spellings = clusters.groupBy(plain_letters(F.col("name")).alias("name")).agg(
-        F.min("canonical").alias("canonical"),
-        ((F.min("canonical") == F.max("canonical")) & (F.max("cluster_names") > 1)).alias("is_variant"),
-    )
-    return proposed_alias_lines(spellings.where(F.col("is_variant") & (F.col("name") != "")))
+    deciding = F.min_by("canonical", F.struct(-F.col("n_rows"), "name"))
+    plain = clusters.groupBy(plain_letters(F.col("name"))).agg(plain_letters(deciding)).toDF("variant", "canonical")
+    changed = plain.where("variant != canonical AND variant != '' AND canonical != ''")
+    return changed.select(F.concat_ws(":", "variant", "canonical").alias("line"))
 
 
 def match_new_names(names: DataFrame, known: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """For each of the names that is not known, the most similar known one, if any exceeds the threshold."""
     both = names.join(known.select("name", F.lit(True).alias("is_known")), "name", "full")
-    # New names get negative ids, so in every pair the new name is `a` and the known one `b`.
-    signed_id = (F.monotonically_increasing_id() + 1) * F.when(F.col("is_known"), 1).otherwise(-1)
-    listed = stage(both.select("name", "n_rows", signed_id.alias("id")))
-
-    pairs = VectorIndex(_gram_weights(listed), threshold).all_pairs(side=F.col("id") < 0)
-    greatest = stage(pairs.groupBy("a").agg(F.max("similarity").alias("greatest")))
-    rivals = lookup_all(pairs, [Lookup(greatest, ["a"]), Lookup(listed.renamed(id="b", name="known_name"), ["b"])])
-    best = rivals.where(F.col("similarity") >= F.col("greatest") - _TIE_TOLERANCE).groupBy(F.col("a").alias("id"))
-    best = best.agg(F.min(F.struct("known_name", "similarity")).alias("match"))
-    return listed.rows.where(F.col("id") < 0).join(best, "id", "left").select("name", "n_rows", "match.*")
+    # New names get negative ids, and known ones rise with their names, so the smallest id wins a tie.
+    signed_id = F.col("place") * F.when(F.col("is_known"), 1).otherwise(-1)
+    listed = measure(numbered(both, "place", ["name"]).select("name", "n_rows", signed_id.alias("id")))
+
+    best = VectorIndex(_gram_weights(listed), threshold).best_partners(_TIE_TOLERANCE)
+    named = lookup(best, listed.renamed(id="b", name="known_name"), ["b"], row_id="a").withColumnRenamed("a", "id")
+    matched = listed.rows.where(F.col("id") < 0).join(named, "id", "left")
+    return matched.select("name", "n_rows", "known_name", "similarity")
 
 
 def _with_ids(names: DataFrame) -> Sized:

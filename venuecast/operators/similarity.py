@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from venuecast.core.lookup import Lookup, lookup, lookup_all
 from venuecast.core.staging import Sized, materialize, materialize_observing, stage
 from venuecast.operators.components import connected_components
-from venuecast.operators.vectors import BITMAP_WORDS, BITMAPS, band_signatures, dot_products, summarise
+from venuecast.operators.vectors import BITMAP_WORDS, BITMAPS, band_signatures, dot_products, leading_pairs, summarise
 from venuecast.session import PAIR_BLOCK_ROWS, shuffle_partitions, size_limit
 
 _SUMMARY = ("id", "size", "heavy_mass", *BITMAPS)
@@ -48,12 +48,30 @@ class VectorIndex:
         schema = f"id long, features array<long>, weights array<double>, rests array<double>, {_SUMMARY_TYPES}"
         self._vectors = stage(lists.mapInArrow(lambda batches: map(summarise, batches), schema))
 
-    def all_pairs(self, side: Column | None = None) -> DataFrame:
-        """Every pair above the threshold, as `a` < `b` and `similarity`.
+    def all_pairs(self) -> DataFrame:
+        """Every pair above the threshold, as `a` < `b` and `similarity`."""
+        return self._verify(self._meet(*self._exact_postings()))
 
-        Given `side`, a condition on `id`, only pairs of one vector that meets it and one that does not.
+    def best_partners(self, tolerance: float) -> DataFrame:
+        """For each negative id `a`, the most similar other id `b` above the threshold, with their `similarity`.
+
+        Similarities within `tolerance` of the greatest tie, and the smallest id wins. A tile in which many pairs
+        pass the bounds, as among near-copies, is compared as a whole in its task and emits only the best of them.
         """
-        return self._verify(self._meet(*self._exact_postings(), side))
+        probes, others = self._tiles(*self._exact_postings(), side=F.col("id") < 0)
+        met, threshold = self._join_tiles(probes, others), self._threshold
+        dense = stage(met.groupBy("tile").count().where(F.col("count") > self._block_rows).select("tile"))
+        pairs = self._verify(lookup(met, dense, ["tile"], "left_anti") if dense.n_rows else met)
+        if dense.n_rows:
+            everyone = probes.select("tile", "id").union(others.select("tile", "id"))
+            members = lookup(everyone, dense, ["tile"], "left_semi", "id")
+            vectors = lookup(members, self._vectors.select("id", "features", "weights"), ["id"], "inner", "tile")
+            tiles = vectors.repartition(shuffle_partitions(self._spark), "tile").groupBy("tile")
+            leaders = tiles.applyInArrow(lambda tile: leading_pairs(tile, threshold, tolerance), pairs.schema)
+            pairs = pairs.union(materialize(leaders))
+        greatest = stage(pairs.groupBy("a").agg(F.max("similarity").alias("greatest")))
+        tied = lookup(pairs, greatest, ["a"], row_id="b").where(F.col("similarity") >= F.col("greatest") - tolerance)
+        return tied.groupBy("a").agg(F.min("b").alias("b"), F.min_by("similarity", "b").alias("similarity"))
 
     def linking_pairs(self) -> DataFrame:
         """Enough of `all_pairs` to connect whatever they connect. A large group of near-copies costs no square.
@@ -156,8 +174,15 @@ class VectorIndex:
             longer = self._thin_out(longer, still_crowded)
         return kept.drop("any_stay").unionByName(longer)
 
-    def _meet(self, postings: DataFrame, crowds: Sized, side: Column | None = None) -> DataFrame:
-        """Join probes to the postings of their signature. In a crowd, each task takes one block of either."""
+    def _meet(self, postings: DataFrame, crowds: Sized) -> DataFrame:
+        """Join probes to the postings of their signature."""
+        return self._join_tiles(*self._tiles(postings, crowds))
+
+    def _tiles(self, postings: DataFrame, crowds: Sized, side: Column | None = None) -> tuple[DataFrame, DataFrame]:
+        """The probes and the postings, by the `tile` in which they meet. A crowd's tiles take one block of either.
+
+        Given `side`, a condition on `id`, only vectors that differ in it share a tile.
+        """
 
         def blocks(size: str) -> tuple[Column, Column]:
             n_blocks = F.greatest(F.ceil(F.col(size) / self._block_rows).cast("int"), F.lit(1))
@@ -170,13 +195,15 @@ class VectorIndex:
         probes = probes.withColumn("tile", F.xxhash64("signature", own_row, "column", other_side))
         others = sized.withColumn("row", every_row)
         others = others.withColumn("tile", F.xxhash64("signature", "row", own_column, own_side))
+        return probes, others
 
+    def _join_tiles(self, probes: DataFrame, others: DataFrame) -> DataFrame:
         # The join does far more work than its input size suggests, so its partitions must not be merged.
         x, y = (rows.repartition(shuffle_partitions(self._spark), "tile") for rows in (probes, others))
         once = F.expr("x.tile = y.tile AND (x.id < y.id OR NOT y.is_probe)")
         met = x.alias("x").join(y.alias("y").hint("merge"), once & self._may_be_similar())
-        pairs = met.selectExpr("least(x.id, y.id) AS a", "greatest(x.id, y.id) AS b", "x.size + y.size AS size")
-        return pairs.distinct()
+        ends = ("least(x.id, y.id) AS a", "greatest(x.id, y.id) AS b")
+        return met.selectExpr("x.tile", *ends, "x.size + y.size AS size")
 
     def _may_be_similar(self) -> Column:
         """The squared cosine is at most the product of the masses that the two sides can share.
@@ -200,7 +227,7 @@ class VectorIndex:
             cosines = dot_products(batch, pairs["a"].to_numpy(), pairs["b"].to_numpy()).clip(max=1)
             return pairs.select(["a", "b"]).append_column("similarity", [cosines]).filter(cosines > threshold)
 
-        pairs, seen = materialize_observing(candidates, n_entries=F.sum("size"))
+        pairs, seen = materialize_observing(candidates.drop("tile").distinct(), n_entries=F.sum("size"))
         n_lots = math.ceil((seen["n_entries"] or 1) / _ENTRIES_PER_TASK)
         lot = F.pmod(F.xxhash64("a", "b"), F.lit(n_lots)).alias("lot")
         wanted = pairs.select(lot, F.explode(F.array("a", "b")).alias("id")).distinct()

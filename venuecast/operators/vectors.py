@@ -10,6 +10,7 @@ BITMAPS = [f"{kind}_{word}" for kind in ("all", "heavy") for word in range(BITMA
 # A pair at cosine 0.78 agrees in about 6 of 10 hashes, and so in some band with a probability above 99%.
 _BANDS, _HASHES_PER_BAND = 64, 5
 _PROBES_AT_ONCE = 2_000_000
+_FEATURES_AT_ONCE = 1_024
 
 
 class _Lists:
@@ -97,6 +98,27 @@ def dot_products(vectors: pa.RecordBatch, first_ids: np.ndarray, second_ids: np.
     return products
 
 
+def leading_pairs(vectors: pa.Table, threshold: float, tolerance: float) -> pa.Table:
+    """Compare each negative id `a` with each other id `b`, and keep the pairs that could be the best of their `a`.
+
+    Those are above the threshold, within `tolerance` of the greatest, and more similar than any with a smaller `b`.
+    """
+    [batch] = vectors.sort_by("id").combine_chunks().to_batches()
+    lists, ids = _Lists(batch), batch["id"].to_numpy()
+    n_first = ids.searchsorted(0)
+    shared = np.intersect1d(lists.features[lists.owners < n_first], lists.features[lists.owners >= n_first])
+    cosines = np.zeros((n_first, len(ids) - n_first))
+    for features in np.split(shared, range(_FEATURES_AT_ONCE, len(shared), _FEATURES_AT_ONCE)):
+        dense, entries = np.zeros((len(ids), len(features))), np.isin(lists.features, features)
+        dense[lists.owners[entries], features.searchsorted(lists.features[entries])] = lists.weights[entries]
+        cosines += dense[:n_first] @ dense[n_first:].T
+
+    so_far = np.maximum.accumulate(cosines, axis=1)
+    is_record = np.diff(so_far, axis=1, prepend=0) > 0
+    a, b = np.nonzero(is_record & (cosines > threshold) & (cosines >= so_far[:, -1:] - tolerance))
+    return pa.table({"a": ids[a], "b": ids[n_first + b], "similarity": cosines[a, b].clip(max=1)})
+
+
 def _enumerate_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     runs = np.repeat(np.arange(len(lengths)), lengths)
     return runs, np.arange(len(runs)) - (lengths.cumsum() - lengths)[runs]

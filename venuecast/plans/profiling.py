@@ -30,7 +30,7 @@ def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's numbers of rows, of columns, and of columns with missing values and with outliers."""
-    return profiling.dataset_summary(profiling.full_profile(_visits(spark, data_dir), VISIT_COLUMNS))
+    return profiling.dataset_summary(_visits(spark, data_dir), VISIT_COLUMNS)
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
