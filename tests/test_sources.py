@@ -1,12 +1,13 @@
 """Files, snapshots, the landing area, and tables that change."""
 
+import os
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import column, evaluate, tuples, write_parquet
+from tests.support import column, evaluate, physical_plan, tuples, write_parquet
 from venuecast.core.staging import small_table
 from venuecast.schemas import MissingColumnError
 from venuecast.sources import files, listing
@@ -48,6 +49,8 @@ def test_the_newest_snapshot_is_the_greatest_complete_stamp(spark, tmp_path):
         store.write(spark.range(9), "20250101_020000")
     with pytest.raises(ValueError):
         store.write(spark.range(9), "2025011_020000")
+    store.write(spark.range(5), "20260101_020000")
+    assert read_table(spark, store.root).count() == 5
 
 
 def test_writes_in_quick_succession_get_rising_stamps(spark, tmp_path):
@@ -124,6 +127,25 @@ def test_an_upsert_rewrites_only_days_that_hold_its_keys(spark, tmp_path):
     assert first_files < set(table.read([FIRST]).inputFiles())
 
 
+def test_a_corrected_day_moves_its_row_and_a_plain_read_cannot_see_the_old_one(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path))
+    table.upsert(dated(spark, (1, None, "bad day"), (2, FIRST, "wrong day"), (3, FIRST, "right")), "id")
+    for _ in range(2):
+        table.upsert(dated(spark, (1, SECOND, "fixed"), (2, TENTH, "fixed")), "id")
+        assert tuples(table.read()) == [(1, SECOND, "fixed"), (2, TENTH, "fixed"), (3, FIRST, "right")]
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_a_keyed_table_by_day_reads_only_the_days_of_a_batch(spark, tmp_path):
+    table, ddl = KeyedTable(spark, str(tmp_path), ["day"], compact_every=2, by_day=True), "day date, n long"
+    for batch_id, records in enumerate([[(FIRST, 1), (SECOND, 1)], [], [(SECOND, 10), (TENTH, 1)]]):
+        table.add(small_table(spark, records, ddl), batch_id)
+    assert tuples(table.read()) == [(FIRST, 1), (SECOND, 11), (TENTH, 1)]
+    touched = table.read(near=small_table(spark, [(SECOND, 0)], ddl))
+    assert tuples(touched) == [(SECOND, 11)] and "PushedFilters: [Or(EqualTo(_day" in physical_plan(touched)
+
+
 def test_a_keyed_table_counts_a_repeated_batch_once(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2)
     batches = [[("a", 1), ("b", 1)], [("a", 10)], [("a", 100), ("c", 1)]]
@@ -146,12 +168,49 @@ def test_only_the_first_date_in_a_key_counts(spark):
     assert evaluate(spark, listing.key_stamp, stamps) == list(stamps.values())
 
 
-def test_a_stamp_beats_a_later_modification(spark, tmp_path):
-    for name in ("t_2025-01-02 a.parquet", "t_20250101_235959.parquet", "t_undated.parquet", "u_20260101.parquet"):
-        (tmp_path / name).write_text("content")
-    assert listing.newest_file(spark, str(tmp_path), "t_") == f"{tmp_path}/t_2025-01-02 a.parquet"
+def lay_out(root, *keys):
+    """One file for each key, modified in the given order, whose only row names the key."""
+    for number, key in enumerate(keys):
+        os.utime(write_parquet(root / key, [{"key": key}], StructType.fromDDL("key string")), (number, number))
+
+
+@pytest.mark.parametrize(
+    ("newest", "others"),
+    [
+        (["t_20250301_020000.parquet"], ["t_20250201_020000.parquet", "t_undated.parquet", "t_20251301.parquet"]),
+        (["t_20250301/a.parquet", "t_20250301/b.parquet"], ["t_20250201/t_20990101.parquet", "t_20250202.parquet"]),
+        (["t_2025-03-01 [a].parquet"], ["t_20250201/a.parquet", "t_20260101/_temporary/0/a.parquet"]),
+        (["t_runs/2025-03-01/t.parquet"], ["t_runs/2025-02-01/t.parquet", "deep/er/t_20250228_235959.parquet"]),
+        (["t_archive/t_20250301.parquet"], ["t_archive/t_20250201.parquet", "t_20260101.json", "_t/t_20260101.parquet"]),
+    ],
+    ids=["files", "folders", "unfinished", "nested", "container"],
+)
+def test_a_folder_of_versions_is_read_as_its_newest_table(spark, tmp_path, newest, others):
+    root = tmp_path / "root_20991231"
+    lay_out(root, *newest, *others)
+    for path in (str(root), f"{root}/t*"):
+        assert sorted(column(read_table(spark, path))) == newest
+
+
+def test_a_prefix_goes_by_modification_only_without_stamps_and_must_match(spark, tmp_path):
+    lay_out(tmp_path, "t_b.parquet", "inner/t_c.parquet", "t_a.parquet", "u_20260101.parquet")
+    assert listing.newest_table(spark, str(tmp_path), "", "t_") == (f"{tmp_path}/t_a.parquet", "t_a.parquet", None)
+    assert listing.newest_table(spark, str(tmp_path), "inner/", "t_").object_key == "inner/t_c.parquet"
     with pytest.raises(FileNotFoundError):
-        listing.newest_file(spark, str(tmp_path), "v_")
+        read_table(spark, f"{tmp_path}/v_*")
+
+
+@pytest.mark.parametrize(
+    "parts",
+    [
+        ["a.parquet", "b.parquet"],
+        ["day=2025-01-01/a.parquet", "day=2025-01-02/a.parquet"],
+        ["ab20250101cd-0.parquet", "part-00000-20250102-aaaa-bbbb-cccc-0123456789ab-c000.parquet"],
+    ],
+)
+def test_a_plain_folder_of_parts_is_read_whole(spark, tmp_path, parts):
+    lay_out(tmp_path, *parts)
+    assert sorted(column(read_table(spark, str(tmp_path)).select("key"))) == parts
 
 
 def test_brackets_in_a_folder_name_are_no_pattern(spark, tmp_path):

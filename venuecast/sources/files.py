@@ -8,13 +8,25 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Mapping
+from datetime import datetime, timedelta
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from venuecast.session import concurrently
 
+# The most that passes between Python and the JVM in one call.
+_TRANSFER_BYTES = 16 * 1024 * 1024
+
+
+class Entry(NamedTuple):
+    """A file or folder within a folder, with the time in UTC at which it last changed."""
+
+    name: str
+    is_folder: bool
+    modified_at: datetime
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -34,6 +46,16 @@ def literal(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def list_entries(spark: SparkSession, path: str) -> list[Entry]:
+    """What lies directly in `path`; nothing if that is no folder."""
+
+    def described(status: Any) -> Entry:
+        modified_at = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+        return Entry(status.getPath().getName(), status.isDirectory(), modified_at)
+
+    return [described(status) for status in _entries(spark, path, "*")]
+
+
 def list_folders(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     """Sorted names of the folders directly in `path` that match the glob pattern."""
     return sorted(entry.getPath().getName() for entry in _entries(spark, path, pattern) if entry.isDirectory())
@@ -45,11 +67,11 @@ def list_files(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+    """The content of a file."""
     file_system, location = _locate(spark, require(spark, path))
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return b"".join(iter(lambda: bytes(stream.readNBytes(_TRANSFER_BYTES)), b""))
     finally:
         stream.close()
 
@@ -60,17 +82,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a new small file, creating its folders."""
+    """Write a new file, creating its folders."""
 
     def write(hidden: str) -> None:
         file_system, location = _locate(spark, hidden)
         stream = file_system.create(location, False)
         try:
-            stream.write(content)
+            for start in range(0, len(content), _TRANSFER_BYTES):
+                stream.write(content[start : start + _TRANSFER_BYTES])
         finally:
             stream.close()
 
-    _publish(spark, path, write)
+    publish(spark, path, write)
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
@@ -99,10 +122,11 @@ def write_tables(
 def write_table_once(rows: DataFrame, path: str) -> None:
     """Write a Parquet table unless an earlier attempt finished it. Repeating this after a stop is safe."""
     if not exists(rows.sparkSession, path):
-        _publish(rows.sparkSession, path, lambda hidden: rows.write.parquet(hidden, compression="snappy"))
+        publish(rows.sparkSession, path, lambda hidden: rows.write.parquet(hidden, compression="snappy"))
 
 
-def _publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let `write` fill a hidden path, and only then give that its name. A stop leaves the name free."""
     file_system, target = _locate(spark, path)
     hidden = f"{file_system.makeQualified(target).getParent().toString()}/_pending-{uuid.uuid4().hex}"
     write(hidden)

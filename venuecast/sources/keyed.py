@@ -7,44 +7,58 @@ from pyspark.sql import functions as F
 
 from venuecast.sources import files
 
+_MARKS = ("_batch", "_day")
+
 
 class KeyedTable:
     """Each batch stores only the rows that it changed; a reader takes the latest row of every key.
 
     Rewriting the table for each batch would cost as much as the table, however small the batch. The whole
     table is stored only every `compact_every` batches, which bounds what a reader has to merge.
+
+    If the first key is a date or a time, say so with `by_day`. The whole table is sorted by its keys, so a batch
+    then reads only the days that it touches, however old the stream is.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 50):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 50, by_day: bool = False
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.compact_every = compact_every
+        self._day = F.col(keys[0]).cast("date") if by_day else None
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows by key. A batch that is repeated after a stop is stored once."""
-        files.write_table_once(rows.withColumn("_batch", F.lit(batch_id).cast("long")), self._path("changes", batch_id))
+        marks = {"_batch": F.lit(batch_id).cast("long")} | ({} if self._day is None else {"_day": self._day})
+        files.write_table_once(rows.withColumns(marks), self._path("changes", batch_id))
         if (batch_id + 1) % self.compact_every == 0:
-            files.write_table_once(self._latest(self._folders(batch_id)), self._path("whole", batch_id))
+            whole = self._latest(self._folders(batch_id)).sortWithinPartitions(*self.keys)
+            files.write_table_once(whole, self._path("whole", batch_id))
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Add the other columns of `increments` to the stored ones. A repeated batch counts once."""
         earlier = self._folders(batch_id - 1)
         if earlier:
-            stored = self._latest(earlier).join(increments.select(*self.keys), self.keys, "left_semi")
+            stored = self._latest(earlier, increments).join(increments.select(*self.keys), self.keys, "left_semi")
             sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.keys]
-            increments = increments.unionByName(stored.drop("_batch")).groupBy(*self.keys).agg(*sums)
+            increments = increments.unionByName(stored.drop(*_MARKS)).groupBy(*self.keys).agg(*sums)
         self.upsert(increments, batch_id)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current row of every key; in a table kept by day, only on the days of the rows in `near`, if given."""
         folders = self._folders(float("inf"))
         if not folders:
             raise FileNotFoundError(f"No batch has been stored in {self.root}")
-        return self._latest(folders).drop("_batch")
+        return self._latest(folders, near).drop(*_MARKS)
 
-    def _latest(self, folders: list[str]) -> DataFrame:
+    def _latest(self, folders: list[str], near: DataFrame | None = None) -> DataFrame:
         versions = self.spark.read.parquet(*map(files.literal, folders))
+        if near is not None and self._day is not None:
+            # The calendar bounds the number of days.
+            days = near.agg(F.collect_set(self._day)).first()[0]
+            versions = versions.where(F.col("_day").isin(days) | F.isnull("_day"))
         values = [name for name in versions.columns if name not in self.keys]
         latest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("row"))
         return latest.select(*self.keys, "row.*")

@@ -1,10 +1,14 @@
 """Choosing among the files that other tools left in an object store, from a listing of their keys."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuecast.core.staging import small_table
 from venuecast.functions.times import at_clock_time, parse_day, wall_micros
 from venuecast.sources import files
 
@@ -14,6 +18,9 @@ RUN_OUTPUTS = ("features.parquet", "sampled_data.parquet", "metrics.json")
 
 # A date with optional separators, perhaps followed by HHMMSS.
 _STAMP = r"([0-9]{4}[-_]?[0-9]{2}[-_]?[0-9]{2})(?:[-_]?([0-9]{6}))?"
+_UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+# What Spark and Hadoop leave in the folder of a table that they have written, and of one that they are writing.
+_FINISHED, _UNFINISHED = "_SUCCESS", "_temporary"
 
 
 def key_stamp(key: Column) -> Column:
@@ -48,17 +55,66 @@ def latest_run_outputs(listing: DataFrame, file_names: Sequence[str] = RUN_OUTPU
     )
 
 
-def newest_file(spark: SparkSession, folder: str, prefix: str) -> str:
-    """The path of the newest file directly in a folder whose name begins with `prefix`."""
-    found = spark.read.load(files.literal(files.require(spark, folder)), "binaryFile", pathGlobFilter=f"{prefix}*")
-    listing = found.select(
-        F.substring_index("path", "/", -1).alias("object_key"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-    )
-    name = _newest(listing, []).first().object_key
-    if name is None:
-        raise FileNotFoundError(f"No file in {folder} begins with {prefix}")
-    return f"{folder.rstrip('/')}/{name}"
+class FoundTable(NamedTuple):
+    """A table's path, its key below the root that was searched, and the stamp in that key, if any."""
+
+    path: str
+    object_key: str
+    snapshot_at: datetime | None
+
+
+def newest_table(spark: SparkSession, root: str, prefix: str = "", starts_with: str = "") -> FoundTable:
+    """The newest Parquet table at any depth in the folder `root/prefix` whose name begins with `starts_with`.
+
+    A table is a `.parquet` file or a folder of part files, whichever program wrote it. The choice is that of
+    `newest_snapshots`, on the keys below `root`. Finding no table is an error.
+    """
+    root, prefix = root.rstrip("/"), f"{prefix.strip('/')}/".lstrip("/")
+    found = list(_tables(spark, root, prefix, starts_with))
+    if not found:
+        raise FileNotFoundError(f"No table in {root}/{prefix} has a name that begins with {starts_with!r}")
+    best = _newest(small_table(spark, found, "object_key string, modified_at timestamp_ntz"), []).first()
+    return FoundTable(f"{root}/{best.object_key}", best.object_key, best.snapshot_at)
+
+
+def holds_versions(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is no table itself, but has stamped tables at some depth."""
+    if files.exists(spark, f"{folder}/{_FINISHED}"):
+        return False
+    return any(_is_stamped(key) for key, _ in _tables(spark, folder.rstrip("/"), "", ""))
+
+
+def _tables(spark: SparkSession, root: str, prefix: str, starts_with: str) -> Iterator[tuple[str, datetime]]:
+    """The keys and modification times of the matching tables. The parts of a finished table are not listed."""
+    for name, is_folder, modified_at in _contents(files.list_entries(spark, f"{root}/{prefix}")):
+        key = prefix + name
+        if not is_folder:
+            is_table = name.lower().endswith(".parquet")
+        elif not (is_table := files.exists(spark, f"{root}/{key}/{_FINISHED}")):
+            inside = files.list_entries(spark, f"{root}/{key}")
+            if not inside or _UNFINISHED in (entry.name for entry in inside):
+                continue
+            is_table = name.startswith(starts_with) and _are_parts(name, _contents(inside))
+            if not is_table:
+                yield from _tables(spark, root, f"{key}/", starts_with)
+        if is_table and name.startswith(starts_with):
+            yield key, modified_at
+
+
+def _contents(entries: Iterable[files.Entry]) -> list[files.Entry]:
+    """Without hidden entries, and without partition folders, which belong to the table around them."""
+    return [entry for entry in entries if entry.name[0] not in "_." and not (entry.is_folder and "=" in entry.name)]
+
+
+def _are_parts(folder_name: str, contents: list[files.Entry]) -> bool:
+    """Files are the parts of their folder, unless they have stamps and the folder has none."""
+    are_versions = not _is_stamped(folder_name) and any(_is_stamped(entry.name) for entry in contents)
+    return not are_versions and not any(entry.is_folder for entry in contents)
+
+
+def _is_stamped(key: str) -> bool:
+    """Stricter than `key_stamp`, so that the digits in a part file's random name are not taken for a stamp."""
+    return bool(re.search(rf"(?<![^\W_])(?=19|20){_STAMP}(?![^\W_])", re.sub(_UUID, "", key)))
 
 
 def _with_area(listing: DataFrame) -> DataFrame:

@@ -24,17 +24,19 @@ def cluster_by_day(rows: DataFrame, *day_columns: str) -> DataFrame:
 
 
 class DatedTable:
-    """Folders `root/COLUMN=yyyy-MM-dd/write=ID`, and an index that names the current writes of each day.
+    """Folders `root/_writes/COLUMN=yyyy-MM-dd/write=ID`, and an index that names the current writes of each day.
 
     Spark's dynamic overwrite removes a day before it moves the new files in, cannot empty a day and cannot
     replace what it is reading. Here a write only adds files and ends by adding a new index, so a stop at any
-    point leaves the table as it was. Read the table through this class: replaced writes stay in their folders.
+    point leaves the table as it was. Replaced writes stay in their folders, so those are hidden from Spark: a plain
+    read of the root fails instead of returning old rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, column: str = "run_date"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.column = column
+        self._data = f"{self.root}/_writes"
 
     def days(self) -> list[date]:
         """The days that hold rows, oldest first, not counting the null day."""
@@ -58,17 +60,17 @@ class DatedTable:
         self._commit(index, rows.schema, [added], replaced={*added, *map(_day_name, days)})
 
     def upsert(self, rows: DataFrame, key: str) -> None:
-        """Merge in rows with distinct keys; a key never changes its day.
+        """Merge in rows with distinct keys. A row replaces the stored one with its key, on whichever day that is.
 
-        The rows are written beside what their days hold, and only their keys are read again. Where a day held one
-        of those keys already, its other rows are rewritten.
+        The rows are written beside what their days hold. Then only the stored keys within their range are read, and
+        where a day held one of them already, its other rows are rewritten.
         """
-        index, arrived = self._index(), self._write(rows)
-        shared_days, clashing = index["writes"].keys() & arrived.keys(), []
+        index, arrived, clashing = self._index(), self._write(rows), []
         stored = partial(self._read, rows.schema, index["writes"])
-        keys = self._read(rows.schema, arrived, shared_days).select(key)
-        if shared_days:
-            clashing = stored(shared_days).join(keys, key, "left_semi").agg(self._day_names()).first()[0]
+        keys = self._read(rows.schema, arrived, arrived).select(key)
+        if arrived and index["writes"]:
+            in_range = stored(index["writes"]).where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+            clashing = in_range.join(keys, key, "left_semi").agg(self._day_names()).first()[0]
         others = self._write(stored(clashing).join(keys, key, "left_anti")) if clashing else {}
         self._commit(index, rows.schema, [others, arrived], replaced=set(clashing))
 
@@ -77,7 +79,7 @@ class DatedTable:
         write_id, written = f"w{uuid.uuid4().hex}", Observation()
         arranged = cluster_by_day(rows, self.column).observe(written, self._day_names().alias("days"))
         writer = arranged.withColumn("write", F.lit(write_id)).write.partitionBy(self.column, "write")
-        writer.parquet(self.root, mode="append", compression="snappy")
+        writer.parquet(self._data, mode="append", compression="snappy")
         return {day: [write_id] for day in written.get["days"]}
 
     def _commit(self, index: dict, schema: StructType, added: Iterable[Writes], replaced: set[str]) -> None:
@@ -90,9 +92,9 @@ class DatedTable:
 
     def _read(self, schema: StructType, writes: Writes, days: Iterable[str]) -> DataFrame:
         folders = [
-            f"{self.root}/{self.column}={day}/write={write_id}" for day in set(days) for write_id in writes.get(day, ())
+            f"{self._data}/{self.column}={day}/write={write}" for day in set(days) for write in writes.get(day, ())
         ]
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*map(files.literal, folders)).select(*schema.names)
 
     def _index(self) -> dict:

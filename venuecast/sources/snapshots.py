@@ -52,20 +52,31 @@ class SnapshotStore:
         return moment.strftime(STAMP_FORMAT)
 
     @contextmanager
-    def new_version(self, stamp: str | None = None) -> Iterator[str]:
-        """Yield the folder of a new version, and mark it complete if the block ends without an error."""
+    def new_version(self) -> Iterator[str]:
+        """Yield the folder of a free stamp, and mark it complete if the block ends without an error."""
+        stamp = self.free_stamp()
+        yield self.path(stamp)
+        self.complete(stamp)
+
+    def complete(self, stamp: str) -> None:
+        """Make what lies in a stamp's folder a version, unless it is one already."""
+        if not self._is_complete(stamp):
+            files.write_bytes(self.spark, f"{self.path(stamp)}/{_COMPLETE}", b"")
+
+    def write(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
+        """Store the rows as a new version and return them as stored. After a stop, the same stamp can be retried."""
         stamp = stamp or self.free_stamp()
         if datetime.strptime(stamp, STAMP_FORMAT).strftime(STAMP_FORMAT) != stamp:
             raise ValueError(f"{stamp!r} is not written YYYYMMDD_HHMMSS")
-        if self._is_complete(stamp):
-            raise FileExistsError(f"{self.path(stamp)} is a complete snapshot already")
-        yield self.path(stamp)
-        files.write_bytes(self.spark, f"{self.path(stamp)}/{_COMPLETE}", b"")
+        if files.exists(self.spark, self.path(stamp)):
+            raise FileExistsError(f"{self.path(stamp)} is taken already")
 
-    def write(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
-        """Store the rows as a new version and return them as stored."""
-        with self.new_version(stamp) as folder:
-            return files.write_table(rows, folder)
+        def write_complete(hidden: str) -> None:
+            rows.write.parquet(hidden, compression="snappy")
+            files.write_bytes(self.spark, f"{hidden}/{_COMPLETE}", b"")
+
+        files.publish(self.spark, self.path(stamp), write_complete)
+        return self.spark.read.schema(rows.schema).parquet(files.literal(self.path(stamp)))
 
     def read(self, stamp: str | None = None) -> DataFrame:
         """The table of one version, by default the newest."""

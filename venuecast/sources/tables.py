@@ -1,11 +1,16 @@
 """Reading the input tables against their declared schemas."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from venuecast import schemas
+from venuecast.core.staging import named
 from venuecast.sources import files
+from venuecast.sources.listing import holds_versions, newest_table
 from venuecast.sources.snapshots import resolve
 
 INPUT_TABLES = {
@@ -22,10 +27,38 @@ INPUT_TABLES = {
 }
 
 
+def find_table(spark: SparkSession, path: str) -> str:
+    """The one table that a job's input path stands for. Versions are never mixed, and finding none is an error.
+
+    - `FOLDER/PREFIX*`: the newest table at any depth in the folder whose name begins with the prefix.
+    - A snapshot store: its newest complete version.
+    - Another folder with stamped files or folders in it: the newest of those.
+    - Anything else: the path itself, as a plain table.
+    """
+    if path.endswith("*"):
+        folder, slash, starts_with = path.removesuffix("*").rpartition("/")
+        return newest_table(spark, folder if slash else ".", starts_with=starts_with).path
+    version = resolve(spark, path)
+    return newest_table(spark, path).path if version == path and holds_versions(spark, path) else version
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a Parquet table, or the newest version in a snapshot store, and conform it to the schema."""
-    rows = spark.read.parquet(files.literal(resolve(spark, path)))
-    return schemas.conform(rows, schema) if schema else rows
+    """Read the Parquet table that `find_table` finds, and conform it to the schema."""
+    return _read(spark, find_table(spark, path), schema)
+
+
+def read_newest(
+    spark: SparkSession, root: str, prefixes: Sequence[str], starts_with: str, schema: StructType | None = None
+) -> DataFrame:
+    """For each `prefix`, the rows of the `newest_table` under it, with its `object_key` and `snapshot_at`."""
+
+    def read_one(prefix: str) -> DataFrame:
+        path, key, stamp = newest_table(spark, root, prefix, starts_with)
+        snapshot_at = F.lit(stamp and stamp.isoformat()).cast("timestamp_ntz")
+        origin = {"prefix": F.lit(prefix), "object_key": F.lit(key), "snapshot_at": snapshot_at}
+        return _read(spark, path, schema).select(*named(origin), "*")
+
+    return reduce(DataFrame.unionByName, map(read_one, prefixes))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,3 +89,8 @@ def read_alias_lines(spark: SparkSession, path: str) -> DataFrame:
     without_mark = F.regexp_replace("value", "^\N{BYTE ORDER MARK}", "")
     lines = spark.read.text(files.literal(files.require(spark, path)))
     return lines.select(line_no.alias("line_no"), without_mark.alias("line"))
+
+
+def _read(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    rows = spark.read.parquet(files.literal(path))
+    return schemas.conform(rows, schema) if schema else rows

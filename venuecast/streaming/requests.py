@@ -45,7 +45,7 @@ def start_answering(
 
 def traffic_table(spark: SparkSession, arrivals: Arrivals) -> KeyedTable:
     """The counts per minute that `start_counting_traffic` keeps."""
-    return KeyedTable(spark, arrivals.table("traffic"), ["minute_start"])
+    return KeyedTable(spark, arrivals.table("traffic"), ["minute_start"], by_day=True)
 
 
 def start_counting_traffic(arrivals: Arrivals, visits: DataFrame, remember_for: str | None = None) -> StreamingQuery:
@@ -61,7 +61,7 @@ def start_counting_traffic(arrivals: Arrivals, visits: DataFrame, remember_for:
             F.count("reject_reason").alias("n_invalid"),
             F.count_if(F.isnull("reject_reason") & F.isnull("has_history")).alias("n_cold_start"),
         )
-        traffic.add(per_minute, batch_id)
+        traffic.add(materialize(per_minute), batch_id)
 
     return arrivals.start(_new_requests(spark, arrivals, remember_for), count)
 

@@ -48,13 +48,13 @@ def start_watching_drift(
     spark = baseline.sparkSession
     usual = stage(_category_counts(baseline).withColumnRenamed("n_rows", "n_baseline"))
     usual_totals = stage(usual.rows.groupBy("column_name").agg(F.sum("n_baseline").alias("baseline_total")))
-    counts = KeyedTable(spark, arrivals.table("counts"), [*_WEEK_AND_FEATURE, "value"])
+    counts = KeyedTable(spark, arrivals.table("counts"), [*_WEEK_AND_FEATURE, "value"], by_day=True)
     report = weekly_drift_table(spark, arrivals)
 
     def compare(batch: DataFrame, batch_id: int) -> None:
         changed = stage(batch.withColumnRenamed("n_rows", "n_current"))
         counts.upsert(changed.rows, batch_id)
-        weeks = materialize(lookup(counts.read(), changed, _WEEK_AND_FEATURE, "left_semi"))
+        weeks = materialize(lookup(counts.read(near=changed.rows), changed, _WEEK_AND_FEATURE, "left_semi"))
         totals = stage(weeks.groupBy(_WEEK_AND_FEATURE).agg(F.sum("n_current").alias("current_total")))
         lookups = [
             Lookup(usual, ["column_name", "value"]),
