@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_same_rows, configured, physical_plan, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, physical_plan, recorded_work, run_sql
 from venuecast.plans import (
     cleaning,
     cleaning_sql,
@@ -151,6 +151,22 @@ def test_scans_read_only_the_columns_that_are_needed(spark, tiny):
     assert "ReadSchema: struct<txn_id:bigint,id_persona:bigint,monto:double>" in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "table"), [(cleaning.clean_transactions, "raw_transactions"), (features.fit_features, "visit_history")]
+)
+def test_the_large_jobs_scan_their_largest_table_three_times(spark, tiny, query, table):
+    with recorded_work(spark) as work:
+        query(spark, tiny)
+    assert work.n_scans(table) == 3
+
+
+def test_recommending_sorts_only_the_visits_of_members_who_ask(spark, tiny):
+    with recorded_work(spark) as work:
+        serving.recommend(spark, tiny)
+    [latest_visits] = [plan for plan in work.plans if "max_by(struct(txn_id" in plan]
+    assert "LeftSemi" in latest_visits
+
+
 def test_every_query_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []

@@ -1,29 +1,32 @@
 """Scores, metrics, recommendations and importances of small hand-made networks."""
 
 import math
+from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
 import pytest
 
-from tests.support import table, tuples, visits
+from tests.support import configured, table, tuples, visits
 from venuecast import schemas
 from venuecast.core.staging import small_table
-from venuecast.model import importance
+from venuecast.model import backtest, importance
 from venuecast.model.bundle import Model
 from venuecast.model.classifier import check_size
-from venuecast.model.network import Scores
 from venuecast.model.recommender import Recommender
 from venuecast.model.scoring import LABEL_RANK, PREDICTION, score
 from venuecast.operators import metrics
+from venuecast.session import MODEL_BYTES
 from venuecast.sources.tables import load, table_path
 
 CONNECTIONS = "layer int, from_unit string, to_unit string, weight double"
 RANKS = "n_higher int, n_tied int, label_rank int, label_probability double"
 
 
-def constant_model(spark, **logits):
-    return Model.from_connections(small_table(spark, [(2, "bias", *entry) for entry in logits.items()], CONNECTIONS))
+def constant_model(spark, block_classes=100, **logits):
+    model = Model.from_connections(small_table(spark, [(2, "bias", *entry) for entry in logits.items()], CONNECTIONS))
+    network = replace(model.classifier.network, block_classes=block_classes)
+    return replace(model, classifier=replace(model.classifier, network=network))
 
 
 def ask(spark, *wishes):
@@ -34,18 +37,19 @@ def ask(spark, *wishes):
     return table(spark, records, schemas.REQUESTS)
 
 
-@pytest.fixture(scope="module")
-def town(spark):
+@pytest.fixture(scope="module", params=[2, 100], ids=["class_blocks", "one_piece"])
+def town(spark, request):
     """A model, a history and opening hours: three names at home in Alba and a far likelier one elsewhere."""
-    model = constant_model(spark, day=0.0, always=math.log(3), night=5.0, far=2_000.0, unvisited=9.0)
+    model = constant_model(spark, request.param, day=0.0, always=math.log(3), night=5.0, far=2_000.0, unvisited=9.0)
     homes = {"day": "Alba", "always": "Alba", "night": "Alba", "far": "Zeta", "no class": "Alba"}
     history = visits(spark, [{"establecimiento": name, "ciudad": city} for name, city in homes.items()])
     hours = [("day", 10, 22), ("night", 22, 2), ("far", 8, 8)]
     return model, history, small_table(spark, hours, "establecimiento string, open_hour int, close_hour int")
 
 
-def test_ties_go_to_the_smallest_name_and_huge_logits_are_safe(spark):
-    model = constant_model(spark, a=1_000.0, Z=1_000.0, b=-1_000.0)
+@pytest.mark.parametrize("block_classes", [1, 100])
+def test_ties_go_to_the_smallest_name_and_huge_logits_are_safe(spark, block_classes):
+    model = constant_model(spark, block_classes, a=1_000.0, Z=1_000.0, b=-1_000.0)
     rows = model.prepare(visits(spark, [{"establecimiento": name} for name in ("a", "b", "unknown")]))
     assert tuples(score(rows, model.classifier, [*PREDICTION, *LABEL_RANK], ["txn_id"])) == [
         (1, "Z", 1_000.0, 0.5, 0.5, 0, 2, 2),
@@ -76,8 +80,9 @@ def test_missing_and_unknown_values_and_weights_count_as_zero(spark):
 def test_empty_and_oversized_models_are_refused(spark):
     with pytest.raises(ValueError, match="no classes"):
         constant_model(spark)
-    with pytest.raises(ValueError, match="min_class_rows"):
-        check_size([36, 256, 1_000_000])
+    check_size(spark, [36, 1024, 256, 256, 1_000_000])
+    with configured(spark, {MODEL_BYTES: "50"}), pytest.raises(MemoryError, match=MODEL_BYTES):
+        constant_model(spark, **{"a name that takes most of the room": 1.0})
 
 
 def test_metrics_on_known_ranks(spark):
@@ -126,16 +131,53 @@ def test_unconstrained_answers_take_every_class(spark, town):
     assert tuples(answers, "rank", "establecimiento") == [(1, "far"), (2, "unvisited"), (3, "night")]
 
 
+def test_later_visits_are_ranked_among_their_candidates_by_the_model_and_by_popularity(spark, town):
+    model, history, hours = town
+    recommender = Recommender.load(model, history.union(history.where("establecimiento = 'day'")), hours)
+    noon, late = {"hora_inicio": datetime(2025, 1, 1, 12)}, {"hora_inicio": datetime(2025, 1, 1, 23)}
+    later = visits(
+        spark,
+        [
+            {"establecimiento": "day", **noon},
+            {"establecimiento": "always", **noon},
+            {"establecimiento": "day", **late},
+            {"establecimiento": "no class", **noon},
+            {"establecimiento": "far", "ciudad": "Zeta", "id_persona": 9, **noon},
+            {"establecimiento": "day", "hora_inicio": None},
+        ],
+    )
+    ranked = backtest.rank_later_visits(recommender, later)
+    assert tuples(ranked, "txn_id", "n_candidates", "recommended", "model_rank", "popular_rank") == [
+        (1, 2, ["always", "day"], 2, 1),
+        (2, 2, ["always", "day"], 1, 2),
+        (3, 1, ["always"], None, None),
+        (4, 2, ["always", "day"], None, None),
+        (5, 0, [], None, None),
+    ]
+    assert tuples(backtest.hit_rates(ranked)) == [(5, 0.2, 0.4, 0.2, 0.4)]
+    assert tuples(backtest.backtest_serving(recommender, later)) == [
+        ("Alba", True, 4, 0, 0.25, 0.5, 0.375),
+        ("Zeta", False, 1, 1, 0, 0, 0),
+    ]
+
+
+def test_a_recommender_for_given_requests_keeps_only_their_members(spark, town):
+    model, _, hours = town
+    history, asked = visits(spark, [{"id_persona": number} for number in range(50)]), ask(spark, ("Alba", 10, 5))
+    assert Recommender.load(model, history, hours).templates.latest.n_rows == 50
+    assert Recommender.load(model, history, hours, requests=asked).templates.latest.n_rows == 1
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, small):
-    """The stored model's prepared rows and classifier, with their input matrix and a loss function in NumPy."""
+    """The stored model's prepared rows and classifier, with their inputs and a loss function in NumPy."""
     model = Model.load(spark, table_path(small, "model_weights"))
     rows, classifier = model.prepare(load(spark, small, "visit_history")), model.classifier
     [block] = rows.toArrow().combine_chunks().to_batches()
-    block = block.filter(classifier.labels(block) >= 0)
+    block = block.filter(classifier.class_of(block["establecimiento"]) >= 0)
 
     def losses(inputs):
-        return Scores(classifier.network.logits(inputs), classifier.labels(block)).loss
+        return classifier.network.scores(inputs, classifier.class_of(block["establecimiento"])).loss
 
     return rows, classifier, classifier.inputs.encode(block), losses
 
@@ -145,18 +187,19 @@ def test_gradients_equal_finite_differences(labelled):
     found = {row.feature: row for row in importance.gradient_importance(rows, classifier).collect()}
     assert len(found) == 5
     for at, name in enumerate(classifier.inputs.numbers):
-        nudge = 1e-7 * np.eye(inputs.shape[1])[at]
-        slope = np.abs(losses(inputs + nudge) - losses(inputs - nudge)).mean() / 2e-7
-        assert found[name][1:] == pytest.approx((slope, slope / len(inputs)), rel=1e-3)
+        up, down = (losses(inputs._replace(numbers=inputs.numbers + step * np.eye(5)[at])) for step in (1e-7, -1e-7))
+        slope = np.abs(up - down).mean() / 2e-7
+        assert found[name][1:] == pytest.approx((slope, slope / len(up)), rel=1e-3)
 
 
 def test_permutation_importance_agrees_with_full_shuffles(labelled):
     rows, classifier, inputs, losses = labelled
     report = importance.permutation_importance(rows, classifier).collect()
     assert [row.rank for row in sorted(report, key=lambda row: -row.importance)] == list(range(1, 9))
-    donors = inputs[np.random.default_rng(0).permutation(len(inputs))]
+    donors, layout = inputs.take(np.random.default_rng(0).permutation(len(inputs.numbers))), classifier.inputs
     for row in report:
-        changes = losses(np.where(np.array(classifier.inputs.units) == row.feature, donors, inputs)) - losses(inputs)
+        is_shuffled = (np.array([*names]) == row.feature for names in (layout.numbers, layout.indicators))
+        changes = losses(inputs._make(map(np.where, is_shuffled, donors, inputs))) - losses(inputs)
         assert row.base_loss == pytest.approx(losses(inputs).mean())
         assert row.importance == pytest.approx(changes.mean(), abs=6 * changes.std() / len(changes) ** 0.5)
     repeated = importance.permutation_importance(rows.repartition(3), classifier).collect()

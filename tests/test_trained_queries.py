@@ -1,10 +1,15 @@
 """The training queries on the test history, judged on held-out rows."""
 
 import math
+import random
 from collections import Counter
+from datetime import datetime
 
-from tests.support import run_sql
-from venuecast.plans import training
+import pytest
+
+from tests.support import run_sql, tuples, visit_records, write_parquet
+from venuecast import schemas
+from venuecast.plans import evaluation, sampling, training
 from venuecast.plans.evaluation_sql import CATALOGUE, IS_OPEN
 from venuecast.plans.features_sql import FIT_FEATURES
 from venuecast.plans.serving_sql import BUILD_REQUEST_ROWS
@@ -74,3 +79,68 @@ def test_the_nightly_run_counts_the_rows_of_each_stage(spark, tiny):
     n_test = n_used - n_train - (n_used - n_train) // 2
     assert [stage.n_rows for stage in stages] == [1_000, names.total(), names.total(), n_train, n_test, None]
     assert stages[5].status == ("done" if stages[4].accuracy >= 0.65 else "skipped")
+
+
+def test_the_winning_trial_is_trained_anew_and_alone_meets_the_test_rows(spark, tiny):
+    rows = training.tune_then_train(spark, tiny).toPandas().sort_values(["stage", "trial"])
+    final, search, sizes = rows.iloc[0], rows.iloc[1:], used_names(tiny)
+    assert final["stage"] == "final" and list(search["trial"]) == list(range(1, 31))
+    assert (rows["n_rounds"] == (rows["best_round"] + 10).clip(upper=50)).all()
+    shared = ["trial", "hidden_sizes", "settings", "n_rounds", "best_round", "val_recall_at_3"]
+    assert list(final[shared]) == list(search.loc[search["val_recall_at_3"].idxmax(), shared])
+    assert search.drop(columns=["stage", *shared]).isna().all(axis=None) and final.notna().all()
+    assert final["test_recall_at_3"] > sum(n for _, n in sizes.most_common(3)) / sizes.total()
+
+
+@pytest.fixture(scope="module")
+def habits(tmp_path_factory):
+    """Made-up tables in which member m always goes to place m % 5, whose chain no other place has."""
+    folder, chance = tmp_path_factory.mktemp("habits"), random.Random(0)
+    members = [*range(20)] * 40 + [*range(0, 20, 5)] * 20
+    changes = [
+        {
+            "id_persona": member,
+            "hora_inicio": datetime(2024, chance.randint(1, 12), chance.randint(1, 28), 13),
+            "cadena": f"chain {member % 5}",
+            "establecimiento": f"place {member % 5}",
+        }
+        for member in members
+    ]
+    asked = {"received_at": datetime(2025, 1, 1), "ciudad": "Elsewhere", "hora": 13, "k": 1}
+    requests = [{"request_id": member, "id_persona": member, **asked} for member in range(21)]
+    closed_at_noon = [{"establecimiento": "place 4", "open_hour": 18, "close_hour": 23}]
+    write_parquet(folder / "visit_history.parquet", visit_records(changes), schemas.VISITS)
+    write_parquet(folder / "rec_requests.parquet", requests, schemas.REQUESTS)
+    write_parquet(folder / "opening_hours.parquet", closed_at_noon, schemas.OPENING_HOURS)
+    return str(folder)
+
+
+def test_a_trained_ranker_puts_each_members_habit_first_of_three(spark, habits):
+    answers = training.top_three_trained(spark, habits)
+    assert tuples(answers, "request_id", "rank") == [(member, rank) for member in range(21) for rank in (1, 2, 3)]
+    firsts = tuples(answers.where("rank = 1 AND used_real_user_data"), "request_id", "establecimiento")
+    assert firsts == [(member, f"place {member % 5}") for member in range(20)]
+    assert answers.where("abs(confidence_pct - 100 * probability) > 1e-9").isEmpty()
+
+
+def test_the_backtest_finds_habits_that_popularity_misses(spark, habits):
+    ranks = training.train_and_backtest(spark, habits)
+    n_later = run_sql("SELECT 1 FROM visit_history WHERE hora_inicio >= '2024-10-01'", habits).num_rows
+    outcomes = tuples(ranks.select("establecimiento", "n_candidates", "model_rank", "popular_rank").distinct())
+    assert ranks.count() == n_later and outcomes[0] == ("place 0", 4, 1, 1) and outcomes[4] == ("place 4", 4, None, None)
+    assert sorted(outcome[2:] for outcome in outcomes[1:4]) == [(1, 2), (1, 3), (1, 4)]
+
+
+def test_the_stratified_split_gives_every_frequent_name_its_share(spark, tiny):
+    rows, sizes = sampling.split_stratified(spark, tiny).toPandas(), used_names(tiny)
+    assert Counter(rows["establecimiento"]) == sizes
+    in_training = Counter(rows.loc[rows["split"] == "train", "establecimiento"])
+    assert all(abs(in_training[name] - 0.7 * n) < 1 for name, n in sizes.items())
+
+
+def test_the_importance_queries_cover_the_stored_models_inputs(spark, tiny):
+    shuffled = evaluation.permutation_importance(spark, tiny).toPandas().sort_values("rank")
+    assert list(shuffled["rank"]) == list(range(1, 9)) and shuffled["importance"].is_monotonic_decreasing
+    slopes = evaluation.gradient_importance(spark, tiny).toPandas()
+    assert len(slopes) == 5 and set(slopes["feature"]) < set(shuffled["feature"])
+    assert (slopes["mean_abs_gradient"] > slopes["importance"]).all() and (slopes["importance"] > 0).all()

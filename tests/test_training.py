@@ -8,14 +8,15 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from tests.support import assert_same_rows, visit_records, write_parquet
+from tests.support import assert_same_rows, configured, visit_records, write_parquet
 from venuecast import schemas
 from venuecast.jobs import modelling
-from venuecast.model import shards, training
+from venuecast.model import shards, training, tuning
 from venuecast.model.examples import Examples, in_split
-from venuecast.model.network import Network, Scores, count_parameters, cross_entropy
-from venuecast.model.scoring import PREDICTION, score
+from venuecast.model.network import Inputs, Network, count_parameters, layer_matrices
+from venuecast.model.scoring import LABEL_RANK, PREDICTION, score
 from venuecast.settings import Settings, TrainingSettings
 from venuecast.sources.tables import read_table
 
@@ -28,7 +29,6 @@ SETTINGS = Settings.parse(
     max_epochs = 6
     [search]
     n_trials = 5
-    halve_every = 2
     layer_choices = [[8, 16]]
     learning_rate = [0.001, 0.05]
     """
@@ -62,21 +62,25 @@ def examples(spark, history):
     return Examples.of(read_table(spark, history), SETTINGS)
 
 
-def test_backpropagation_equals_finite_differences():
-    generator, sizes = np.random.default_rng(0), (4, 5, 3, 3)
-    parameters = generator.normal(size=count_parameters(sizes))
-    inputs, labels = generator.normal(size=(7, 4)), generator.integers(3, size=7)
+@pytest.mark.parametrize("block_classes", [2, 5])
+def test_backpropagation_equals_finite_differences(block_classes):
+    generator, sizes = np.random.default_rng(0), (12, 5, 3, 5)
+    parameters, labels = generator.normal(size=count_parameters(sizes)), generator.integers(5, size=7)
+    switched_on = np.array([generator.choice([-1, 4, 5], 7), generator.choice([8, 11], 7)]).T
+    inputs = Inputs(generator.normal(size=(7, 4)), switched_on)
     masks = [2.0 * (generator.random((7, size)) < 0.5) for size in sizes[1:-1]]
 
     def loss(values):
-        return Scores(Network.view(sizes, values).forward(inputs, masks)[-1], labels).loss.sum()
+        network = Network.view(sizes, values)
+        logits = network.forward(inputs, masks)[-1] @ network.layers[-1][0] + network.layers[-1][1]
+        return (np.log(np.exp(logits).sum(axis=1)) - logits[range(7), labels]).sum()
 
-    network = Network.view(sizes, parameters)
+    network, exact = Network.view(sizes, parameters, block_classes), np.zeros_like(parameters)
     values = network.forward(inputs, masks)
-    losses, logit_slopes = cross_entropy(values[-1], labels)
-    assert losses.sum() == pytest.approx(loss(parameters))
-    slopes = dict(network.backward(values, logit_slopes, masks))
-    exact = Network(tuple((values[depth].T @ slopes[depth], slopes[depth].sum(axis=0)) for depth in range(3))).flat()
+    for depth, columns, slopes in network.backward(values, labels, masks):
+        units, fed = (slice(-1), values[depth - 1]) if depth else inputs.touched()
+        gradient = layer_matrices(sizes, exact)[depth]
+        gradient[units, columns], gradient[-1, columns] = fed.T @ slopes, slopes.sum(axis=0)
     estimated = [
         (loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(parameters))
     ]
@@ -97,7 +101,7 @@ def test_a_run_keeps_its_first_best_epoch_and_stops_when_patience_ends(examples)
         assert not run.is_finished
         run.record(shards.Measures(0, loss, 0, 0, 0, 0), np.full(1, epoch + 1))
     assert run.is_finished
-    assert (len(run.history), run.best_epoch, run.best_parameters[0]) == (5, 2, 2)
+    assert (len(run.history), run.best_epoch, run.best_state[0]) == (5, 2, 2)
 
 
 def test_a_stopped_training_resumes_to_the_same_result(examples, tmp_path, monkeypatch):
@@ -115,20 +119,67 @@ def test_a_stopped_training_resumes_to_the_same_result(examples, tmp_path, monke
         training.train_network(examples, SETTINGS.training, 1, str(tmp_path / "stopped"))
     resumed = training.train_network(examples, SETTINGS.training, 1, str(tmp_path / "stopped"))
     assert resumed.history == whole.history
-    assert np.array_equal(resumed.best_parameters, whole.best_parameters)
+    assert np.array_equal(resumed.best_state, whole.best_state)
     assert len(passes) == 5 + 4
 
 
-def test_merging_in_a_tree_gives_the_same_average(examples, monkeypatch):
+def test_merging_stripes_in_tasks_gives_the_same_average(examples, monkeypatch):
     step = training.Run(examples, SETTINGS.training, seed=0).next_step()
-    monkeypatch.setattr(shards, "_MAX_SHARD_ROWS", 200)
-    with shards.Shards(examples, seed=0) as sharded:
-        [(measures, parameters)] = sharded.run([step])
-        monkeypatch.setattr(shards, "_MERGE_BYTES", 2 * step.parameters.nbytes)
+    with shards.Shards(replace(examples, n_shards=7), seed=0) as sharded:
+        [(measures, state)] = sharded.run([step])
+        monkeypatch.setattr(shards, "_MERGE_BYTES", step.state.nbytes)
         for merged_measures, merged in sharded.run([step, step]):
-            assert merged_measures == pytest.approx(measures)
-            assert merged == pytest.approx(parameters, abs=1e-6)
-    assert sharded.n_shards == 7
+            assert merged_measures == measures and np.array_equal(merged, state)
+    assert state[1:].any(axis=1).all()
+
+
+def test_the_model_does_not_depend_on_the_cluster(spark, history, tmp_path, monkeypatch):
+    runs = []
+    for n_cores in (2, 128):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        names = ("spark.sql.shuffle.partitions", "spark.sql.execution.arrow.maxRecordsPerBatch")
+        with configured(spark, dict(zip(names, (str(n_cores), str(50 + n_cores))))):
+            examples = Examples.of(read_table(spark, history), SETTINGS)
+            runs.append(training.train_network(examples, SETTINGS.training, 1, str(tmp_path / str(n_cores))))
+    assert examples.n_shards == 4
+    assert runs[0].history == runs[1].history and np.array_equal(runs[0].best_state, runs[1].best_state)
+
+
+def test_blocks_of_classes_train_and_score_like_one_piece(examples):
+    run = training.Run(examples, replace(SETTINGS.training, learning_rate=0.002), seed=0)
+    with shards.Shards(examples, seed=0) as sharded:
+        whole, in_blocks = sharded.run([run.next_step(), replace(run.next_step(), block_classes=4)])
+    assert in_blocks[0] == pytest.approx(whole[0]) and in_blocks[1] == pytest.approx(whole[1], abs=1e-5)
+
+    classifier, outputs = run.classifier(), [*PREDICTION, *LABEL_RANK]
+    blocked = replace(classifier, network=replace(classifier.network, block_classes=4))
+    assert_same_rows(*(score(examples.rows, one, outputs, ["txn_id"]) for one in (classifier, blocked)))
+
+
+def test_every_one_of_six_hundred_chains_is_learnt(spark, tmp_path):
+    changes = [{"cadena": f"chain {at % 600}", "establecimiento": f"place {at * 7 % 600}"} for at in range(18_000)]
+    history = write_parquet(tmp_path / "visits.parquet", visit_records(changes), schemas.VISITS)
+    compact = Settings.preset("compact")
+    settings = replace(compact, training=replace(compact.training, max_epochs=15))
+    trained = modelling.train(spark, history, str(tmp_path / "model"), settings)
+    assert trained.examples.inputs.indicators["cadena_encoded"] == 600
+    assert trained.test_metrics["accuracy"] > 0.95
+
+
+def test_the_production_layers_learn(examples, tmp_path):
+    run = training.train_network(examples, TrainingSettings(max_epochs=3), 1, str(tmp_path))
+    assert run.sizes[1:-1] == (1024, 256, 256)
+    assert run.history[0].train_loss > run.history[1].train_loss > run.history[2].train_loss
+
+
+def test_every_trial_runs_to_its_own_stop_as_it_would_alone(examples, tmp_path):
+    settings = replace(SETTINGS, training=replace(SETTINGS.training, max_epochs=8, patience=3))
+    trials = tuning.search(examples, settings)
+    assert [len(trial.history) for trial in trials] == [min(8, trial.best_epoch + 3) for trial in trials]
+    worst = min(tuning.trial_table(trials).collect(), key=lambda trial: trial.val_recall_at_3)
+    listed = TrainingSettings(tuple(map(int, worst.hidden_sizes.split(","))), **json.loads(worst.settings))
+    alone = training.train_network(examples, listed, settings.data.seed, str(tmp_path), tuning.GOAL)
+    assert (len(alone.history), alone.best.val_recall_at_3) == (worst.n_epochs, worst.val_recall_at_3)
 
 
 def test_the_stored_model_is_the_best_one_and_finds_the_signal(spark, history, tmp_path):
@@ -139,9 +190,10 @@ def test_the_stored_model_is_the_best_one_and_finds_the_signal(spark, history, t
     classifier = trained.model.classifier
     reloaded = score(trained.model.prepare(trained.examples.visits), classifier, PREDICTION, ["txn_id"])
     assert_same_rows(reloaded, score(trained.examples.rows, trained.run.classifier(), PREDICTION, ["txn_id"]))
-    on_val = score(in_split(trained.examples.rows, "val"), classifier, ["label_probability"])
-    lowest = min(measures.val_loss for measures in trained.run.history)
-    assert on_val.selectExpr("avg(-ln(label_probability))").first()[0] == pytest.approx(lowest, rel=1e-4)
+    best = min(trained.run.history, key=lambda measures: measures.val_loss)
+    for split, loss in (("train", best.train_loss), ("val", best.val_loss)):
+        rescored = score(in_split(trained.examples.rows, split), classifier, ["label_probability"])
+        assert rescored.selectExpr("avg(-ln(label_probability))").first()[0] == pytest.approx(loss, rel=1e-4)
     assert trained.model.homes.where("establecimiento = 'place 3'").first().ciudad == "city 3"
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuecast import schemas
-from venuecast.model.classifier import MAX_PARAMETERS, Classifier, InputLayout, check_size
+from venuecast.core.staging import measure
+from venuecast.model.classifier import Classifier, InputLayout, check_bytes, check_size
 from venuecast.model.network import Layer, Network
 from venuecast.operators.features import FEATURE_TABLE, FittedFeatures
 from venuecast.operators.frequencies import null_non_finite
@@ -56,7 +57,7 @@ class Model:
         if not files.exists(spark, f"{folder}/classifier.json"):
             return cls.from_connections(read_table(spark, folder, schemas.MODEL_WEIGHTS))
         layout = files.read_json(spark, f"{folder}/classifier.json")
-        check_size(layout["sizes"])
+        check_size(spark, layout["sizes"])
         parameters = np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/parameters.npy")))
         network = Network.view(layout["sizes"], parameters)
         classifier = Classifier(InputLayout(**layout["inputs"]), network, layout["classes"])
@@ -69,8 +70,7 @@ class Model:
         Layer 1 leads to the hidden units and layer 2 to the classes. Anything unknown or missing counts as 0.
         """
         used = null_non_finite(weights.where(F.col("layer").isin(1, 2))).fillna(0.0)
-        if used.count() > MAX_PARAMETERS:
-            raise ValueError(f"The model has more than {MAX_PARAMETERS:,} connections")
+        check_bytes(weights.sparkSession, measure(used).n_bytes)
         connections = used.toArrow().to_pandas()
         first, second = (connections[connections["layer"] == layer] for layer in (1, 2))
 
@@ -81,7 +81,7 @@ class Model:
         }
         inputs = [*_TABLE_NUMBERS, *(f"{name}={value}" for name, values in indicators.items() for value in values)]
         hidden, classes = sorted(set(first["to_unit"]) - {_BIAS}), sorted(set(second["to_unit"]))
-        check_size([len(inputs), len(hidden), len(classes)])
+        check_size(weights.sparkSession, [len(inputs), len(hidden), len(classes)])
 
         network = Network((_dense_layer(first, inputs, hidden), _dense_layer(second, hidden, classes)))
         features = FittedFeatures(FEATURE_TABLE.only(*_TABLE_NUMBERS), tables={}, max_tenure=None)

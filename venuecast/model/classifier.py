@@ -5,82 +5,81 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-from venuecast.model.network import Network, count_parameters
+from venuecast.model.network import Inputs, Network, Scores, count_parameters
+from venuecast.session import MODEL_BYTES, size_limit
 
 LABEL = "establecimiento"
-# Every task gets a copy of the network, so its size is checked before it is built or loaded.
-MAX_PARAMETERS = 50_000_000
+BLOCK_ROWS = 2_000
 
-_BLOCK_CELLS = 4_000_000
-_BLOCK_ROWS = 2_000
 
-
-def check_size(sizes: Sequence[int]) -> None:
-    """Refuse layer sizes that give no classes, or a network too large to send to every task."""
+def check_size(spark: SparkSession, sizes: Sequence[int], name_bytes: int = 0) -> None:
+    """Refuse layer sizes that give no classes, or a model beyond the memory that the session grants a worker."""
     if sizes[-1] == 0:
         raise ValueError("The model has no classes")
-    if count_parameters(sizes) > MAX_PARAMETERS:
-        raise ValueError(
-            f"Layers of sizes {tuple(sizes)} exceed {MAX_PARAMETERS:,} parameters;"
-            " raise min_class_rows or narrow the last hidden layer"
-        )
+    check_bytes(spark, 8 * count_parameters(sizes) + name_bytes)
 
 
-def blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a matrix of `width` numbers per row stays small."""
-    n_rows = min(max(_BLOCK_CELLS // width, 16), _BLOCK_ROWS)
-    for batch in batches:
-        for start in range(0, batch.num_rows, n_rows):
-            yield batch.slice(start, n_rows)
+def check_bytes(spark: SparkSession, n_bytes: int) -> None:
+    """Every Python worker gets a copy of the model, so its size is checked before it is built or loaded."""
+    if n_bytes > size_limit(spark, MODEL_BYTES):
+        raise MemoryError(f"The model takes {n_bytes:,} bytes; raise {MODEL_BYTES} along with the workers' memory")
+
+
+class Positions:
+    """Where values stand in a list. The index is built once, however many blocks are looked up."""
+
+    def __init__(self, values: Sequence[str]):
+        self._index = pd.Index(values, dtype=object)
+
+    def __call__(self, column: pa.Array) -> np.ndarray:
+        """The position of each entry of the column, or -1."""
+        return self._index.get_indexer(column.to_numpy(zero_copy_only=False))
 
 
 @dataclass(frozen=True)
 class InputLayout:
-    """How columns become input units: one unit per number, then one per listed value of each indicator column.
+    """How columns become input units: one unit per number, then one per value of each indicator column.
 
-    With `centers` and `scales`, numbers are compressed by asinh and standardised, as amounts and visit counts
-    have long tails. Nulls count as 0, and unlisted values switch on no unit.
+    An indicator is given by its values or, if the column holds codes from 0, by their number. With `centers` and
+    `scales`, numbers are compressed by asinh and standardised, as amounts and visit counts have long tails. Nulls
+    count as 0, and unlisted values switch on no unit.
     """
 
     numbers: Sequence[str]
-    indicators: Mapping[str, Sequence[str] | Sequence[int]]
+    indicators: Mapping[str, Sequence[str] | int]
     centers: Sequence[float] | None = None
     scales: Sequence[float] | None = None
 
-    @cached_property
-    def units(self) -> list[str]:
-        """For each input unit, the column that feeds it."""
-        return [*self.numbers, *(name for name, values in self.indicators.items() for _ in values)]
+    @property
+    def n_units(self) -> int:
+        """The width of the first layer's input."""
+        return len(self.numbers) + sum(map(_n_values, self.indicators.values()))
 
     @property
     def columns(self) -> list[str]:
         """The columns that are read."""
         return list(dict.fromkeys([*self.numbers, *self.indicators]))
 
-    def encode(self, block: pa.RecordBatch) -> np.ndarray:
-        """The input matrix of a block of rows."""
-        return self.expand(*self.condense(block))
-
-    def condense(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's numbers, and the unit that each of its indicator columns switches on, or -1."""
+    def encode(self, block: pa.RecordBatch) -> Inputs:
+        """The inputs of a block of rows."""
         numbers = np.array([block[name].to_numpy(zero_copy_only=False) for name in self.numbers], np.float64).T
         numbers[~np.isfinite(numbers)] = 0
+        if self.centers is not None:
+            numbers = (np.arcsinh(numbers) - self.centers) / self.scales
         switched_on, first_unit = np.empty((block.num_rows, len(self.indicators)), np.int32), len(self.numbers)
         for at, (name, values) in enumerate(self.indicators.items()):
-            found = positions(block[name], values)
-            switched_on[:, at] = np.where(found >= 0, first_unit + found, -1)
-            first_unit += len(values)
-        return numbers if self.centers is None else (np.arcsinh(numbers) - self.centers) / self.scales, switched_on
+            found = self._listed[name](block[name]) if name in self._listed else block[name].fill_null(-1).to_numpy()
+            switched_on[:, at] = np.where((0 <= found) & (found < _n_values(values)), first_unit + found, -1)
+            first_unit += _n_values(values)
+        return Inputs(numbers, switched_on)
 
-    def expand(self, numbers: np.ndarray, switched_on: np.ndarray) -> np.ndarray:
-        """The input matrix of condensed rows. A spare last column takes the -1s."""
-        inputs = np.zeros((len(numbers), len(self.units) + 1), numbers.dtype)
-        inputs[:, : len(self.numbers)] = numbers
-        np.put_along_axis(inputs, switched_on, 1, axis=1)
-        return inputs[:, :-1]
+    @cached_property
+    def _listed(self) -> dict[str, Positions]:
+        return {name: Positions(values) for name, values in self.indicators.items() if not isinstance(values, int)}
 
 
 @dataclass(frozen=True, eq=False)
@@ -91,15 +90,27 @@ class Classifier:
     network: Network
     classes: Sequence[str]
 
-    def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Blocks of a size that suits the network's widest layer."""
-        return blocks(batches, max(self.network.sizes))
+    @cached_property
+    def class_names(self) -> pa.Array:
+        """The classes, ready to be taken by number."""
+        return pa.array(self.classes, pa.string())
+
+    @cached_property
+    def class_of(self) -> Positions:
+        """The class of each name in a column, or -1 if that is no class."""
+        return Positions(self.classes)
+
+    def scores(self, block: pa.RecordBatch) -> Scores:
+        """The scores of a block of rows over all classes, with their establishments as labels."""
+        return self.network.scores(self.inputs.encode(block), self.class_of(block[LABEL]))
 
-    def labels(self, block: pa.RecordBatch) -> np.ndarray:
-        """The class of each row's establishment, or -1 if that is no class."""
-        return positions(block[LABEL], self.classes)
+
+def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the logits of a block of rows and a block of classes stay small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BLOCK_ROWS):
+            yield batch.slice(start, BLOCK_ROWS)
 
 
-def positions(column: pa.Array, values: Sequence) -> np.ndarray:
-    """Where each entry of the column stands among the values, or -1."""
-    return pc.index_in(column, pa.array(values, column.type)).fill_null(-1).to_numpy()
+def _n_values(values: Sequence[str] | int) -> int:
+    return values if isinstance(values, int) else len(values)

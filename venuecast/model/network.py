@@ -1,36 +1,73 @@
-"""The matrix arithmetic that one task does on one block of rows."""
+"""The matrix arithmetic that one task does on one block of rows.
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+Categories and classes both grow with the data. A category's first-layer weights are therefore looked up by its
+unit, and the output layer is worked through in blocks of classes, whose maxima, sums and ranks are merged.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
+BLOCK_CLASSES = 2_048
+
 Layer = tuple[np.ndarray, np.ndarray]
+# Some classes in rising order, and their logits by row and class.
+LogitBlock = tuple[np.ndarray, np.ndarray]
+
+
+class Inputs(NamedTuple):
+    """Each row's numbers, which feed the first units, and the unit that each indicator column switches on, or -1."""
+
+    numbers: np.ndarray
+    switched_on: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "Inputs":
+        """Some of the rows."""
+        return Inputs(self.numbers[rows], self.switched_on[rows])
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The product with a matrix that has a row for every unit."""
+        sums = self.numbers @ weights[: self.numbers.shape[1]]
+        for units, are_all_on in zip(self.switched_on.T, (self.switched_on >= 0).all(axis=0), strict=True):
+            sums += weights.take(units, axis=0) if are_all_on else weights[units] * (units >= 0)[:, None]
+        return sums
+
+    def touched(self) -> tuple[np.ndarray, np.ndarray]:
+        """The units that any row feeds, and the input matrix of just those."""
+        n_rows, n_numbers = self.numbers.shape
+        units, places = np.unique(self.switched_on, return_inverse=True)
+        indicators = np.zeros((n_rows, len(units)), self.numbers.dtype)
+        indicators[np.arange(n_rows)[:, None], places.reshape(self.switched_on.shape)] = 1
+        first = units.searchsorted(0)
+        return np.concatenate([np.arange(n_numbers), units[first:]]), np.hstack([self.numbers, indicators[:, first:]])
 
 
 @dataclass(frozen=True, eq=False)
 class Network:
-    """A perceptron with ReLU hidden layers, as (weights, biases) per layer."""
+    """A perceptron with ReLU hidden layers, as (weights, biases) per layer. `block_classes` changes no result."""
 
     layers: tuple[Layer, ...]
+    block_classes: int = BLOCK_CLASSES
 
     @classmethod
-    def view(cls, sizes: Sequence[int], parameters: np.ndarray) -> "Network":
+    def view(cls, sizes: Sequence[int], parameters: np.ndarray, block_classes: int = BLOCK_CLASSES) -> "Network":
         """A network whose layers are views into one flat vector."""
-        layers, start = [], 0
-        for n_in, n_out in pairwise(sizes):
-            block = parameters[start : start + (n_in + 1) * n_out].reshape(n_in + 1, n_out)
-            layers.append((block[:-1], block[-1]))
-            start += block.size
-        return cls(tuple(layers))
+        return cls(tuple((matrix[:-1], matrix[-1]) for matrix in layer_matrices(sizes, parameters)), block_classes)
 
     @property
     def sizes(self) -> tuple[int, ...]:
         """The numbers of inputs, of each layer's hidden units, and of classes."""
         return (len(self.layers[0][0]), *(len(biases) for _, biases in self.layers))
 
+    @property
+    def class_blocks(self) -> list[slice]:
+        """The columns of the output layer, block by block."""
+        return [slice(first, first + self.block_classes) for first in range(0, self.sizes[-1], self.block_classes)]
+
     def flat(self) -> np.ndarray:
         """The vector that `view` takes."""
         return np.concatenate([part.ravel() for layer in self.layers for part in layer])
@@ -38,46 +75,71 @@ class Network:
     def only(self, classes: np.ndarray) -> "Network":
         """The same network with some of its outputs."""
         weights, biases = self.layers[-1]
-        return Network((*self.layers[:-1], (weights[:, classes], biases[classes])))
+        return replace(self, layers=(*self.layers[:-1], (weights[:, classes], biases[classes])))
 
-    def forward(self, inputs: np.ndarray, masks: Sequence[np.ndarray] = ()) -> list[np.ndarray]:
-        """The inputs, each hidden layer's values (times its dropout mask, if given) and the logits."""
-        values = [inputs]
-        for depth, (weights, biases) in enumerate(self.layers):
-            sums = values[-1] @ weights
+    def forward(self, inputs: Inputs, masks: Sequence[np.ndarray] = ()) -> list[np.ndarray]:
+        """Each hidden layer's values, times its dropout mask if given."""
+        values = []
+        for depth, (weights, biases) in enumerate(self.layers[:-1]):
+            sums = values[-1] @ weights if depth else inputs.times(weights)
             sums += biases
-            if depth < len(self.layers) - 1:
-                np.maximum(sums, 0, out=sums)
-                if masks:
-                    sums *= masks[depth]
-            values.append(sums)
+            np.maximum(sums, 0, out=sums)
+            values.append(sums * masks[depth] if masks else sums)
         return values
 
     def backward(
-        self, values: list[np.ndarray], slopes: np.ndarray, masks: Sequence[np.ndarray] = ()
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """From a loss's slopes by the logits, its slopes by each layer's sums, from the last layer to the first."""
-        for depth in reversed(range(len(self.layers))):
-            yield depth, slopes
-            if depth:
-                slopes = (slopes @ self.layers[depth][0].T) * (values[depth] > 0)
-                if masks:
-                    slopes *= masks[depth - 1]
-
-    def logits(self, inputs: np.ndarray) -> np.ndarray:
-        """One logit per row and class. Classes with equal weights tie exactly, whatever the BLAS kernel does."""
-        logits = self.forward(inputs)[-1]
-        copies, originals = self._equal_classes
-        logits[:, copies] = logits[:, originals]
+        self, values: list[np.ndarray], labels: np.ndarray, masks: Sequence[np.ndarray] = ()
+    ) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """The cross-entropy's slopes by the sums of each class block and then each hidden layer, last to first.
+
+        Each comes with its layer's depth and columns, whose weights are not read again and may be changed at once.
+        """
+        odds = [self._block_logits(values[-1], columns) for columns in self.class_blocks]
+        greatest = np.max([block.max(axis=1, keepdims=True) for block in odds], axis=0)
+        total = sum(np.exp(block - greatest, out=block).sum(axis=1, keepdims=True) for block in odds)
+        passed_down = 0
+        for columns, slopes in zip(self.class_blocks, odds, strict=True):
+            slopes *= 1 / total
+            rows = np.flatnonzero((columns.start <= labels) & (labels < columns.stop))
+            slopes[rows, labels[rows] - columns.start] -= 1
+            passed_down = passed_down + slopes @ self.layers[-1][0][:, columns].T
+            yield len(values), columns, slopes
+        for depth in reversed(range(len(values))):
+            slopes = passed_down * (values[depth] > 0) * (masks[depth] if masks else 1)
+            passed_down = slopes @ self.layers[depth][0].T if depth else None
+            yield depth, slice(None), slopes
+
+    def scores(
+        self, inputs: Inputs, labels: np.ndarray, competes: Callable[[np.ndarray], np.ndarray] | None = None
+    ) -> "Scores":
+        """The rows' scores over all classes, or over those that `competes` marks by row among some classes."""
+        top = self.forward(inputs)[-1]
+
+        def blocks() -> Iterator[LogitBlock]:
+            for columns, classes, originals in self._blocks_with_copies:
+                logits = self._block_logits(top, columns)[:, originals]
+                yield classes, np.where(competes(classes), logits, -np.inf) if competes else logits
+
+        return Scores(blocks if len(self._blocks_with_copies) > 1 else list(blocks()).copy, labels)
+
+    def _block_logits(self, top: np.ndarray, columns: slice) -> np.ndarray:
+        weights, biases = self.layers[-1]
+        logits = top @ weights[:, columns]
+        logits += biases[columns]
         return logits
 
     @cached_property
-    def _equal_classes(self) -> tuple[np.ndarray, np.ndarray]:
+    def _blocks_with_copies(self) -> list[tuple[slice, np.ndarray, np.ndarray | slice]]:
+        """A class takes the logit of the first one with equal weights, so that they tie whatever BLAS does."""
         first_seen: dict[bytes, int] = {}
         columns = np.vstack(self.layers[-1]).T
         originals = np.array([first_seen.setdefault(column.tobytes(), at) for at, column in enumerate(columns)])
-        copies = np.flatnonzero(originals != np.arange(len(originals)))
-        return copies, originals[copies]
+        blocks = []
+        for block in self.class_blocks:
+            classes = np.flatnonzero((block.start <= originals) & (originals < block.stop))
+            taken = slice(None) if len(first_seen) == len(originals) else originals[classes] - block.start
+            blocks += [(block, classes, taken)] if len(classes) else []
+        return blocks
 
 
 def count_parameters(sizes: Sequence[int]) -> int:
@@ -85,77 +147,106 @@ def count_parameters(sizes: Sequence[int]) -> int:
     return sum((n_in + 1) * n_out for n_in, n_out in pairwise(sizes))
 
 
-def softmax(logits: np.ndarray) -> np.ndarray:
-    """Each row's probabilities, however large its logits."""
-    odds = logits - logits.max(axis=1, keepdims=True)
-    np.exp(odds, out=odds)
-    odds /= odds.sum(axis=1, keepdims=True)
-    return odds
-
-
-def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's loss, and the loss's slopes by the logits, which are overwritten to hold them."""
-    at_label = np.arange(len(labels)), labels
-    logits -= logits.max(axis=1, keepdims=True)
-    shortfall = -logits[at_label]
-    slopes = np.exp(logits, out=logits)
-    total = slopes.sum(axis=1)
-    slopes *= 1 / total[:, None]
-    slopes[at_label] -= 1
-    return shortfall + np.log(total), slopes
+def layer_matrices(sizes: Sequence[int], flat: np.ndarray) -> list[np.ndarray]:
+    """Views of the last axis as one matrix per layer, with the biases in its last row."""
+    ends = np.cumsum([(n_in + 1) * n_out for n_in, n_out in pairwise(sizes)])
+    parts = zip(np.split(flat, ends[:-1], axis=-1), pairwise(sizes), strict=True)
+    return [part.reshape(*flat.shape[:-1], n_in + 1, n_out) for part, (n_in, n_out) in parts]
 
 
 class Scores:
-    """What follows from a block's logits and labels, each computed when first asked for. Ties go left."""
-
-    def __init__(self, logits: np.ndarray, labels: np.ndarray):
-        self.logits, self.labels = logits, labels
+    """What follows from some rows' logits and labels, each computed when first asked for. Ties go to the first class.
+
+    `blocks` gives the logits anew for each pass over them. A logit of -inf marks a class that does not compete.
+    """
+
+    def __init__(self, blocks: Callable[[], Iterable[LogitBlock]], labels: np.ndarray):
+        self._blocks, self.labels, self._rows = blocks, labels, np.arange(len(labels))
+
+    def best(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's `k` best classes and their logits, which are -inf where too few classes compete."""
+        leaders, leading_logits = [], []
+        for classes, logits in self._blocks():
+            remaining = logits.copy()
+            for _ in range(k):
+                at = remaining.argmax(axis=1)
+                leaders.append(classes[at])
+                leading_logits.append(remaining[self._rows, at])
+                remaining[self._rows, at] = -np.inf
+        classes, logits = np.array(leaders), np.array(leading_logits)
+        order = np.lexsort((classes, -logits), axis=0)[:k]
+        return classes[order, self._rows].T, logits[order, self._rows].T
+
+    def probability_of(self, logits: np.ndarray) -> np.ndarray:
+        """The probabilities of some logits per row."""
+        return np.exp(logits - self._shift) / self._total_odds[:, None]
 
     @cached_property
     def predicted(self) -> np.ndarray:
         """The best class."""
-        return self.logits.argmax(axis=1)
+        return self.best(1)[0][:, 0]
 
     @cached_property
     def logit(self) -> np.ndarray:
         """The best class's logit."""
-        return self._logit_of(self.predicted)
+        return self._peaks[0]
+
+    @cached_property
+    def label_logit(self) -> np.ndarray:
+        """The label's logit; -inf if it is no class."""
+        return self._peaks[1]
 
     @cached_property
     def probability(self) -> np.ndarray:
         """The best class's probability."""
-        odds = self.logits - self.logit[:, None]
-        return 1 / np.exp(odds, out=odds).sum(axis=1)
+        return 1 / self._total_odds
 
     @cached_property
     def label_probability(self) -> np.ndarray:
         """The label's probability."""
-        return np.exp(self._logit_of(self.labels) - self.logit) * self.probability
+        return self.probability_of(self.label_logit[:, None])[:, 0]
 
     @cached_property
     def loss(self) -> np.ndarray:
         """The cross-entropy, finite even where the label's probability underflows."""
-        return self.logit - self._logit_of(self.labels) - np.log(self.probability)
+        return self.logit - self.label_logit + np.log(self._total_odds)
 
     @cached_property
     def n_higher(self) -> np.ndarray:
         """The number of classes that beat the label."""
-        return np.count_nonzero(self.logits > self._logit_of(self.labels)[:, None], axis=1)
+        return self._rivals[0]
 
     @cached_property
     def n_tied(self) -> np.ndarray:
         """The number of classes level with the label, itself included."""
-        return np.count_nonzero(self._is_tied, axis=1)
+        return self._rivals[1]
 
     @cached_property
     def label_rank(self) -> np.ndarray:
         """The label's position from 1."""
-        is_earlier = np.arange(self.logits.shape[1]) < self.labels[:, None]
-        return self.n_higher + np.count_nonzero(self._is_tied & is_earlier, axis=1) + 1
+        return self.n_higher + self._rivals[2] + 1
+
+    @cached_property
+    def _peaks(self) -> np.ndarray:
+        def of_block(classes: np.ndarray, logits: np.ndarray) -> list[np.ndarray]:
+            at = classes.searchsorted(self.labels).clip(max=len(classes) - 1)
+            return [logits.max(axis=1), np.where(classes[at] == self.labels, logits[self._rows, at], -np.inf)]
+
+        return np.max([of_block(*block) for block in self._blocks()], axis=0)
+
+    @cached_property
+    def _shift(self) -> np.ndarray:
+        return np.where(self.logit == -np.inf, 0, self.logit)[:, None]
+
+    @cached_property
+    def _total_odds(self) -> np.ndarray:
+        """Against the best class, and so at least 1."""
+        return np.maximum(sum(np.exp(logits - self._shift).sum(axis=1) for _, logits in self._blocks()), 1)
 
     @cached_property
-    def _is_tied(self) -> np.ndarray:
-        return self.logits == self._logit_of(self.labels)[:, None]
+    def _rivals(self) -> np.ndarray:
+        def of_block(classes: np.ndarray, logits: np.ndarray) -> np.ndarray:
+            is_higher, is_tied = logits > self.label_logit[:, None], logits == self.label_logit[:, None]
+            return np.count_nonzero([is_higher, is_tied, is_tied & (classes < self.labels[:, None])], axis=2)
 
-    def _logit_of(self, classes: np.ndarray) -> np.ndarray:
-        return self.logits[np.arange(len(classes)), classes]
+        return sum(of_block(*block) for block in self._blocks())

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from venuecast.model.classifier import LABEL, Classifier
+from venuecast.model.classifier import LABEL, Classifier, blocks
 from venuecast.model.network import Scores
 
 PREDICTION = ("predicted", "logit", "probability", "label_probability")
@@ -32,10 +32,9 @@ def score(prepared: DataFrame, classifier: Classifier, outputs: Sequence[str], k
     """
 
     def score_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        class_names = pa.array(classifier.classes, pa.string())
-        for block in classifier.blocks(batches):
-            scores = Scores(classifier.network.logits(classifier.inputs.encode(block)), classifier.labels(block))
-            computed = {name: _as_arrow(scores, name, class_names) for name in outputs}
+        for block in blocks(batches):
+            scores = classifier.scores(block)
+            computed = {name: _as_arrow(scores, name, classifier.class_names) for name in outputs}
             yield pa.RecordBatch.from_pydict({name: block[name] for name in keep} | computed)
 
     fields = [prepared.schema[name] for name in keep] + [StructField(name, _TYPES[name]) for name in outputs]

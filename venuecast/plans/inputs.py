@@ -23,10 +23,13 @@ def stored_model(spark: SparkSession, data_dir: str) -> Model:
     return Model.load(spark, table_path(data_dir, "model_weights"))
 
 
-def stored_recommender(spark: SparkSession, data_dir: str, model: str | None = None) -> Recommender:
+def stored_recommender(
+    spark: SparkSession, data_dir: str, model: str | None = None, requests: str | None = None
+) -> Recommender:
     """A recommender over the folder's history and opening hours, with the given model or the folder's own."""
     history, hours = table_path(data_dir, "visit_history"), table_path(data_dir, "opening_hours")
-    return serving.load_recommender(spark, model or table_path(data_dir, "model_weights"), history, hours)
+    model = model or table_path(data_dir, "model_weights")
+    return serving.load_recommender(spark, model, history, hours, requests=requests)
 
 
 def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Queries from posted requests to recommendations."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from venuecast.core.staging import small_table
 from venuecast.jobs import serving
@@ -63,22 +62,22 @@ def candidate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top k establishments for each request, within its city and open at its hour."""
-    recommender = stored_recommender(spark, data_dir)
-    return serving.recommend(spark, table_path(data_dir, "rec_requests"), recommender, scratch_folder(spark, "answers"))
+    asked = table_path(data_dir, "rec_requests")
+    recommender = stored_recommender(spark, data_dir, requests=asked)
+    return serving.recommend(spark, asked, recommender, scratch_folder(spark, "answers"))
 
 
 def recommend_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One response document per valid request, with its ordered recommendations and flags."""
-    recommender = stored_recommender(spark, data_dir)
-    return serving.respond(spark, table_path(data_dir, "rec_requests"), recommender, scratch_folder(spark, "responses"))
+    asked = table_path(data_dir, "rec_requests")
+    recommender = stored_recommender(spark, data_dir, requests=asked)
+    return serving.respond(spark, asked, recommender, scratch_folder(spark, "responses"))
 
 
 def recommend_unconstrained(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three likeliest establishments for each request, with no city or time filter."""
-    recommender = Recommender.unconstrained(stored_model(spark, data_dir), load(spark, data_dir, "visit_history"))
-    answers = recommender.answers(_valid_requests(spark, data_dir).withColumn("k", F.lit(3)))
-    confidence = (100 * F.col("probability")).alias("confidence_pct")
-    return answers.select("request_id", "rank", "establecimiento", "probability", confidence)
+    inputs = (table_path(data_dir, name) for name in ("rec_requests", "model_weights", "visit_history"))
+    return serving.predict(spark, *inputs, scratch_folder(spark, "answers")).drop("used_real_user_data")
 
 
 def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.venuecast.broadcastBytes"
 HOT_KEY_ROWS = "spark.venuecast.hotKeyRows"
+MODEL_BYTES = "spark.venuecast.modelBytes"
 PAIR_BLOCK_ROWS = "spark.venuecast.pairBlockRows"
 SINGLE_TASK_ROWS = "spark.venuecast.singleTaskRows"
 
@@ -19,6 +20,7 @@ SINGLE_TASK_ROWS = "spark.venuecast.singleTaskRows"
 _DEFAULT_LIMITS = {
     BROADCAST_BYTES: 64 * 1024 * 1024,
     HOT_KEY_ROWS: 20_000,
+    MODEL_BYTES: 2 * 1024 * 1024 * 1024,
     PAIR_BLOCK_ROWS: 2_000,
     SINGLE_TASK_ROWS: 100_000,
 }
