@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,13 @@ def stored_documents(folder: str) -> list[Document]:
     return list(zip(stored["doc_id"].to_pylist(), stored["text"].to_pylist(), strict=True))
 
 
+def run_sql(statement: str, folder: str) -> pa.Table:
+    """The result of a DuckDB statement over a folder's embeddings."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/embeddings.parquet").create_view("embeddings")
+        return pa.table(connection.sql(statement))
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as `tests.support.tuples` sorts them."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])

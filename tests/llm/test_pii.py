@@ -66,8 +66,8 @@ def test_the_query_equals_plain_matching_and_leaves_clean_documents_alone(spark,
 def test_formats_equal_plain_matching_on_odd_and_random_texts(spark, model):
     chance = random.Random(0)
     rows = [(number, "".join(chance.choices(FRAGMENTS, k=150))) for number in range(600)]
-    hard = ["a@b.c_d@e.f", "1 " * 50_000, "a@b" + ".c" * 50_000, "😀 1.2.3.4 " * 5000, "4111 1111 1111 1111", "1.2.3.4.5.6.7.8"]
-    rows += [*ODD_DOCUMENTS, *enumerate(hard, start=700)]
+    long_runs = ["1 " * 50_000, "a@b" + ".c" * 50_000, "😀 1.2.3.4 " * 5000]
+    rows += [*ODD_DOCUMENTS, *enumerate([*long_runs, "a@b.c_d@e.f", "4111 1111 1111 1111", "1.2.3.4.5.6.7.8"], 700)]
     scanned = model.scan(documents(spark, rows)).collect()
     found = in_order((row.doc_id, list(map(tuple, row.format_spans))) for row in scanned)
     assert found == in_order((doc_id, plain_spans(text)) for doc_id, text in rows)
@@ -95,6 +95,7 @@ def test_context_decides_and_redaction_touches_nothing_else(spark, model):
         "She gave 078-05-1120 as hers": "She gave [SSN] as hers",
         "Paid with 4111.1111.1111.1111 from 10.2.3.4": "Paid with [CARD] from [IP]",
         "Printed on 2024-03-17, ISBN 978-3-161-48410-0": "Printed on 2024-03-17, ISBN 978-3-161-48410-0",
+        "The code is at example.org (ask @sam)": "The code is at example.org (ask @sam)",
         "Logged at 12:30:05 as 1700000000": "Logged at 12:30:05 as 1700000000",
     }
     docs = documents(spark, [*enumerate(redacted), *ODD_DOCUMENTS])
@@ -115,8 +116,8 @@ def test_the_expression_scores_as_the_fitted_trees_do(spark):
     rows = small_table(spark, [(x, float(x[0] * x[1] > x[2] / 2)) for x in points], "x array<double>, label double")
     rows = rows.withColumn("features", array_to_vector("x"))
     fitted = GBTClassifier(maxIter=3, maxDepth=3).fit(rows)
-    both = fitted.transform(rows).select(vector_to_array("rawPrediction")[1], pii.tree_score(pii.trees_of(fitted), F.col("x")))
-    expected, found = zip(*both.collect())
+    both = (vector_to_array("rawPrediction")[1], pii.tree_score(pii.trees_of(fitted), F.col("x")))
+    expected, found = zip(*fitted.transform(rows).select(*both).collect())
     assert found == pytest.approx(expected)
 
 
@@ -133,6 +134,7 @@ def test_thresholds_follow_the_held_out_share_of_right_proposals(spark):
 
 def test_without_examples_only_the_certain_formats_are_found(spark):
     untrained = pii.PiiModel.fit(planted_examples(documents(spark, []), 0))
-    assert tuples(untrained.redact(documents(spark, [(1, "a@b.c 212-555-0147")])), "text") == [("[EMAIL] 212-555-0147",)]
+    redacted = untrained.redact(documents(spark, [(1, "a@b.c 212-555-0147")]))
+    assert tuples(redacted, "text") == [("[EMAIL] 212-555-0147",)]
     assert untrained.scan(documents(spark, [])).collect() == []
     assert planted_examples(documents(spark, []), 10).count() == 10

@@ -31,7 +31,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         docs = store(stage(spark, docs, ""), name)
         assert docs.dtypes == columns
         n_rows.append(docs.count())
-    odd = [ODD_DOCUMENTS[16], (2000, prose(1)), (2001, prose(2)), (2001, prose(3)), (None, prose(4)), (-(2**63), prose(5))]
+    odd = [ODD_DOCUMENTS[16], *zip([2000, 2001, 2001, None, -(2**63)], map(prose, range(1, 6)))]
     assert n_rows == [14, 10, 10]
     assert tuples(docs, "doc_id", "text") == in_order([*SURVIVORS, *odd])
     expected = plain_pieces([*SURVIVORS, *odd], tokenizer_path(PACKING_TOKENIZER), 2048)
@@ -40,12 +40,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 def run_on(spark, folder, rows):
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / "documents.parquet")
+    stored = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    pq.write_table(stored, folder / "documents.parquet")
     return tuples(corpus_pipeline.run(spark, str(folder)), *PIECE_COLUMNS)
 
 
 def test_a_run_packs_the_cleaned_survivors(spark, tmp_path):
-    assert run_on(spark, tmp_path, PLANTED) == in_order(plain_pieces(SURVIVORS, tokenizer_path(PACKING_TOKENIZER), 2048))
+    expected = plain_pieces(SURVIVORS, tokenizer_path(PACKING_TOKENIZER), 2048)
+    assert run_on(spark, tmp_path, PLANTED) == in_order(expected)
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

@@ -101,4 +101,5 @@ def test_later_rules_never_see_a_rejected_document(spark):
 def test_no_rows_leave_the_rules_in_their_order(spark):
     nothing = documents(spark, [])
     assert quality.plan_cascade(nothing) == AS_GIVEN
-    assert quality.judge(nothing, AS_GIVEN, COUNTS).collect() == quality.drop_rejected(nothing, AS_GIVEN).collect() == []
+    assert quality.judge(nothing, AS_GIVEN, COUNTS).collect() == []
+    assert quality.drop_rejected(nothing, AS_GIVEN).collect() == []

@@ -65,7 +65,8 @@ def test_the_query_equals_plain_matching_in_one_stage_without_python(spark, smal
 def test_formats_equal_plain_matching_on_odd_and_random_texts(spark):
     chance = random.Random(0)
     rows = [(number, "".join(chance.choices(FRAGMENTS, k=120))) for number in range(400)]
-    rows += [*ODD_DOCUMENTS, (-1, "token: token : abcdefg"), (-2, "😀 token=abcdef " * 20_000), (-3, "AKIA" * 5 + "a" * 24)]
+    hard = ["token: token : abcdefg", "😀 token=abcdef " * 20_000, "AKIA" * 5 + "a" * 24]
+    rows += [*ODD_DOCUMENTS, *enumerate(hard, start=700)]
     scanned = secrets.scan_secrets(documents(spark, rows)).collect()
     found = in_order((doc_id, [tuple(span) for span in spans if span.kind != "entropy"]) for doc_id, spans in scanned)
     assert found == in_order((doc_id, plain_spans(text)) for doc_id, text in rows)
@@ -74,12 +75,15 @@ def test_formats_equal_plain_matching_on_odd_and_random_texts(spark):
 @pytest.mark.parametrize("window", [1, 20, 127])
 def test_sliding_counts_give_the_entropy_of_the_best_window(spark, window):
     chance = random.Random(window)
-    runs = ["", "a" * 300, *("".join(chance.choices(string.printable[:n], k=chance.randint(1, 200))) for n in range(1, 65))]
+    runs = ["".join(chance.choices(string.printable[:n], k=chance.randint(1, 200))) for n in range(1, 65)]
+    runs += ["", "a" * 300]
     found = evaluate(spark, lambda run: secrets.peak_entropy(run, window), runs)
     assert found == pytest.approx([plain_peak(run, window) for run in runs], abs=1e-9)
 
 
-@pytest.mark.parametrize("alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"])
+@pytest.mark.parametrize(
+    "alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"]
+)
 def test_nearly_all_random_keys_are_found(spark, alphabet):
     keys = ["".join(random.Random(seed).choices(alphabet, k=40)) for seed in range(200)]
     found = random_strings(spark, [f"😀 é {key}, and so on" for key in keys])

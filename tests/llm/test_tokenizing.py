@@ -94,7 +94,9 @@ def test_blocks_are_bounded_and_keep_every_row():
 
 def test_the_round_trip_query_equals_the_library(spark, tiny, processor):
     encoded = [(doc_id, processor.encode(text, add_eos=True)) for doc_id, text in stored_documents(tiny)]
-    expected = [(doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(processor.decode(ids))) for doc_id, ids in encoded]
+    expected = [
+        (doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(processor.decode(ids))) for doc_id, ids in encoded
+    ]
     assert tuples(queries.piece_round_trips(spark, tiny)) == in_order(expected)
 
 

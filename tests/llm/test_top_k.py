@@ -8,17 +8,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import in_order
-from tests.support import physical_plan, tuples
+from tests.llm.support import in_order, run_sql
+from tests.support import assert_same_rows, physical_plan, tuples
 from venuecast.core.staging import small_table
-from venuecast.llm import queries, top_k
+from venuecast.llm import queries, queries_sql, top_k
 
 SCHEMA = "vec_id long, vector array<long>"
 
 
 def plain_search(asked, corpus, k):
     for query_id, query in asked:
-        scored = sorted((-sum(map(operator.mul, query, vector)), vec_id) for vec_id, vector in corpus if vec_id != query_id)
+        others = (row for row in corpus if row[0] != query_id)
+        scored = sorted((-sum(map(operator.mul, query, vector)), vec_id) for vec_id, vector in others)
         yield from ((query_id, rank, vec_id, -cost) for rank, (cost, vec_id) in enumerate(scored[:k], start=1))
 
 
@@ -36,6 +37,7 @@ def test_the_query_equals_brute_force_without_a_join(spark, small):
     nearest = queries.nearest_embeddings(spark, small)
     assert nearest.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert tuples(nearest) == plain_nearest(small)
+    assert_same_rows(nearest, run_sql(queries_sql.NEAREST_EMBEDDINGS, small))
     assert "Join" not in physical_plan(nearest)
 
 
@@ -57,7 +59,8 @@ def test_ties_and_copies_across_many_blocks(spark, spread, k):
     vectors[::3] = vectors[0]
     corpus = list(enumerate(vectors.tolist()))
     asked = corpus[::5]
-    found = top_k.top_k_inner_products(small_table(spark, asked, SCHEMA), small_table(spark, corpus, SCHEMA), k, 21 * 50)
+    sides = (small_table(spark, rows, SCHEMA) for rows in (asked, corpus))
+    found = top_k.top_k_inner_products(*sides, k, block_components=21 * 50)
     assert tuples(found) == in_order(plain_search(asked, corpus, k))
 
 

@@ -34,7 +34,9 @@ class Pattern(NamedTuple):
     n_bins: int
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID
+) -> DataFrame:
     """Per piece of each row: `doc_id`, `piece`, `start`, `length`, and `ids` as little-endian 32-bit integers.
 
     A document is its ids from the `tokenizers` JSON file and then `end_id`, so a null or empty text is one id long.

@@ -7,6 +7,7 @@ JVM, without a shuffle.
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -21,14 +22,24 @@ from venuecast.llm.spans import let, ordered, redact
 MAX_LABELLED_ROWS = 20_000
 MIN_PROBABILITY = 0.5
 
-_N_TREES, _TREE_DEPTH, _STEP_SIZE = 12, 6, 0.5
+_TREE_DEPTH = 6
+_BOOSTING = {"maxIter": 12, "maxDepth": _TREE_DEPTH, "stepSize": 0.5, "minInstancesPerNode": 10, "seed": 0}
 _N_PARTITIONS = 4
 _CALIBRATION_FOLDS = 4
 # A proposal is right if it shares this much of its union with a true span of its kind.
 _MIN_OVERLAP = 0.9
 
-# A leaf's value, or a feature's number, a threshold, and the trees for values up to it and beyond it.
-Tree = float | tuple[int, float, "Tree", "Tree"]
+
+class Split(NamedTuple):
+    """The trees for a feature's values up to a threshold and beyond it. A leaf is just its value."""
+
+    feature: int
+    threshold: float
+    low: "Tree"
+    high: "Tree"
+
+
+Tree = Split | float
 
 
 @dataclass(frozen=True)
@@ -50,21 +61,22 @@ class PiiModel:
         """
         sample = labelled.select(whole_text().alias("text"), "spans").orderBy(F.xxhash64("text")).limit(max_rows)
         proposal = F.col("proposal")
+        is_right = F.exists("spans", lambda span: _coincide(span, proposal)).eqNullSafe(True)
         examples, seen = materialize_observing(
             sample.repartition(_N_PARTITIONS)
             .withColumn("proposal", F.explode(proposals(F.col("text"))))
             .select(
                 proposal.kind.alias("kind"),
                 features(proposal).alias("features"),
-                F.exists("spans", lambda span: _coincide(span, proposal)).eqNullSafe(True).cast("double").alias("label"),
+                is_right.cast("double").alias("label"),
                 (F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("held_out"),
             ),
             n_training=F.count_if(~F.col("held_out")),
         )
         if not seen["n_training"]:
             return cls([], {})
-        booster = GBTClassifier(maxIter=_N_TREES, maxDepth=_TREE_DEPTH, stepSize=_STEP_SIZE, minInstancesPerNode=10, seed=0)
-        trees = trees_of(booster.fit(examples.where("NOT held_out").withColumn("features", array_to_vector("features"))))
+        training = examples.where("NOT held_out").withColumn("features", array_to_vector("features"))
+        trees = trees_of(GBTClassifier(**_BOOSTING).fit(training))
         scored = examples.where("held_out").select("kind", "label", tree_score(trees, F.col("features")).alias("score"))
         return cls(trees, calibrated_thresholds(scored, min_probability))
 
@@ -109,35 +121,34 @@ def calibrated_thresholds(scored: DataFrame, min_probability: float) -> dict[str
     return dict(cuts.where("gain > 0").groupBy("kind").agg(F.max(F.struct("gain", "threshold")).threshold).collect())
 
 
-def _coincide(span: Column, proposal: Column) -> Column:
-    shared = F.least(span.end, proposal.end) - F.greatest(span.start, proposal.start)
-    union = F.greatest(span.end, proposal.end) - F.least(span.start, proposal.start)
-    return (span.kind == proposal.kind) & (shared >= _MIN_OVERLAP * union)
-
-
 def trees_of(model: GBTClassificationModel) -> list[Tree]:
-    """MLlib shows its trees to Python only as text: a line for each split and leaf, depth first."""
+    """The weighted trees. MLlib shows them to Python only as text: a line for each split and leaf, depth first."""
 
     def grow(lines: Iterator[re.Match], weight: float) -> Tree:
         feature, threshold, leaf = next(lines).groups()
-        return weight * float(leaf) if leaf else (int(feature), float(threshold), grow(lines, weight), grow(lines, weight))
+        if leaf:
+            return weight * float(leaf)
+        return Split(int(feature), float(threshold), grow(lines, weight), grow(lines, weight))
 
     line = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
     return [grow(line.finditer(tree.toDebugString), weight) for tree, weight in zip(model.trees, model.treeWeights)]
 
 
 def tree_score(trees: list[Tree], values: Column) -> Column:
-    """The sum of the leaves that an array of feature values reaches. The nodes stand in one constant array."""
-    nodes: list[str] = []
+    """The sum of the leaves that an array of feature values reaches. All nodes stand in one constant array."""
+    nodes: list[tuple[int, float, int, int]] = []
 
     def add(tree: Tree) -> int:
-        """A leaf leads to itself, so that all paths are equally long."""
-        feature, value, low, high = (0, tree, len(nodes), len(nodes)) if isinstance(tree, float) else (*tree[:2], add(tree[2]), add(tree[3]))
-        nodes.append(f"struct({feature} AS feature, {value!r}D AS value, {low} AS low, {high} AS high)")
+        if isinstance(tree, Split):
+            nodes.append((tree.feature, tree.threshold, add(tree.low), add(tree.high)))
+        else:
+            # A leaf leads to itself, so that all paths are equally long.
+            nodes.append((0, tree, len(nodes), len(nodes)))
         return len(nodes) - 1
 
     roots = F.array(*(F.lit(add(tree)) for tree in trees or [0.0]))
-    table = F.expr(f"array({', '.join(nodes)})")
+    structs = ("struct({} AS feature, {!r}D AS value, {} AS low, {} AS high)".format(*node) for node in nodes)
+    table = F.expr(f"array({', '.join(structs)})")
 
     def leaf(root: Column, given: Column) -> Column:
         def descend(node: Column, _: Column) -> Column:
@@ -146,3 +157,9 @@ def tree_score(trees: list[Tree], values: Column) -> Column:
         return F.aggregate(F.array_repeat(F.lit(0), _TREE_DEPTH), table[root], descend).value
 
     return let(values, lambda given: F.aggregate(roots, F.lit(0.0), lambda total, root: total + leaf(root, given)))
+
+
+def _coincide(span: Column, proposal: Column) -> Column:
+    shared = F.least(span.end, proposal.end) - F.greatest(span.start, proposal.start)
+    union = F.greatest(span.end, proposal.end) - F.least(span.start, proposal.start)
+    return (span.kind == proposal.kind) & (shared >= _MIN_OVERLAP * union)

@@ -21,21 +21,24 @@ _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
-_AT = r"(?: ?@ ?| ?[(\[]at[)\]] ?| at )"
-_DOT = r"(?:\.| ?[(\[]dot[)\]] ?| dot )"
-# Each generator scans a text by itself, so proposals overlap. The second pattern is a cheap test that every match
-# passes; it spares most texts the scan.
-_GENERATORS = (
-    ("email", rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[a-z0-9-]{{1,63}}+(?:{_DOT}[a-z0-9-]{{1,63}}+){{1,5}}+", r"(?i)@|[(\[]at|[(\[ ]dot"),
-    ("ip", r"(?<![0-9])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])", "[0-9]"),
-    ("ip", r"(?i)(?<![\w:])(?:[0-9a-f]{1,4}::?){2,7}[0-9a-f]{1,4}(?![\w:])", ":"),
-    ("card", r"(?<![0-9])[0-9](?:[ .-]?[0-9]){12,18}(?![0-9])", "[0-9]"),
-    ("card", r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3})(?![0-9])", "[0-9]"),
-    ("phone", r"(?<![0-9])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])", "[0-9]"),
-    ("phone", r"(?<![0-9])(?:\+[0-9]{1,3} ?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", "[0-9]"),
-    ("ssn", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])", "[0-9]"),
-    ("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)", "[0-9]"),
-)
+_MAILBOX, _HOST = r"(?i)(?<![\w.%+-])[\w.%+-]++", "[a-z0-9-]++"
+_SPELT_DOT = r"(?: ?[(\[]dot[)\]] ?| dot )"
+# Each generator scans a text by itself, so proposals overlap. They are grouped by a hint that all their matches
+# contain, which spares most texts those scans.
+_GENERATORS = {
+    r"[@(\[]": [("email", rf"{_MAILBOX} ?(?:@|[(\[]at[)\]]) ?{_HOST}(?:(?:\.|{_SPELT_DOT}){_HOST})++")],
+    "(?i)dot": [("email", f"{_MAILBOX} at {_HOST}(?:{_SPELT_DOT}{_HOST})++")],
+    ":": [("ip", r"(?i)(?<![\w:])(?:[0-9a-f]{1,4}::?){2,7}[0-9a-f]{1,4}(?![\w:])")],
+    "[0-9]": [
+        ("ip", r"(?<![0-9])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])"),
+        ("card", r"(?<![0-9])[0-9](?:[ .-]?[0-9]){12,18}(?![0-9])"),
+        ("card", r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3})(?![0-9])"),
+        ("phone", r"(?<![0-9])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])"),
+        ("phone", r"(?<![0-9])(?:\+[0-9]{1,3} ?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"),
+        ("ssn", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
+        ("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)"),
+    ],
+}
 
 # Words that announce each kind, and words that announce a number or address which is nobody's personal data.
 CUES = {
@@ -46,7 +49,9 @@ CUES = {
     "ssn": ("ssn", "social security", "taxpayer"),
     "iban": ("iban", "account", "konto", "compte", "cuenta"),
 }
-HARMLESS_CUES = ("order", "invoice", "tracking", "isbn", "serial", "version", "build", "section", "ref", "total", "part")
+HARMLESS_CUES = (
+    "order", "invoice", "tracking", "isbn", "serial", "version", "build", "section", "ref", "total", "part",
+)
 
 
 def format_spans(text: Column) -> Column:
@@ -73,15 +78,14 @@ def proposals(text: Column) -> Column:
     """What the generators find: `kind`, `start`, `end`, `value`, and the text just `before` and `after`."""
 
     def generated(searched: Column, kind: str, pattern: str) -> Column:
-        return F.transform(matches(searched, pattern, _CONTEXT_CHARS), lambda match: match.withField("kind", F.lit(kind)))
+        found = matches(searched, pattern, _CONTEXT_CHARS)
+        return F.transform(found, lambda match: match.withField("kind", F.lit(kind)))
 
     def behind(hint: str) -> Column:
-        return let(
-            _if_hinted(text, hint),
-            lambda searched: F.concat(*(generated(searched, kind, pattern) for kind, pattern, own in _GENERATORS if own == hint)),
-        )
+        generators = _GENERATORS[hint]
+        return let(_if_hinted(text, hint), lambda hinted: F.concat(*(generated(hinted, *one) for one in generators)))
 
-    return F.concat(*map(behind, dict.fromkeys(hint for _, _, hint in _GENERATORS)))
+    return F.concat(*map(behind, _GENERATORS))
 
 
 def features(proposal: Column) -> Column:
@@ -137,4 +141,5 @@ def _is_dotted_quad(value: Column) -> Column:
 def _passes_luhn(value: Column) -> Column:
     backwards = F.reverse(F.regexp_extract_all(value, F.lit("[0-9]"), 0)).cast("array<int>")
     terms = F.transform(backwards, lambda digit, at: digit * (1 + at % 2))
-    return F.aggregate(terms, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term)) % 10 == 0
+    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + F.when(term > 9, term - 9).otherwise(term))
+    return total % 10 == 0

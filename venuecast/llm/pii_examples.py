@@ -66,7 +66,8 @@ def planted_examples(
 
     numbers = docs.sparkSession.range(n_examples, numPartitions=_N_PARTITIONS)
     spans = F.filter(F.array(F.struct("kind", "start", "end")), lambda span: F.isnotnull(span.kind))
-    return numbers.mapInArrow(plant, "text string, kind string, start int, end int").select("text", spans.alias("spans"))
+    planted = numbers.mapInArrow(plant, "text string, kind string, start int, end int")
+    return planted.select("text", spans.alias("spans"))
 
 
 def _example(chance: random.Random, passages: Sequence[list[str]]) -> dict:
@@ -77,9 +78,9 @@ def _example(chance: random.Random, passages: Sequence[list[str]]) -> dict:
     else:
         shapes = _ANNOUNCED_HARMLESS_SHAPES if is_announced and chance.random() < 0.5 else _HARMLESS_SHAPES
     value, words = _fill(chance, chance.choice(shapes)), chance.choice(passages)
-    cue = [chance.choice(CUES.get(kind, HARMLESS_CUES)) + chance.choice(("", ":", " no.", " is"))] if is_announced else []
+    cue = chance.choice(CUES.get(kind, HARMLESS_CUES)) + chance.choice((" ", ": ", " no. ", " is "))
     n_before = chance.randint(0, len(words))
-    before = " ".join([*words[:n_before], *cue, ""])
+    before = " ".join([*words[:n_before], cue if is_announced else ""])
     after = " ".join([chance.choice(("", "", ".", ",")), *words[n_before:]])
     return {"text": before + value + after, "kind": kind, "start": len(before), "end": len(before) + len(value)}
 

@@ -21,6 +21,7 @@ SAMPLE_ROWS = 2_000
 
 # The rules that reject a sampled document are noted as the bits of one number.
 _MAX_RULES = 63
+_TRIAL = pa.schema({"rejections": pa.int64(), "costs": pa.list_(pa.float64())})
 
 
 class Step(NamedTuple):
@@ -39,7 +40,7 @@ def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: in
     def try_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             trials = [_trial(text.as_py(), rules) for text in batch["text"]]
-            yield pa.RecordBatch.from_pylist(trials, pa.schema({"rejections": pa.int64(), "costs": pa.list_(pa.float64())}))
+            yield pa.RecordBatch.from_pylist(trials, _TRIAL)
 
     outcomes = (
         sample_texts(docs, sample_rows)

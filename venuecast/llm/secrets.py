@@ -115,9 +115,11 @@ def secret_spans(
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
     def random_runs(candidate: Column, of: CharacterClass) -> Column:
+        def is_random(run: Column) -> Column:
+            return ~run.value.rlike(allowed) & (peak_entropy(run.value, of.window) >= of.min_bits)
+
         runs = matches(candidate.value, f"[{of.characters}]{{{of.window},}}+")
-        random = F.filter(runs, lambda run: ~run.value.rlike(allowed) & (peak_entropy(run.value, of.window) >= of.min_bits))
-        return as_spans(random, ENTROPY_KIND, candidate.start)
+        return as_spans(F.filter(runs, is_random), ENTROPY_KIND, candidate.start)
 
     def within(candidate: Column) -> Column:
         formats = F.concat(

@@ -62,7 +62,8 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -
 
     The limit applies to the bytes of the texts. The result has `shard`, `n_docs` and `n_bytes`.
     """
-    placed = assign_shards(docs.select(F.struct("*").alias("doc"), text_bytes().alias("n")), F.col("doc.doc_id"), F.col("n"), max_bytes)
+    sized = docs.select(F.struct("*").alias("doc"), text_bytes().alias("n_bytes"))
+    placed = assign_shards(sized, F.col("doc.doc_id"), F.col("n_bytes"), max_bytes)
     placed = placed.select(*(F.col("doc")[name].alias(name) for name in docs.drop("shard").columns), "shard")
     placed.repartition("shard").write.partitionBy("shard").parquet(path)
     written = docs.sparkSession.read.schema(placed.schema).parquet(files.literal(path))
@@ -87,8 +88,8 @@ def _build_directory(sizes: DataFrame, max_bytes: int) -> list[_Level]:
         if not seen["n_open"]:
             break
         still_open = stage(buckets.where("splits").select("prefix"))
-        sizes = materialize(lookup(sizes.withColumn("prefix", _prefix(F.lit(last))), still_open, ["prefix"], "left_semi"))
-        first = last + 1
+        sizes = sizes.withColumn("prefix", _prefix(F.lit(last)))
+        sizes, first = materialize(lookup(sizes, still_open, ["prefix"], "left_semi")), last + 1
     return levels
 
 

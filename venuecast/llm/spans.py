@@ -32,7 +32,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(so_far, lambda value, at: F.coalesce(combine(value, F.get(so_far, at - reach)), value))
 
-    return let(values, lambda first: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(first))) - 1), first, widen))
+    def steps(given: Column) -> Column:
+        return F.sequence(F.lit(0), F.length(F.bin(F.size(given))) - 1)
+
+    return let(values, lambda given: F.aggregate(steps(given), given, widen))
 
 
 def matches(text: Column, pattern: str, context: int = 0) -> Column:
@@ -96,7 +99,8 @@ def redact(text: Column, spans: Column, marker: Callable[[Column], Column]) -> C
     def between(pages: Column, start: Column, end: Column) -> Column:
         # `substring` walks a text from its beginning, so it gets only the pages that it needs.
         first, last = (F.floor(place / _PAGE_CHARS).cast("int") for place in (start, end))
-        return F.array_join(F.slice(pages, first + 1, last - first + 1), "").substr(start % _PAGE_CHARS + 1, end - start)
+        needed = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+        return needed.substr(start % _PAGE_CHARS + 1, end - start)
 
     def rebuilt(in_order: Column, covered: Column, pages: Column) -> Column:
         def up_to(span: Column, at: Column) -> Column:
@@ -109,7 +113,8 @@ def redact(text: Column, spans: Column, marker: Callable[[Column], Column]) -> C
     def replaced(in_order: Column) -> Column:
         pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
         both = F.struct(running(in_order.end, F.greatest).alias("covered"), pages.alias("pages"))
-        return F.when(F.size(in_order) > 0, let(both, lambda it: rebuilt(in_order, it.covered, it.pages))).otherwise(text)
+        changed = let(both, lambda bound: rebuilt(in_order, bound.covered, bound.pages))
+        return F.when(F.size(in_order) > 0, changed).otherwise(text)
 
     by_start = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind"))))
     return let(F.sort_array(by_start), replaced)

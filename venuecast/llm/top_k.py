@@ -26,7 +26,7 @@ _BOUND_MARGIN = 1e-12
 
 def quantize(vector: Column, scale: int) -> Column:
     """Each component x as the integer floor(`scale` * x); null where x is null, not finite or beyond 64 bits."""
-    return F.transform(vector, lambda x: F.when(F.abs(x.cast("double") * scale) < 2.0**63, F.floor(x.cast("double") * scale)))
+    return F.transform(vector.cast("array<double>"), lambda x: F.when(F.abs(x * scale) < 2.0**63, F.floor(x * scale)))
 
 
 def top_k_inner_products(
