@@ -181,7 +181,7 @@ def lay_out(root, *keys):
         (["t_20250301/a.parquet", "t_20250301/b.parquet"], ["t_20250201/t_20990101.parquet", "t_20250202.parquet"]),
         (["t_2025-03-01 [a].parquet"], ["t_20250201/a.parquet", "t_20260101/_temporary/0/a.parquet"]),
         (["t_runs/2025-03-01/t.parquet"], ["t_runs/2025-02-01/t.parquet", "deep/er/t_20250228_235959.parquet"]),
-        (["t_archive/t_20250301.parquet"], ["t_archive/t_20250201.parquet", "t_20260101.json", "_t/t_20260101.parquet"]),
+        (["t_all/t_20250301.parquet"], ["t_all/t_20250201.parquet", "t_20260101.json", "_t/t_20260101.parquet"]),
     ],
     ids=["files", "folders", "unfinished", "nested", "container"],
 )

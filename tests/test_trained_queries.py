@@ -127,7 +127,8 @@ def test_the_backtest_finds_habits_that_popularity_misses(spark, habits):
     ranks = training.train_and_backtest(spark, habits)
     n_later = run_sql("SELECT 1 FROM visit_history WHERE hora_inicio >= '2024-10-01'", habits).num_rows
     outcomes = tuples(ranks.select("establecimiento", "n_candidates", "model_rank", "popular_rank").distinct())
-    assert ranks.count() == n_later and outcomes[0] == ("place 0", 4, 1, 1) and outcomes[4] == ("place 4", 4, None, None)
+    assert ranks.count() == n_later
+    assert outcomes[0] == ("place 0", 4, 1, 1) and outcomes[4] == ("place 4", 4, None, None)
     assert sorted(outcome[2:] for outcome in outcomes[1:4]) == [(1, 2), (1, 3), (1, 4)]
 
 
