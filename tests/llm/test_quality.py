@@ -3,8 +3,8 @@
 import re
 import time
 from collections import Counter
-from statistics import mean
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 from tests.llm.support import ODD_DOCUMENTS, documents, in_order, prose, stored_documents, words_of
@@ -45,13 +45,10 @@ def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, small):
         assert tuple(row[name] for name in COUNTS) == counts
         assert row.base_failed == (counts[0] < 50 or 2 * counts[4] > counts[0])
         assert not (row.base_failed and row.kept)
-    kept = {"clean": [], "poor": [], "toxic": []}
-    for label in pq.read_table(f"{small}/labels.parquet").to_pylist():
-        if not verdicts[label["doc_id"]].base_failed:
-            group = "poor" if not label["quality"] else "toxic" if label["toxic"] else "clean"
-            kept[group].append(verdicts[label["doc_id"]].kept)
-    # About a third of the documents labelled toxic hold no abusive word, so no rule can know them.
-    assert mean(kept["clean"]) >= 0.99 and mean(kept["poor"]) <= 0.01 and mean(kept["toxic"]) < 0.5
+    labels, docs = (pq.read_table(f"{small}/{name}.parquet").to_pandas() for name in ("labels", "documents"))
+    labelled = labels.merge(docs).merge(pd.DataFrame(row.asDict() for row in verdicts.values())).query("~base_failed")
+    assert labelled.query("quality == 1 and toxic == 0")["kept"].mean() >= 0.99
+    assert labelled.query("quality == 0 or (toxic == 1 and lang == 'en')")["kept"].mean() <= 0.01
 
 
 def test_odd_rows_are_counted_and_filtered_alike(spark):

@@ -1,12 +1,13 @@
 """The measures of a text, and the rules that reject it by them.
 
 The rules follow Rae et al., "Scaling Language Models" (2021), and Raffel et al.'s word list filter (2020). They
-leave out tests for stop words, which hold for one language only.
+leave out tests for stop words, which hold for one language only. The list of insults is English; for other
+languages, add a `word_list_rule`.
 """
 
 import string
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -21,11 +22,10 @@ _CAPITALS = string.ascii_uppercase.encode()
 _DIGITS = string.digits.encode()
 
 # Common English terms of abuse.
-_INSULTS = frozenset(
-    b"""asshole bastard bitch clown cretin degenerate dimwit disgusting dumbass halfwit idiot idiotic idiots imbecile
-    jackass loser losers lowlife moron moronic morons nitwit pathetic scum scumbag stupid trash vermin
-    worthless""".split()
-)
+ENGLISH_INSULTS = """
+    asshole bastard bitch clown cretin degenerate dimwit disgusting dumbass halfwit idiot idiotic idiots imbecile
+    jackass loser losers lowlife moron moronic morons nitwit pathetic scum scumbag stupid trash vermin worthless
+""".split()
 
 
 class Measures(dict):
@@ -51,6 +51,12 @@ class Rule(NamedTuple):
     rejects: Callable[[Measures], bool]
 
 
+def word_list_rule(name: str, words: Iterable[str], max_share: float = 0.001) -> Rule:
+    """A rule against texts with more than one of some lower-case words, if they exceed `max_share` of all words."""
+    listed = frozenset(word.encode() for word in words)
+    return Rule(name, lambda of: sum(map(listed.__contains__, of["bare_words"])) > max(max_share * of["n_words"], 1))
+
+
 def _n_repeat_words(words: list[bytes]) -> int:
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
@@ -63,6 +69,7 @@ def _n_repeat_words(words: list[bytes]) -> int:
 _MEASURES: dict[str, Callable[[Measures], Any]] = {
     "utf8": lambda of: of["text"].encode(),
     "words": lambda of: of["utf8"].split(),
+    "bare_words": lambda of: of["utf8"].lower().translate(None, _PUNCTUATION).split(),
     "lines": lambda of: [line for line in of["utf8"].split(b"\n") if line.strip()],
     "n_words": lambda of: len(of["words"]),
     "word_chars": lambda of: len(of["text"]) - of.count(_WHITE_SPACE),
@@ -72,7 +79,6 @@ _MEASURES: dict[str, Callable[[Measures], Any]] = {
     "n_dup_lines": lambda of: len(of["lines"]) - len(set(of["lines"])),
     "n_repeat_words": lambda of: _n_repeat_words(of["words"]),
     "n_commonest_word": lambda of: max(Counter(of["words"]).values(), default=0),
-    "n_insults": lambda of: sum(word in _INSULTS for word in of["utf8"].lower().translate(None, _PUNCTUATION).split()),
 }
 
 RULES = (
@@ -84,5 +90,5 @@ RULES = (
     Rule("symbols", lambda of: of["n_symbols"] > 0 and of["n_symbols"] > 0.1 * of["n_words"]),
     Rule("few_letters", lambda of: of["n_non_letters"] > 0.4 * of["word_chars"]),
     Rule("shouting", lambda of: of["n_capitals"] > 0.4 * of["word_chars"]),
-    Rule("abusive", lambda of: of["n_insults"] > 1 and of["n_insults"] > 0.001 * of["n_words"]),
+    word_list_rule("abusive", ENGLISH_INSULTS),
 )
