@@ -37,6 +37,8 @@ def blocks(
     for batch in batches:
         for part in even_slices(pc.binary_length(batch[column]).to_numpy(), max_bytes):
             yield batch[part]
+            # Arrow would keep the freed memory to itself, beside what NumPy takes for the next block.
+            pa.default_memory_pool().release_unused()
 
 
 def strings(texts: pa.Array) -> list[str]:
@@ -69,7 +71,7 @@ class Chunks(NamedTuple):
         """Per text, the sum of a number that is given for each distinct chunk."""
         totals = np.zeros(len(self.bounds) - 1, np.result_type(values, np.int64))
         has_chunks = np.diff(self.bounds) > 0
-        totals[has_chunks] = np.add.reduceat(values[self.codes], self.bounds[:-1][has_chunks], dtype=totals.dtype)
+        totals[has_chunks] = np.add.reduceat(values.take(self.codes), self.bounds[:-1][has_chunks], dtype=totals.dtype)
         return totals
 
     def joined(self, lists: pa.ListArray, end: list[int]) -> pa.ListArray:

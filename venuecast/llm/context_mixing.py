@@ -19,7 +19,7 @@ WHOLE_TOKEN = 1 << 31
 TABLE_BITS = {1: 16, 2: 18, 3: 20, 4: 21, 6: 21, WHOLE_TOKEN: 22}
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_BYTES_AT_ONCE = 4096
+_BYTES_AT_ONCE = 1024
 _BYTES_PER_UPDATE = 256
 _LEVELS_PER_DOUBLING = 5
 _N_GATES = 10
@@ -66,9 +66,12 @@ class Spelling:
     def __init__(self, tokens: pa.Array):
         self._data, self._bounds = raw_bytes(pc.binary_join_element_wise(tokens.cast(pa.string()), "", " "))
         self.lengths = np.diff(self._bounds)
-        powers = np.full(len(self._data), _MULTIPLIER, np.uint64).cumprod()
-        self._sums = np.concatenate([np.zeros(1, np.uint64), (powers * self._data + powers).cumsum()])
-        self._inverses = np.full(len(self._data), pow(_MULTIPLIER, -1, 1 << 64), np.uint64).cumprod()
+        # One buffer serves for the powers and then for their inverses, as both take eight times the tokens' bytes.
+        powers, self._sums = np.full(len(self._data), _MULTIPLIER, np.uint64), np.zeros(len(self._data) + 1, np.uint64)
+        np.multiply(powers.cumprod(out=powers), self._data + np.uint16(1), out=self._sums[1:])
+        self._sums.cumsum(out=self._sums)
+        powers.fill(pow(_MULTIPLIER, -1, 1 << 64))
+        self._inverses = powers.cumprod(out=powers)
 
     def inner(self) -> Events:
         """Every byte of every token but its first."""
@@ -80,20 +83,17 @@ class Spelling:
         """The first bytes of what follows some of the tokens."""
         return Events(tokens, self.lengths[tokens], first_bytes)
 
-    def first_bytes(self) -> np.ndarray:
-        """Each token's first byte: a space for the empty token."""
-        return self._data[self._bounds[:-1]]
-
     def slots(self, events: Events, table_bits: Mapping[int, int]) -> np.ndarray:
         """Where the counts stand, by order, event and bit."""
-        ends, table_start, places = self._bounds[events.tokens] + events.depths, 0, []
-        for order, bits in table_bits.items():
-            starts = ends - np.minimum(events.depths, order)
-            hashes = (self._sums[ends] - self._sums[starts]) * self._inverses[starts]
-            hashes = (hashes ^ hashes >> 29) * np.uint64(_MULTIPLIER)
-            places.append(table_start + (hashes >> 64 - bits).astype(np.int64))
-            table_start += n_slots({order: bits})
-        return np.array(places)[:, :, None] + _NODES[events.symbols]
+        orders, bits = np.array(list(table_bits.items())).T[:, :, None]
+        ends, sizes = self._bounds[events.tokens] + events.depths, (1 << bits) + 256
+        starts = ends - np.minimum(events.depths, orders)
+        hashes = (self._sums.take(ends) - self._sums.take(starts)) * self._inverses.take(starts)
+        hashes = (hashes ^ hashes >> 29) * np.uint64(_MULTIPLIER)
+        places = (hashes >> (64 - bits).astype(np.uint64)).view(np.int64) + (sizes.cumsum(axis=0) - sizes)
+        slots = places.repeat(8, axis=1)
+        slots += _NODES.take(events.symbols, axis=0).ravel()
+        return slots.reshape(len(orders), -1, 8)
 
     def gates(self, events: Events) -> np.ndarray:
         """Which weight set applies: one between tokens, and one for each depth within a token."""
@@ -160,11 +160,11 @@ class Predictor:
         bits = _BITS[events.symbols]
         states = self._states.take(spelling.slots(events, self._table_bits))
         states = (self._without[bits, states] if is_learning else states).astype(np.int64)
-        inputs = self._logits.take(states)
-        places = self._orders * (_N_GATES * 8) + (8 * spelling.gates(events)[:, None] + np.arange(8))
+        inputs, gates = self._logits.take(states), spelling.gates(events)
         evidence = self._orders * _N_CONFIDENCES + self._evidence.take(states)
-        weights = self._by_place.values.take(places) + self._by_evidence.values.take(evidence)
-        mixed = (weights * inputs).sum(axis=0).clip(-_MAX_LOGIT, _MAX_LOGIT)
+        weights = self._by_place.values.reshape(-1, _N_GATES, 8).take(gates, axis=1)
+        weights += self._by_evidence.values.take(evidence)
+        mixed = np.einsum("oeb,oeb->eb", weights, inputs).clip(-_MAX_LOGIT, _MAX_LOGIT)
 
         below = np.floor(mixed)
         knots = _NODES[events.symbols] * (2 * _MAX_LOGIT + 2) + below.astype(np.int64) + _MAX_LOGIT
@@ -173,7 +173,7 @@ class Predictor:
 
         if is_learning:
             gains = (bits - 1 / (1 + np.exp(-mixed))) * inputs
-            self._by_place.update(places, gains)
+            self._by_place.update(8 * (self._orders * _N_GATES + gates[:, None]) + np.arange(8), gains)
             self._by_evidence.update(evidence, gains)
             self._map.update(knots, (bits - 1 / (1 + np.exp(-refined))) * shares)
         return refined

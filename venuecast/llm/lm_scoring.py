@@ -8,9 +8,9 @@ followed by each byte. All bit counts follow exactly from that table, and a toke
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 
 from venuecast.core.lookup import lookup
 from venuecast.core.staging import Sized, measure, per_worker
-from venuecast.llm.chunks import Chunks, ChunkTable, blocks
+from venuecast.llm.chunks import SPACE, Chunks, ChunkTable, blocks, even_slices, raw_bytes
 from venuecast.llm.context_mixing import TABLE_BITS, Events, Predictor, Spelling, n_slots, to_levels
 from venuecast.llm.documents import commonest_that_fit, store, whole_text
 
 MIXER_TOKENS = 50_000
 
-_TOKEN_BLOCK_BYTES = 1 << 20
+_TOKEN_BLOCK_BYTES = 1 << 18
 _TOKENS_PER_COUNTING_TASK = 250_000
 _STRIPE_CELLS = 1 << 14
+_PARTLY_SCORED = (
+    "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, log_counts double, rare array<string>"
+)
 _TOKEN_FACTS = pa.struct({"count": pa.int64(), "bits": pa.float64()})
 
 
@@ -76,9 +79,10 @@ class LanguageModel:
         or empty text is just an end. Long texts count in full, repeated rows and null ids get a result each, and no
         rows give none. Texts are never shuffled; only their rare tokens are, to meet their counts.
         """
+        predictor, common_tokens = self.predictor, self.common_tokens
         partly = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
-            partial(_score_blocks, self.predictor, self.common_tokens),
-            "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, log_counts double, rare array<string>",
+            lambda batches: (_score_block(predictor(), common_tokens(), block) for block in blocks(batches)),
+            _PARTLY_SCORED,
         )
         # Stored, so that a repeated task cannot number the rows differently.
         partly = store(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
@@ -100,18 +104,22 @@ class LanguageModel:
 
 
 def _tokenize(texts: pa.Array) -> Chunks:
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
     # Splitting gives one empty token after a final space, and one for an empty text.
-    lists = pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, pc.if_else(pc.equal(trimmed, ""), "", " "), ""))
-    return Chunks.of(lists.flatten(), lists.offsets.to_numpy())
+    texts = pc.binary_join_element_wise(texts, pc.if_else(pc.equal(texts, ""), "", " "), "")
+    texts = pc.ascii_split_whitespace(texts)
+    return Chunks.of(texts.flatten(), texts.offsets.to_numpy())
 
 
-def _steps(tokens: Chunks, spelling: Spelling) -> tuple[Events, np.ndarray]:
-    """The distinct steps from a token to the first byte of the next, and the step that leads to each token."""
+def _steps(tokens: Chunks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct steps from a token to the first byte of the next: their tokens and bytes, and each one taken."""
+    data, bounds = raw_bytes(tokens.distinct)
+    first_bytes = np.where(np.diff(bounds) > 0, np.append(data, np.uint8(SPACE))[bounds[:-1]], SPACE)
     # Every text closes with an end, so the first token of a text always follows one.
-    previous = np.roll(tokens.codes, 1).astype(np.int64)
-    steps = pa.array(256 * previous + spelling.first_bytes()[tokens.codes]).dictionary_encode()
-    return spelling.following(*np.divmod(steps.dictionary.to_numpy(), 256)), steps.indices.to_numpy()
+    steps = np.roll(tokens.codes, 1) * np.int64(256)
+    steps += first_bytes.take(tokens.codes)
+    taken, steps = pd.factorize(steps, size_hint=2 * len(first_bytes))
+    return steps >> 8, steps & 255, taken
 
 
 def _count_tokens(docs: DataFrame) -> DataFrame:
@@ -120,9 +128,8 @@ def _count_tokens(docs: DataFrame) -> DataFrame:
     def count_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             tokens = _tokenize(block["text"])
-            steps, taken = _steps(tokens, Spelling(tokens.distinct))
-            counted = {"token": tokens.distinct.take(steps.tokens), "byte": steps.symbols, "n": np.bincount(taken)}
-            yield pa.record_batch(counted)
+            owners, first_bytes, taken = _steps(tokens)
+            yield pa.record_batch({"token": tokens.distinct.take(owners), "byte": first_bytes, "n": np.bincount(taken)})
 
     return (
         docs.select(whole_text().alias("text"))
@@ -195,32 +202,35 @@ def _spelling_bits(predictor: Predictor, tokens: pa.Array) -> np.ndarray:
     return np.bincount(inner.tokens, predictor.bits(spelling, inner), len(tokens)).astype(float)
 
 
-def _score_blocks(
-    predictor: Callable[[], Predictor], common_tokens: Callable[[], pa.RecordBatch], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _step_bits(predictor: Predictor, tokens: Chunks) -> np.ndarray:
+    """Per text, what the first bytes of its tokens cost. A token's steps are scored together, as they share slots."""
+    owners, first_bytes, taken = _steps(tokens)
+    bits, by_token = np.zeros(len(owners)), owners.argsort()
+    for part in even_slices(pc.binary_length(tokens.distinct).to_numpy(), _TOKEN_BLOCK_BYTES):
+        steps = by_token[slice(*owners.searchsorted([part.start, part.stop], sorter=by_token))]
+        spelling = Spelling(tokens.distinct[part])
+        bits[steps] = predictor.bits(spelling, spelling.following(owners[steps] - part.start, first_bytes[steps]))
+    return tokens._replace(codes=taken).sums(bits)
+
+
+def _score_block(predictor: Predictor, common: pa.RecordBatch, block: pa.RecordBatch) -> pa.RecordBatch:
     def spell_rare(tokens: pa.Array) -> pa.Array:
-        facts = [np.zeros(len(tokens), np.int64), _spelling_bits(predictor(), tokens)]
+        facts = [np.zeros(len(tokens), np.int64), _spelling_bits(predictor, tokens)]
         return pa.StructArray.from_arrays(facts, type=_TOKEN_FACTS)
 
-    for block in blocks(batches):
-        common = common_tokens()
-        table = ChunkTable(spell_rare, common["token"], common.select(_TOKEN_FACTS.names).to_struct_array())
-        tokens = _tokenize(block["text"])
-        counts, spelling_bits = (field.to_numpy() for field in table.lookup(tokens.distinct).flatten())
-        spelling = Spelling(tokens.distinct)
-        steps, taken = _steps(tokens, spelling)
-        step_bits = tokens._replace(codes=taken).sums(predictor().bits(spelling, steps))
-
-        n_tokens, n_known = np.diff(tokens.bounds).astype(np.int64), tokens.sums(counts > 0)
-        rare = tokens.distinct.take(tokens.codes[(counts == 0)[tokens.codes]])
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"],
-                "n_tokens": n_tokens,
-                "n_bytes": tokens.sums(spelling.lengths),
-                "bits": tokens.sums(spelling_bits) + step_bits,
-                "n_known": n_known,
-                "log_counts": tokens.sums(np.log10(counts + 1)),
-                "rare": pa.ListArray.from_arrays(np.append(0, np.cumsum(n_tokens - n_known)), rare),
-            }
-        )
+    table = ChunkTable(spell_rare, common["token"], common.select(_TOKEN_FACTS.names).to_struct_array())
+    tokens = _tokenize(block["text"])
+    counts, spelling_bits = (field.to_numpy() for field in table.lookup(tokens.distinct).flatten())
+    n_tokens, n_known = np.diff(tokens.bounds).astype(np.int64), tokens.sums(counts > 0)
+    rare = tokens.distinct.take(tokens.codes[(counts == 0).take(tokens.codes)])
+    return pa.record_batch(
+        {
+            "doc_id": block["doc_id"],
+            "n_tokens": n_tokens,
+            "n_bytes": tokens.sums(pc.binary_length(tokens.distinct).to_numpy()) + n_tokens,
+            "bits": tokens.sums(spelling_bits) + _step_bits(predictor, tokens),
+            "n_known": n_known,
+            "log_counts": tokens.sums(np.log10(counts + 1)),
+            "rare": pa.ListArray.from_arrays(np.append(0, np.cumsum(n_tokens - n_known)), rare),
+        }
+    )
