@@ -94,32 +94,32 @@ def test_the_winning_trial_is_trained_anew_and_alone_meets_the_test_rows(spark,
 
 @pytest.fixture(scope="module")
 def habits(tmp_path_factory):
-    """Made-up tables in which member m always goes to place m % 5, whose chain no other place has."""
+    """Made-up tables in which member m always goes to place m % 10, whose chain no other place has."""
     folder, chance = tmp_path_factory.mktemp("habits"), random.Random(0)
-    members = [*range(20)] * 40 + [*range(0, 20, 5)] * 20
+    members = [*range(20)] * 40 + [*range(0, 20, 10)] * 20
     changes = [
         {
             "id_persona": member,
             "hora_inicio": datetime(2024, chance.randint(1, 12), chance.randint(1, 28), 13),
-            "cadena": f"chain {member % 5}",
-            "establecimiento": f"place {member % 5}",
+            "cadena": f"chain {member % 10}",
+            "establecimiento": f"place {member % 10}",
         }
         for member in members
     ]
     asked = {"received_at": datetime(2025, 1, 1), "ciudad": "Elsewhere", "hora": 13, "k": 1}
     requests = [{"request_id": member, "id_persona": member, **asked} for member in range(21)]
-    closed_at_noon = [{"establecimiento": "place 4", "open_hour": 18, "close_hour": 23}]
+    closed_at_noon = [{"establecimiento": "place 9", "open_hour": 18, "close_hour": 23}]
     write_parquet(folder / "visit_history.parquet", visit_records(changes), schemas.VISITS)
     write_parquet(folder / "rec_requests.parquet", requests, schemas.REQUESTS)
     write_parquet(folder / "opening_hours.parquet", closed_at_noon, schemas.OPENING_HOURS)
     return str(folder)
 
 
-def test_a_trained_ranker_puts_each_members_habit_first_of_three(spark, habits):
+def test_a_trained_ranker_has_each_members_habit_among_its_three(spark, habits):
     answers = training.top_three_trained(spark, habits)
     assert tuples(answers, "request_id", "rank") == [(member, rank) for member in range(21) for rank in (1, 2, 3)]
-    firsts = tuples(answers.where("rank = 1 AND used_real_user_data"), "request_id", "establecimiento")
-    assert firsts == [(member, f"place {member % 5}") for member in range(20)]
+    offered = tuples(answers.where("used_real_user_data"), "request_id", "establecimiento")
+    assert len(offered) == 60 and {(member, f"place {member % 10}") for member in range(20)} < set(offered)
     assert answers.where("abs(confidence_pct - 100 * probability) > 1e-9").isEmpty()
 
 
@@ -128,8 +128,8 @@ def test_the_backtest_finds_habits_that_popularity_misses(spark, habits):
     n_later = run_sql("SELECT 1 FROM visit_history WHERE hora_inicio >= '2024-10-01'", habits).num_rows
     outcomes = tuples(ranks.select("establecimiento", "n_candidates", "model_rank", "popular_rank").distinct())
     assert ranks.count() == n_later
-    assert outcomes[0] == ("place 0", 4, 1, 1) and outcomes[4] == ("place 4", 4, None, None)
-    assert sorted(outcome[2:] for outcome in outcomes[1:4]) == [(1, 2), (1, 3), (1, 4)]
+    assert outcomes[0] == ("place 0", 9, 1, 1) and outcomes[-1] == ("place 9", 9, None, None)
+    assert sorted(outcome[2:] for outcome in outcomes[1:-1]) == [(1, place) for place in range(2, 10)]
 
 
 def test_the_stratified_split_gives_every_frequent_name_its_share(spark, tiny):

@@ -125,7 +125,7 @@ def test_a_stopped_training_resumes_to_the_same_result(examples, tmp_path, monke
 
 def test_merging_stripes_in_tasks_gives_the_same_average(examples, monkeypatch):
     step = training.Run(examples, SETTINGS.training, seed=0).next_step()
-    with shards.Shards(replace(examples, n_shards=7), seed=0) as sharded:
+    with shards.Shards(examples, seed=0) as sharded:
         [(measures, state)] = sharded.run([step])
         monkeypatch.setattr(shards, "_MERGE_BYTES", step.state.nbytes)
         for merged_measures, merged in sharded.run([step, step]):
@@ -141,7 +141,7 @@ def test_the_model_does_not_depend_on_the_cluster(spark, history, tmp_path, monk
         with configured(spark, dict(zip(names, (str(n_cores), str(50 + n_cores))))):
             examples = Examples.of(read_table(spark, history), SETTINGS)
             runs.append(training.train_network(examples, SETTINGS.training, 1, str(tmp_path / str(n_cores))))
-    assert examples.n_shards == 4
+    assert examples.n_shards == 7
     assert runs[0].history == runs[1].history and np.array_equal(runs[0].best_state, runs[1].best_state)
 
 

@@ -44,15 +44,17 @@ class Positions:
 class InputLayout:
     """How columns become input units: one unit per number, then one per value of each indicator column.
 
-    An indicator is given by its values or, if the column holds codes from 0, by their number. With `centers` and
-    `scales`, numbers are compressed by asinh and standardised, as amounts and visit counts have long tails. Nulls
-    count as 0, and unlisted values switch on no unit.
+    An indicator is given by its values or, if the column holds codes from 0, by their number. Nulls count as 0,
+    and unlisted values switch on no unit.
+
+    Amounts and visit counts have long tails, so `scaling` may give, for the asinh of each number, the least, the
+    greatest, the mean and the deviation in training. Numbers are then standardised, and kept within that range: a
+    request has values that no visit has, such as a stranger's count of 0.
     """
 
     numbers: Sequence[str]
     indicators: Mapping[str, Sequence[str] | int]
-    centers: Sequence[float] | None = None
-    scales: Sequence[float] | None = None
+    scaling: Sequence[Sequence[float]] | None = None
 
     @property
     def n_units(self) -> int:
@@ -68,8 +70,9 @@ class InputLayout:
         """The inputs of a block of rows."""
         numbers = np.array([block[name].to_numpy(zero_copy_only=False) for name in self.numbers], np.float64).T
         numbers[~np.isfinite(numbers)] = 0
-        if self.centers is not None:
-            numbers = (np.arcsinh(numbers) - self.centers) / self.scales
+        if self.scaling is not None:
+            least, greatest, mean, deviation = np.array(self.scaling).T
+            numbers = (np.arcsinh(numbers).clip(least, greatest) - mean) / np.where(deviation, deviation, 1)
         switched_on, first_unit = np.empty((block.num_rows, len(self.indicators)), np.int32), len(self.numbers)
         for at, (name, values) in enumerate(self.indicators.items()):
             found = self._listed[name](block[name]) if name in self._listed else block[name].fill_null(-1).to_numpy()
