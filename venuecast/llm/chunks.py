@@ -17,7 +17,6 @@ _CHUNKS_PER_CALL = 10_000
 
 # The first bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_OPENS_WORD = np.array([byte > SPACE and byte not in _WIDE_SPACE_LEADS for byte in range(256)])
 
 
 def even_slices(sizes: np.ndarray, limit: int) -> list[slice]:
@@ -93,16 +92,19 @@ def cut(texts: pa.Array, starts_chunk: Callable[[np.ndarray], np.ndarray]) -> Ch
 
 
 def spaced_words(texts: pa.Array) -> Chunks:
-    """Cut before each space that opens a word. The usual pre-tokenizers never reach across such a place."""
-    return cut(texts, lambda data: (data == SPACE) & _OPENS_WORD[np.roll(data, -1)])
+    """Cut before a space that opens a word, and between a-z and a full stop or comma.
 
+    The usual pre-tokenizers never reach across such a place.
+    """
 
-def require_word_by_word(encode: Callable[[str], list[int]]) -> None:
-    """Refuse a tokenizer that encodes the `spaced_words` of a trial text differently than the whole of it."""
-    trial = "It's  a trial,\n\n of 12 345 words . The end "
-    words = spaced_words(pa.array([trial]))
-    if encode(trial) != [token for word in strings(words.distinct.take(words.codes)) for token in encode(word)]:
-        raise ValueError("The tokenizer reaches across spaces, so its texts cannot be encoded word by word")
+    def starts_chunk(data: np.ndarray) -> np.ndarray:
+        before, after = np.roll(data, 1), np.roll(data, -1)
+        opens_word = (data == SPACE) & (after > SPACE)
+        for lead in _WIDE_SPACE_LEADS:
+            opens_word &= after != lead
+        return opens_word | ((data == ord(".")) | (data == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+
+    return cut(texts, starts_chunk)
 
 
 class ChunkTable:

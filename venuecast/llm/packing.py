@@ -13,13 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from venuecast.core.lookup import lookup
 from venuecast.core.ordering import numbered
 from venuecast.core.staging import materialize, measure, per_worker, small_table
-from venuecast.llm.chunks import ChunkMemo, blocks, require_word_by_word, spaced_words, strings
-from venuecast.llm.documents import read_tokenizer, whole_text
+from venuecast.llm.chunks import ChunkMemo, blocks, spaced_words, strings
+from venuecast.llm.documents import whole_text
+from venuecast.llm.token_counts import load_word_tokenizer
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -45,10 +45,7 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive, not {capacity}")
-    tokenizer = Tokenizer.from_buffer(read_tokenizer(docs.sparkSession, tokenizer_file))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    require_word_by_word(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+    tokenizer = load_word_tokenizer(docs.sparkSession, tokenizer_file)
 
     def encode(words: pa.Array) -> pa.Array:
         return pa.array([tokenizer.encode(word, add_special_tokens=False).ids for word in strings(words)], _IDS)

@@ -5,15 +5,35 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from venuecast.core.staging import per_worker
-from venuecast.llm.chunks import ChunkMemo, blocks, require_word_by_word, spaced_words, strings
+from venuecast.llm.chunks import ChunkMemo, blocks, spaced_words, strings
 from venuecast.llm.documents import read_tokenizer, whole_text
 
 
+def load_word_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
+    """The tokenizer of a JSON file, without truncation or padding, for texts that are cut into `spaced_words`.
+
+    It is refused if that changes the ids of a trial text, which holds all its added tokens too.
+    """
+    tokenizer = Tokenizer.from_buffer(read_tokenizer(spark, path))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    trial = " then  ".join(["It's  a trial,\n\n of 12 345 words... The", *added, "end . "])
+    words = spaced_words(pa.array([trial]))
+    if encode(trial) != [token for word in strings(words.distinct.take(words.codes)) for token in encode(word)]:
+        raise ValueError("The tokenizer reaches across spaces or stops, so its texts cannot be encoded word by word")
+    return tokenizer
+
+
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     """The vocabulary strings that the merges are proven to turn into one token when they stand alone.
 
@@ -31,9 +51,8 @@ class WordCounter:
         added = tokenizer.get_added_tokens_decoder().values()
         if any(token.normalized or token.single_word or token.lstrip or token.rstrip for token in added):
             raise ValueError("Added tokens must be matched literally")
-        if any(" " in token.content for token in added) or tokenizer.pre_tokenizer is None:
-            raise ValueError("The tokenizer must keep words apart")
-        require_word_by_word(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+        if tokenizer.pre_tokenizer is None:
+            raise ValueError("The tokenizer has no pre-tokens")
         longest_first = sorted((token.content for token in added), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._tokenizer, self._whole = tokenizer, whole_tokens(tokenizer)
@@ -60,10 +79,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     the text. Null and empty texts count 0. Repeated rows and null ids get a result each, and no rows give none.
     The whole tokens are proven once, before any text is read; the texts are scanned once and not shuffled.
     """
-    tokenizer = Tokenizer.from_buffer(read_tokenizer(docs.sparkSession, tokenizer_file))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    counter = WordCounter(tokenizer)
+    counter = WordCounter(load_word_tokenizer(docs.sparkSession, tokenizer_file))
     memo = per_worker(docs.sparkSession, lambda: ChunkMemo(counter, pa.int64()))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
