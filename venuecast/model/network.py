@@ -117,7 +117,8 @@ class Network:
 
         def blocks() -> Iterator[LogitBlock]:
             for columns, classes, originals in self._blocks_with_copies:
-                logits = self._block_logits(top, columns)[:, originals]
+                logits = self._block_logits(top, columns)
+                logits = logits if originals is None else logits.take(originals, axis=1)
                 yield classes, np.where(competes(classes), logits, -np.inf) if competes else logits
 
         return Scores(blocks if len(self._blocks_with_copies) > 1 else list(blocks()).copy, labels)
@@ -129,7 +130,7 @@ class Network:
         return logits
 
     @cached_property
-    def _blocks_with_copies(self) -> list[tuple[slice, np.ndarray, np.ndarray | slice]]:
+    def _blocks_with_copies(self) -> list[tuple[slice, np.ndarray, np.ndarray | None]]:
         """A class takes the logit of the first one with equal weights, so that they tie whatever BLAS does."""
         first_seen: dict[bytes, int] = {}
         columns = np.vstack(self.layers[-1]).T
@@ -137,7 +138,7 @@ class Network:
         blocks = []
         for block in self.class_blocks:
             classes = np.flatnonzero((block.start <= originals) & (originals < block.stop))
-            taken = slice(None) if len(first_seen) == len(originals) else originals[classes] - block.start
+            taken = None if len(first_seen) == len(originals) else originals[classes] - block.start
             blocks += [(block, classes, taken)] if len(classes) else []
         return blocks
 
@@ -247,6 +248,7 @@ class Scores:
     def _rivals(self) -> np.ndarray:
         def of_block(classes: np.ndarray, logits: np.ndarray) -> np.ndarray:
             is_higher, is_tied = logits > self.label_logit[:, None], logits == self.label_logit[:, None]
-            return np.count_nonzero([is_higher, is_tied, is_tied & (classes < self.labels[:, None])], axis=2)
+            marks = (is_higher, is_tied, is_tied & (classes < self.labels[:, None]))
+            return np.array([marked.sum(axis=1, dtype=np.int32) for marked in marks])
 
         return sum(of_block(*block) for block in self._blocks())

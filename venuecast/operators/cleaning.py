@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuecast.core.lookup import Salts, lookup
-from venuecast.core.staging import materialize, small_table, spread, stage
+from venuecast.core.staging import Sized, materialize, small_table, spread, stage
+from venuecast.functions.numbers import parse_whole
 from venuecast.operators.extracts import (
     Dimensions,
     has_name_and_chain,
@@ -18,7 +19,7 @@ from venuecast.operators.extracts import (
 from venuecast.operators.filtering import MIN_GROUP_ROWS, OutlierFilter
 from venuecast.operators.frequencies import count_cells
 from venuecast.operators.names import normalize_text, with_canonical
-from venuecast.schemas import TENURE
+from venuecast.schemas import RAW_ESTABLISHMENTS, RAW_MEMBERS, TENURE, conform
 from venuecast.session import concurrently
 
 _FILTER_STEPS = {"city": "ciudad", "chain": "cadena", "name": "establecimiento"}
@@ -38,12 +39,15 @@ class Cleaning:
         self._spark = raw.sparkSession
         self._transactions = type_transactions(spread(raw))
         self._salts = Salts(self._transactions, [["id_persona"], ["id_establecimiento"]], "txn_id")
-        self._dimensions = Dimensions(
-            *concurrently(
-                self._spark,
-                lambda: stage(_with_copies(_clean_members(raw_members), "id_persona")),
-                lambda: stage(_with_copies(_clean_establishments(raw_establishments, aliases), "id_establecimiento")),
-            )
+        members, establishments, repeated_members, repeated_establishments = concurrently(
+            self._spark,
+            lambda: _clean_members(raw_members),
+            lambda: _clean_establishments(raw_establishments, aliases),
+            lambda: _repeated_ids(conform(raw_members, RAW_MEMBERS), "id_persona"),
+            lambda: _repeated_ids(conform(raw_establishments, RAW_ESTABLISHMENTS), "id_establecimiento"),
+        )
+        self._dimensions = Dimensions.of(
+            _with_copies(members, repeated_members), _with_copies(establishments, repeated_establishments)
         )
         self._cells = materialize(self._count_cells())
         self._filter = OutlierFilter.fit(self._cells.where("is_complete"))
@@ -94,11 +98,15 @@ class Cleaning:
         return count_cells(flagged, ["is_complete", *_COPIES, TENURE, *MIN_GROUP_ROWS])
 
 
-def _with_copies(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that have an id, each with the number of rows that share it. Few ids are repeated."""
-    identified, copies = rows.where(F.isnotnull(key)), f"{key}_copies"
-    repeated = stage(identified.groupBy(key).agg(F.count("*").alias(copies)).where(F.col(copies) > 1))
-    return lookup(identified, repeated, [key]).fillna(1, [copies])
+def _repeated_ids(raw: DataFrame, key: str) -> Sized:
+    """The few ids that several rows of an extract share, each with their number."""
+    counted = count_cells(raw.select(parse_whole(F.col(key)).alias(key)), [key])
+    return stage(counted.where("n_rows > 1").toDF(key, f"{key}_copies"))
+
+
+def _with_copies(rows: DataFrame, repeated: Sized) -> DataFrame:
+    key, copies = repeated.rows.columns
+    return lookup(rows, repeated, [key]).fillna(1, [copies])
 
 
 def _clean_members(raw: DataFrame) -> DataFrame:
