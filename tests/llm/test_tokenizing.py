@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tests.llm.support import ODD_DOCUMENTS, documents, in_order, stored_documents
 from tests.support import column, configured, physical_plan, tuples
 from venuecast.core.staging import small_table
-from venuecast.llm import chunks, queries, token_counts
+from venuecast.llm import chunks, queries, sentence_pieces, token_counts
 from venuecast.llm.documents import tokenizer_path
 from venuecast.llm.sentence_pieces import PieceCodec
 from venuecast.session import BROADCAST_BYTES
@@ -115,6 +115,13 @@ def test_decoding_restores_the_texts_with_spaces_for_markers(spark, codec):
     assert tuples(codec.decode(gaps)) == [(1, ""), (2, ""), (3, "")]
 
 
+def test_decoding_in_parts_equals_the_library_on_any_ids(processor, monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "_IDS_AT_ONCE", 2)
+    pool = [0, 1, 2, *processor.encode("a   word, \U0010ffff and more \n")]
+    lists = [random.Random(seed).choices(pool, k=1 + seed % 40) for seed in range(2000)]
+    assert sentence_pieces._decode(processor, pa.array(lists)).to_pylist() == processor.decode(lists)
+
+
 def test_the_table_lists_each_shared_chunk_once(spark, codec):
     docs = documents(spark, [(number, f"hot  words hot only{number}") for number in range(90)])
     assert sorted(column(codec.chunk_table(docs).select("chunk"))) == ["  words", " hot"]

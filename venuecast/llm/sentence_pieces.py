@@ -22,6 +22,7 @@ from venuecast.llm.documents import commonest_that_fit, read_tokenizer, store, w
 
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _IDS = pa.list_(pa.int32())
+_IDS_AT_ONCE = 100_000
 
 
 class PieceCodec:
@@ -120,4 +121,19 @@ def _segment(processor: SentencePieceProcessor, chunks: pa.Array) -> pa.Array:
 
 
 def _decode(processor: SentencePieceProcessor, encoded: pa.Array) -> pa.Array:
-    return pa.array([processor.decode(ids.values.to_numpy().tolist()) or "" for ids in encoded], pa.string())
+    return pa.array(["".join(_decode_in_parts(processor, ids.values.to_numpy())) for ids in encoded], pa.string())
+
+
+def _decode_in_parts(processor: SentencePieceProcessor, ids: np.ndarray) -> Iterator[str]:
+    """The library takes hundreds of bytes per id, so it gets a long text in parts.
+
+    A part ends with an ordinary piece. That also leads the next part, whose first space would otherwise be dropped.
+    """
+    start, lead = 0, []
+    while start < len(ids):
+        stop = start + _IDS_AT_ONCE
+        while stop < len(ids) and (processor.is_byte(int(ids[stop - 1])) or processor.is_control(int(ids[stop - 1]))):
+            stop += 1
+        part = ids[start:stop].tolist()
+        yield processor.decode(lead + part)[len(processor.decode(lead)) if lead else 0 :]
+        start, lead = stop, part[-1:]
