@@ -106,8 +106,8 @@ def habits(tmp_path_factory):
         }
         for member in members
     ]
-    asked = {"received_at": datetime(2025, 1, 1), "ciudad": "Elsewhere", "hora": 13, "k": 1}
-    requests = [{"request_id": member, "id_persona": member, **asked} for member in range(21)]
+    asked, cities = {"received_at": datetime(2025, 1, 1), "hora": 13, "k": 1}, [*["Alba"] * 20, "Elsewhere"]
+    requests = [{"request_id": at, "id_persona": at, "ciudad": city, **asked} for at, city in enumerate(cities)]
     closed_at_noon = [{"establecimiento": "place 9", "open_hour": 18, "close_hour": 23}]
     write_parquet(folder / "visit_history.parquet", visit_records(changes), schemas.VISITS)
     write_parquet(folder / "rec_requests.parquet", requests, schemas.REQUESTS)
