@@ -96,7 +96,8 @@ def test_the_winning_trial_is_trained_anew_and_alone_meets_the_test_rows(spark,
 def habits(tmp_path_factory):
     """Made-up tables in which member m always goes to place m % 10, whose chain no other place has."""
     folder, chance = tmp_path_factory.mktemp("habits"), random.Random(0)
-    members = [*range(20)] * 40 + [*range(0, 20, 10)] * 20
+    # A ranker stops at its first perfect validation, which means little unless that has many rows.
+    members = [*range(20)] * 400 + [*range(0, 20, 10)] * 200
     changes = [
         {
             "id_persona": member,
