@@ -6,7 +6,6 @@ SIGMOD 2004). The order decides the cost and the reason given for a rejection, n
 """
 
 import time
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
