@@ -9,8 +9,10 @@ from venuecast.llm import packing, quality, secrets, sharding, simhash
 from venuecast.llm.lm_scoring import LanguageModel
 from venuecast.llm.pii import PiiModel
 from venuecast.llm.pii_examples import planted_examples
+from venuecast.llm.quality_rules import RULES
 from venuecast.llm.sentence_pieces import PieceCodec
 from venuecast.llm.token_counts import count_tokens
+from venuecast.llm.word_lists import learn_word_list_rule
 from venuecast.session import build_session
 from venuecast.sources import files
 from venuecast.sources.tables import read_table
@@ -22,6 +24,7 @@ _OPTIONS = {
     "model": {"required": True, "help": "a SentencePiece model file"},
     "max-distance": {"type": int, "default": simhash.MAX_DISTANCE, "help": "bits in which linked texts may differ"},
     "labelled": {"help": "a table of text and its true spans (default: made-up values planted in the documents)"},
+    "labels": {"help": "a table of doc_id and toxic (0 or 1), from which a further word list is learnt"},
     "training": {"required": True, "help": "the documents to learn from"},
     "capacity": {"type": int, "default": packing.SEQUENCE_TOKENS, "help": "tokens per sequence"},
     "max-bytes": {"type": int, "default": sharding.MAX_SHARD_BYTES, "help": "bytes of text per shard"},
@@ -30,7 +33,8 @@ _OPTIONS = {
 
 def _filter(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Keep the documents that pass all quality rules."""
-    return quality.drop_rejected(docs, quality.plan_cascade(docs))
+    learnt = [learn_word_list_rule(docs, read_table(docs.sparkSession, args.labels), "toxic")] if args.labels else []
+    return quality.drop_rejected(docs, quality.plan_cascade(docs, [*RULES, *learnt]))
 
 
 def _deduplicate(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
@@ -75,7 +79,7 @@ def _shard(docs: DataFrame, args: argparse.Namespace) -> None:
 
 
 _JOBS: dict[str, tuple[Callable[[DataFrame, argparse.Namespace], DataFrame | None], Sequence[str]]] = {
-    "filter": (_filter, []),
+    "filter": (_filter, ["labels"]),
     "deduplicate": (_deduplicate, ["max-distance"]),
     "redact-secrets": (_redact_secrets, []),
     "redact-personal-data": (_redact_personal_data, ["labelled"]),

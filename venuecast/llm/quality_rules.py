@@ -2,7 +2,7 @@
 
 The rules follow Rae et al., "Scaling Language Models" (2021), and Raffel et al.'s word list filter (2020). They
 leave out tests for stop words, which hold for one language only. The list of insults is English; for other
-languages, add a `word_list_rule`.
+languages, add a `word_list_rule` or learn one with `word_lists`.
 """
 
 import string
@@ -43,6 +43,11 @@ class Measures(dict):
         """How many characters of the text are among the given ASCII ones."""
         return len(self["utf8"]) - len(self["utf8"].translate(None, characters))
 
+    def listed_share(self, listed: frozenset[bytes]) -> float:
+        """The share of words that are listed, in lower case and without punctuation. A single one counts as none."""
+        n_listed = sum(map(listed.__contains__, self["bare_words"]))
+        return n_listed / self["n_words"] if n_listed > 1 else 0.0
+
 
 class Rule(NamedTuple):
     """A named test of a text's measures."""
@@ -54,7 +59,7 @@ class Rule(NamedTuple):
 def word_list_rule(name: str, words: Iterable[str], max_share: float = 0.001) -> Rule:
     """A rule against texts with more than one of some lower-case words, if they exceed `max_share` of all words."""
     listed = frozenset(word.encode() for word in words)
-    return Rule(name, lambda of: sum(map(listed.__contains__, of["bare_words"])) > max(max_share * of["n_words"], 1))
+    return Rule(name, lambda of: of.listed_share(listed) > max_share)
 
 
 def _n_repeat_words(words: list[bytes]) -> int:

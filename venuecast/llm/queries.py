@@ -14,9 +14,11 @@ from venuecast.llm.lm_scoring import LanguageModel
 from venuecast.llm.pii import PiiModel
 from venuecast.llm.pii_candidates import FORMAT_KINDS
 from venuecast.llm.pii_examples import planted_examples
-from venuecast.llm.quality_rules import MAX_REPEATED_PERCENT, MIN_WORDS
+from venuecast.llm.quality_rules import MAX_REPEATED_PERCENT, MIN_WORDS, RULES, Rule
 from venuecast.llm.sentence_pieces import PieceCodec
 from venuecast.llm.token_counts import count_tokens
+from venuecast.llm.word_lists import learn_word_list_rule
+from venuecast.sources import files
 from venuecast.sources.tables import read_table, table_path
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
@@ -29,6 +31,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "documents"))
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
+    """The fixed rules and, if the folder has `labels.parquet`, one learnt from the documents it marks as `toxic`."""
+    labels = table_path(data_dir, "labels")
+    if not files.exists(spark, labels):
+        return [*RULES]
+    return [*RULES, learn_word_list_rule(read_documents(spark, data_dir), read_table(spark, labels), "toxic")]
+
+
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id that steps of up to three bits lead to."""
     classes = simhash.near_duplicate_classes(spread(read_documents(spark, data_dir)))
@@ -63,7 +73,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
-    verdicts = quality.judge(spread(docs), quality.plan_cascade(docs), counts)
+    verdicts = quality.judge(spread(docs), quality.plan_cascade(docs, quality_rules(spark, data_dir)), counts)
     return verdicts.select("doc_id", *counts, base_failed.alias("base_failed"), F.isnull("rejected_by").alias("kept"))
 
 
