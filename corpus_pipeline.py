@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuecast.llm import packing, quality, secrets, simhash
 from venuecast.llm.documents import store, tokenizer_path
-from venuecast.llm.queries import PACKING_TOKENIZER, read_documents
+from venuecast.llm.queries import PACKING_TOKENIZER, quality_rules, read_documents
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, such as those with a null or empty text."""
-    return quality.drop_rejected(docs, quality.plan_cascade(docs))
+    """Drop the documents that a quality rule rejects, such as toxic ones and those with a null or empty text."""
+    return quality.drop_rejected(docs, quality.plan_cascade(docs, quality_rules(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
