@@ -41,6 +41,7 @@ _HARMLESS_SHAPES = (
     "###-#######-#######", "#.########", "##.######", "#.###.###", "$#########", "### ### ### people",
     "## ## ## ## ## ## ## ##", "# # # # # # # #", "v#.#.#.##", "#.#.#.#.#", "1#.#.3##.9##", "~@2x.png", "~@#.#.#",
     "^^##^^^^##^^^#^^^#", "^^-####-####", "~/##########/~",
+    "&&&&&&&&a############f&&&&&&&&&&", "&&&&c##########e&&&&", "&&&&&&&&-&&&&-4&&&-a&&b-############",
 )
 # Shapes that only the words before them make personal or harmless.
 _ANNOUNCED_PERSONAL_SHAPES = {"phone": ("##########", "###-####", "### ### ###"), "ssn": ("#########",)}
