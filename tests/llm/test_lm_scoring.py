@@ -12,6 +12,7 @@ import pytest
 from tests.llm.support import ODD_DOCUMENTS, ascii_lower, documents, in_order, prose, stored_documents, words_of
 from tests.support import AS_IF_LARGE, assert_same_rows, configured, tuples
 from venuecast.llm import queries
+from venuecast.llm.__main__ import main
 from venuecast.llm.context_mixing import WHOLE_TOKEN, Events, Spelling, n_slots
 from venuecast.llm.lm_scoring import LanguageModel
 from venuecast.session import BROADCAST_BYTES
@@ -104,3 +105,17 @@ def test_without_training_every_bit_has_even_odds(spark):
     (row,) = untrained.score(documents(spark, [(1, "two words")])).collect()
     assert (row.n_tokens, row.n_known, row.base_score, row.bits_per_byte) == (3, 0, 0, pytest.approx(8))
     assert untrained.score(documents(spark, [])).collect() == []
+
+
+def test_a_saved_model_scores_as_a_freshly_fitted_one(spark, tmp_path):
+    def run(job, **paths):
+        main([job, *(f"--{option}={tmp_path}/{name}" for option, name in paths.items())], spark)
+
+    documents(spark, TRAINING).write.parquet(f"{tmp_path}/known")
+    documents(spark, ODD_DOCUMENTS).write.parquet(f"{tmp_path}/new")
+    with configured(spark, {BROADCAST_BYTES: "20000"}):
+        run("fit-language-model", documents="known", output="model")
+    run("score", documents="new", fitted="model", output="reloaded")
+    run("score", documents="new", training="known", output="fresh")
+    assert LanguageModel.load(spark, f"{tmp_path}/model").rare_tokens.n_rows > 0
+    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("reloaded", "fresh")))

@@ -16,6 +16,7 @@ from tests.llm.support import ODD_DOCUMENTS, documents, in_order, prose, stored_
 from tests.support import physical_plan, tuples
 from venuecast.core.staging import small_table
 from venuecast.llm import pii, queries
+from venuecast.llm.__main__ import main
 from venuecast.llm.pii_examples import planted_examples
 
 FRAGMENTS = [*"@@....--  +()_aé😀019", "255", "256", "007", "4111", "1111 ", "b.c", "1.2.", "+44 20", "\n"]
@@ -96,6 +97,7 @@ def test_context_decides_and_redaction_touches_nothing_else(spark, model):
         "Paid with 4111.1111.1111.1111 from 10.2.3.4": "Paid with [CARD] from [IP]",
         "Printed on 2024-03-17, ISBN 978-3-161-48410-0": "Printed on 2024-03-17, ISBN 978-3-161-48410-0",
         "The code is at example.org (ask @sam)": "The code is at example.org (ask @sam)",
+        "Commit 9fe1c004512345678b77d0a1 fixed it": "Commit 9fe1c004512345678b77d0a1 fixed it",
         "Logged at 12:30:05 as 1700000000": "Logged at 12:30:05 as 1700000000",
     }
     docs = documents(spark, [*enumerate(redacted), *ODD_DOCUMENTS])
@@ -138,3 +140,12 @@ def test_without_examples_only_the_certain_formats_are_found(spark):
     assert tuples(redacted, "text") == [("[EMAIL] 212-555-0147",)]
     assert untrained.scan(documents(spark, [])).collect() == []
     assert planted_examples(documents(spark, []), 10).count() == 10
+
+
+def test_a_saved_model_redacts_as_the_fitted_one(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/fitted")
+    assert pii.PiiModel.load(spark, f"{tmp_path}/fitted") == model
+    documents(spark, [(1, "Call (212) 555-0147 now")], clashing=False).write.parquet(f"{tmp_path}/documents")
+    options = (f"--{name}={tmp_path}/{name}" for name in ("documents", "fitted", "output"))
+    main(["redact-personal-data", *options], spark)
+    assert tuples(spark.read.parquet(f"{tmp_path}/output")) == [(1, "Call [PHONE] now")]

@@ -1,4 +1,4 @@
-"""The command line of the corpus operators: each job reads a Parquet table of documents and writes a new table."""
+"""The command line of the corpus operators: each job reads a table of documents and writes a new table or model."""
 
 import argparse
 from collections.abc import Callable, Sequence
@@ -25,7 +25,8 @@ _OPTIONS = {
     "max-distance": {"type": int, "default": simhash.MAX_DISTANCE, "help": "bits in which linked texts may differ"},
     "labelled": {"help": "a table of text and its true spans (default: made-up values planted in the documents)"},
     "labels": {"help": "a table of doc_id and toxic (0 or 1), from which a further word list is learnt"},
-    "training": {"required": True, "help": "the documents to learn from"},
+    "training": {"help": "the documents to learn from (default: the scored ones)"},
+    "fitted": {"help": "a model that a fit job saved, to use instead of learning one"},
     "capacity": {"type": int, "default": packing.SEQUENCE_TOKENS, "help": "tokens per sequence"},
     "max-bytes": {"type": int, "default": sharding.MAX_SHARD_BYTES, "help": "bytes of text per shard"},
 }
@@ -47,15 +48,31 @@ def _redact_secrets(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     return secrets.redact_secrets(docs)
 
 
+def _fit_personal_data(docs: DataFrame, args: argparse.Namespace) -> None:
+    """Learn to recognise personal data, and save the model for later batches."""
+    _personal_data_model(docs, args).save(docs.sparkSession, args.output)
+
+
 def _redact_personal_data(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Replace personal data by markers of its kind."""
-    labelled = read_table(docs.sparkSession, args.labelled) if args.labelled else planted_examples(docs)
-    return PiiModel.fit(labelled).redact(docs)
+    model = PiiModel.load(docs.sparkSession, args.fitted) if args.fitted else _personal_data_model(docs, args)
+    return model.redact(docs)
+
+
+def _personal_data_model(docs: DataFrame, args: argparse.Namespace) -> PiiModel:
+    return PiiModel.fit(read_table(docs.sparkSession, args.labelled) if args.labelled else planted_examples(docs))
+
+
+def _fit_language_model(docs: DataFrame, args: argparse.Namespace) -> None:
+    """Learn a language model of the documents, and save it for later batches."""
+    LanguageModel.fit(docs).save(docs.sparkSession, args.output)
 
 
 def _score(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Give each document its bits per byte under a model of the training documents."""
-    return LanguageModel.fit(read_table(docs.sparkSession, args.training)).score(docs)
+    if args.fitted:
+        return LanguageModel.load(docs.sparkSession, args.fitted).score(docs)
+    return LanguageModel.fit(read_table(docs.sparkSession, args.training) if args.training else docs).score(docs)
 
 
 def _count_tokens(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
@@ -82,8 +99,10 @@ _JOBS: dict[str, tuple[Callable[[DataFrame, argparse.Namespace], DataFrame | Non
     "filter": (_filter, ["labels"]),
     "deduplicate": (_deduplicate, ["max-distance"]),
     "redact-secrets": (_redact_secrets, []),
-    "redact-personal-data": (_redact_personal_data, ["labelled"]),
-    "score": (_score, ["training"]),
+    "fit-personal-data": (_fit_personal_data, ["labelled"]),
+    "redact-personal-data": (_redact_personal_data, ["labelled", "fitted"]),
+    "fit-language-model": (_fit_language_model, []),
+    "score": (_score, ["training", "fitted"]),
     "count-tokens": (_count_tokens, ["tokenizer"]),
     "encode": (_encode, ["model"]),
     "pack": (_pack, ["tokenizer", "capacity"]),

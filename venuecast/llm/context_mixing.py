@@ -5,6 +5,7 @@ token; a token's first byte is predicted from the token before. Every context or
 each bit was 0 and 1. A logistic mixer weighs their opinions, and an adaptive map refines the mixture.
 """
 
+import io
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -140,6 +141,22 @@ class Predictor:
         one_less = to_levels(np.maximum(counts - 1, 0)).astype(np.int64)
         self._without = np.array([256 * ones + one_less[zeros], 256 * one_less[ones] + zeros], np.uint16)
 
+    def to_bytes(self) -> bytes:
+        """The tables and weights, as a NumPy archive."""
+        content, tables = io.BytesIO(), np.array(list(self._table_bits.items()))
+        weights = {name: learnt.values for name, learnt in self._weights().items()}
+        np.savez(content, levels=self._states.view(np.uint8), table_bits=tables, **weights)
+        return content.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "Predictor":
+        """A predictor that scores exactly as the one that gave `to_bytes`."""
+        saved = np.load(io.BytesIO(content))
+        predictor = cls(saved["levels"], dict(saved["table_bits"].tolist()))
+        for name, learnt in predictor._weights().items():
+            learnt.values = saved[name]
+        return predictor
+
     def learn(self, spelling: Spelling, events: Events) -> None:
         """Predict counted events in turn, and adapt the mixer and the map to each error.
 
@@ -156,6 +173,9 @@ class Predictor:
             costs[place] = np.log1p(np.exp(np.where(_BITS[part.symbols], -logits, logits))).sum(axis=1, dtype=float)
         return costs / np.log(2)
 
+    def _weights(self) -> dict[str, _Weights]:
+        return {"by_place": self._by_place, "by_evidence": self._by_evidence, "map": self._map}
+
     def _predict(self, spelling: Spelling, events: Events, is_learning: bool) -> np.ndarray:
         bits = _BITS[events.symbols]
         states = self._states.take(spelling.slots(events, self._table_bits))

@@ -5,6 +5,7 @@ The model's contexts reach back over one token at most, so the corpus is first r
 followed by each byte. All bit counts follow exactly from that table, and a token's spelling is scored only once.
 """
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -13,7 +14,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuecast.core.lookup import lookup
@@ -21,6 +23,7 @@ from venuecast.core.staging import Sized, measure, per_worker
 from venuecast.llm.chunks import SPACE, Chunks, ChunkTable, blocks, even_slices, raw_bytes
 from venuecast.llm.context_mixing import TABLE_BITS, Events, Predictor, Spelling, n_slots, to_levels
 from venuecast.llm.documents import commonest_that_fit, store, whole_text
+from venuecast.sources import files
 
 MIXER_TOKENS = 50_000
 
@@ -66,11 +69,32 @@ class LanguageModel:
 
         is_common = commonest_that_fit(tokens, "count", F.octet_length("token"))
         spelt = tokens.where(is_common).drop("followers").mapInArrow(spell, "token string, count long, bits double")
-        common = spelt.toArrow()
-        common = pa.record_batch([column.combine_chunks() for column in common.columns], common.column_names)
+        common = _one_batch(spelt.toArrow())
         rare = measure(tokens.where(~is_common).select("token", "count"))
         return cls(predictor, per_worker(spark, lambda: common), rare, n_tokens, n_distinct)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, which appears only when it is complete."""
+
+        def write(pending: str) -> None:
+            common = io.BytesIO()
+            pq.write_table(pa.table(self.common_tokens()), common)
+            files.write_bytes(spark, f"{pending}/common_tokens.parquet", common.getvalue())
+            files.write_bytes(spark, f"{pending}/predictor.npz", self.predictor().to_bytes())
+            files.write_json(spark, f"{pending}/sizes.json", {"n_tokens": self.n_tokens, "n_distinct": self.n_distinct})
+            self.rare_tokens.rows.write.parquet(f"{pending}/rare_tokens")
+
+        files.publish(spark, folder, write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that `save` stored. It gives the same scores."""
+        predictor = Predictor.from_bytes(files.read_bytes(spark, f"{folder}/predictor.npz"))
+        common = _one_batch(pq.read_table(pa.BufferReader(files.read_bytes(spark, f"{folder}/common_tokens.parquet"))))
+        rare = measure(spark.read.parquet(files.literal(f"{folder}/rare_tokens")))
+        sizes = files.read_json(spark, f"{folder}/sizes.json")
+        return cls(per_worker(spark, lambda: predictor), per_worker(spark, lambda: common), rare, **sizes)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score`, `n_bytes` and `bits_per_byte`.
 
@@ -103,6 +127,10 @@ class LanguageModel:
         )
 
 
+def _one_batch(table: pa.Table) -> pa.RecordBatch:
+    return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
+
+
 def _tokenize(texts: pa.Array) -> Chunks:
     texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
     # Splitting gives one empty token after a final space, and one for an empty text.

@@ -11,13 +11,14 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuecast.core.staging import materialize_observing
 from venuecast.llm.documents import whole_text, with_text
 from venuecast.llm.pii_candidates import KINDS, features, format_spans, proposals
 from venuecast.llm.spans import let, ordered, redact
+from venuecast.sources import files
 
 MAX_LABELLED_ROWS = 20_000
 MIN_PROBABILITY = 0.5
@@ -80,6 +81,20 @@ class PiiModel:
         scored = examples.where("held_out").select("kind", "label", tree_score(trees, F.col("features")).alias("score"))
         return cls(trees, calibrated_thresholds(scored, min_probability))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, so that later batches are redacted alike."""
+        files.write_json(spark, f"{folder}/model.json", {"trees": self.trees, "thresholds": dict(self.thresholds)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PiiModel":
+        """The model that `save` stored."""
+
+        def rebuilt(node: list | float) -> Tree:
+            return Split(*node[:2], *map(rebuilt, node[2:])) if isinstance(node, list) else node
+
+        saved = files.read_json(spark, f"{folder}/model.json")
+        return cls([*map(rebuilt, saved["trees"])], saved["thresholds"])
+
     def selected(self, text: Column) -> Column:
         """The spans of the proposals in a text that reach their kind's threshold."""
 
