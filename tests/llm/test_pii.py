@@ -61,6 +61,8 @@ def test_the_query_equals_plain_matching_and_leaves_clean_documents_alone(spark,
         assert [row[f"n_{kind}"] for kind in FORMATS] == [sum(span[0] == kind for span in spans) for kind in FORMATS]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+        cards = [text[int(start) : int(end)] for start, end in re.findall("card:([0-9]+):([0-9]+)", row.spans)]
+        assert all(("card", 0, len(card)) in plain_spans(card) for card in cards)
         assert not row.spans or re.search("@|[0-9]{4}|[0-9]+[.][0-9]+[.][0-9]", text)
 
 
@@ -98,6 +100,7 @@ def test_context_decides_and_redaction_touches_nothing_else(spark, model):
         "Printed on 2024-03-17, ISBN 978-3-161-48410-0": "Printed on 2024-03-17, ISBN 978-3-161-48410-0",
         "The code is at example.org (ask @sam)": "The code is at example.org (ask @sam)",
         "Commit 9fe1c004512345678b77d0a1 fixed it": "Commit 9fe1c004512345678b77d0a1 fixed it",
+        "It was 7000123456789011 then": "It was 7000123456789011 then",
         "Logged at 12:30:05 as 1700000000": "Logged at 12:30:05 as 1700000000",
     }
     docs = documents(spark, [*enumerate(redacted), *ODD_DOCUMENTS])

@@ -26,7 +26,6 @@ _PERSONAL_SHAPES = {
     "ip": ("*.*.*.*", "*[.]*[.]*[.]*", "2&&&:&&&&:&&&&:&&&:&&&&:&&&&:&&:&&&&", "2&&&:&&&::&&&&:&&&&"),
     "card": (
         "4##############!", "5### #### #### ###!", "4###-####-####-###!", "4###.####.####.###!", "37## ###### ####!",
-        "################", "#### #### #### ####",
     ),
     "phone": (
         "+# (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ### ### ###", "0# ## ## ## ##",
@@ -42,9 +41,14 @@ _HARMLESS_SHAPES = (
     "## ## ## ## ## ## ## ##", "# # # # # # # #", "v#.#.#.##", "#.#.#.#.#", "1#.#.3##.9##", "~@2x.png", "~@#.#.#",
     "^^##^^^^##^^^#^^^#", "^^-####-####", "~/##########/~",
     "&&&&&&&&a############f&&&&&&&&&&", "&&&&c##########e&&&&", "&&&&&&&&-&&&&-4&&&-a&&b-############",
+    "################", "#### #### #### ####",
 )
 # Shapes that only the words before them make personal or harmless.
-_ANNOUNCED_PERSONAL_SHAPES = {"phone": ("##########", "###-####", "### ### ###"), "ssn": ("#########",)}
+_ANNOUNCED_PERSONAL_SHAPES = {
+    "card": ("################", "#### #### #### ####"),
+    "phone": ("##########", "###-####", "### ### ###"),
+    "ssn": ("#########",),
+}
 _ANNOUNCED_HARMLESS_SHAPES = ("################", "#### #### #### ####", "##########", "###-###-####", "#.#.#.##")
 
 
