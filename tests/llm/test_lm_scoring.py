@@ -13,11 +13,10 @@ from tests.llm.support import ODD_DOCUMENTS, ascii_lower, documents, in_order, p
 from tests.support import AS_IF_LARGE, assert_same_rows, configured, tuples
 from venuecast.llm import queries
 from venuecast.llm.__main__ import main
-from venuecast.llm.context_mixing import WHOLE_TOKEN, Events, Spelling, n_slots
+from venuecast.llm.context_mixing import WHOLE_TOKEN, Codes, Events, Spelling, bit_states, long_states, to_levels
 from venuecast.llm.lm_scoring import LanguageModel
 from venuecast.session import BROADCAST_BYTES
 
-SMALL_TABLES = {1: 14, 2: 16, 3: 17, WHOLE_TOKEN: 18}
 TRAINING = [*((number, prose(number, 300)) for number in range(10, 110)), *ODD_DOCUMENTS[::2]]
 
 
@@ -41,7 +40,7 @@ def assert_baseline(scores, rows, training):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return LanguageModel.fit(documents(spark, TRAINING), 20_000, SMALL_TABLES)
+    return LanguageModel.fit(documents(spark, TRAINING), 20_000)
 
 
 def test_the_query_counts_exactly_and_compresses_held_out_documents(spark, small):
@@ -68,7 +67,7 @@ def test_noise_costs_more_than_prose_and_mixing_pays(spark, model):
     noise = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz    ", k=2000))
     unseen = documents(spark, [(1, prose(500, 2000)), (2, noise)])
     (_, fluent), (_, garbled) = tuples(model.score(unseen), "doc_id", "bits_per_byte")
-    unmixed = LanguageModel.fit(documents(spark, TRAINING), 0, SMALL_TABLES)
+    unmixed = LanguageModel.fit(documents(spark, TRAINING), 0)
     assert 2 * fluent < garbled
     assert fluent < 0.95 * tuples(unmixed.score(unseen), "doc_id", "bits_per_byte")[0][1]
 
@@ -77,7 +76,7 @@ def test_noise_costs_more_than_prose_and_mixing_pays(spark, model):
 def test_scores_do_not_depend_on_partitions_or_on_what_is_broadcast(spark, model, broadcast_bytes):
     scored = documents(spark, [*ODD_DOCUMENTS, *((number, "unseen " * 50) for number in range(60))])
     with configured(spark, {**AS_IF_LARGE, BROADCAST_BYTES: broadcast_bytes}):
-        other = LanguageModel.fit(documents(spark, TRAINING[::-1]).repartition(5), 20_000, SMALL_TABLES)
+        other = LanguageModel.fit(documents(spark, TRAINING[::-1]).repartition(5), 20_000)
         assert other.rare_tokens.n_rows > 0
         found = other.score(scored.repartition(2)).toArrow()
     assert_same_rows(found, model.score(scored))
@@ -86,22 +85,52 @@ def test_scores_do_not_depend_on_partitions_or_on_what_is_broadcast(spark, model
 @pytest.mark.parametrize("depth", [1, 3, 5])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, depth):
     events = Events(np.zeros(256, np.int64), np.full(256, depth), np.arange(256))
-    assert (2 ** -model.predictor().bits(Spelling(pa.array(["kalo"])), events)).sum() == pytest.approx(1, abs=1e-5)
+    spelling = Spelling(pa.array(["kalo", "kale"]))
+    codes = Codes(*np.hstack([spelling.codes(events), spelling.codes(spelling.inner())]))
+    states = long_states(codes, np.arange(len(codes.tails)) % 5, slice(256))
+    assert (2 ** -model.predictor().bits(codes.take(slice(256)), states)).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_equal_contexts_share_their_counts():
-    spelling, tables = Spelling(pa.array(["abc", "xyabd"])), {2: 16}
-    counts = np.zeros(2 * n_slots(tables), np.int64)
+    spelling = Spelling(pa.array(["abc", "xyabd"]))
     inner = spelling.inner()
-    spelling.count(inner, np.array([3, 4])[inner.tokens], tables, counts)
-    after_ab = spelling.slots(Events(np.array([0]), np.array([2]), np.array([ord("c")])), tables)[0, 0]
+    after_ab = bit_states(spelling.codes(inner).keys(2), np.array([3, 4])[inner.tokens])[1]
     # c is 01100011 and d is 01100100.
     expected = [[7, 0], [0, 7], [0, 7], [7, 0], [7, 0], [3, 4], [0, 3], [0, 3]]
-    assert counts.reshape(-1, 2)[after_ab].tolist() == expected
+    assert after_ab.view(np.uint8).reshape(-1, 2).tolist() == to_levels(np.array(expected)).tolist()
+
+
+def bits_with_contexts(text):
+    """Each bit that the model predicts in a text, with its context of each order."""
+    spelt = [f"{token} ".encode() for token in tokens_of(text)]
+    for before, token in zip([b" ", *spelt], spelt, strict=False):
+        for depth, byte in enumerate(token):
+            for bit in range(8):
+                seen, node = token[:depth] or before, 256 + byte >> 8 - bit
+                yield byte >> 7 - bit & 1, [(order, seen[-order:], node) for order in (1, 2, 3, 4, 6, WHOLE_TOKEN)]
+
+
+def test_every_context_has_counts_of_its_own(spark, either_path):
+    # Made-up noise, which has many distinct contexts.
+    noise = ["".join(random.Random(seed).choices("abcdefghé\0 ", k=1500)) for seed in range(6)]
+    rows = list(enumerate([*noise, prose(1, 200), "a" + "x" * 70 + "y b" + "x" * 70 + "z", None, prose(2, 200)]))
+    seen = (event for _, text in rows[1:-1] for event in bits_with_contexts(text))
+    counts = Counter((context, bit) for bit, contexts in seen for context in contexts)
+    rounded = np.rint(2 ** (to_levels(np.arange(max(counts.values()) + 1)) / 5) - 1) + 0.1
+
+    def log_probability(bit, contexts):
+        logits = [math.log(rounded[counts[context, bit]] / rounded[counts[context, 1 - bit]]) for context in contexts]
+        return -math.log10(1 + math.exp(-sum(logits) / len(logits)))
+
+    unmixed = LanguageModel.fit(documents(spark, rows[1:-1]), 0, shard_events=1000)
+    expected = [sum(log_probability(*event) for event in bits_with_contexts(text)) for _, text in rows]
+    found = tuples(unmixed.score(documents(spark, rows)), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx(expected, rel=1e-6)
+    assert unmixed.contexts.n_shards > 5
 
 
 def test_without_training_every_bit_has_even_odds(spark):
-    untrained = LanguageModel.fit(documents(spark, []), table_bits=SMALL_TABLES)
+    untrained = LanguageModel.fit(documents(spark, []))
     (row,) = untrained.score(documents(spark, [(1, "two words")])).collect()
     assert (row.n_tokens, row.n_known, row.base_score, row.bits_per_byte) == (3, 0, 0, pytest.approx(8))
     assert untrained.score(documents(spark, [])).collect() == []

@@ -1,12 +1,12 @@
 """A bitwise context-mixing predictor, after Mahoney, "Adaptive Weighing of Context Models" (2005).
 
 A token is spelt as its bytes and a closing space. Each byte is predicted, bit by bit, from what precedes it in its
-token; a token's first byte is predicted from the token before. Every context order has a hashed table of how often
-each bit was 0 and 1. A logistic mixer weighs their opinions, and an adaptive map refines the mixture.
+token; a token's first byte is predicted from the token before. Every context has its own counts of how often each
+bit was 0 and 1. A logistic mixer weighs the opinions of six context orders, and an adaptive map refines the result.
 """
 
 import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +16,12 @@ import pyarrow.compute as pc
 from venuecast.llm.chunks import raw_bytes
 
 WHOLE_TOKEN = 1 << 31
-# The context orders in bytes, each with the binary logarithm of its table's size.
-TABLE_BITS = {1: 16, 2: 18, 3: 20, 4: 21, 6: 21, WHOLE_TOKEN: 22}
+# The context orders in bytes. The alphabet bounds the number of short contexts; the long ones grow with the corpus.
+SHORT_ORDERS, LONG_ORDERS = (1, 2), (3, 4, 6, WHOLE_TOKEN)
 
+_N_ORDERS = len(SHORT_ORDERS) + len(LONG_ORDERS)
+_TAIL_BYTES, _TAIL_SHIFT = 6, 16
+_BLANK_TAIL = int.from_bytes(b" " * _TAIL_BYTES)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTES_AT_ONCE = 1024
 _BYTES_PER_UPDATE = 256
@@ -39,9 +42,71 @@ def to_levels(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.rint(_LEVELS_PER_DOUBLING * np.log2(1 + counts)), 255).astype(np.uint8)
 
 
-def n_slots(table_bits: Mapping[int, int]) -> int:
-    """The size of all tables together. The nodes of a context take up to 256 slots from its hashed place on."""
-    return sum((1 << bits) + 256 for bits in table_bits.values())
+class Codes(NamedTuple):
+    """Bytes to predict with their whole contexts, as two numbers each.
+
+    From the top, `tails` has the six bytes before the event, nearest first and with spaces beyond the token's start,
+    then its gate and its byte. `stems` has the token's earlier bytes, or a 63-bit hash of them if they are over seven.
+    """
+
+    tails: np.ndarray
+    stems: np.ndarray
+
+    @property
+    def symbols(self) -> np.ndarray:
+        """The bytes to predict."""
+        return self.tails & 255
+
+    @property
+    def gates(self) -> np.ndarray:
+        """Which weight set applies: one between tokens, and one for each depth within a token."""
+        return self.tails >> 8 & 255
+
+    def take(self, which: np.ndarray | slice) -> "Codes":
+        """Some of the events."""
+        return Codes(*(field[which] for field in self))
+
+    def contexts(self, order: int) -> np.ndarray:
+        """A number that just the events with one context share. For whole tokens it holds only among these events."""
+        if order != WHOLE_TOKEN:
+            return (self.tails.view(np.uint64) >> 64 - 8 * order).view(np.int64)
+        tails, stems = (np.unique(part, return_inverse=True)[1] for part in (self.tails >> 8, self.stems))
+        return tails * len(stems) + stems
+
+    def keys(self, order: int) -> np.ndarray:
+        """The context and the byte, in one number."""
+        return self.contexts(order) << 8 | self.symbols
+
+    def shards(self, n_shards: int) -> np.ndarray:
+        """A hash of the shortest long context, so that all events which share any long context meet."""
+        hashes = self.contexts(LONG_ORDERS[0]).view(np.uint64) * np.uint64(_MULTIPLIER)
+        return ((hashes ^ hashes >> 29) * np.uint64(_MULTIPLIER) >> 32).view(np.int64) % n_shards
+
+    def distinct(self) -> tuple["Codes", np.ndarray]:
+        """The distinct events in a fixed order, and the place of each event among them."""
+        keys, places = np.unique(self.keys(WHOLE_TOKEN), return_inverse=True)
+        examples = np.empty(len(keys), np.int64)
+        examples[places] = np.arange(len(places))
+        return self.take(examples), places
+
+
+def bit_states(keys: np.ndarray, times: np.ndarray, wanted: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """By wanted key and bit, the levels of the zeros (low byte) and of the ones that its context has seen there."""
+    keys, places = np.unique(keys, return_inverse=True)
+    states = np.empty((8, len(keys)), np.uint16)
+    counts, nodes = np.bincount(places, times), np.arange(len(keys))
+    for bit in reversed(range(8)):
+        levels = to_levels(counts).astype(np.int64) << 8 * (keys & 1)
+        is_first = np.diff(keys >> 1, prepend=-1) != 0
+        parents = is_first.cumsum() - 1
+        keys, counts, nodes = keys[is_first] >> 1, np.bincount(parents, counts), parents.take(nodes)
+        states[bit] = np.bincount(parents, levels).astype(np.uint16).take(nodes)
+    return np.ascontiguousarray(states.T).take(places[wanted], axis=0)
+
+
+def long_states(codes: Codes, times: np.ndarray, wanted: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """The `bit_states` of each long order. `codes` and `times` must hold all counted events of their shard."""
+    return np.array([bit_states(codes.keys(order), times, wanted) for order in LONG_ORDERS])
 
 
 class Events(NamedTuple):
@@ -55,7 +120,7 @@ class Events(NamedTuple):
         """Some of the events."""
         return Events(*(field[which] for field in self))
 
-    def parts(self, size: int = _BYTES_AT_ONCE) -> Iterator[tuple[slice, "Events"]]:
+    def parts(self, size: int) -> Iterator[tuple[slice, "Events"]]:
         """The events in runs of `size`, each with its place."""
         for start in range(0, len(self.tokens), size):
             yield slice(start, start + size), self.take(slice(start, start + size))
@@ -73,6 +138,9 @@ class Spelling:
         self._sums.cumsum(out=self._sums)
         powers.fill(pow(_MULTIPLIER, -1, 1 << 64))
         self._inverses = powers.cumprod(out=powers)
+        # For each place the eight bytes before it, the nearest highest.
+        padded = np.append(np.zeros(8, np.uint8), self._data)
+        self._before = np.ndarray(len(self._data) + 1, "<u8", padded, strides=1)
 
     def inner(self) -> Events:
         """Every byte of every token but its first."""
@@ -84,27 +152,18 @@ class Spelling:
         """The first bytes of what follows some of the tokens."""
         return Events(tokens, self.lengths[tokens], first_bytes)
 
-    def slots(self, events: Events, table_bits: Mapping[int, int]) -> np.ndarray:
-        """Where the counts stand, by order, event and bit."""
-        orders, bits = np.array(list(table_bits.items())).T[:, :, None]
-        ends, sizes = self._bounds[events.tokens] + events.depths, (1 << bits) + 256
-        starts = ends - np.minimum(events.depths, orders)
-        hashes = (self._sums.take(ends) - self._sums.take(starts)) * self._inverses.take(starts)
-        hashes = (hashes ^ hashes >> 29) * np.uint64(_MULTIPLIER)
-        places = (hashes >> (64 - bits).astype(np.uint64)).view(np.int64) + (sizes.cumsum(axis=0) - sizes)
-        slots = places.repeat(8, axis=1)
-        slots += _NODES.take(events.symbols, axis=0).ravel()
-        return slots.reshape(len(orders), -1, 8)
-
-    def gates(self, events: Events) -> np.ndarray:
-        """Which weight set applies: one between tokens, and one for each depth within a token."""
-        return np.where(events.depths == self.lengths[events.tokens], 0, np.minimum(events.depths, _N_GATES - 1))
+    def codes(self, events: Events) -> Codes:
+        """The events in a form that no longer needs the tokens."""
+        starts, n_early = self._bounds[events.tokens], np.maximum(events.depths - _TAIL_BYTES, 0)
+        blanks = (1 << 8 * np.maximum(_TAIL_BYTES - events.depths, 0)) - 1
+        tails = (self._before[starts + events.depths] >> _TAIL_SHIFT).view(np.int64) & ~blanks | _BLANK_TAIL & blanks
+        gates = np.where(events.depths == self.lengths[events.tokens], 0, np.minimum(events.depths, _N_GATES - 1))
 
-    def count(self, events: Events, times: np.ndarray, table_bits: Mapping[int, int], counts: np.ndarray) -> None:
-        """Add events that were seen so many times to `counts`, which has the zeros and the ones of each slot."""
-        for place, part in events.parts():
-            cells = 2 * self.slots(part, table_bits) + _BITS[part.symbols]
-            np.add.at(counts, cells.ravel(), np.broadcast_to(times[place, None], cells.shape).ravel())
+        n_bits = (8 * np.minimum(n_early, 7)).astype(np.uint64)
+        spelt = self._before[starts + n_early] >> 8 >> 56 - n_bits | 1 << n_bits
+        hashed = (self._sums.take(starts + n_early) - self._sums.take(starts)) * self._inverses.take(starts) | 1 << 63
+        stems = np.where(n_early <= 7, spelt, hashed).view(np.int64)
+        return Codes(tails << _TAIL_SHIFT | gates << 8 | events.symbols, stems)
 
 
 class _Weights:
@@ -120,18 +179,18 @@ class _Weights:
 
 
 class Predictor:
-    """Gated logistic mixing of the tables' predictions, followed by an adaptive probability map.
+    """Gated logistic mixing of the orders' predictions, followed by an adaptive probability map.
 
     An order's weight is the sum of two: one gated by the place in the token and the byte, one by how much evidence
-    its slot holds. The map corrects the mixed logit by interpolating in a row that the bits so far select.
+    its context has. The map corrects the mixed logit by interpolating in a row that the bits so far select.
     """
 
-    def __init__(self, levels: np.ndarray, table_bits: Mapping[int, int]):
-        """`levels` holds the counts of zeros and ones of every slot, through `to_levels`."""
-        self._states, self._table_bits = levels.view("<u2"), table_bits
-        self._orders = np.arange(len(table_bits))[:, None, None]
-        self._by_place = _Weights(len(table_bits) * _N_GATES * 8, 1 / len(table_bits), _MIXER_RATE)
-        self._by_evidence = _Weights(len(table_bits) * _N_CONFIDENCES, 0, _MIXER_RATE)
+    def __init__(self, rows: np.ndarray, states: np.ndarray):
+        """`states` has a row of nodes for each short context that was seen, which `rows` finds by order and context."""
+        self._rows, self._states = rows, states
+        self._orders = np.arange(_N_ORDERS)[:, None, None]
+        self._by_place = _Weights(_N_ORDERS * _N_GATES * 8, 1 / _N_ORDERS, _MIXER_RATE)
+        self._by_evidence = _Weights(_N_ORDERS * _N_CONFIDENCES, 0, _MIXER_RATE)
         self._map = _Weights(256 * (2 * _MAX_LOGIT + 2), 0, _MAP_RATE)
 
         counts = np.rint(2 ** (np.arange(256) / _LEVELS_PER_DOUBLING) - 1)
@@ -141,53 +200,72 @@ class Predictor:
         one_less = to_levels(np.maximum(counts - 1, 0)).astype(np.int64)
         self._without = np.array([256 * ones + one_less[zeros], 256 * one_less[ones] + zeros], np.uint16)
 
+    @classmethod
+    def of_counts(cls, keys: np.ndarray, times: np.ndarray) -> "Predictor":
+        """An untrained predictor, from how often each of the `Codes.keys` of the longest short order was seen."""
+        rows = np.zeros((len(SHORT_ORDERS), 1 << 8 * SHORT_ORDERS[-1]), np.int64)
+        tables = [np.zeros((1, 256), np.uint16)]
+        for row, order in zip(rows, SHORT_ORDERS, strict=True):
+            contexts, places = np.unique(keys >> 8 * (1 + SHORT_ORDERS[-1] - order), return_inverse=True)
+            row[contexts] = sum(map(len, tables)) + np.arange(len(contexts))
+            counts = np.bincount(places << 8 | keys & 255, times, 256 * len(contexts)).reshape(-1, 256)
+            levels = np.zeros((len(contexts), 512), np.uint8)
+            while (width := counts.shape[1]) > 1:
+                levels[:, width : 2 * width], counts = to_levels(counts), counts[:, ::2] + counts[:, 1::2]
+            tables.append(levels.view("<u2"))
+        return cls(rows, np.concatenate(tables))
+
     def to_bytes(self) -> bytes:
-        """The tables and weights, as a NumPy archive."""
-        content, tables = io.BytesIO(), np.array(list(self._table_bits.items()))
-        weights = {name: learnt.values for name, learnt in self._weights().items()}
-        np.savez(content, levels=self._states.view(np.uint8), table_bits=tables, **weights)
+        """The short contexts' counts and the weights, as a NumPy archive."""
+        content, weights = io.BytesIO(), {name: learnt.values for name, learnt in self._weights().items()}
+        np.savez(content, rows=self._rows, states=self._states, **weights)
         return content.getvalue()
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "Predictor":
         """A predictor that scores exactly as the one that gave `to_bytes`."""
         saved = np.load(io.BytesIO(content))
-        predictor = cls(saved["levels"], dict(saved["table_bits"].tolist()))
+        predictor = cls(saved["rows"], saved["states"])
         for name, learnt in predictor._weights().items():
             learnt.values = saved[name]
         return predictor
 
-    def learn(self, spelling: Spelling, events: Events) -> None:
-        """Predict counted events in turn, and adapt the mixer and the map to each error.
+    def learn(self, codes: Codes, states: np.ndarray) -> None:
+        """Predict counted events in a repeatable random order, and adapt the mixer and the map to each error.
 
         An event's own count is taken out first; otherwise the longest context would always look right.
         """
-        for _, part in events.parts(_BYTES_PER_UPDATE):
-            self._predict(spelling, part, is_learning=True)
-
-    def bits(self, spelling: Spelling, events: Events) -> np.ndarray:
-        """What each event's byte costs, in bits. This changes nothing, so the order of scoring does not matter."""
-        costs = np.zeros(len(events.tokens))
-        for place, part in events.parts():
-            logits = self._predict(spelling, part, is_learning=False)
+        turns = np.random.default_rng(0).permutation(len(codes.tails))
+        for start in range(0, len(turns), _BYTES_PER_UPDATE):
+            part = turns[start : start + _BYTES_PER_UPDATE]
+            self._predict(codes.take(part), states.take(part, axis=1), is_learning=True)
+
+    def bits(self, codes: Codes, states: np.ndarray) -> np.ndarray:
+        """What each event's byte costs, given its `long_states`. This changes nothing, so order does not matter."""
+        costs = np.zeros(len(codes.tails))
+        for start in range(0, len(costs), _BYTES_AT_ONCE):
+            place = slice(start, start + _BYTES_AT_ONCE)
+            part = codes.take(place)
+            logits = self._predict(part, states[:, place], is_learning=False)
             costs[place] = np.log1p(np.exp(np.where(_BITS[part.symbols], -logits, logits))).sum(axis=1, dtype=float)
         return costs / np.log(2)
 
     def _weights(self) -> dict[str, _Weights]:
         return {"by_place": self._by_place, "by_evidence": self._by_evidence, "map": self._map}
 
-    def _predict(self, spelling: Spelling, events: Events, is_learning: bool) -> np.ndarray:
-        bits = _BITS[events.symbols]
-        states = self._states.take(spelling.slots(events, self._table_bits))
-        states = (self._without[bits, states] if is_learning else states).astype(np.int64)
-        inputs, gates = self._logits.take(states), spelling.gates(events)
+    def _predict(self, codes: Codes, states: np.ndarray, is_learning: bool) -> np.ndarray:
+        bits, nodes = _BITS.take(codes.symbols, axis=0), _NODES.take(codes.symbols, axis=0)
+        rows = np.array([row.take(codes.contexts(order)) for row, order in zip(self._rows, SHORT_ORDERS, strict=True)])
+        states = np.concatenate([self._states.take(256 * rows[:, :, None] + nodes), states])
+        states = (self._without.take(bits << 16 | states) if is_learning else states).astype(np.int64)
+        inputs, gates = self._logits.take(states), codes.gates
         evidence = self._orders * _N_CONFIDENCES + self._evidence.take(states)
         weights = self._by_place.values.reshape(-1, _N_GATES, 8).take(gates, axis=1)
         weights += self._by_evidence.values.take(evidence)
         mixed = np.einsum("oeb,oeb->eb", weights, inputs).clip(-_MAX_LOGIT, _MAX_LOGIT)
 
         below = np.floor(mixed)
-        knots = _NODES[events.symbols] * (2 * _MAX_LOGIT + 2) + below.astype(np.int64) + _MAX_LOGIT
+        knots = nodes * (2 * _MAX_LOGIT + 2) + below.astype(np.int64) + _MAX_LOGIT
         knots, shares = np.array([knots, knots + 1]), np.array([1 - (mixed - below), mixed - below])
         refined = mixed + (self._map.values.take(knots) * shares).sum(axis=0)
 

@@ -7,7 +7,7 @@ followed by each byte. All bit counts follow exactly from that table, and a toke
 
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,27 +20,27 @@ from pyspark.sql import functions as F
 
 from venuecast.core.lookup import lookup
 from venuecast.core.staging import Sized, measure, per_worker
-from venuecast.llm.chunks import SPACE, Chunks, ChunkTable, blocks, even_slices, raw_bytes
-from venuecast.llm.context_mixing import TABLE_BITS, Events, Predictor, Spelling, n_slots, to_levels
+from venuecast.llm.chunks import SPACE, Chunks, blocks, raw_bytes
+from venuecast.llm.context_mixing import Predictor
+from venuecast.llm.context_table import SHARD_EVENTS, ContextTable, owners_of
 from venuecast.llm.documents import commonest_that_fit, store, whole_text
 from venuecast.sources import files
 
 MIXER_TOKENS = 50_000
 
-_TOKEN_BLOCK_BYTES = 1 << 18
-_TOKENS_PER_COUNTING_TASK = 250_000
-_STRIPE_CELLS = 1 << 14
+_PRICED_STEP_BYTES = 10
 _PARTLY_SCORED = (
-    "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, log_counts double, rare array<string>"
+    "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, log_counts double, "
+    "rare array<struct<token: string, byte: short>>"
 )
-_TOKEN_FACTS = pa.struct({"count": pa.int64(), "bits": pa.float64()})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. Workers hold the predictor and the commonest tokens; the others' counts stay in a table."""
+    """A fitted model. Workers hold the predictor and the commonest tokens' costs; all else stays in tables."""
 
     predictor: Callable[[], Predictor]
+    contexts: ContextTable
     common_tokens: Callable[[], pa.RecordBatch]
     rare_tokens: Sized
     n_tokens: int
@@ -48,7 +48,7 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, mixer_tokens: int = MIXER_TOKENS, table_bits: Mapping[int, int] = TABLE_BITS
+        cls, docs: DataFrame, mixer_tokens: int = MIXER_TOKENS, shard_events: int = SHARD_EVENTS
     ) -> "LanguageModel":
         """Learn from the whole texts of all rows, repeated ones as often as they occur.
 
@@ -59,19 +59,18 @@ class LanguageModel:
         spark = docs.sparkSession
         tokens = store(_count_tokens(docs), "tokens")
         n_distinct, n_tokens = tokens.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-        fitted = Predictor(_count_bits(tokens, n_distinct, table_bits), table_bits)
-        fitted.learn(*_draw_events(tokens, min(mixer_tokens / max(n_tokens, 1), 1)))
+        contexts = ContextTable.count(tokens, shard_events)
+        fitted = contexts.untrained_predictor()
+        contexts.train(fitted, min(mixer_tokens / max(n_tokens, 1), 1))
         predictor = per_worker(spark, lambda: fitted)
 
-        def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks(batches, "token", _TOKEN_BLOCK_BYTES):
-                yield block.append_column("bits", pa.array(_spelling_bits(predictor(), block["token"])))
-
-        is_common = commonest_that_fit(tokens, "count", F.octet_length("token"))
-        spelt = tokens.where(is_common).drop("followers").mapInArrow(spell, "token string, count long, bits double")
-        common = _one_batch(spelt.toArrow())
+        row_bytes = F.octet_length("token") + _PRICED_STEP_BYTES * F.size("followers")
+        is_common = commonest_that_fit(tokens, "count", row_bytes)
+        first_bytes = F.sort_array(F.col("followers.byte").cast("array<short>"))
+        steps = tokens.where(is_common).select("token", "count", first_bytes.alias("bytes"))
+        common = _one_batch(contexts.price(steps, predictor).toArrow())
         rare = measure(tokens.where(~is_common).select("token", "count"))
-        return cls(predictor, per_worker(spark, lambda: common), rare, n_tokens, n_distinct)
+        return cls(predictor, contexts, per_worker(spark, lambda: common), rare, n_tokens, n_distinct)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a new folder, which appears only when it is complete."""
@@ -81,7 +80,9 @@ class LanguageModel:
             pq.write_table(pa.table(self.common_tokens()), common)
             files.write_bytes(spark, f"{pending}/common_tokens.parquet", common.getvalue())
             files.write_bytes(spark, f"{pending}/predictor.npz", self.predictor().to_bytes())
-            files.write_json(spark, f"{pending}/sizes.json", {"n_tokens": self.n_tokens, "n_distinct": self.n_distinct})
+            sizes = {"n_tokens": self.n_tokens, "n_distinct": self.n_distinct, "n_shards": self.contexts.n_shards}
+            files.write_json(spark, f"{pending}/sizes.json", sizes)
+            self.contexts.rows.write.parquet(f"{pending}/contexts")
             self.rare_tokens.rows.write.parquet(f"{pending}/rare_tokens")
 
         files.publish(spark, folder, write)
@@ -93,7 +94,8 @@ class LanguageModel:
         common = _one_batch(pq.read_table(pa.BufferReader(files.read_bytes(spark, f"{folder}/common_tokens.parquet"))))
         rare = measure(spark.read.parquet(files.literal(f"{folder}/rare_tokens")))
         sizes = files.read_json(spark, f"{folder}/sizes.json")
-        return cls(per_worker(spark, lambda: predictor), per_worker(spark, lambda: common), rare, **sizes)
+        contexts = ContextTable(spark.read.parquet(files.literal(f"{folder}/contexts")), sizes.pop("n_shards"))
+        return cls(per_worker(spark, lambda: predictor), contexts, per_worker(spark, lambda: common), rare, **sizes)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score`, `n_bytes` and `bits_per_byte`.
@@ -101,29 +103,39 @@ class LanguageModel:
         `score` is the model's log10 probability of the tokens, and `base_score` the unigram baseline's. `n_known`
         counts tokens seen in training, and `n_bytes` the predicted bytes: each token's and a closing space. A null
         or empty text is just an end. Long texts count in full, repeated rows and null ids get a result each, and no
-        rows give none. Texts are never shuffled; only their rare tokens are, to meet their counts.
+        rows give none. Texts are never shuffled; only their rare tokens and steps are, to meet their counts.
         """
-        predictor, common_tokens = self.predictor, self.common_tokens
+        common_tokens = self.common_tokens
         partly = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
-            lambda batches: (_score_block(predictor(), common_tokens(), block) for block in blocks(batches)),
+            lambda batches: (_score_block(common_tokens(), block) for block in blocks(batches)),
             _PARTLY_SCORED,
         )
         # Stored, so that a repeated task cannot number the rows differently.
         partly = store(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
+        steps = partly.select("row", F.inline("rare"))
+        distinct = steps.groupBy("token").agg(F.collect_set("byte").alias("bytes"))
+        priced = self.contexts.price(distinct.join(self.rare_tokens.rows, "token", "left"), self.predictor)
+        priced = priced.select("token", "count", F.inline(F.arrays_zip("bytes", "bits")))
+        prices = measure(store(priced.withColumnRenamed("bytes", "byte"), "prices"))
         rare = (
-            lookup(partly.select("row", F.explode("rare").alias("token")), self.rare_tokens, ["token"], "inner", "row")
+            lookup(steps, prices, ["token", "byte"], "inner", "row")
             .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare_counts"))
+            .agg(
+                F.count("count").alias("n_rare"),
+                F.sum(F.log10(F.col("count") + 1)).alias("log_rare_counts"),
+                F.sum("bits").alias("rare_bits"),
+            )
         )
         log_counts = F.col("log_counts") + F.zeroifnull("log_rare_counts")
+        bits = F.col("bits") + F.zeroifnull("rare_bits")
         return partly.join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
             (log_counts - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)).alias("base_score"),
-            (F.col("bits") * -math.log10(2)).alias("score"),
+            (bits * -math.log10(2)).alias("score"),
             "n_bytes",
-            (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+            (bits / F.col("n_bytes")).alias("bits_per_byte"),
         )
 
 
@@ -169,96 +181,31 @@ def _count_tokens(docs: DataFrame) -> DataFrame:
     )
 
 
-def _count_bits(tokens: DataFrame, n_distinct: int, table_bits: Mapping[int, int]) -> np.ndarray:
-    """The predictor's tables. Tasks count into tables of their own, which are added up stripe by stripe."""
-    n_stripes = -(-2 * n_slots(table_bits) // _STRIPE_CELLS)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_stripes * _STRIPE_CELLS, np.int64)
-        for block in blocks(batches, "token", _TOKEN_BLOCK_BYTES):
-            spelling = Spelling(block["token"])
-            inner = spelling.inner()
-            spelling.count(inner, block["count"].to_numpy()[inner.tokens], table_bits, counts)
-            owners = np.repeat(np.arange(len(block)), block["followers"].value_lengths())
-            first_bytes, times = (field.to_numpy() for field in block["followers"].flatten().flatten())
-            spelling.count(spelling.following(owners, first_bytes), times, table_bits, counts)
-        for stripe, cells in enumerate(counts.reshape(n_stripes, -1)):
-            if cells.any():
-                narrow = cells.astype(np.min_scalar_type(cells.max()))
-                yield pa.record_batch({"stripe": [stripe], "cells": [narrow.tobytes()]})
-
-    def add_up(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_STRIPE_CELLS)
-        for batch in batches:
-            for cells in batch["cells"].to_pylist():
-                total += np.frombuffer(cells, f"u{len(cells) // _STRIPE_CELLS}")
-        yield pa.record_batch({"stripe": [key[0].as_py()], "cells": [to_levels(total).tobytes()]})
-
-    schema = "stripe long, cells binary"
-    counted = tokens.coalesce(n_distinct // _TOKENS_PER_COUNTING_TASK + 1).mapInArrow(count, schema)
-    levels = np.zeros((n_stripes, _STRIPE_CELLS), np.uint8)
-    for stripe, cells in counted.groupBy("stripe").applyInArrow(add_up, schema).collect():
-        levels[stripe] = np.frombuffer(cells, np.uint8)
-    return levels.ravel()
-
-
-def _draw_events(tokens: DataFrame, share: float) -> tuple[Spelling, Events]:
-    """The bytes of a share of all token occurrences, in a repeatable random order.
-
-    A token longer than 64 bytes stays out of this sample, so that its size in bytes is bounded too.
-    """
-    rounding = F.pmod(F.xxhash64("token", "byte"), F.lit(1 << 52)) / (1 << 52)
-    drawn = (
-        tokens.where(F.octet_length("token") <= 64)
-        .select("token", F.inline("followers"))
-        .withColumn("n", F.floor(F.col("n") * share + rounding))
-        .where("n > 0")
-        .toArrow()
-        .sort_by([("token", "ascending"), ("byte", "ascending")])
-    )
-    drawn = drawn.take(np.repeat(np.arange(len(drawn)), drawn["n"].to_numpy()))
-    spelling = Spelling(drawn["token"].combine_chunks())
-    following = spelling.following(np.arange(len(drawn)), drawn["byte"].to_numpy())
-    events = Events(*map(np.concatenate, zip(spelling.inner(), following, strict=True)))
-    return spelling, events.take(np.random.default_rng(0).permutation(len(events.tokens)))
-
-
-def _spelling_bits(predictor: Predictor, tokens: pa.Array) -> np.ndarray:
-    """What each token costs after its first byte."""
-    spelling = Spelling(tokens)
-    inner = spelling.inner()
-    return np.bincount(inner.tokens, predictor.bits(spelling, inner), len(tokens)).astype(float)
-
+def _score_block(common: pa.RecordBatch, block: pa.RecordBatch) -> pa.RecordBatch:
+    """Add up the steps whose costs `common` has, and list the others as `rare`."""
+    tokens = _tokenize(block["text"])
+    places = pc.index_in(tokens.distinct, value_set=common["token"]).fill_null(len(common)).to_numpy().astype(np.int64)
+    counts = np.append(common["count"].to_numpy(), 0).take(places)
 
-def _step_bits(predictor: Predictor, tokens: Chunks) -> np.ndarray:
-    """Per text, what the first bytes of its tokens cost. A token's steps are scored together, as they share slots."""
     owners, first_bytes, taken = _steps(tokens)
-    bits, by_token = np.zeros(len(owners)), owners.argsort()
-    for part in even_slices(pc.binary_length(tokens.distinct).to_numpy(), _TOKEN_BLOCK_BYTES):
-        steps = by_token[slice(*owners.searchsorted([part.start, part.stop], sorter=by_token))]
-        spelling = Spelling(tokens.distinct[part])
-        bits[steps] = predictor.bits(spelling, spelling.following(owners[steps] - part.start, first_bytes[steps]))
-    return tokens._replace(codes=taken).sums(bits)
-
-
-def _score_block(predictor: Predictor, common: pa.RecordBatch, block: pa.RecordBatch) -> pa.RecordBatch:
-    def spell_rare(tokens: pa.Array) -> pa.Array:
-        facts = [np.zeros(len(tokens), np.int64), _spelling_bits(predictor, tokens)]
-        return pa.StructArray.from_arrays(facts, type=_TOKEN_FACTS)
-
-    table = ChunkTable(spell_rare, common["token"], common.select(_TOKEN_FACTS.names).to_struct_array())
-    tokens = _tokenize(block["text"])
-    counts, spelling_bits = (field.to_numpy() for field in table.lookup(tokens.distinct).flatten())
-    n_tokens, n_known = np.diff(tokens.bounds).astype(np.int64), tokens.sums(counts > 0)
-    rare = tokens.distinct.take(tokens.codes[(counts == 0).take(tokens.codes)])
+    priced = owners_of(common["bytes"]) << 8 | common["bytes"].flatten().to_numpy()
+    wanted = places.take(owners) << 8 | first_bytes
+    found = priced.searchsorted(wanted)
+    is_rare = np.append(priced, -1).take(found) != wanted
+    bits = np.where(is_rare, 0, np.append(common["bits"].flatten().to_numpy(), 0).take(found))
+
+    steps, rare = tokens._replace(codes=taken), taken[is_rare.take(taken)]
+    rare = [tokens.distinct.take(owners[rare]), first_bytes[rare].astype(np.int16)]
+    rare = pa.StructArray.from_arrays(rare, ["token", "byte"])
+    n_tokens = np.diff(tokens.bounds).astype(np.int64)
     return pa.record_batch(
         {
             "doc_id": block["doc_id"],
             "n_tokens": n_tokens,
             "n_bytes": tokens.sums(pc.binary_length(tokens.distinct).to_numpy()) + n_tokens,
-            "bits": tokens.sums(spelling_bits) + _step_bits(predictor, tokens),
-            "n_known": n_known,
+            "bits": steps.sums(bits),
+            "n_known": tokens.sums(counts > 0),
             "log_counts": tokens.sums(np.log10(counts + 1)),
-            "rare": pa.ListArray.from_arrays(np.append(0, np.cumsum(n_tokens - n_known)), rare),
+            "rare": pa.ListArray.from_arrays(np.append(0, np.cumsum(steps.sums(is_rare))), rare),
         }
     )
