@@ -40,7 +40,7 @@ def assert_baseline(scores, rows, training):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return LanguageModel.fit(documents(spark, TRAINING), 20_000)
+    return LanguageModel.fit(documents(spark, TRAINING))
 
 
 def test_the_query_counts_exactly_and_compresses_held_out_documents(spark, small):
@@ -67,16 +67,29 @@ def test_noise_costs_more_than_prose_and_mixing_pays(spark, model):
     noise = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz    ", k=2000))
     unseen = documents(spark, [(1, prose(500, 2000)), (2, noise)])
     (_, fluent), (_, garbled) = tuples(model.score(unseen), "doc_id", "bits_per_byte")
-    unmixed = LanguageModel.fit(documents(spark, TRAINING), 0)
+    unmixed = LanguageModel.fit(documents(spark, TRAINING), train_mixer=False)
     assert 2 * fluent < garbled
     assert fluent < 0.95 * tuples(unmixed.score(unseen), "doc_id", "bits_per_byte")[0][1]
 
 
+def test_the_mixer_learns_from_long_tokens_too(spark):
+    # Made-up text whose only word has 100 bytes.
+    docs = documents(spark, [(1, "".join(random.Random(0).choices("abcd", k=100)))] * 300)
+    assert LanguageModel.fit(docs).score(docs).first().bits_per_byte < 0.02
+
+
+def test_averaged_shards_mix_as_well_as_one(spark, model):
+    unseen = documents(spark, [(1, prose(500, 2000))])
+    sharded = LanguageModel.fit(documents(spark, TRAINING), shard_events=5000)
+    assert sharded.contexts.n_shards > model.contexts.n_shards
+    assert sharded.score(unseen).first().score == pytest.approx(model.score(unseen).first().score, rel=0.03)
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["0", "20000"])
 def test_scores_do_not_depend_on_partitions_or_on_what_is_broadcast(spark, model, broadcast_bytes):
     scored = documents(spark, [*ODD_DOCUMENTS, *((number, "unseen " * 50) for number in range(60))])
     with configured(spark, {**AS_IF_LARGE, BROADCAST_BYTES: broadcast_bytes}):
-        other = LanguageModel.fit(documents(spark, TRAINING[::-1]).repartition(5), 20_000)
+        other = LanguageModel.fit(documents(spark, TRAINING[::-1]).repartition(5))
         assert other.rare_tokens.n_rows > 0
         found = other.score(scored.repartition(2)).toArrow()
     assert_same_rows(found, model.score(scored))
@@ -122,7 +135,7 @@ def test_every_context_has_counts_of_its_own(spark, either_path):
         logits = [math.log(rounded[counts[context, bit]] / rounded[counts[context, 1 - bit]]) for context in contexts]
         return -math.log10(1 + math.exp(-sum(logits) / len(logits)))
 
-    unmixed = LanguageModel.fit(documents(spark, rows[1:-1]), 0, shard_events=1000)
+    unmixed = LanguageModel.fit(documents(spark, rows[1:-1]), train_mixer=False, shard_events=1000)
     expected = [sum(log_probability(*event) for event in bits_with_contexts(text)) for _, text in rows]
     found = tuples(unmixed.score(documents(spark, rows)), "doc_id", "score")
     assert [score for _, score in found] == pytest.approx(expected, rel=1e-6)

@@ -25,11 +25,13 @@ _BLANK_TAIL = int.from_bytes(b" " * _TAIL_BYTES)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTES_AT_ONCE = 1024
 _BYTES_PER_UPDATE = 256
+_MIN_TURNS = 1 << 18
 _LEVELS_PER_DOUBLING = 5
 _N_GATES = 10
 _N_CONFIDENCES = 2 * (255 // _LEVELS_PER_DOUBLING + 1)
 _MAX_LOGIT = 16
 _PRIOR_COUNT = 0.1
+_PRIOR_SQUARES = 0.1
 _MIXER_RATE, _MAP_RATE = 0.02, 0.05
 
 # For each byte and each of its bits, highest first: the bit, and the node that the bits before it lead to.
@@ -170,12 +172,12 @@ class _Weights:
     """A table of weights that learns online, each weight at its own falling rate (AdaGrad)."""
 
     def __init__(self, size: int, start: float, rate: float):
-        self.values, self._squares, self._rate = np.full(size, start, np.float32), np.full(size, 0.1), rate
+        self.values, self.squares, self._rate = np.full(size, start, np.float32), np.zeros(size), rate
 
     def update(self, cells: np.ndarray, gains: np.ndarray) -> None:
         gradient = np.bincount(cells.ravel(), gains.ravel(), len(self.values))
-        self._squares += gradient**2
-        self.values += self._rate * gradient / np.sqrt(self._squares)
+        self.squares += gradient**2
+        self.values += self._rate * gradient / np.sqrt(self.squares + _PRIOR_SQUARES)
 
 
 class Predictor:
@@ -230,15 +232,29 @@ class Predictor:
             learnt.values = saved[name]
         return predictor
 
-    def learn(self, codes: Codes, states: np.ndarray) -> None:
-        """Predict counted events in a repeatable random order, and adapt the mixer and the map to each error.
+    def learn(self, codes: Codes, states: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weights that a fresh mixer and map learn online from counted events, and how much bore on each weight.
 
-        An event's own count is taken out first; otherwise the longest context would always look right.
+        Every event weighs as much as it was seen. A frequent one is split over several turns, in a repeatable random
+        order, so that no single update swamps the rest. An event's own count is taken out before it is predicted;
+        otherwise the longest context would always look right.
         """
-        turns = np.random.default_rng(0).permutation(len(codes.tails))
+        learner, per_turn = Predictor(self._rows, self._states), max(times.sum() / max(len(times), _MIN_TURNS), 1)
+        n_turns = np.ceil(times / per_turn).astype(np.int64)
+        emphasis = (times / n_turns / per_turn).astype(np.float32)
+        turns = np.random.default_rng(0).permutation(np.repeat(np.arange(len(times)), n_turns))
         for start in range(0, len(turns), _BYTES_PER_UPDATE):
             part = turns[start : start + _BYTES_PER_UPDATE]
-            self._predict(codes.take(part), states.take(part, axis=1), is_learning=True)
+            learner._predict(codes.take(part), states.take(part, axis=1), emphasis[part, None])
+        values, squares = np.hstack([(learnt.values, learnt.squares) for learnt in learner._weights().values()])
+        return values, squares * per_turn
+
+    def set_weights(self, cells: np.ndarray, values: np.ndarray) -> None:
+        """Replace some of the weights, numbered as `learn` gives them."""
+        for learnt in self._weights().values():
+            is_here = (cells >= 0) & (cells < len(learnt.values))
+            learnt.values[cells[is_here]] = values[is_here]
+            cells = cells - len(learnt.values)
 
     def bits(self, codes: Codes, states: np.ndarray) -> np.ndarray:
         """What each event's byte costs, given its `long_states`. This changes nothing, so order does not matter."""
@@ -246,14 +262,15 @@ class Predictor:
         for start in range(0, len(costs), _BYTES_AT_ONCE):
             place = slice(start, start + _BYTES_AT_ONCE)
             part = codes.take(place)
-            logits = self._predict(part, states[:, place], is_learning=False)
+            logits = self._predict(part, states[:, place])
             costs[place] = np.log1p(np.exp(np.where(_BITS[part.symbols], -logits, logits))).sum(axis=1, dtype=float)
         return costs / np.log(2)
 
     def _weights(self) -> dict[str, _Weights]:
         return {"by_place": self._by_place, "by_evidence": self._by_evidence, "map": self._map}
 
-    def _predict(self, codes: Codes, states: np.ndarray, is_learning: bool) -> np.ndarray:
+    def _predict(self, codes: Codes, states: np.ndarray, emphasis: np.ndarray | None = None) -> np.ndarray:
+        is_learning = emphasis is not None
         bits, nodes = _BITS.take(codes.symbols, axis=0), _NODES.take(codes.symbols, axis=0)
         rows = np.array([row.take(codes.contexts(order)) for row, order in zip(self._rows, SHORT_ORDERS, strict=True)])
         states = np.concatenate([self._states.take(256 * rows[:, :, None] + nodes), states])
@@ -270,8 +287,8 @@ class Predictor:
         refined = mixed + (self._map.values.take(knots) * shares).sum(axis=0)
 
         if is_learning:
-            gains = (bits - 1 / (1 + np.exp(-mixed))) * inputs
+            gains = (bits - 1 / (1 + np.exp(-mixed))) * emphasis * inputs
             self._by_place.update(8 * (self._orders * _N_GATES + gates[:, None]) + np.arange(8), gains)
             self._by_evidence.update(evidence, gains)
-            self._map.update(knots, (bits - 1 / (1 + np.exp(-refined))) * shares)
+            self._map.update(knots, (bits - 1 / (1 + np.exp(-refined))) * emphasis * shares)
         return refined

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuecast.core.staging import per_worker
 from venuecast.llm.chunks import blocks
-from venuecast.llm.context_mixing import LONG_ORDERS, SHORT_ORDERS, Codes, Events, Predictor, Spelling, long_states
+from venuecast.llm.context_mixing import SHORT_ORDERS, Codes, Events, Predictor, Spelling, long_states
 from venuecast.llm.documents import store
 
 SHARD_EVENTS = 400_000
@@ -67,22 +68,25 @@ class ContextTable:
         counts = self.rows.mapInArrow(shorten, "key long, n long").groupBy("key").agg(F.sum("n")).toArrow()
         return Predictor.of_counts(*(column.to_numpy() for column in counts.columns))
 
-    def train(self, predictor: Predictor, share: float) -> None:
-        """Teach the mixer and the map a share of the counted events."""
+    def train(self, predictor: Predictor) -> None:
+        """Teach the mixer and the map every counted event.
 
-        def draw(packets: pa.Table) -> pa.Table:
+        Each shard trains a copy in a task. The copies are averaged weight by weight, each by the evidence it had, so
+        that a shard which never used a weight does not pull it back to its start.
+        """
+        untrained = per_worker(self.rows.sparkSession, lambda: predictor)
+
+        def learn(packets: pa.Table) -> pa.Table:
             tails, stems, times = _unpack(packets, 3)
             codes, places = Codes(tails, stems).distinct()
             times = np.bincount(places, times)
-            n_drawn = (times * share + np.random.default_rng(0).random(len(times))).astype(np.int64)
-            drawn = np.repeat(np.arange(len(times)), n_drawn)
-            states = np.hstack(long_states(codes, times, drawn)).view(np.int64)
-            return pa.table(_pack(np.zeros_like(drawn), *codes.take(drawn), *states.T))
-
-        drawn = _unpack(self.rows.groupBy("shard").applyInArrow(draw, _PACKETS).toArrow(), 2 + 2 * len(LONG_ORDERS))
-        drawn = drawn.take(np.lexsort(drawn[:2]), axis=1)
-        states = np.ascontiguousarray(drawn[2:].T).view(np.uint16).reshape(-1, len(LONG_ORDERS), 8)
-        predictor.learn(Codes(*drawn[:2]), np.ascontiguousarray(states.swapaxes(0, 1)))
+            values, evidence = untrained().learn(codes, long_states(codes, times), times)
+            cells = np.flatnonzero(evidence)
+            return pa.table({"cell": cells, "value": values[cells], "evidence": evidence[cells]})
+
+        copies = self.rows.groupBy("shard").applyInArrow(learn, "cell long, value double, evidence double")
+        averages = copies.groupBy("cell").agg(F.expr("sum(value * evidence) / sum(evidence)")).toArrow()
+        predictor.set_weights(*(column.to_numpy() for column in averages.columns))
 
     def price(self, steps: DataFrame, predictor: Callable[[], Predictor]) -> DataFrame:
         """Rows of `token`, `count` and `bytes`, with `bits`: the cost of the token's spelling and then of each byte."""

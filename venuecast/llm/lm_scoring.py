@@ -26,8 +26,6 @@ from venuecast.llm.context_table import SHARD_EVENTS, ContextTable, owners_of
 from venuecast.llm.documents import commonest_that_fit, store, whole_text
 from venuecast.sources import files
 
-MIXER_TOKENS = 50_000
-
 _PRICED_STEP_BYTES = 10
 _PARTLY_SCORED = (
     "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, log_counts double, "
@@ -47,21 +45,19 @@ class LanguageModel:
     n_distinct: int
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, mixer_tokens: int = MIXER_TOKENS, shard_events: int = SHARD_EVENTS
-    ) -> "LanguageModel":
+    def fit(cls, docs: DataFrame, *, train_mixer: bool = True, shard_events: int = SHARD_EVENTS) -> "LanguageModel":
         """Learn from the whole texts of all rows, repeated ones as often as they occur.
 
-        All counts cover every token. Only the mixer's weights, a logistic classifier of bits, are learnt from a
-        sample, of about `mixer_tokens` tokens. The model does not depend on how the rows are partitioned. Without
-        rows it gives every bit even odds.
+        The counts, the mixer and the adaptive map all cover every token; without `train_mixer`, the orders weigh
+        equally. The model does not depend on how the rows are partitioned. Without rows it gives every bit even odds.
         """
         spark = docs.sparkSession
         tokens = store(_count_tokens(docs), "tokens")
         n_distinct, n_tokens = tokens.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
         contexts = ContextTable.count(tokens, shard_events)
         fitted = contexts.untrained_predictor()
-        contexts.train(fitted, min(mixer_tokens / max(n_tokens, 1), 1))
+        if train_mixer:
+            contexts.train(fitted)
         predictor = per_worker(spark, lambda: fitted)
 
         row_bytes = F.octet_length("token") + _PRICED_STEP_BYTES * F.size("followers")
