@@ -67,6 +67,17 @@ def test_the_query_places_every_document_without_python(spark, tiny):
     assert not any(word in physical_plan(placed) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_the_query_reads_its_result_from_shards_that_hold_every_text(spark, tiny):
+    paths = queries.document_shards(spark, tiny).inputFiles()
+    assert paths and all("/shard=s/" in path for path in paths)
+    assert tuples(spark.read.parquet(*paths), "doc_id", "text") == in_order(stored_documents(tiny))
+
+
+def test_a_shards_name_spells_its_bucket(spark):
+    names = spark.sql("SELECT explode(array('s', 's-3-0', 's0010', 's101-1-10')) AS shard")
+    assert tuples(names.select(*sharding.bucket_of(F.col("shard")).values())) == [(0, 0), (0, 0), (3, 5), (4, 2)]
+
+
 def test_no_rows_give_no_shards(spark):
     assert assign(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="positive"):

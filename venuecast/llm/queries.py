@@ -7,7 +7,7 @@ two runs can be compared cheaply. Tokenizer files come from the folder that `TOK
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuecast.core.staging import materialize, named, spread
+from venuecast.core.staging import named, spread
 from venuecast.llm import packing, quality, secrets, sharding, simhash, spans, top_k
 from venuecast.llm.documents import tokenizer_path
 from venuecast.llm.lm_scoring import LanguageModel
@@ -18,6 +18,7 @@ from venuecast.llm.quality_rules import MAX_REPEATED_PERCENT, MIN_WORDS, RULES,
 from venuecast.llm.sentence_pieces import PieceCodec
 from venuecast.llm.token_counts import count_tokens
 from venuecast.llm.word_lists import learn_word_list_rule
+from venuecast.session import scratch_folder
 from venuecast.sources import files
 from venuecast.sources.tables import read_table, table_path
 
@@ -63,9 +64,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's size and its shard of at most 64 MiB of text."""
-    sizes = materialize(read_documents(spark, data_dir).select("doc_id", sharding.text_bytes().alias("n_bytes")))
-    return sharding.assign_shards(sizes, F.col("doc_id"), F.col("n_bytes"))
+    """Each document's size and its shard of at most 64 MiB of text, as read back from the written shards."""
+    written = sharding.store_shards(read_documents(spark, data_dir), scratch_folder(spark, "shards"))
+    bucket = named(sharding.bucket_of(F.col("shard")))
+    return written.select("doc_id", sharding.text_bytes().alias("n_bytes"), *bucket, "shard")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,12 +62,23 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -
 
     The limit applies to the bytes of the texts. The result has `shard`, `n_docs` and `n_bytes`.
     """
+    written = store_shards(docs, path, max_bytes)
+    return written.groupBy("shard").agg(F.count("*").alias("n_docs"), F.sum(text_bytes()).alias("n_bytes"))
+
+
+def store_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
+    """Write the files of `write_shards`, and return the documents as read back from them, each with its `shard`."""
     sized = docs.select(F.struct("*").alias("doc"), text_bytes().alias("n_bytes"))
     placed = assign_shards(sized, F.col("doc.doc_id"), F.col("n_bytes"), max_bytes)
     placed = placed.select(*(F.col("doc")[name].alias(name) for name in docs.drop("shard").columns), "shard")
     placed.repartition("shard").write.partitionBy("shard").parquet(path)
-    written = docs.sparkSession.read.schema(placed.schema).parquet(files.literal(path))
-    return written.groupBy("shard").agg(F.count("*").alias("n_docs"), F.sum(text_bytes()).alias("n_bytes"))
+    return docs.sparkSession.read.schema(placed.schema).parquet(files.literal(path))
+
+
+def bucket_of(shard: Column) -> dict[str, Column]:
+    """The `depth` and hash `prefix` that a shard's name spells."""
+    bits = F.regexp_extract(shard, "^s([01]*)", 1)
+    return {"depth": F.length(bits), "prefix": F.conv(F.concat(F.lit("0"), bits), 2, 10).cast("long")}
 
 
 def _build_directory(sizes: DataFrame, max_bytes: int) -> list[_Level]:
