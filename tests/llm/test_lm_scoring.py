@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_DOCUMENTS, ascii_lower, documents, in_order, prose, stored_documents, words_of
-from tests.support import AS_IF_LARGE, assert_same_rows, configured, tuples
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, recorded_work, tuples
 from venuecast.llm import queries
 from venuecast.llm.__main__ import main
 from venuecast.llm.context_mixing import WHOLE_TOKEN, Codes, Events, Spelling, bit_states, long_states, to_levels
@@ -55,6 +55,16 @@ def test_the_query_counts_exactly_and_compresses_held_out_documents(spark, small
     assert -sum(row.score for row in unseen) / math.log10(2) < 0.9 * 8 * len(zlib.compress(spelt, 9))
 
 
+def test_counting_shuffles_far_fewer_rows_than_there_are_distinct_words(spark):
+    # Made-up text in which no word comes twice.
+    rows = [(number, " ".join(f"w{number}x{at}" for at in range(2_000))) for number in range(20)]
+    docs = documents(spark, rows).repartition(2)
+    with configured(spark, {BROADCAST_BYTES: "0"}), recorded_work(spark) as work:
+        fitted = LanguageModel.fit(docs, train_mixer=False)
+    assert fitted.n_distinct == 40_001 and max(work.shuffled_rows) < 4_000
+    assert_baseline(fitted.score(docs), rows, rows)
+
+
 def test_odd_rows_get_exact_counts_and_finite_scores(spark, model):
     scores = model.score(documents(spark, ODD_DOCUMENTS))
     assert_baseline(scores, ODD_DOCUMENTS, TRAINING)

@@ -37,6 +37,11 @@ _MIXER_RATE, _MAP_RATE = 0.02, 0.05
 # For each byte and each of its bits, highest first: the bit, and the node that the bits before it lead to.
 _BITS = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1
 _NODES = (256 + np.arange(256)[:, None]) >> np.arange(8, 0, -1)
+# What a count's level is multiplied by to stand in the state of each bit: zeros are its low byte, ones its high one.
+_LEVEL_PLACES = (1 << 8 * _BITS).astype(np.uint16)
+_TARGETS, _SIGNS = _BITS.astype(float), (1 - 2 * _BITS).astype(np.float32)
+_GATE_MARKS = np.eye(_N_GATES)
+_MIDDLE_KNOTS = _NODES * (2 * _MAX_LOGIT + 2) + _MAX_LOGIT
 
 
 def to_levels(counts: np.ndarray) -> np.ndarray:
@@ -44,6 +49,11 @@ def to_levels(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.rint(_LEVELS_PER_DOUBLING * np.log2(1 + counts)), 255).astype(np.uint8)
 
 
+def _scatter(numbers: np.ndarray, n_parts: int) -> np.ndarray:
+    hashes = numbers.view(np.uint64) * np.uint64(_MULTIPLIER)
+    return ((hashes ^ hashes >> 29) * np.uint64(_MULTIPLIER) >> 32).view(np.int64) % n_parts
+
+
 class Codes(NamedTuple):
     """Bytes to predict with their whole contexts, as two numbers each.
 
@@ -81,8 +91,7 @@ class Codes(NamedTuple):
 
     def shards(self, n_shards: int) -> np.ndarray:
         """A hash of the shortest long context, so that all events which share any long context meet."""
-        hashes = self.contexts(LONG_ORDERS[0]).view(np.uint64) * np.uint64(_MULTIPLIER)
-        return ((hashes ^ hashes >> 29) * np.uint64(_MULTIPLIER) >> 32).view(np.int64) % n_shards
+        return _scatter(self.contexts(LONG_ORDERS[0]), n_shards)
 
     def distinct(self) -> tuple["Codes", np.ndarray]:
         """The distinct events in a fixed order, and the place of each event among them."""
@@ -95,15 +104,28 @@ class Codes(NamedTuple):
 def bit_states(keys: np.ndarray, times: np.ndarray, wanted: np.ndarray | slice = slice(None)) -> np.ndarray:
     """By wanted key and bit, the levels of the zeros (low byte) and of the ones that its context has seen there."""
     keys, places = np.unique(keys, return_inverse=True)
-    states = np.empty((8, len(keys)), np.uint16)
-    counts, nodes = np.bincount(places, times), np.arange(len(keys))
+    counts, places = np.bincount(places, times), places[wanted]
+    # Most long contexts were followed by one byte only, whose own count then is all that its bits have seen.
+    states = _LEVEL_PLACES.take(keys & 255, axis=0)
+    states *= to_levels(counts).astype(np.uint16).repeat(8).reshape(-1, 8)
+    contexts = (np.diff(keys >> 8, prepend=-1) != 0).cumsum()
+    n_bytes = np.bincount(contexts)
+    is_shared = (n_bytes > 1) & (np.bincount(contexts.take(places), minlength=len(n_bytes)) > 0)
+    shared = np.flatnonzero(is_shared.take(contexts))
+    states[shared] = _tree_states(keys.take(shared), counts.take(shared))
+    return states.take(places, axis=0)
+
+
+def _tree_states(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """`bit_states` of distinct keys in rising order, by adding up their counts from the lowest bit to the highest."""
+    states, nodes = np.empty((8, len(keys)), np.uint16), np.arange(len(keys))
     for bit in reversed(range(8)):
         levels = to_levels(counts).astype(np.int64) << 8 * (keys & 1)
         is_first = np.diff(keys >> 1, prepend=-1) != 0
         parents = is_first.cumsum() - 1
         keys, counts, nodes = keys[is_first] >> 1, np.bincount(parents, counts), parents.take(nodes)
         states[bit] = np.bincount(parents, levels).astype(np.uint16).take(nodes)
-    return np.ascontiguousarray(states.T).take(places[wanted], axis=0)
+    return np.ascontiguousarray(states.T)
 
 
 def long_states(codes: Codes, times: np.ndarray, wanted: np.ndarray | slice = slice(None)) -> np.ndarray:
@@ -144,6 +166,10 @@ class Spelling:
         padded = np.append(np.zeros(8, np.uint8), self._data)
         self._before = np.ndarray(len(self._data) + 1, "<u8", padded, strides=1)
 
+    def buckets(self, n_buckets: int) -> np.ndarray:
+        """A hash of each whole token."""
+        return _scatter(np.diff(self._sums.take(self._bounds)) * self._inverses.take(self._bounds[:-1]), n_buckets)
+
     def inner(self) -> Events:
         """Every byte of every token but its first."""
         tokens = np.repeat(np.arange(len(self.lengths)), self.lengths - 1)
@@ -175,9 +201,13 @@ class _Weights:
         self.values, self.squares, self._rate = np.full(size, start, np.float32), np.zeros(size), rate
 
     def update(self, cells: np.ndarray, gains: np.ndarray) -> None:
-        gradient = np.bincount(cells.ravel(), gains.ravel(), len(self.values))
-        self.squares += gradient**2
-        self.values += self._rate * gradient / np.sqrt(self.squares + _PRIOR_SQUARES)
+        gradient = np.bincount(cells.ravel(), gains.ravel())
+        used = (gradient != 0).nonzero()[0]
+        self.step(used, gradient.take(used))
+
+    def step(self, cells: np.ndarray | slice, gradient: np.ndarray) -> None:
+        self.squares[cells] = squares = self.squares[cells] + gradient * gradient
+        self.values[cells] += self._rate * gradient / np.sqrt(squares + _PRIOR_SQUARES)
 
 
 class Predictor:
@@ -243,9 +273,13 @@ class Predictor:
         n_turns = np.ceil(times / per_turn).astype(np.int64)
         emphasis = (times / n_turns / per_turn).astype(np.float32)
         turns = np.random.default_rng(0).permutation(np.repeat(np.arange(len(times)), n_turns))
+        symbols, gates = codes.symbols.astype(np.uint8), codes.gates.astype(np.uint8)
+        others = np.empty((_N_ORDERS, len(times), 8), np.uint16)
+        for place, part, own in self._all_states(codes, states):
+            others[:, place] = self._without.take(_BITS.take(part.symbols, axis=0) << 16 | own)
         for start in range(0, len(turns), _BYTES_PER_UPDATE):
             part = turns[start : start + _BYTES_PER_UPDATE]
-            learner._predict(codes.take(part), states.take(part, axis=1), emphasis[part, None])
+            learner._predict(symbols.take(part), gates.take(part), others.take(part, axis=1), emphasis.take(part))
         values, squares = np.hstack([(learnt.values, learnt.squares) for learnt in learner._weights().values()])
         return values, squares * per_turn
 
@@ -259,36 +293,45 @@ class Predictor:
     def bits(self, codes: Codes, states: np.ndarray) -> np.ndarray:
         """What each event's byte costs, given its `long_states`. This changes nothing, so order does not matter."""
         costs = np.zeros(len(codes.tails))
-        for start in range(0, len(costs), _BYTES_AT_ONCE):
-            place = slice(start, start + _BYTES_AT_ONCE)
-            part = codes.take(place)
-            logits = self._predict(part, states[:, place])
-            costs[place] = np.log1p(np.exp(np.where(_BITS[part.symbols], -logits, logits))).sum(axis=1, dtype=float)
+        for place, part, all_states in self._all_states(codes, states):
+            against = self._predict(part.symbols, part.gates, all_states) * _SIGNS.take(part.symbols, axis=0)
+            costs[place] = np.log1p(np.exp(against)).astype(float) @ np.ones(8)
         return costs / np.log(2)
 
     def _weights(self) -> dict[str, _Weights]:
         return {"by_place": self._by_place, "by_evidence": self._by_evidence, "map": self._map}
 
-    def _predict(self, codes: Codes, states: np.ndarray, emphasis: np.ndarray | None = None) -> np.ndarray:
-        is_learning = emphasis is not None
-        bits, nodes = _BITS.take(codes.symbols, axis=0), _NODES.take(codes.symbols, axis=0)
-        rows = np.array([row.take(codes.contexts(order)) for row, order in zip(self._rows, SHORT_ORDERS, strict=True)])
-        states = np.concatenate([self._states.take(256 * rows[:, :, None] + nodes), states])
-        states = (self._without.take(bits << 16 | states) if is_learning else states).astype(np.int64)
-        inputs, gates = self._logits.take(states), codes.gates
-        evidence = self._orders * _N_CONFIDENCES + self._evidence.take(states)
+    def _all_states(self, codes: Codes, states: np.ndarray) -> Iterator[tuple[slice, Codes, np.ndarray]]:
+        """Runs of events, each with its place and with the states of the short orders before those of the long."""
+        for start in range(0, len(codes.tails), _BYTES_AT_ONCE):
+            place = slice(start, start + _BYTES_AT_ONCE)
+            part = codes.take(place)
+            rows = [row.take(part.contexts(order)) for row, order in zip(self._rows, SHORT_ORDERS, strict=True)]
+            cells = (256 * np.array(rows))[:, :, None].repeat(8, axis=2) + _NODES.take(part.symbols, axis=0)
+            yield place, part, np.concatenate([self._states.take(cells), states[:, place]])
+
+    def _predict(
+        self, symbols: np.ndarray, gates: np.ndarray, states: np.ndarray, emphasis: np.ndarray | None = None
+    ) -> np.ndarray:
+        states = states.astype(np.int64)
+        inputs, evidence = self._logits.take(states), self._evidence.take(states).astype(np.int64)
+        evidence += self._orders * _N_CONFIDENCES
         weights = self._by_place.values.reshape(-1, _N_GATES, 8).take(gates, axis=1)
         weights += self._by_evidence.values.take(evidence)
         mixed = np.einsum("oeb,oeb->eb", weights, inputs).clip(-_MAX_LOGIT, _MAX_LOGIT)
 
         below = np.floor(mixed)
-        knots = nodes * (2 * _MAX_LOGIT + 2) + below.astype(np.int64) + _MAX_LOGIT
-        knots, shares = np.array([knots, knots + 1]), np.array([1 - (mixed - below), mixed - below])
-        refined = mixed + (self._map.values.take(knots) * shares).sum(axis=0)
-
-        if is_learning:
-            gains = (bits - 1 / (1 + np.exp(-mixed))) * emphasis * inputs
-            self._by_place.update(8 * (self._orders * _N_GATES + gates[:, None]) + np.arange(8), gains)
+        knots, above = _MIDDLE_KNOTS.take(symbols, axis=0) + below.astype(np.int64), mixed - below
+        knots, shares = np.array([knots, knots + 1]), np.array([1 - above, above])
+        lower, upper = self._map.values.take(knots) * shares
+        refined = mixed + (lower + upper)
+
+        if emphasis is not None:
+            errors = _TARGETS.take(symbols, axis=0) - (1 / (1 + np.exp(-np.array([mixed, refined])))).astype(float)
+            errors *= emphasis.astype(float).repeat(8).reshape(-1, 8)
+            gains = inputs.astype(float)
+            gains *= errors[0]
+            self._by_place.step(slice(None), (_GATE_MARKS.take(gates, axis=0).T @ gains).ravel())
             self._by_evidence.update(evidence, gains)
-            self._map.update(knots, (bits - 1 / (1 + np.exp(-refined))) * emphasis * shares)
+            self._map.update(knots, errors[1] * shares)
         return refined

@@ -110,7 +110,8 @@ class ContextTable:
             asked, counted = _unpack(asked, 3), _unpack(counted, 3)
             codes, places = Codes(*np.hstack([counted[:2], asked[:2]])).distinct()
             counted_at, asked_at = np.split(places, [counted.shape[1]])
-            wanted, asked_at = np.unique(asked_at, return_inverse=True)
+            is_wanted = np.bincount(asked_at) > 0
+            wanted, asked_at = np.flatnonzero(is_wanted), is_wanted.cumsum().take(asked_at) - 1
             states = long_states(codes, np.bincount(counted_at, counted[2], len(codes.tails)), wanted)
             bits = predictor().bits(codes.take(wanted), states).astype(np.float32)
             return pa.table(_pack(asked[2] >> _COST_BITS + _BUNDLE_BITS, asked[2], bits.view(np.int32)[asked_at]))
@@ -164,11 +165,11 @@ def _deal(
 def _pack(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """Packets of whole numbers by shard. Sorted and split into planes of bytes, they compress to a fraction."""
     order = columns[0].argsort()
-    order = order[shards[order].argsort(kind="stable")]
+    order = order[shards.astype(np.min_scalar_type(shards.max(initial=0)))[order].argsort(kind="stable")]
     shards, table = shards[order], np.array(columns, "<i8").take(order, axis=1)
     planes, codec = table.view(np.uint8).reshape(len(columns), -1, 8).swapaxes(1, 2), pa.Codec("zstd")
     starts = np.union1d(np.flatnonzero(np.diff(shards)) + 1, np.arange(0, len(shards), _PACKET_EVENTS))
-    plain = (planes[:, :, start:stop].tobytes() for start, stop in pairwise([*starts.tolist(), len(shards)]))
+    plain = (planes[:, :, start:stop].copy().tobytes() for start, stop in pairwise([*starts.tolist(), len(shards)]))
     packets = [len(content).to_bytes(4) + codec.compress(content, asbytes=True) for content in plain]
     return pa.record_batch([shards[starts], packets], schema=_PACKET_SCHEMA)
 
@@ -178,4 +179,8 @@ def _unpack(packets: pa.Table | pa.RecordBatch, n_columns: int) -> np.ndarray:
     for packet in packets["packet"].to_pylist():
         content = codec.decompress(packet[4:], int.from_bytes(packet[:4]), asbytes=True)
         planes.append(np.frombuffer(content, np.uint8).reshape(n_columns, 8, -1))
-    return np.ascontiguousarray(np.concatenate(planes, axis=2).swapaxes(1, 2)).view("<i8")[:, :, 0]
+    planes = np.concatenate(planes, axis=2)
+    table = np.empty((n_columns, planes.shape[2], 8), np.uint8)
+    for plane in range(8):
+        table[:, :, plane] = planes[:, plane]
+    return table.view("<i8")[:, :, 0]

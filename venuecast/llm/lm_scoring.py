@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from venuecast.core.lookup import lookup
 from venuecast.core.staging import Sized, measure, per_worker
-from venuecast.llm.chunks import SPACE, Chunks, blocks, raw_bytes
+from venuecast.llm.chunks import SPACE, Chunks, blocks, even_slices, raw_bytes
 from venuecast.llm.context_mixing import Predictor
 from venuecast.llm.context_table import SHARD_EVENTS, ContextTable, owners_of
 from venuecast.llm.documents import commonest_that_fit, store, whole_text
+from venuecast.llm.step_counts import Steps, count_steps, distinct_steps
 from venuecast.sources import files
 
 _PRICED_STEP_BYTES = 10
+_STEPS_AT_ONCE = 1 << 20
 _PARTLY_SCORED = (
     "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, log_counts double, "
     "rare array<struct<token: string, byte: short>>"
@@ -52,7 +54,7 @@ class LanguageModel:
         equally. The model does not depend on how the rows are partitioned. Without rows it gives every bit even odds.
         """
         spark = docs.sparkSession
-        tokens = store(_count_tokens(docs), "tokens")
+        tokens = store(count_steps(docs.select(whole_text().alias("text")), _text_steps), "tokens")
         n_distinct, n_tokens = tokens.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
         contexts = ContextTable.count(tokens, shard_events)
         fitted = contexts.untrained_predictor()
@@ -109,8 +111,8 @@ class LanguageModel:
         # Stored, so that a repeated task cannot number the rows differently.
         partly = store(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
         steps = partly.select("row", F.inline("rare"))
-        distinct = steps.groupBy("token").agg(F.collect_set("byte").alias("bytes"))
-        priced = self.contexts.price(distinct.join(self.rare_tokens.rows, "token", "left"), self.predictor)
+        distinct = distinct_steps(partly.select("rare"), _rare_steps, self.rare_tokens)
+        priced = self.contexts.price(distinct, self.predictor)
         priced = priced.select("token", "count", F.inline(F.arrays_zip("bytes", "bits")))
         prices = measure(store(priced.withColumnRenamed("bytes", "byte"), "prices"))
         rare = (
@@ -158,23 +160,21 @@ def _steps(tokens: Chunks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return steps >> 8, steps & 255, taken
 
 
-def _count_tokens(docs: DataFrame) -> DataFrame:
-    """Each `token` with its `count` and its `followers`: the up to 256 bytes that came next, and how often."""
+def _text_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[Steps]:
+    for block in blocks(batches):
+        tokens = _tokenize(block["text"])
+        owners, first_bytes, taken = _steps(tokens)
+        yield Steps(tokens.distinct, owners, first_bytes, np.bincount(taken))
 
-    def count_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            tokens = _tokenize(block["text"])
-            owners, first_bytes, taken = _steps(tokens)
-            yield pa.record_batch({"token": tokens.distinct.take(owners), "byte": first_bytes, "n": np.bincount(taken)})
 
-    return (
-        docs.select(whole_text().alias("text"))
-        .mapInArrow(count_steps, "token string, byte long, n long")
-        .groupBy("token", "byte")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("token")
-        .agg(F.sum("n").alias("count"), F.collect_list(F.struct("byte", "n")).alias("followers"))
-    )
+def _rare_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[Steps]:
+    for batch in batches:
+        for part in even_slices(batch["rare"].value_lengths().to_numpy(), _STEPS_AT_ONCE):
+            tokens, first_bytes = batch["rare"][part].flatten().flatten()
+            tokens = tokens.dictionary_encode()
+            steps = tokens.indices.to_numpy() * np.int64(256) + first_bytes.to_numpy()
+            steps, times = np.unique(steps, return_counts=True)
+            yield Steps(tokens.dictionary, steps >> 8, steps & 255, times)
 
 
 def _score_block(common: pa.RecordBatch, block: pa.RecordBatch) -> pa.RecordBatch:
@@ -186,7 +186,9 @@ def _score_block(common: pa.RecordBatch, block: pa.RecordBatch) -> pa.RecordBatc
     owners, first_bytes, taken = _steps(tokens)
     priced = owners_of(common["bytes"]) << 8 | common["bytes"].flatten().to_numpy()
     wanted = places.take(owners) << 8 | first_bytes
-    found = priced.searchsorted(wanted)
+    # Searching in rising order keeps the table in the cache.
+    found, rising = np.empty_like(wanted), wanted.argsort()
+    found[rising] = priced.searchsorted(wanted.take(rising))
     is_rare = np.append(priced, -1).take(found) != wanted
     bits = np.where(is_rare, 0, np.append(common["bits"].flatten().to_numpy(), 0).take(found))
 
