@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from venuecast.model import importance
 from venuecast.model.classifier import BLOCK_ROWS, LABEL, Classifier, InputLayout
 from venuecast.model.network import Network, count_parameters
 
@@ -63,3 +64,12 @@ def test_loss_and_rank_need_each_logit_once(classifier, block, logits, computed)
     assert loss == pytest.approx(np.log(np.exp(logits).sum(axis=1)) - logits[range(BLOCK_ROWS), labels])
     assert np.array_equal(rank, (best_first(logits) == labels[:, None]).argmax(axis=1) + 1)
     assert sum(computed) == logits.size
+
+
+def test_shuffling_an_input_scores_only_the_rows_that_it_changes(classifier, block, computed):
+    sums = importance._loss_sums(classifier, classifier.inputs.encode(block), classifier.class_of(block[LABEL]))
+    codes = block["code"].to_numpy()
+    assert sum(computed) == (2 * BLOCK_ROWS + (codes != np.roll(codes, 1)).sum()) * N_CLASSES
+    shuffled = [block.set_column(at, name, np.roll(block[name], 1)) for at, name in enumerate(["monto", "code"])]
+    base, *others = (classifier.scores(rows).loss.sum() for rows in (block, *shuffled))
+    assert sums == pytest.approx([base, *(loss - base for loss in others)])
