@@ -7,6 +7,7 @@ import pytest
 from venuecast.model import importance
 from venuecast.model.classifier import BLOCK_ROWS, LABEL, Classifier, InputLayout
 from venuecast.model.network import Network, count_parameters
+from venuecast.model.recommender import City, Ranker
 
 N_CLASSES = 5_000
 
@@ -73,3 +74,22 @@ def test_shuffling_an_input_scores_only_the_rows_that_it_changes(classifier, blo
     shuffled = [block.set_column(at, name, np.roll(block[name], 1)) for at, name in enumerate(["monto", "code"])]
     base, *others = (classifier.scores(rows).loss.sum() for rows in (block, *shuffled))
     assert sums == pytest.approx([base, *(loss - base for loss in others)])
+
+
+@pytest.fixture(scope="module")
+def city():
+    is_open = np.random.default_rng(2).random((24, N_CLASSES)) < 0.8
+    return City(np.arange(N_CLASSES), is_open.cumsum(axis=1) * is_open)
+
+
+def assert_three_best(picks, classifier, logits):
+    best, (names, probabilities) = best_first(logits)[:, :3], picks.flatten().flatten()
+    shares = np.exp(np.take_along_axis(logits, best, axis=1)) / np.exp(logits).sum(axis=1, keepdims=True)
+    assert names == classifier.class_names.take(best.ravel())
+    assert probabilities.to_numpy() == pytest.approx(shares.ravel())
+
+
+def test_a_large_citys_picks_need_each_logit_once(classifier, block, logits, city, computed):
+    picks = Ranker(classifier, {"Alba": city}).picks(block)
+    assert_three_best(picks, classifier, np.where(city.places[block["hora"]] > 0, logits, -np.inf))
+    assert sum(computed) == logits.size
