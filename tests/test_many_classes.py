@@ -93,3 +93,8 @@ def test_a_large_citys_picks_need_each_logit_once(classifier, block, logits, cit
     picks = Ranker(classifier, {"Alba": city}).picks(block)
     assert_three_best(picks, classifier, np.where(city.places[block["hora"]] > 0, logits, -np.inf))
     assert sum(computed) == logits.size
+
+
+def test_picks_among_all_classes_need_each_logit_once(classifier, block, logits, computed):
+    assert_three_best(Ranker(classifier, None).picks(block), classifier, logits)
+    assert sum(computed) == logits.size
