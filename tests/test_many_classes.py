@@ -98,3 +98,12 @@ def test_a_large_citys_picks_need_each_logit_once(classifier, block, logits, cit
 def test_picks_among_all_classes_need_each_logit_once(classifier, block, logits, computed):
     assert_three_best(Ranker(classifier, None).picks(block), classifier, logits)
     assert sum(computed) == logits.size
+
+
+def test_a_visits_standing_in_a_large_city_needs_each_logit_once(classifier, block, logits, city, computed):
+    standing = Ranker(classifier, {"Alba": city}).standing(block, LABEL)
+    labels, is_open = classifier.class_of(block[LABEL]), city.places[block["hora"]] > 0
+    ranks = (best_first(np.where(is_open, logits, -np.inf)) == labels[:, None]).argmax(axis=1) + 1
+    assert standing["model_rank"].to_pylist() == np.where(is_open[range(BLOCK_ROWS), labels], ranks, None).tolist()
+    assert standing["n_candidates"].to_pylist() == is_open.sum(axis=1).tolist()
+    assert sum(computed) == logits.size

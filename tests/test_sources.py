@@ -221,3 +221,18 @@ def test_brackets_in_a_folder_name_are_no_pattern(spark, tmp_path):
     write_landing(rows, root, "payments", date(2025, 1, 1))
     for stored in (dated.read(), keyed.read(), read_landing(spark, root, "payments", rows.schema)):
         assert tuples(stored) == tuples(rows)
+
+
+def test_a_large_file_passes_through_the_jvm_in_small_messages(spark, tmp_path, monkeypatch):
+    client, lengths = spark.sparkContext._gateway._gateway_client, []
+    send, content = client.send_command, bytes(range(256)) * 20_001
+
+    def measuring(command, *arguments, **options):
+        answer = send(command, *arguments, **options)
+        lengths.extend([len(command), len(answer)])
+        return answer
+
+    monkeypatch.setattr(client, "send_command", measuring)
+    files.write_bytes(spark, f"{tmp_path}/weights", content)
+    assert files.read_bytes(spark, f"{tmp_path}/weights") == content
+    assert max(lengths) < 500_000
