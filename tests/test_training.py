@@ -2,6 +2,7 @@
 
 import json
 import random
+import tracemalloc
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -87,6 +88,19 @@ def test_backpropagation_equals_finite_differences(block_classes):
     assert exact == pytest.approx(estimated, abs=1e-6)
 
 
+def test_a_mini_batch_does_not_copy_the_whole_first_layer():
+    sizes, settings = (100_000, 8, 5), TrainingSettings(hidden_sizes=(8,))
+    state = training._initial_state(sizes, seed=0)
+    learner = shards._Learner(shards.Step(sizes, state, settings, 0.01, 0, 0), 0, 3)
+    tracemalloc.start()
+    learner.learn(Inputs(np.ones((3, 2), np.float32), np.int32([[7], [99_999], [-1]])), np.arange(3))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    before, after = (layer_matrices(sizes, one[0])[0][:-1] for one in (state, learner.state))
+    assert np.flatnonzero((before != after).any(axis=1)).tolist() == [0, 1, 7, 99_999]
+    assert peak < state.nbytes / 2
+
+
 def test_rare_names_are_left_out_and_only_train_rows_are_fitted(examples):
     assert examples.classes == [f"place {number}" for number in range(6)]
     assert examples.n_rows == {"train": 1_400, "val": 300, "test": 300}
