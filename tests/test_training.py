@@ -196,6 +196,15 @@ def test_every_trial_runs_to_its_own_stop_as_it_would_alone(examples, tmp_path):
     assert (len(alone.history), alone.best.val_recall_at_3) == (worst.n_epochs, worst.val_recall_at_3)
 
 
+def test_a_trial_learns_the_same_weights_without_scoring_its_training_rows(examples, tmp_path):
+    settings = replace(SETTINGS, training=replace(SETTINGS.training, max_epochs=2))
+    trial = tuning.search(examples, settings)[0]
+    alone = training.train_network(examples, trial.settings, settings.data.seed, str(tmp_path), tuning.GOAL)
+    assert np.isnan(trial.best.train_loss) and np.isfinite(alone.best.train_loss)
+    assert [measures[1:] for measures in trial.history] == [measures[1:] for measures in alone.history]
+    assert np.array_equal(trial.best_state, alone.best_state)
+
+
 def test_the_stored_model_is_the_best_one_and_finds_the_signal(spark, history, tmp_path):
     trained = modelling.train(spark, history, str(tmp_path), SETTINGS)
     report = json.loads(Path(trained.folder, "report.json").read_text())
