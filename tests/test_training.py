@@ -147,6 +147,17 @@ def test_merging_stripes_in_tasks_gives_the_same_average(examples, monkeypatch):
     assert state[1:].any(axis=1).all()
 
 
+def test_trials_are_dealt_over_more_tasks_than_shards_and_learn_the_same(examples, monkeypatch):
+    steps = [training.Run(examples, drawn, seed=0).next_step() for drawn in tuning.draw_trials(SETTINGS)]
+    with shards.Shards(examples, seed=0) as sharded:
+        together = sharded.run(steps)
+        monkeypatch.setattr(SparkContext, "defaultParallelism", examples.n_shards)
+        monkeypatch.setattr(shards, "_MIN_TASK_ROWS", 1)
+        assert sharded._parts(steps).rdd.getNumPartitions() == 4 * examples.n_shards
+        for (measures, state), (dealt_measures, dealt) in zip(together, sharded.run(steps), strict=True):
+            assert dealt_measures == measures and np.array_equal(dealt, state)
+
+
 def test_the_model_does_not_depend_on_the_cluster(spark, history, tmp_path, monkeypatch):
     runs = []
     for n_cores in (2, 128):
